@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from chargelake.functions.names import column, existing, has_column
+from chargelake.functions.names import column, existing, has_column, quoted
 from chargelake.functions.parsing import read_time
 from chargelake.functions.times import midnight
 
@@ -24,7 +24,7 @@ def in_scope(scope: Mapping[str, Sequence[str]]) -> Column:
 
 def has_keys(keys: Iterable[str]) -> Column:
     """Whether none of the key columns is null."""
-    return reduce(and_, (column(key).isNotNull() for key in keys))
+    return F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
 
 
 def filter_scope(df: DataFrame, scope: Mapping[str, Sequence[str]]) -> DataFrame:

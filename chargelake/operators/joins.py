@@ -33,13 +33,16 @@ def join_on(
     """
     pairs = _key_pairs(on)
     hidden = {key: f"_right_key_{place}" for place, key in enumerate(pairs.values())}
+    tests = [f"{quoted(mine)} <=> {hidden[theirs]}" for mine, theirs in pairs.items()]
     if not nulls_match:
-        right = right.where(has_keys(pairs.values()))
-        if how in ("inner", "left_semi"):
-            left = left.where(has_keys(pairs))
-    same = (column(mine).eqNullSafe(F.col(hidden[theirs])) for mine, theirs in pairs.items())
-    joined = left.join(right.withColumnsRenamed(hidden), reduce(and_, same), how)
-    return joined if how in ("left_semi", "left_anti") else joined.drop(*hidden.values())
+        tests += [f"{key} IS NOT NULL" for key in hidden.values()]
+    if not nulls_match and how in ("inner", "left_semi"):
+        tests += [f"{quoted(key)} IS NOT NULL" for key in pairs]
+    condition = F.expr(" AND ".join(tests))
+    if how in ("left_semi", "left_anti"):
+        keys = right.selectExpr(*(f"{quoted(key)} AS {name}" for key, name in hidden.items()))
+        return left.join(keys, condition, how)
+    return left.join(right.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
 
 
 def semi_join_keys(df: DataFrame, keys: DataFrame, on: Keys) -> DataFrame:

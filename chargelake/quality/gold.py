@@ -7,8 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake import rules
-from chargelake.entities.assets import assets, companies
-from chargelake.entities.cases import work_orders
 from chargelake.entities.ownership import held_incidents
 from chargelake.functions.parsing import read_time
 from chargelake.operators.joins import anti_join_keys
@@ -47,18 +45,27 @@ def gold_checks(
     return stacked(checks, "check_name")
 
 
+def check_stored_gold(warehouse: Warehouse) -> DataFrame:
+    """``gold_checks`` on a warehouse; a table that was never written counts as empty."""
+
+    def stored(table: str, columns: str) -> DataFrame:
+        return warehouse.read_or_empty(table, lambda: warehouse.spark.createDataFrame([], columns))
+
+    return gold_checks(
+        stored("gold.ativos", "asset_id string, country__c string, lote bigint"),
+        stored("gold.eventos", "case_id string, asset_id string, days_task_owner double"),
+        stored("gold.pedidos_operacao", "case_id string, parentid string, status string"),
+        stored("gold.empresa", "nome_empresa string"),
+    )
+
+
 def check_gold_suite(
     spark: SparkSession, source_dir: str, run_date: date = rules.REPORTING_DATE
 ) -> DataFrame:
     """Load the station, company and case tables, and run all checks on their stored gold."""
-    warehouse, source = Warehouse.scratch(spark), Extracts(spark, source_dir)
+    warehouse = Warehouse.scratch(spark)
     run_medallion(source_dir, warehouse, run_date, subjects=("assets", "companies", "cases"))
-    return gold_checks(
-        warehouse.read_or_empty("gold.ativos", lambda: assets(source)),
-        warehouse.read_or_empty("gold.eventos", lambda: held_incidents(source, run_date)),
-        warehouse.read_or_empty("gold.pedidos_operacao", lambda: work_orders(source)),
-        warehouse.read_or_empty("gold.empresa", lambda: companies(source)),
-    )
+    return check_stored_gold(warehouse)
 
 
 def incident_rules() -> dict[str, Column]:

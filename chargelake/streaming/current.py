@@ -49,6 +49,11 @@ def _extracted_cases(source: Extracts) -> DataFrame:
     return source["service_cases"].withColumn("change_id", F.lit(None).cast("bigint"))
 
 
+def start_cases(source: Extracts, warehouse: Warehouse) -> None:
+    """Store the table that ``keep_cases_current`` maintains, as of the full extract."""
+    warehouse.overwrite(CASES, _extracted_cases(source))
+
+
 def keep_cases_current(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Merge changes into the stored cases; an older version never overwrites a newer one."""
 
@@ -62,7 +67,7 @@ def keep_cases_current(changes: DataFrame, warehouse: Warehouse) -> DataStreamWr
 def stream_case_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Start a case table from the full extract, stream all changes into it, and return it."""
     warehouse, source = Warehouse.scratch(spark), Extracts(spark, source_dir)
-    warehouse.overwrite(CASES, _extracted_cases(source))
+    start_cases(source, warehouse)
     job = partial(keep_cases_current, warehouse=warehouse)
     replay(source["case_changes"], "batch_no", job, n_deliveries=3)
     return warehouse.read(CASES).select(
