@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from chargelake.plans.medallion import SUBJECTS, TABLE_KEYS, run_medallion
 from chargelake.quality.audits import audit_layers
@@ -14,7 +14,12 @@ from chargelake.sources.warehouse import Warehouse
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     reports = run_medallion(
-        args.source, warehouse, args.run_date, change_feed=args.change_feed, subjects=args.subjects
+        args.source,
+        warehouse,
+        args.run_date,
+        change_feed=args.change_feed,
+        look_back=timedelta(days=args.look_back_days),
+        subjects=args.subjects,
     )
     print(*reports, sep="\n")
 
@@ -50,13 +55,16 @@ def _parser() -> argparse.ArgumentParser:
     today = datetime.now(timezone.utc).date()
     load.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today")
     load.add_argument("--change-feed", action="store_true", help="also read case_changes")
+    load.add_argument(
+        "--look-back-days", type=int, default=0, help="reread this far behind the mark"
+    )
     load.add_argument("--subjects", nargs="+", choices=SUBJECTS, default=list(SUBJECTS))
     load.set_defaults(run=_load)
 
     commands.add_parser("audit", help="count every table in every layer").set_defaults(run=_audit)
     commands.add_parser("check", help="run the checks on the gold tables").set_defaults(run=_check)
 
-    sql = commands.add_parser("sql", help="run Spark SQL; gold.eventos is named gold_eventos")
+    sql = commands.add_parser("sql", help="run Spark SQL over views such as gold.eventos")
     sql.add_argument("statement")
     sql.set_defaults(run=_sql)
 

@@ -56,6 +56,11 @@ def located_assets(source: Extracts) -> DataFrame:
     return join_on(keyed, districts, {"_district": "id"}).drop("_district").fillna(unknown)
 
 
+def with_lot(df: DataFrame, stations: DataFrame, *more: str) -> DataFrame:
+    """The rows on the given located stations, with their ``lote`` and any more station columns."""
+    return join_on(df, stations.select("asset_id", "lote", *more), "asset_id", "inner")
+
+
 def assets(source: Extracts) -> DataFrame:
     """The ``ativos`` table: located stations with installer, maintainer and manager names."""
     named = lookup_roles(located_assets(source), PROVIDER_ROLES, source["accounts"], rules.NO_NAME)

@@ -12,7 +12,7 @@ from chargelake.entities.assets import on_scoped_assets
 from chargelake.functions.parsing import read_time
 from chargelake.functions.times import hours_between, midnight
 from chargelake.functions.values import is_one_of
-from chargelake.operators.columns import alias_keys, rename_existing, select_existing
+from chargelake.operators.columns import alias_keys, compute_once, rename_existing, select_existing
 from chargelake.operators.filters import (
     changed_since,
     filter_optional_in,
@@ -60,9 +60,14 @@ def is_open() -> Column:
     return ~is_one_of(F.col("status"), rules.FINISHED_STATUSES)
 
 
-def closing_hours(created: str = "createddate") -> Column:
-    """Hours from a case's creation to its closing; null if unknown or negative."""
-    hours = hours_between(read_time(created), read_time("closeddate"))
+def with_times(cases: DataFrame, creation: str = "createddate") -> DataFrame:
+    """Add a case's creation and closing as the timestamps ``created`` and ``closed``."""
+    return compute_once(cases, created=read_time(creation), closed=read_time("closeddate"))
+
+
+def closing_hours() -> Column:
+    """Hours from ``created`` to ``closed``; null if unknown or negative."""
+    hours = hours_between("created", "closed")
     return F.when(hours >= 0, hours)
 
 
@@ -79,23 +84,28 @@ def of_incident_type(cases: DataFrame, source: Extracts) -> DataFrame:
     )
 
 
-def incident_cases(source: Extracts, options: CaseFilter) -> DataFrame:
-    """The incidents on stations in scope, with all case fields and no name looked up."""
-    cases = alias_keys(options.apply(source["service_cases"]), CASE_KEYS)
-    return on_scoped_assets(of_incident_type(cases, source), source)
+def incident_cases(source: Extracts, options: CaseFilter, any_asset: bool = False) -> DataFrame:
+    """The incidents on stations in scope, with all case fields and no name looked up.
 
+    A caller that goes on to join the stations itself sets ``any_asset`` and saves a shuffle.
+    """
+    cases = of_incident_type(alias_keys(options.apply(source["service_cases"]), CASE_KEYS), source)
+    return cases if any_asset else on_scoped_assets(cases, source)
 
-def recent_incidents(source: Extracts, run_date: date) -> DataFrame:
+
+def recent_incidents(source: Extracts, run_date: date, any_asset: bool = False) -> DataFrame:
     """``incident_cases`` over the history that counts on a run date."""
-    return incident_cases(source, CaseFilter.recent(run_date))
+    return incident_cases(source, CaseFilter.recent(run_date), any_asset)
 
 
-def work_order_cases(source: Extracts, options: CaseFilter = CaseFilter()) -> DataFrame:
-    """The work orders on stations in scope, before any name is looked up."""
+def work_order_cases(
+    source: Extracts, options: CaseFilter = CaseFilter(), any_asset: bool = False
+) -> DataFrame:
+    """The work orders on stations in scope, or on ``any_asset``, before any name is looked up."""
     cases = select_existing(source["service_cases"], WORK_ORDER_FIELDS)
     cases = options.apply(filter_scope(cases, rules.WORK_ORDER_SCOPE))
     orders = rename_existing(alias_keys(cases, CASE_KEYS), {"createddate": "wo_createddate"})
-    return on_scoped_assets(orders, source)
+    return orders if any_asset else on_scoped_assets(orders, source)
 
 
 def with_provider(cases: DataFrame, source: Extracts) -> DataFrame:

@@ -33,11 +33,12 @@ def case_links(cases: DataFrame) -> DataFrame:
     return cases.select("id", "parentid", *causes)
 
 
-def parent_symptoms(cases: DataFrame, links: DataFrame, source: Extracts) -> DataFrame:
+def parent_symptoms(cases: DataFrame, source: Extracts) -> DataFrame:
     """Add the parent's symptom, cause and symptom class to rows that have a ``parentid``.
 
-    ``links`` must cover all cases, because a parent may lie outside the scope.
+    Parents are looked up among all of the source's cases, as one may lie outside the scope.
     """
+    links = case_links(source["service_cases"])
     children = cases.withColumnRenamed("parentid", "parent_case_id")
     causes = links.selectExpr("id", "symptom__c AS _symptom", "incident_reason__c AS _reason")
     caused = join_parent(children, "parent_case_id", causes)
@@ -50,14 +51,9 @@ def parent_symptoms(cases: DataFrame, links: DataFrame, source: Extracts) -> Dat
     )
 
 
-def classed_incidents(source: Extracts, run_date: date, *columns: str) -> DataFrame:
-    """The listed columns of each incident, followed by its parent's symptom columns."""
-    cases = recent_incidents(source, run_date).select(*columns, "parentid")
-    return parent_symptoms(cases, case_links(source["service_cases"]), source)
-
-
 def build_parent_symptoms(
     spark: SparkSession, source_dir: str, run_date: date = rules.REPORTING_DATE
 ) -> DataFrame:
     """The ``sintomas_eventos_pai`` table: each incident's parent with its symptom and cause."""
-    return classed_incidents(Extracts(spark, source_dir), run_date, "case_id")
+    source = Extracts(spark, source_dir)
+    return parent_symptoms(recent_incidents(source, run_date).select("case_id", "parentid"), source)

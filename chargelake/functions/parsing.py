@@ -20,12 +20,16 @@ def read_time(name: str) -> Column:
     that are already typed pass through, so the same code reads raw extracts and gold tables.
     """
     value = quoted(name)
+    text = f"string({value})"
     return F.expr(
         f"""CASE
             WHEN typeof({value}) = 'timestamp' THEN try_cast({value} AS timestamp)
-            WHEN typeof({value}) = 'timestamp_ntz' THEN try_cast({value} || 'Z' AS timestamp)
-            WHEN string({value}) RLIKE r'{_TIME_FORMS}'
-                THEN try_cast(rpad(string({value}), 28, 'T00:00:00.000+0000') AS timestamp)
+            WHEN typeof({value}) = 'timestamp_ntz' THEN try_cast({text} || 'Z' AS timestamp)
+            WHEN {text} RLIKE r'{_TIME_FORMS}' THEN if(
+                octet_length({text}) = 10,
+                timestamp_seconds(unix_date(try_cast({text} AS date)) * 86400L),
+                try_cast({text} AS timestamp)
+            )
         END"""
     )
 

@@ -8,11 +8,23 @@ from pyspark.sql import functions as F
 from chargelake.entities.versions import MODIFIED, case_versions
 from chargelake.functions.parsing import read_time
 from chargelake.functions.times import hours_between
+from chargelake.operators.joins import anti_join_keys, semi_join_keys
+from chargelake.operators.merging import union_batches
 from chargelake.operators.ordered import OrderedGroups
 from chargelake.sources.extracts import Extracts
 from chargelake.sources.warehouse import Warehouse
 
 
+def _changed_ids(source: Extracts) -> DataFrame:
+    return source["case_changes"].select("id").distinct()
+
+
+def _changed_versions(source: Extracts) -> DataFrame:
+    """All versions of the cases that appear on the change feed."""
+    extracted = semi_join_keys(source["service_cases"], _changed_ids(source), "id")
+    return case_versions(source.with_cases(extracted))
+
+
 def _periods(versions: DataFrame, tracked: Sequence[str]) -> OrderedGroups:
     """The versions at which a tracked column changed, each with the ``next`` such version.
 
@@ -35,15 +47,32 @@ def validity_periods(versions: DataFrame, tracked: Sequence[str]) -> DataFrame:
         _periods(versions, tracked)
         .running_sum("version_no", F.lit(1))
         .rows.selectExpr(
-            "id", "int(version_no) AS version_no", *tracked, "at AS valid_from", "next.at AS valid_to"
+            "id",
+            "int(version_no) AS version_no",
+            *tracked,
+            "at AS valid_from",
+            "next.at AS valid_to",
         )
     )
 
 
 def case_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store and return the periods in which each case had one status and owner."""
-    warehouse, versions = Warehouse.scratch(spark), case_versions(Extracts(spark, source_dir))
-    warehouse.overwrite("silver.case_history", validity_periods(versions, ["status", "ownerid"]))
+    """Store and return the periods in which each case had one status and owner.
+
+    Most cases never appear on the change feed; they have one period and need no sorting.
+    """
+    warehouse, source = Warehouse.scratch(spark), Extracts(spark, source_dir)
+    tracked = ["status", "ownerid"]
+    unchanged = anti_join_keys(source["service_cases"], _changed_ids(source), "id").select(
+        "id", F.lit(1).alias("version_no"), *tracked, read_time(MODIFIED).alias("valid_from")
+    )
+    history = union_batches(
+        [
+            validity_periods(_changed_versions(source), tracked),
+            unchanged.dropna(subset="valid_from"),
+        ]
+    )
+    warehouse.overwrite("silver.case_history", history)
     return warehouse.read("silver.case_history")
 
 
@@ -69,4 +98,4 @@ def transitions(versions: DataFrame) -> DataFrame:
 
 def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often cases move between statuses, reopenings included, and after how long."""
-    return transitions(case_versions(Extracts(spark, source_dir)))
+    return transitions(_changed_versions(Extracts(spark, source_dir)))

@@ -1 +1 @@
-"""Models on Spark MLlib. Each learns from the past only and returns what happened beside its guess."""
+"""Models on Spark MLlib. Each learns from the past and shows the outcome beside its estimate."""

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake import rules
-from chargelake.entities.assets import located_assets
+from chargelake.entities.assets import located_assets, with_lot
 from chargelake.entities.cases import recent_incidents
 from chargelake.functions.parsing import read_time
 from chargelake.functions.times import shift_month, utc_month
 from chargelake.functions.values import sum_or_zero
 from chargelake.learning.splits import HORIZON_MONTHS, horizon_start
-from chargelake.operators.joins import join_on
 from chargelake.sources.extracts import Extracts
 from chargelake.sources.scratch import materialize
 
@@ -38,8 +37,7 @@ def lot_forecasts(incidents: DataFrame, stations: DataFrame, start: date) -> Dat
     """Forecasts for the months from ``start``, beside the actual counts and those a year before."""
     month = F.months_between(utc_month(read_time("create_date__c")), F.lit(start)).cast("int")
     dated = incidents.select("asset_id", month.alias("month"))
-    located = join_on(dated, stations.select("asset_id", "lote"), "asset_id")
-    counts = materialize(located.groupBy("lote", "month").count(), "lot-months")
+    counts = materialize(with_lot(dated, stations).groupBy("lote", "month").count(), "lot-months")
 
     totals = dict(counts.where("month < 0").groupBy("month").sum("count").collect())
     all_weight = sum(n * _SHARE_DECAY**-month for month, n in totals.items()) or 1.0
@@ -54,7 +52,9 @@ def lot_forecasts(incidents: DataFrame, stations: DataFrame, start: date) -> Dat
         )
         for ahead, expected in enumerate(_network_trend(totals))
     )
-    per_lot = counts.groupBy("lote").agg(F.when(share.isNotNull(), F.array(*months)).alias("months"))
+    per_lot = counts.groupBy("lote").agg(
+        F.when(share.isNotNull(), F.array(*months)).alias("months")
+    )
     return per_lot.select("lote", F.inline("months"))
 
 
@@ -63,5 +63,5 @@ def forecast_lot_incidents(
 ) -> DataFrame:
     """Forecast each lot's monthly incidents, tested against what happened."""
     source = Extracts(spark, source_dir)
-    incidents = recent_incidents(source, run_date)
+    incidents = recent_incidents(source, run_date, any_asset=True)
     return lot_forecasts(incidents, located_assets(source), horizon_start(run_date))

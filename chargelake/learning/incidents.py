@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake import rules
-from chargelake.entities.cases import closing_hours, recent_incidents, work_order_cases
+from chargelake.entities.cases import closing_hours, recent_incidents, with_times, work_order_cases
 from chargelake.learning.regression import predict_amount, predict_probability
 from chargelake.learning.splits import hold_out_last_year
 from chargelake.operators.joins import join_on
@@ -22,12 +22,14 @@ def resolution_estimates(incidents: DataFrame, run_date: date) -> DataFrame:
     closed when that year began.
     """
     features = [*_KNOWN_AT_FILING, "external_service_provider__c"]
-    timed = incidents.select(
-        "case_id", "createddate", "closeddate", *features, closing_hours().alias("actual_hours")
+    timed = with_times(incidents).select(
+        "case_id", "created", "closed", *features, closing_hours().alias("actual_hours")
+    )
+    closed_earlier, _ = hold_out_last_year(timed, "closed", run_date)
+    _, new = hold_out_last_year(timed, "created", run_date)
+    train = closed_earlier.withColumn("log_hours", F.log1p("actual_hours")).dropna(
+        subset="log_hours"
     )
-    closed_earlier, _ = hold_out_last_year(timed, "closeddate", run_date)
-    _, new = hold_out_last_year(timed, "createddate", run_date)
-    train = closed_earlier.withColumn("log_hours", F.log1p("actual_hours")).dropna(subset="log_hours")
     return predict_amount(train, new, features, "log_hours", "estimate").selectExpr(
         "case_id", "actual_hours", "expm1(greatest(estimate, 0D)) AS predicted_hours"
     )
@@ -56,4 +58,6 @@ def learn_dispatch_need(
 ) -> DataFrame:
     """Predict whether a new incident will need a work order."""
     source = Extracts(spark, source_dir)
-    return dispatch_estimates(recent_incidents(source, run_date), work_order_cases(source), run_date)
+    return dispatch_estimates(
+        recent_incidents(source, run_date), work_order_cases(source), run_date
+    )

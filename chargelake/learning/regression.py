@@ -24,7 +24,7 @@ _TOLERANCE = 1e-4
 def predict_amount(
     train: DataFrame, rows: DataFrame, features: Sequence[str], label: str, out: str
 ) -> DataFrame:
-    """Add a ridge estimate of a numeric label to ``rows``; 0 if there is nothing to learn from."""
+    """Add a ridge estimate of a numeric label to ``rows``; 0 without training rows."""
     folded = train.groupBy(*features).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
     examples, n_rows, only_label = _store(folded)
     if only_label is not None:
@@ -37,7 +37,7 @@ def predict_amount(
 def predict_probability(
     train: DataFrame, rows: DataFrame, features: Sequence[str], label: str, out: str
 ) -> DataFrame:
-    """Add a logistic estimate of a boolean label to ``rows``; 0 if there is nothing to learn from."""
+    """Add a logistic estimate of a boolean label to ``rows``; 0 without training rows."""
     outcome = F.col(label).cast("double").alias("label")
     examples, n_rows, only_label = _store(
         train.groupBy(*features, outcome).agg(F.count("*").alias("weight"))

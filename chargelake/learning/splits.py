@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 
 from chargelake.functions.parsing import read_time
 from chargelake.functions.times import midnight, shift_month
+from chargelake.operators.filters import changed_since
 
 HORIZON_MONTHS = 3
 
 
 def hold_out_last_year(df: DataFrame, time: str, run_date: date) -> tuple[DataFrame, DataFrame]:
-    """The rows before the last 365 days, and those from then on. Unreadable times are in neither."""
+    """The rows before the last 365 days, and those from then on. Unreadable times drop out."""
     boundary = midnight(run_date - timedelta(days=365))
-    return df.where(read_time(time) < boundary), df.where(read_time(time) >= boundary)
+    return df.where(read_time(time) < boundary), changed_since(df, time, boundary)
 
 
 def horizon_start(run_date: date) -> date:

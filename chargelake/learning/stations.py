@@ -63,8 +63,10 @@ def _station_horizons(
     )
 
 
-def risk_scores(stations: DataFrame, posts: DataFrame, incidents: DataFrame, start: date) -> DataFrame:
-    """Each station's risk of an incident in the three months from ``start``, learned on earlier ones."""
+def risk_scores(
+    stations: DataFrame, posts: DataFrame, incidents: DataFrame, start: date
+) -> DataFrame:
+    """Each station's risk of an incident in the horizon from ``start``, learned on past ones."""
     horizons = materialize(_station_horizons(stations, posts, incidents, start), "horizons")
     features = ["model", "earlier", "recent", "undated", "service", "not_yet_installed"]
     train, current = horizons.where("age > 0"), horizons.where("age = 0")
@@ -78,19 +80,21 @@ def learn_asset_risk(
 ) -> DataFrame:
     """Score each station by its risk of an incident in three months, to plan preventive visits."""
     source = Extracts(spark, source_dir)
-    incidents, start = recent_incidents(source, run_date), horizon_start(run_date)
+    incidents, start = recent_incidents(source, run_date, any_asset=True), horizon_start(run_date)
     return risk_scores(scoped_assets(source), hardware.posts(source), incidents, start)
 
 
 def _zone_centres(posts: DataFrame, n_zones: int) -> list[list[float]]:
-    """K-means centres, fitted on the weighted cells of a grid that is fine for the posts' spread."""
+    """K-means centres, fitted on the weighted cells of a grid scaled to the posts' spread."""
     axes = ("latitude", "longitude")
     middle = F.array(*(F.avg(axis) for axis in axes))
     mean, variance = posts.agg(middle, sum(F.var_pop(axis) for axis in axes)).first()
     if not variance or n_zones == 1:
         return [mean]
     side = math.sqrt(variance) / _GRID_CELLS_PER_SPREAD
-    cells = posts.groupBy(*(F.floor(F.col(axis) / side).alias(f"{axis}_cell") for axis in axes)).agg(
+    cells = posts.groupBy(
+        *(F.floor(F.col(axis) / side).alias(f"{axis}_cell") for axis in axes)
+    ).agg(
         middle.alias("middle"), F.count("*").alias("weight")
     )
     points = materialize(cells, "grid").withColumn("features", array_to_vector("middle"))
@@ -104,7 +108,9 @@ def service_zones(posts: DataFrame, n_zones: int) -> DataFrame:
     options = F.transform(
         centres,
         lambda centre, zone_no: F.struct(
-            ((centre[0] - F.col("latitude")) ** 2 + (centre[1] - F.col("longitude")) ** 2).alias("cost"),
+            ((centre[0] - F.col("latitude")) ** 2 + (centre[1] - F.col("longitude")) ** 2).alias(
+                "cost"
+            ),
             zone_no.alias("zone_no"),
             centre[0].alias("centre_latitude"),
             centre[1].alias("centre_longitude"),

@@ -25,9 +25,11 @@ def _case_text() -> Column:
 
 
 def _phrases(lengths: range) -> Column:
-    """The distinct runs of so many words in ``text``. No run crosses punctuation or a line break."""
+    """The distinct runs of so many words in ``text``. None crosses punctuation or a line end."""
     runs = (
-        F.regexp_extract_all("text", F.lit(rf"(?<!\p{{L}})(?=(\p{{L}}++(?: \p{{L}}++){{{n - 1}}}))"))
+        F.regexp_extract_all(
+            "text", F.lit(rf"(?<!\p{{L}})(?=(\p{{L}}++(?: \p{{L}}++){{{n - 1}}}))")
+        )
         for n in lengths
     )
     return F.array_distinct(F.concat(*runs))
@@ -91,9 +93,14 @@ def propose_rules(
         .groupBy("phrase", "known_class")
         .count()
         .groupBy("phrase")
-        .agg(F.max(F.struct("count", "known_class")).alias("top"), F.sum("count").alias("n_labelled"))
+        .agg(
+            F.max(F.struct("count", "known_class")).alias("top"), F.sum("count").alias("n_labelled")
+        )
         .selectExpr(
-            "phrase", "n_labelled", "top.known_class AS class", "top.count / n_labelled AS precision"
+            "phrase",
+            "n_labelled",
+            "top.known_class AS class",
+            "top.count / n_labelled AS precision",
         )
         .where((F.col("n_labelled") >= min_cases) & (F.col("precision") >= min_precision))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chargelake import rules
 from chargelake.entities.assets import station_id_in
 from chargelake.entities.cases import with_symptom
+from chargelake.operators.columns import compute_once
 from chargelake.operators.filters import in_scope
 from chargelake.operators.hierarchy import subtree_sums, trace_roots
 from chargelake.operators.joins import anti_join_keys, join_on
@@ -45,11 +46,12 @@ def case_tree_costs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def misfiled(cases: DataFrame, assets: DataFrame) -> DataFrame:
     """The cases whose subject names a station id that other assets carry and their own does not."""
-    named = assets.select("id", station_id_in(F.col("name")).alias("station_id"))
+    named = compute_once(assets.select("id", "name"), station_id=station_id_in(F.col("name")))
     candidates = named.groupBy("station_id").agg(
         F.count("*").alias("n_candidates"), F.min("id").alias("suggested_asset_id")
     )
-    mentions = cases.select("id", "assetid", station_id_in(F.col("subject")).alias("station_id"))
+    searched = compute_once(cases, station_id=station_id_in(F.col("subject")))
+    mentions = searched.select("id", "assetid", "station_id")
     elsewhere = anti_join_keys(mentions, named, {"assetid": "id", "station_id": "station_id"})
     return join_on(elsewhere, candidates, "station_id", "inner")
 

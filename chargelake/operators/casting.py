@@ -75,14 +75,14 @@ def cast_numerics_by_name(
 
 def align_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Fit rows to a schema by name, ignoring case: add, convert, reorder and drop columns."""
+    if df.schema.simpleString() == schema.simpleString():
+        return df
     delivered = {field.name.lower(): field for field in df.schema}
-
-    def fitted(target: StructField) -> Column | str:
+    refitted = {}
+    for target in schema:
         field = delivered.get(target.name.lower())
         if field is None:
-            return F.lit(None).cast(target.dataType).alias(target.name)
-        if field.dataType.simpleString() != target.dataType.simpleString():
-            return convert(field, target.dataType).alias(target.name)
-        return quoted(target.name)
-
-    return df.select(*map(fitted, schema))
+            refitted[target.name] = F.lit(None).cast(target.dataType)
+        elif field.dataType.simpleString() != target.dataType.simpleString():
+            refitted[target.name] = convert(field, target.dataType)
+    return df.withColumns(refitted).selectExpr(*map(quoted, schema.names))

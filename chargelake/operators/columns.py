@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime
 from itertools import chain, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType, VariantType
 
@@ -46,6 +46,16 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     )
 
 
+def compute_once(df: DataFrame, **values: Column) -> DataFrame:
+    """Add costly columns that later filters or joins will test.
+
+    Spark pushes a filter below a projection by copying the expression into it, so a parse would
+    run once per test. It does not push a filter below the generator that produces its input.
+    """
+    row = F.struct(*(value.alias(name) for name, value in values.items()))
+    return df.select("*", F.inline(F.array(row)))
+
+
 def safe_names(names: Iterable[str]) -> list[str]:
     """Storable versions of column names that are distinct even when case is ignored."""
     taken: dict[str, str] = {}

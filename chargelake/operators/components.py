@@ -45,7 +45,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one among itself and its neighbours with the smallest hash."""
     best_end = F.least(
-        *(F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in "ab")
+        *(
+            F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id"))
+            for end in "ab"
+        )
     )
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), best_end.alias("best"))
     return ends.groupBy("node").agg(F.min("best")["id"].alias("leader"))

@@ -6,6 +6,7 @@ children take part in the passes; the leaves, usually most of the table, are joi
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,16 +24,21 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
     links = materialize(semi_join_keys(nodes, nodes.select("id"), {"parent": "id"}), "links")
     steps = links.selectExpr("id", "parent AS top", "1L AS depth", "false AS rooted")
 
-    inner = semi_join_keys(steps, links.select("parent").distinct(), {"id": "parent"})
-    climbing = None
+    climbing = known = semi_join_keys(steps, links.select("parent").distinct(), {"id": "parent"})
+    finished: list[DataFrame] = []
+    n_climbing = None
     while True:
-        inner, state = materialize_measured(
-            _climb(inner, inner), "ancestors", climbing=F.count_if(~F.col("rooted"))
+        paths, state = materialize_measured(
+            _climb(climbing, known), "ancestors", n_climbing=F.count_if(~F.col("rooted"))
         )
+        finished.append(paths.where("rooted"))
+        climbing = paths.where("NOT rooted")
+        inner = reduce(DataFrame.union, finished, climbing)
         # While any chain is unfinished, some node on it reaches the root in every pass.
-        if state["climbing"] in (0, climbing):
+        if state["n_climbing"] in (0, n_climbing):
             break
-        climbing = state["climbing"]
+        n_climbing = state["n_climbing"]
+        known = semi_join_keys(inner, climbing.select("top").distinct(), {"id": "top"})
 
     traced = join_on(nodes.select("id"), _climb(steps, inner), "id")
     rooted = F.coalesce("rooted", F.lit(True))
@@ -64,16 +70,18 @@ def subtree_sums(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     parents = nodes.select("parent").distinct()
     leaves = anti_join_keys(nodes, parents, {"id": "parent"})
     inner = semi_join_keys(nodes, parents, {"id": "parent"})
-    start = _add_received(inner, leaves, "parent", measures)
-    state = materialize(start.selectExpr("id", "parent AS top", "id AS low", *measures), "subtrees")
+    start = materialize(_add_received(inner, leaves, "parent", measures), "subtrees")
+    active = start.selectExpr("id", "parent AS top", "id AS low", *measures)
 
     # After k passes a node holds the sums of the nodes fewer than 2**k steps below it, ``top`` is
-    # the node 2**k steps up, and ``low`` is the smallest id on the way there. The nodes that keep
-    # receiving are those on loops, and once ``low`` settles it names their loop.
+    # the node 2**k steps up, and ``low`` is the smallest id on the way there. A node with nothing
+    # that far above or below it is finished. The nodes that keep receiving are those on loops, and
+    # once ``low`` settles it names their loop.
+    finished: list[DataFrame] = []
     receivers = None
     while True:
-        above = state.selectExpr("id", "top AS next_top", "low AS next_low")
-        jumped = join_on(_add_received(state, state, "top", measures), above, {"top": "id"})
+        above = active.selectExpr("id", "top AS next_top", "low AS next_low")
+        jumped = join_on(_add_received(active, active, "top", measures), above, {"top": "id"})
         advanced = jumped.selectExpr(
             "id",
             "next_top AS top",
@@ -91,8 +99,10 @@ def subtree_sums(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
         if progress["receivers"] in (0, receivers) and not progress["unsettled"]:
             break
         receivers = progress["receivers"]
+        finished.append(state.where("top IS NULL AND NOT received"))
+        active = state.where("top IS NOT NULL OR received")
 
-    trees = state.where("NOT received").select("id", *measures)
+    trees = reduce(DataFrame.union, finished, state.where("NOT received")).select("id", *measures)
     if not progress["receivers"]:
         return trees
     return trees.union(_loop_sums(start, trees, state.where("received"), measures))
@@ -102,11 +112,11 @@ def _add_received(
     nodes: DataFrame, senders: DataFrame, address: str, measures: Sequence[str]
 ) -> DataFrame:
     """Add the senders' measures to the nodes they point at, and flag those as ``received``."""
-    totals = F.struct(*(F.try_sum(name).alias(name) for name in measures))
+    totals = F.struct(*(F.sum(name).alias(name) for name in measures))
     inbox = senders.groupBy(address).agg(totals.alias("inbox"))
 
     def added(name: str) -> Column:
-        return F.try_add(name, F.coalesce(f"inbox.{name}", F.lit(0)))
+        return F.col(name) + F.coalesce(f"inbox.{name}", F.lit(0))
 
     return (
         join_on(nodes, inbox, {"id": address})

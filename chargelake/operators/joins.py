@@ -7,12 +7,11 @@ key splittable.
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.functions.names import column, existing, has_column, quoted
+from chargelake.functions.names import existing, has_column, quoted
 from chargelake.operators.columns import fill_defaults
 from chargelake.operators.filters import has_keys
 from chargelake.operators.ranking import Order, first_per_key, latest_per_key
@@ -46,7 +45,7 @@ def join_on(
 
 
 def semi_join_keys(df: DataFrame, keys: DataFrame, on: Keys) -> DataFrame:
-    """The rows whose key occurs in ``keys``."""
+    """The rows whose key occurs in ``keys``, which should not repeat any key very often."""
     return join_on(df, keys, on, "left_semi")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chargelake.operators.joins import join_on
-from chargelake.sources.scratch import materialize
+from chargelake.sources.scratch import materialize, materialize_measured
 
 # Groups up to this size are never sliced, however small the other partitions are.
 SMALL_GROUP_SETTING = "spark.chargelake.smallGroupRows"
@@ -37,14 +37,20 @@ class OrderedGroups:
 
     @classmethod
     def balanced(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Measure the groups, and slice them if one would outweigh an average partition."""
+        """Measure the groups, and slice them if one would outweigh an average partition.
+
+        The rows are stored first, so that measuring and cutting do not compute them again.
+        """
         conf = df.sparkSession.conf
         partitions = int(conf.get("spark.sql.shuffle.partitions"))
+        stored, size = materialize_measured(df, "groups", n_rows=F.count("*"))
         small = int(conf.get(SMALL_GROUP_SETTING, str(_SMALL_GROUP_ROWS)))
-        largest, total = df.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-        if not total or largest <= max(small, total / partitions):
-            return cls(df, keys, order)
-        return cls.in_slices(df, keys, order, partitions)
+        limit = max(small, size["n_rows"] // partitions)
+        if size["n_rows"] <= limit or stored.groupBy(*keys).count().where(
+            f"count > {limit}"
+        ).isEmpty():
+            return cls(stored, keys, order)
+        return cls.in_slices(stored, keys, order, partitions)
 
     @classmethod
     def in_slices(
@@ -129,10 +135,10 @@ def exact_percentiles(
 
     Spark's ``percentile`` holds all values of a group in one task's memory; this ranks them.
     """
-    known = df.where(F.col(value).isNotNull())
-    counts = known.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    ranked = OrderedGroups.balanced(counts, keys, [value]).running_sum("_upto", F.col("_copies"))
-    sizes = known.groupBy(*keys).agg(F.count("*").alias("_size"))
+    counts = df.groupBy(*keys, value).agg(F.count(value).alias("_copies")).where("_copies > 0")
+    groups = OrderedGroups.balanced(counts, keys, [value])
+    ranked = groups.running_sum("_upto", F.col("_copies"))
+    sizes = groups.rows.groupBy(*keys).agg(F.sum("_copies").alias("_size"))
 
     def percentile(fraction: float) -> Column:
         rank = fraction * (F.col("_size") - 1)

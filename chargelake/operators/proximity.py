@@ -23,7 +23,7 @@ _FEW_COMPARISONS = 256
 
 
 def edges_within_radius(points: DataFrame, radius: float) -> DataFrame:
-    """Edges ``(a, b)`` between ``(id, x, y, z)`` points that connect exactly the neighbour chains."""
+    """Enough ``(a, b)`` edges to connect all ``(id, x, y, z)`` points that are neighbours."""
     side = radius / math.sqrt(3) * (1 - 1e-9)
     points = materialize(points.withColumn("cell", _box(side)), "points")
     edges = [edges_of_shared_values(points, "id", ["cell"])]

@@ -22,7 +22,7 @@ _DEVICE_COLUMNS = (
 
 
 def _plug_records(source: Extracts) -> DataFrame:
-    """The re-extracted plugs, stored so that the JSON is parsed once however often they are read."""
+    """The re-extracted plugs, stored so that their JSON is parsed only once."""
     records = typed_records(source["api_responses"], PLUG_OBJECT)
     return materialize(records.select("response_id", "record_no", *PLUG_COLUMNS), "plug-records")
 

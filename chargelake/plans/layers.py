@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType
 
 from chargelake import rules
 from chargelake.entities.versions import newest_first
-from chargelake.functions.names import has_column
+from chargelake.functions.names import existing, has_column
 from chargelake.functions.times import midnight
 from chargelake.operators.casting import (
     cast_columns,
@@ -31,6 +31,7 @@ from chargelake.operators.columns import (
     select_existing,
     stringify_mixed,
 )
+from chargelake.operators.merging import repeated_keys
 from chargelake.operators.ranking import Order, dedupe_by_key
 from chargelake.sources.extracts import Extracts
 from chargelake.sources.warehouse import Warehouse
@@ -116,7 +117,12 @@ def conform_silver(
     if not warehouse.exists(origin):
         return _report(table, skipped=f"{origin} is missing")
     typed = type_by_name(drop_lineage(warehouse.read(origin), keep_ingestion_time), overrides)
-    return _report(table, warehouse.overwrite(table, dedupe_by_key(typed, keys, order)))
+    # Most tables arrive unique, and proving it shuffles the keys instead of the whole rows.
+    is_unique = keys and existing(typed, keys) == list(keys) and repeated_keys(
+        typed, keys
+    ).isEmpty()
+    rows = typed if is_unique else dedupe_by_key(typed, keys, order)
+    return _report(table, warehouse.overwrite(table, rows))
 
 
 def publish_gold(

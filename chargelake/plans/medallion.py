@@ -7,7 +7,8 @@ Every step can be repeated and the mark moves last, so a run that stops is simpl
 
 import logging
 from collections.abc import Callable, Collection
-from datetime import date, datetime
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,12 +81,14 @@ def run_medallion(
     run_date: date,
     *,
     change_feed: bool = False,
+    look_back: timedelta = timedelta(0),
     subjects: Collection[str] = tuple(SUBJECTS),
 ) -> list[LoadReport]:
     """Bring the warehouse up to date with the source, and report on each table.
 
     With ``change_feed`` a case is its newest row across ``service_cases`` and ``case_changes``;
-    without it only ``service_cases`` is read. Any failure is raised and leaves the mark alone.
+    without it only ``service_cases`` is read. ``look_back`` also takes in changes that long before
+    the mark, which catches late deliveries. Any failure is raised and leaves the mark alone.
     """
     source = Extracts(warehouse.spark, source_dir)
     if scoped_assets(source).isEmpty():
@@ -95,7 +98,8 @@ def run_medallion(
     syncs = SyncLog(warehouse, JOB)
     previous = syncs.last()
     mark = previous.mark_after if previous else None
-    bronze = _BronzeLoad(source, warehouse, run_date, mark, change_feed)
+    since = mark - look_back if mark else None
+    bronze = _BronzeLoad(source, warehouse, run_date, since, change_feed)
 
     loaded = side_by_side(warehouse.spark, [bronze.job(subject) for subject in subjects])
     tables = [table for subject in subjects for table in SUBJECTS[subject]]
@@ -109,23 +113,20 @@ def _promote(warehouse: Warehouse, table: str) -> list[LoadReport]:
     return [conform_silver(warehouse, table, TABLE_KEYS[table]), publish_gold(warehouse, table)]
 
 
+@dataclass(frozen=True)
 class _BronzeLoad:
-    """The bronze half of one run."""
-
-    def __init__(
-        self,
-        source: Extracts,
-        warehouse: Warehouse,
-        run_date: date,
-        mark: datetime | None,
-        change_feed: bool,
-    ):
-        self.source = source
-        self.warehouse = warehouse
-        self.run_date = run_date
-        self.run_time = midnight(run_date)
-        self.mark = mark
-        self.change_feed = change_feed
+    """The bronze half of one run; case tables that exist take the changes from ``since`` on."""
+
+    source: Extracts
+    warehouse: Warehouse
+    run_date: date
+    since: datetime | None
+    change_feed: bool
+
+    @property
+    def run_time(self) -> datetime:
+        """The ingestion time of the rows that this run writes."""
+        return midnight(self.run_date)
 
     @property
     def versions(self) -> DataFrame:
@@ -163,8 +164,8 @@ class _BronzeLoad:
     def _load_cases(self) -> list[LoadReport]:
         everything = self.source.with_cases(newest_versions(self.versions))
         changed = everything
-        if self.mark:
-            changes = materialize(newest_versions(self.versions, self.mark), "change-set")
+        if self.since:
+            changes = materialize(newest_versions(self.versions, self.since), "change-set")
             changed = self.source.with_cases(changes)
 
         def due(table: str) -> Extracts:

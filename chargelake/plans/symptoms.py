@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargelake import rules
 from chargelake.entities.cases import recent_incidents
-from chargelake.entities.symptoms import case_links, classed_incidents, parent_symptoms
+from chargelake.entities.symptoms import build_parent_symptoms, case_links, parent_symptoms
 from chargelake.entities.versions import last_modified, newest_versions
 from chargelake.functions.times import midnight
 from chargelake.operators.columns import drop_lineage
@@ -38,7 +38,7 @@ def refresh_parent_symptoms(
         due = anti_join_keys(incident_ids, stored, "case_id").union(stale)
     current = warehouse.read(CASE_LINKS)
     children = semi_join_keys(current.selectExpr("id AS case_id", "parentid"), due, "case_id")
-    rows = parent_symptoms(children, current, changed)
+    rows = parent_symptoms(children, changed.with_cases(current))
     return upsert_bronze(warehouse, PARENT_SYMPTOMS, rows, ["case_id"], run_time)
 
 
@@ -52,6 +52,6 @@ def upsert_parent_symptoms(
         ids = recent_incidents(changed, run_date).select("case_id")
         refresh_parent_symptoms(warehouse, changed, ids, midnight(run_date))
     stored = warehouse.read_or_empty(
-        f"bronze.{PARENT_SYMPTOMS}", lambda: classed_incidents(source, run_date, "case_id")
+        f"bronze.{PARENT_SYMPTOMS}", lambda: build_parent_symptoms(spark, source_dir, run_date)
     )
     return drop_lineage(stored)

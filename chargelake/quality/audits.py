@@ -62,7 +62,7 @@ def count_stored_rows(
 
 
 def audit_layers(warehouse: Warehouse, tables: Collection[str]) -> DataFrame:
-    """Whether each table is stored in each layer, its rows, and those lost since the layer before."""
+    """Per layer and table: whether it is stored, its rows, and those lost since the last layer."""
     place = F.array_position(F.lit(list(LAYERS)), F.col("layer"))
     before = F.lag("n_rows").over(Window.partitionBy("table_name").orderBy(place))
     present = F.concat_ws(".", "layer", "table_name").isin(warehouse.tables())
@@ -102,7 +102,9 @@ def audit_table_schemas(
     warehouse, source = Warehouse.scratch(spark), Extracts(spark, source_dir)
 
     def audit(name: str) -> DataFrame:
-        warehouse.overwrite(f"bronze.{name}", to_bronze(source.all_fields(name), midnight(run_date)))
+        warehouse.overwrite(
+            f"bronze.{name}", to_bronze(source.all_fields(name), midnight(run_date))
+        )
         return typing_losses(warehouse.read(f"bronze.{name}"))
 
     audits = side_by_side(spark, [partial(audit, name) for name in _AUDITED_EXTRACTS])

@@ -71,7 +71,7 @@ def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def deduplicated_links(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What silver keeps of the asset lines under keys that the extract has in part or not at all."""
+    """What silver keeps of the asset lines under keys that are partly or wholly absent."""
     links = Extracts(spark, source_dir)["asset_lines"]
     return stacked({mode: dedupe_by_key(links, key) for mode, key in LINE_KEYS.items()}, "key_mode")
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargelake import rules
-from chargelake.entities.assets import located_assets
+from chargelake.entities.assets import located_assets, with_lot
 from chargelake.entities.cases import incident_period, is_open, recent_incidents
 from chargelake.entities.ownership import held_incidents
 from chargelake.functions.parsing import read_time
 from chargelake.functions.times import utc_day
-from chargelake.operators.joins import join_on
 from chargelake.sources.extracts import Extracts
 
 
@@ -52,7 +51,7 @@ def backlog_by_day(incidents: DataFrame, stations: DataFrame, first: date, last:
         utc_day(read_time("createddate")).alias("opened"),
         utc_day(read_time("closeddate")).alias("closed"),
     )
-    events = join_on(spans, stations.select("asset_id", "lote"), "asset_id").selectExpr(
+    events = with_lot(spans, stations).selectExpr(
         "lote",
         "posexplode(array(opened, CASE WHEN closed >= opened THEN closed"
         " WHEN closed < opened THEN opened END)) AS (is_closing, day)",
@@ -89,5 +88,5 @@ def daily_open_backlog(
 ) -> DataFrame:
     """Incidents opened, closed and still open on every day, per maintenance lot."""
     source = Extracts(spark, source_dir)
-    incidents = recent_incidents(source, run_date)
+    incidents = recent_incidents(source, run_date, any_asset=True)
     return backlog_by_day(incidents, located_assets(source), *incident_period(run_date))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from chargelake import rules
 from chargelake.entities import hardware
-from chargelake.entities.assets import located_assets
-from chargelake.entities.cases import CaseFilter, incident_cases
-from chargelake.entities.symptoms import classed_incidents
+from chargelake.entities.assets import located_assets, with_lot
+from chargelake.entities.cases import CaseFilter, incident_cases, recent_incidents
+from chargelake.entities.symptoms import parent_symptoms
 from chargelake.functions.parsing import read_time
 from chargelake.functions.times import utc_month
 from chargelake.functions.values import sum_or_zero
@@ -19,17 +19,19 @@ from chargelake.sources.extracts import Extracts
 
 
 def monthly_symptom_mix(classed: DataFrame, stations: DataFrame) -> DataFrame:
-    """Incidents per lot, month and symptom class, with shares and the change on the month before."""
+    """Incidents per lot, month and symptom class, with shares and the monthly change."""
     month = utc_month(read_time("create_date__c")).alias("month_start")
     dated = classed.select("asset_id", month, "macro_symptom")
     counts = (
-        join_on(dated, stations.select("asset_id", "lote"), "asset_id")
+        with_lot(dated, stations)
         .groupBy("lote", "month_start", "macro_symptom")
         .agg(F.count("*").alias("n_incidents"), F.count_distinct("asset_id").alias("n_assets"))
     )
     n = F.col("n_incidents")
     month_no = F.year("month_start") * 12 + F.month("month_start")
-    month_before = Window.partitionBy("lote", "macro_symptom").orderBy(month_no).rangeBetween(-1, -1)
+    month_before = Window.partitionBy("lote", "macro_symptom").orderBy(month_no).rangeBetween(
+        -1, -1
+    )
     return counts.repartition("lote").withColumns(
         {
             "share": n / F.sum(n).over(Window.partitionBy("lote", "month_start")),
@@ -43,14 +45,15 @@ def incidents_by_lot_month(
 ) -> DataFrame:
     """Monthly incidents per maintenance lot and symptom class."""
     source = Extracts(spark, source_dir)
-    classed = classed_incidents(source, run_date, "asset_id", "create_date__c")
+    incidents = recent_incidents(source, run_date, any_asset=True)
+    classed = parent_symptoms(incidents.select("asset_id", "create_date__c", "parentid"), source)
     return monthly_symptom_mix(classed, located_assets(source))
 
 
 def worst_stations(incidents: DataFrame, stations: DataFrame, per_lot: int) -> DataFrame:
     """Each lot's stations with the most incidents, and their share of the whole lot's."""
     counts = incidents.groupBy("asset_id").agg(F.count("*").alias("n_incidents"))
-    located = join_on(counts, stations.select("asset_id", "lote", "name"), "asset_id")
+    located = with_lot(counts, stations, "name")
     totals = located.groupBy("lote").agg(F.sum("n_incidents").alias("n_in_lot"))
     worst = top_per_key(located, ["lote"], [F.desc("n_incidents"), "asset_id"], per_lot, "rank_no")
     return join_on(worst, totals, "lote", nulls_match=True).selectExpr(
@@ -64,14 +67,15 @@ def top_assets_per_lot(
     """The stations with the most incidents in each maintenance lot over the last year."""
     source = Extracts(spark, source_dir)
     last_year = CaseFilter(period=(run_date - timedelta(days=365), run_date))
-    return worst_stations(incident_cases(source, last_year), located_assets(source), per_lot)
+    incidents = incident_cases(source, last_year, any_asset=True)
+    return worst_stations(incidents, located_assets(source), per_lot)
 
 
 def capacity_with_subtotals(plugs: DataFrame, stations: DataFrame) -> DataFrame:
     """Stations, posts, plugs and power; ``detail`` is how many grouping columns a row uses."""
     levels = ("country__c", "lote", "current_type__c")
     return (
-        join_on(plugs, stations.select("asset_id", "country__c", "lote"), "asset_id")
+        with_lot(plugs, stations, "country__c")
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("detail"),

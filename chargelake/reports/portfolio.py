@@ -78,12 +78,14 @@ def asset_overview(
         hardware.posts(source, controls),
         source["plugs"],
         construction_links(source),
-        recent_incidents(source, run_date),
-        work_order_cases(source),
+        recent_incidents(source, run_date, any_asset=True),
+        work_order_cases(source, any_asset=True),
     )
 
 
-def customer_portfolios(customers: DataFrame, stations: DataFrame, incidents: DataFrame) -> DataFrame:
+def customer_portfolios(
+    customers: DataFrame, stations: DataFrame, incidents: DataFrame
+) -> DataFrame:
     """Per customer: stations, contract value, incidents and their most common symptom."""
     owned = customers.dropna(subset="empresa_id")
     holdings = (
@@ -120,7 +122,7 @@ def company_portfolio(
 ) -> DataFrame:
     """Each customer's stations, contract value, incidents and most common symptom."""
     source = Extracts(spark, source_dir)
-    incidents = with_symptom(recent_incidents(source, run_date), source)
+    incidents = with_symptom(recent_incidents(source, run_date, any_asset=True), source)
     return customer_portfolios(companies(source), scoped_assets(source), incidents)
 
 

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from chargelake import rules
 from chargelake.entities import hardware
 from chargelake.entities.assets import scoped_assets
-from chargelake.entities.cases import incident_period, is_open, recent_incidents, work_order_cases
+from chargelake.entities.cases import (
+    incident_period,
+    is_open,
+    recent_incidents,
+    with_times,
+    work_order_cases,
+)
 from chargelake.functions.parsing import read_time
 from chargelake.functions.times import (
     MICROS_PER_HOUR,
@@ -18,6 +24,7 @@ from chargelake.functions.times import (
     utc_day,
 )
 from chargelake.functions.values import sum_or_zero
+from chargelake.operators.columns import compute_once
 from chargelake.operators.joins import join_on
 from chargelake.operators.merging import union_batches
 from chargelake.operators.ordered import OrderedGroups
@@ -27,13 +34,11 @@ from chargelake.sources.extracts import Extracts
 
 def repeats(incidents: DataFrame, within_days: int) -> DataFrame:
     """The incidents that closely follow another with the same symptom on the same station."""
-    timed = incidents.select(
-        "case_id",
-        "asset_id",
-        "symptom__c",
-        read_time("createddate").alias("created"),
-        read_time("closeddate").alias("closed"),
-    ).dropna(subset=["symptom__c", "created"])
+    timed = (
+        with_times(incidents)
+        .where("symptom__c IS NOT NULL AND created IS NOT NULL")
+        .select("case_id", "asset_id", "symptom__c", "created", "closed")
+    )
     series = OrderedGroups.balanced(timed, ["asset_id", "symptom__c"], ["created", "case_id"])
     return (
         series.previous("before", "case_id", "created", "closed")
@@ -66,7 +71,7 @@ def last_preventive_visits(incidents: DataFrame, orders: DataFrame) -> DataFrame
     incident is ever paired with all earlier visits.
     """
     preventive = orders.where(F.col("tipo_de_pedido_de_operacao__c") == rules.PREVENTIVE_WORK)
-    dated = preventive.withColumn("at", read_time("data_de_intervencao__c")).dropna(subset="at")
+    dated = compute_once(preventive, at=read_time("data_de_intervencao__c")).dropna(subset="at")
     visits = first_per_key(dated, ["asset_id", "at"], ["id"]).select(
         "asset_id", "at", F.struct("at", "id", "external_service_provider__c").alias("visit")
     )
@@ -102,11 +107,11 @@ def availability(incidents: DataFrame, stations: DataFrame, first: date, end: da
     An incident without a closing time lasts to the end if it is open, and is left out otherwise.
     """
     since, until = F.lit(midnight(first)), F.lit(midnight(end))
-    spans = incidents.select(
+    spans = with_times(incidents).select(
         "asset_id",
         "case_id",
-        read_time("createddate").alias("start"),
-        F.coalesce(read_time("closeddate"), F.when(is_open(), until)).alias("stop"),
+        F.col("created").alias("start"),
+        F.coalesce("closed", F.when(is_open(), until)).alias("stop"),
     )
     cut = (
         spans.dropna()
@@ -137,19 +142,21 @@ def asset_downtime(
 ) -> DataFrame:
     """Each station's availability over the 365 days before the run date."""
     source, first = Extracts(spark, source_dir), run_date - timedelta(days=365)
-    return availability(recent_incidents(source, run_date), scoped_assets(source), first, run_date)
+    incidents = recent_incidents(source, run_date, any_asset=True)
+    return availability(incidents, scoped_assets(source), first, run_date)
 
 
 def failure_rates(
     incidents: DataFrame, stations: DataFrame, posts: DataFrame, first: date, end: date
 ) -> DataFrame:
-    """Per model of a station's first post, incidents per year in service from ``first`` to ``end``."""
+    """Per station model, incidents per year in service from ``first`` up to ``end``."""
     models = hardware.station_models(posts)
-    installed = stations.select("asset_id", utc_day(read_time("installdate")).alias("since"))
-    serving = installed.where(F.col("since") < end).withColumn(
-        "since", F.greatest("since", F.lit(first))
+    serving = (
+        compute_once(stations, installed=utc_day(read_time("installdate")))
+        .where(F.col("installed") < end)
+        .select("asset_id", F.greatest("installed", F.lit(first)).alias("since"))
     )
-    dated = incidents.select("asset_id", utc_day(read_time("create_date__c")).alias("day"))
+    dated = compute_once(incidents, day=utc_day(read_time("create_date__c")))
     failures = (
         join_on(dated, serving, "asset_id", "inner")
         .where((F.col("day") >= F.col("since")) & (F.col("day") < end))
@@ -174,7 +181,7 @@ def incident_rate_by_model(
     """Charger models compared by incidents per station and year in service."""
     source = Extracts(spark, source_dir)
     return failure_rates(
-        recent_incidents(source, run_date),
+        recent_incidents(source, run_date, any_asset=True),
         scoped_assets(source),
         hardware.posts(source),
         *incident_period(run_date),

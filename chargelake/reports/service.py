@@ -8,29 +8,30 @@ from pyspark.sql import functions as F
 from chargelake import rules
 from chargelake.entities import hardware
 from chargelake.entities.assets import scoped_assets
-from chargelake.entities.cases import closing_hours, recent_incidents, work_order_cases
+from chargelake.entities.cases import closing_hours, recent_incidents, with_times, work_order_cases
 from chargelake.functions.parsing import read_time
 from chargelake.functions.times import days_between, hours_between, utc_year
 from chargelake.functions.values import sum_or_zero
+from chargelake.operators.columns import compute_once
 from chargelake.operators.joins import join_on, lookup_label
 from chargelake.operators.ordered import exact_percentiles
 from chargelake.operators.ranking import first_per_key
 from chargelake.sources.extracts import Extracts
-from chargelake.sources.scratch import materialize
 
 
 def score_providers(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per provider and year: orders, cost, exact closing-time percentiles and punctuality."""
     keys = ["provider_id", "created_year"]
-    days_late = days_between(read_time("data_de_agendamento__c"), read_time("data_de_intervencao__c"))
-    facts = orders.select(
+    days_late = days_between(
+        read_time("data_de_agendamento__c"), read_time("data_de_intervencao__c")
+    )
+    facts = with_times(orders, "wo_createddate").select(
         F.col("external_service_provider__c").alias("provider_id"),
-        utc_year(read_time("wo_createddate")).alias("created_year"),
+        utc_year("created").alias("created_year"),
         "custo__c",
-        closing_hours("wo_createddate").alias("hours"),
+        closing_hours().alias("hours"),
         (days_late <= 0).cast("int").alias("on_time"),
     )
-    facts = materialize(facts, "order-facts")
     volumes = facts.groupBy(*keys).agg(
         F.count("*").alias("n_orders"),
         sum_or_zero("custo__c").alias("total_cost"),
@@ -50,7 +51,7 @@ def provider_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dispatches(incidents: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each incident with the number, providers and cost of its orders, and the wait for the first."""
+    """Each incident with its orders' number, providers and cost, and the wait for the first."""
     timed = orders.dropna(subset="parentid").withColumn("raised", read_time("wo_createddate"))
     per_parent = timed.groupBy("parentid").agg(
         F.count("*").alias("n_orders"),
@@ -81,8 +82,9 @@ def dispatch_delay(
 def budget_use(orders: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station and year, what the orders that were not cancelled cost and were billed at."""
     yearly = (
-        orders.where(~F.col("status").eqNullSafe(rules.CANCELLED_STATUS))
-        .groupBy("asset_id", utc_year(read_time("wo_createddate")).alias("created_year"))
+        compute_once(orders, created_year=utc_year(read_time("wo_createddate")))
+        .where(~F.col("status").eqNullSafe(rules.CANCELLED_STATUS))
+        .groupBy("asset_id", "created_year")
         .agg(
             F.count("*").alias("n_orders"),
             sum_or_zero("custo__c").alias("cost"),
@@ -92,10 +94,10 @@ def budget_use(orders: DataFrame, stations: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("asset_id").orderBy("created_year")
     running = yearly.withColumn("cost_to_date", F.sum("cost").over(so_far))
-    budgets = stations.selectExpr("asset_id", "cost_om_expected__c AS budget").where("budget > 0")
+    budgets = stations.selectExpr("asset_id", "cost_om_expected__c AS budget")
     return (
-        join_on(running, budgets, "asset_id")
-        .withColumn("budget_use", F.col("cost") / F.col("budget"))
+        running.join(budgets, "asset_id")
+        .withColumn("budget_use", F.when(F.col("budget") > 0, F.col("cost") / F.col("budget")))
         .drop("budget")
     )
 
@@ -103,7 +105,7 @@ def budget_use(orders: DataFrame, stations: DataFrame) -> DataFrame:
 def maintenance_cost_vs_expected(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each station's yearly work-order cost and billed value against its maintenance budget."""
     source = Extracts(spark, source_dir)
-    return budget_use(work_order_cases(source), scoped_assets(source))
+    return budget_use(work_order_cases(source, any_asset=True), scoped_assets(source))
 
 
 def work_under_warranty(orders: DataFrame, stations: DataFrame, posts: DataFrame) -> DataFrame:
@@ -111,7 +113,9 @@ def work_under_warranty(orders: DataFrame, stations: DataFrame, posts: DataFrame
 
     All warranties of a station start at its installation, so only the longest needs testing.
     """
-    warranted = posts.select("asset_id", "eq_id", "warranty_years__c").where("warranty_years__c > 0")
+    warranted = posts.select("asset_id", "eq_id", "warranty_years__c").where(
+        "warranty_years__c > 0"
+    )
     longest = first_per_key(warranted, ["asset_id"], [F.desc("warranty_years__c"), "eq_id"])
     installed = stations.select("asset_id", read_time("installdate").alias("installed"))
     corrective = F.col("tipo_de_pedido_de_operacao__c") == rules.CORRECTIVE_WORK
@@ -130,5 +134,5 @@ def warranty_claim_candidates(spark: SparkSession, source_dir: str) -> DataFrame
     """Paid corrective work done while one of the station's posts was still under warranty."""
     source = Extracts(spark, source_dir)
     return work_under_warranty(
-        work_order_cases(source), scoped_assets(source), hardware.posts(source)
+        work_order_cases(source, any_asset=True), scoped_assets(source), hardware.posts(source)
     )

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelake.entities.cases import closing_hours
+from chargelake.entities.cases import closing_hours, with_times
 from chargelake.functions.parsing import read_time
 from chargelake.functions.times import utc_month
 from chargelake.sources.extracts import Extracts
@@ -50,7 +50,8 @@ def approx_affected_assets(spark: SparkSession, source_dir: str) -> DataFrame:
 def resolution_percentiles(cases: DataFrame) -> DataFrame:
     """Per type and priority, the median and tail of the closing times."""
     return (
-        cases.select("type", "priority", closing_hours().alias("hours"))
+        with_times(cases)
+        .select("type", "priority", closing_hours().alias("hours"))
         .groupBy("type", "priority")
         .agg(
             F.count("hours").alias("n_cases"),
@@ -80,7 +81,9 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     sketches = (
         F.struct(
             F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", F.col(name), F.lit(returned), F.lit(tracked)).alias("top"),
+            F.call_function("approx_top_k", F.col(name), F.lit(returned), F.lit(tracked)).alias(
+                "top"
+            ),
         )
         for name in columns
     )
@@ -93,7 +96,9 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     )
 
 
-def approx_frequent_keys(spark: SparkSession, source_dir: str, min_share: float = 0.005) -> DataFrame:
+def approx_frequent_keys(
+    spark: SparkSession, source_dir: str, min_share: float = 0.005
+) -> DataFrame:
     """The stations, customers, parents, owners and providers with an outsized share of cases."""
     cases = Extracts(spark, source_dir)["service_cases"]
     return frequent_values(cases, CASE_FOREIGN_KEYS, min_share)

@@ -32,9 +32,9 @@ class Extracts:
             return self._frames[name]
         if name not in self._opened:
             delivered = self.all_fields(name)
-            present = {field.lower() for field in delivered.columns}
-            declared = [field for field in EXTRACT_SCHEMAS[name] if field.name in present]
-            self._opened[name] = align_to_schema(delivered, StructType(declared))
+            declared = {field.name: field for field in EXTRACT_SCHEMAS[name]}
+            present = [declared[n] for n in map(str.lower, delivered.columns) if n in declared]
+            self._opened[name] = align_to_schema(delivered, StructType(present))
         return self._opened[name]
 
     def all_fields(self, name: str, condition: Column | str | None = None) -> DataFrame:

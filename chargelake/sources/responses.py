@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
 from chargelake.operators.casting import cast_columns
+from chargelake.operators.columns import compute_once
 from chargelake.sources.schemas import EXTRACT_SCHEMAS, MIXED_FIELDS, RECORD_SCHEMAS
 
 SOUND_VERDICTS = ("ok", "empty")
@@ -43,11 +44,10 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     (JSON, but no answer), ``incomplete`` (the counts differ), ``empty`` or ``ok``.
     """
     # The JSON parser ignores whatever follows the first value, so the body is parsed inside an
-    # array that must go on with the body's hash. Exploding the result keeps later filters from
-    # being pushed below the parse, where each of them would repeat it.
+    # array that must go on with the body's hash.
     seal = F.xxhash64("body")
     sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = responses.withColumn("_json", F.explode(F.array(F.try_parse_json(sealed))))
+    parsed = compute_once(responses, _json=F.try_parse_json(sealed))
 
     size = F.try_variant_get("_json", "$[0].totalSize", "variant")
     parts = parsed.withColumns(

@@ -91,13 +91,25 @@ class Warehouse:
         return replace_groups(rows, surviving, keys, listed=changes)
 
     def read_or_empty(self, table: str, like: Callable[[], DataFrame]) -> DataFrame:
-        """The table, or where it never had rows to be written, no rows in the columns of ``like``."""
+        """The table, or if it is absent, no rows in the columns of what ``like`` builds."""
         return self.read(table) if self.exists(table) else like().limit(0)
 
     def register_views(self) -> None:
-        """Make every table available to ``spark.sql``, ``gold.eventos`` as ``gold_eventos``."""
+        """Create a database per layer in the session's catalog, with a view of each table as it is.
+
+        ``SELECT * FROM gold.eventos`` then works. Register again after the tables have changed.
+        """
         for table in self.tables():
-            self.read(table).createOrReplaceTempView(table.replace(".", "_"))
+            snapshot, *batches = self._live_loads(table)
+            rows = f"SELECT * FROM parquet.{quoted(snapshot)}"
+            for path in batches:
+                batch, keys = f"parquet.{quoted(path)}", map(quoted, _keys_of(self._schema(path)))
+                same_key = " AND ".join(f"stored.{key} = batch.{key}" for key in keys)
+                rows = f"""SELECT * FROM ({rows}) stored ANTI JOIN {batch} batch ON {same_key}
+                    UNION ALL SELECT * EXCEPT ({_REMOVED}) FROM {batch} WHERE NOT {_REMOVED}"""
+            layer, name = map(quoted, table.split("."))
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {rows}")
 
     def overwrite(self, table: str, rows: DataFrame, unless_empty: bool = False) -> int:
         """Replace the table's rows and schema, and return the number of rows."""

@@ -26,9 +26,8 @@ from chargelake.session import side_by_side
 from chargelake.sources.extracts import Extracts
 from chargelake.sources.responses import responses_for, typed_records
 from chargelake.sources.schemas import PLUG_OBJECT
-from chargelake.sources.scratch import materialize
 from chargelake.sources.warehouse import Warehouse
-from chargelake.streaming.feed import replay
+from chargelake.streaming.feed import cached, replay
 
 CASES = "bronze.cases"
 PLUGS = "bronze.plugs"
@@ -93,23 +92,23 @@ def keep_holders_current(
     then still finds the old parents.
     """
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        stored = warehouse.read(HOLDER_INPUTS)
-        newer = newer_than_stored(batch.select(*stored.columns), stored, "id", _case_version())
-        newer = materialize(newer, "newer-cases")
-        both_versions = newer.union(semi_join_keys(stored, newer, "id"))
-        touched = materialize(distinct_keys(both_versions, ["id", "parentid"], "case_id"), "touched")
-
-        current = replace_groups(stored, newer, ["id"])
+    def reassign(current: DataFrame, touched: DataFrame) -> DataFrame:
         cases, children = (
             source.with_cases(semi_join_keys(current, touched, {key: "case_id"}))
             for key in ("id", "parentid")
         )
-        held = assign_task_owner(
-            owned_incidents(cases, run_date), responsible_orders(children), run_date
-        )
-        warehouse.replace(HOLDERS, held, ["case_id"], listed=touched)
-        warehouse.replace(HOLDER_INPUTS, newer, ["id"])
+        orders = responsible_orders(children)
+        return assign_task_owner(owned_incidents(cases, run_date), orders, run_date)
+
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        stored = warehouse.read(HOLDER_INPUTS)
+        delivered = batch.select(*stored.columns)
+        with cached(newer_than_stored(delivered, stored, "id", _case_version())) as newer:
+            both_versions = newer.union(semi_join_keys(stored, newer, "id"))
+            with cached(distinct_keys(both_versions, ["id", "parentid"], "case_id")) as touched:
+                held = reassign(replace_groups(stored, newer, ["id"]), touched)
+                warehouse.replace(HOLDERS, held, ["case_id"], listed=touched)
+            warehouse.replace(HOLDER_INPUTS, newer, ["id"])
 
     return changes.writeStream.foreachBatch(update)
 
@@ -135,10 +134,10 @@ def keep_plugs_current(responses: DataFrame, warehouse: Warehouse) -> DataStream
     """Merge the plugs of sound responses into a table, and quarantine the other responses."""
 
     def merge(batch: DataFrame) -> None:
-        records = materialize(_plug_rows(batch).dropna(subset="id"), "plug-records")
-        stored = warehouse.read_or_empty(PLUGS, lambda: records)
-        delivered = F.struct("response_id", "record_no")
-        warehouse.replace(PLUGS, newer_than_stored(records, stored, "id", delivered), ["id"])
+        with cached(_plug_rows(batch).dropna(subset="id")) as records:
+            stored = warehouse.read_or_empty(PLUGS, lambda: records)
+            delivered = F.struct("response_id", "record_no")
+            warehouse.replace(PLUGS, newer_than_stored(records, stored, "id", delivered), ["id"])
 
     def ingest(batch: DataFrame, _batch_id: int) -> None:
         set_aside = partial(quarantine_unsound, warehouse, batch)

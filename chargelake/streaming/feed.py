@@ -1,6 +1,7 @@
 """Reading a landing folder as a stream, and replaying a stored feed through one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,16 @@ def drain(writer: DataStreamWriter, checkpoint_dir: str) -> None:
     query.awaitTermination()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that one batch uses several times. Their lineage stays, should an executor go."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def replay(feed: DataFrame, position: str, job: StreamJob, n_deliveries: int = 2) -> None:
     """Backfill a job from a stored feed, which is landed in consecutive ranges of ``position``.
 

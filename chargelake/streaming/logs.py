@@ -65,7 +65,10 @@ def log_dispatches(
         "lane", F.explode(F.lit(list(range(n_lanes))))
     )
     waiting = orders.withColumns(
-        {"slot": time_slot("order_created", within_hours), "lane": F.pmod(F.hash("order_id"), n_lanes)}
+        {
+            "slot": time_slot("order_created", within_hours),
+            "lane": F.pmod(F.hash("order_id"), n_lanes),
+        }
     )
     matches = (
         waiting.join(sent, ["case_id", "slot", "lane"])

@@ -20,7 +20,9 @@ BURSTS = "gold.activity_bursts"
 ACTIVITIES = "control.station_activities"
 
 
-def watch_feed_lag(changes: DataFrame, warehouse: Warehouse, late_hours: int = 24) -> DataStreamWriter:
+def watch_feed_lag(
+    changes: DataFrame, warehouse: Warehouse, late_hours: int = 24
+) -> DataStreamWriter:
     """Count deliveries and their lag per channel, in 24-hour periods that start every 6 hours.
 
     A late change updates its old periods, and only the periods that a batch changed are written.

@@ -52,7 +52,9 @@ def cases_of_incident_type(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cases_with_parents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each case's asset and status beside those of its parent."""
-    cases = Extracts(spark, source_dir)["service_cases"].select("id", "parentid", "assetid", "status")
+    cases = Extracts(spark, source_dir)["service_cases"].select(
+        "id", "parentid", "assetid", "status"
+    )
     return join_parent(cases, "parentid", cases.drop("parentid"))
 
 

@@ -81,7 +81,9 @@ def case_times(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def case_ages(spark: SparkSession, source_dir: str, run_date: date = rules.REPORTING_DATE) -> DataFrame:
+def case_ages(
+    spark: SparkSession, source_dir: str, run_date: date = rules.REPORTING_DATE
+) -> DataFrame:
     """The calendar days from each case's creation to its closing, or to the run date."""
     age = days_held(read_time("createddate"), read_time("closeddate"), run_date).alias("age_days")
     return Extracts(spark, source_dir)["service_cases"].select("id", age)

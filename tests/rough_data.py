@@ -29,16 +29,17 @@ STATION_IDS = [
     "QZV²-BCD-٠١٢٣٤", "WXYZ-ABC-99999",
 ]
 DISTRICTS = [
-    " ÉVORA ", "Araba/Álava", "Coruña, A", "Castelo  Branco", "Setúbal", "Lisbao",
+    " ÉVORA ", "Araba/Álava", "Coruña, A", "Castelo\u00a0 Branco", "Setu\u0301bal", "Lisbao",
     "Porto/", "leõ", "bela", "Zona n.º 3", "Fāro\t", "fa😀o", "", None,
 ]
 SYMPTOMS = [
     "Cabo preso e danificado", "OUT-OF-ORDER", "out2of3order", "carregamento offline", "nao rearma",
-    "NÃO REARMA", "Não inicia", "Ecrã danificado", "Sem comunicação", "",
+    "NÃO REARMA", "Na\u0303o inicia", "Ecrã danificado", "Sem comunicação", "",
 ]
 # Around the edges of the periods that the jobs use.
 BUSY_DAYS = [
-    "2018-04-14", "2024-01-01", "2025-07-01", "2025-07-31", "2025-12-31", "2026-03-01", "2026-07-01",
+    "2018-04-14", "2024-01-01", "2025-07-01", "2025-07-31", "2025-12-31", "2026-03-01",
+    "2026-07-01",
 ]
 BROKEN_BODIES = [
     None, "", " ", "null", "[]", "7", '"text"', "<html>", '{"error": "session_ended"}',
@@ -55,10 +56,12 @@ SIZES = {"A": 48, "C": 600, "K": 40, "T": 110, "E": 220, "P": 260, "O": 30}
 
 
 def write_extracts(folder: Path, tables: dict[str, list[dict]]) -> str:
-    """Write all extracts in the sample's schemas; tables and fields that are not given are empty."""
+    """Write all extracts in the sample's schemas; what is not given is empty or null."""
     for name in EXTRACT_SCHEMAS:
         schema = pq.read_schema(f"{sample_dir('sf0.001')}/{name}.parquet")
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
@@ -114,7 +117,9 @@ class RoughExtracts(random.Random):
 
     def modified(self, earliest: int = -9, latest: int = 0) -> str:
         moment = MARK + timedelta(hours=3 * self.randint(earliest, latest))
-        return self.mostly(self.spelled(moment), f"{moment:%Y-%m-%d}", self.choice(UNREADABLE_TIMES))
+        return self.mostly(
+            self.spelled(moment), f"{moment:%Y-%m-%d}", self.choice(UNREADABLE_TIMES)
+        )
 
     def amount(self) -> float | None:
         return self.one(None, 0.0, -20.5, 100.0, round(self.uniform(0, 900), 2))
@@ -133,7 +138,9 @@ class RoughExtracts(random.Random):
         return {
             "id": self.record_id("A", number),
             "name": self.mention(),
-            "tipo__c": "Posto de carregamento" if in_scope else self.one("posto de carregamento", None),
+            "tipo__c": "Posto de carregamento" if in_scope else self.one(
+                "posto de carregamento", None
+            ),
             "productfamily": "Mobilidade Inteligente",
             "country__c": self.one("pt_PT", "es_ES"),
             **{key: self.link("K") for key in ("accountid", "installator_pse__c", "om_pse__c")},
@@ -195,12 +202,16 @@ class RoughExtracts(random.Random):
         return rows
 
     def account(self, number: int) -> dict:
-        name = self.one("Água Azul, S.A.", "AGUA AZUL, SA", " água azul, s.a ", "Ág😀a Azul", "a", "")
+        name = self.one(
+            "Água Azul, S.A.", "AGUA AZUL, SA", " água azul, s.a ", "Ág😀a Azul", "a", ""
+        )
         return {
             "id": self.record_id("K", number),
             "name": name + self.one("", "", "x", "é"),
             "nipc__c": self.one(str(self.randrange(60)), f" {self.randrange(60)}", " ", None),
-            "phone": self.one(f"({self.randrange(40)}) 0-0", "No-ne", "nan", " -", "+1 2", None),
+            "phone": self.one(
+                f"({self.randrange(40)}) 0-0", "No-ne", "nan", " -", "+1\u00a02", None
+            ),
             "email__c": self.one(f"Geral@{self.randrange(40)}.example ", "7", "", None),
             "cae__c": self.label(),
             "ownerid": "L0",
@@ -210,7 +221,9 @@ class RoughExtracts(random.Random):
         }
 
     def stamps(self) -> dict:
-        return {name: self.modified() for name in ("createddate", "lastmodifieddate", "systemmodstamp")}
+        return {
+            name: self.modified() for name in ("createddate", "lastmodifieddate", "systemmodstamp")
+        }
 
     def control(self, number: int) -> dict:
         return {
@@ -315,7 +328,11 @@ class RoughExtracts(random.Random):
             "RecordType": ["Evento", "Evento", "evento", "Evento"],
         }
         rows = [(f"L{n}", kind, name) for kind in names for n, name in enumerate(names[kind])]
-        rows += [("L3", "RecordType", "Alarme"), ("L0", "RecordType", None), (None, "RecordType", "Evento")]
+        rows += [
+            ("L3", "RecordType", "Alarme"),
+            ("L0", "RecordType", None),
+            (None, "RecordType", "Evento"),
+        ]
         for kind in ("User", "Group", "Contact", "Incident_Catalog__c", "CAE__c", "Product2"):
             for n in range(14):
                 rows.append((self.label(), kind, self.mostly(f"{kind} {n}", "NA", "", None)))

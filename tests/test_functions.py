@@ -47,7 +47,9 @@ def test_typed_times_pass_through_as_utc(spark, configure):
         "a timestamp, b timestamp_ntz, `c d.e` date",
         [(noon, datetime(2024, 3, 9, 12), date(2024, 3, 9))],
     )
-    assert_rows(typed.select(*map(read_time, typed.columns)), [(noon, noon, utc("2024-03-09T00:00"))])
+    assert_rows(
+        typed.select(*map(read_time, typed.columns)), [(noon, noon, utc("2024-03-09T00:00"))]
+    )
 
 
 def test_only_plain_decimal_numbers_are_readable(spark):
@@ -57,7 +59,9 @@ def test_only_plain_decimal_numbers_are_readable(spark):
 
 
 def test_days_before_1970_round_down(spark):
-    assert_maps(spark, utc_day(VALUE), {utc("1969-12-31T23:59:59.5"): date(1969, 12, 31)}, "timestamp")
+    assert_maps(
+        spark, utc_day(VALUE), {utc("1969-12-31T23:59:59.5"): date(1969, 12, 31)}, "timestamp"
+    )
 
 
 def test_months_shift_across_years():
@@ -78,17 +82,17 @@ def test_days_held_count_calendar_days(spark):
 
 
 def test_districts_find_their_lots(spark):
-    lots = {" ÉVORA ": 6, "Araba/Álava": 105, "Coruña, A": 101, "Castelo  Branco": 4}
+    lots = {" ÉVORA ": 6, "Araba/Álava": 105, "Coruña, A": 101, "Castelo\u00a0 Branco": 4}
     unknown = dict.fromkeys(["NA", "Porto/", None])
     assert_maps(spark, lot_of(normalize_place(F.col(VALUE))), lots | unknown)
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.text("aÉçÑİﬁº½ǅＡ가́/ \t\n  😀", max_size=8), min_size=30))
+@given(st.lists(st.text("aÉçÑİﬁº½ǅＡ가\u0301/ \t\n\u00a0\u2003😀", max_size=8), min_size=30))
 def test_place_names_are_fully_decomposed(spark, names):
     def expected(name: str) -> str:
         letters = unicodedata.normalize("NFKD", name.rpartition("/")[2])
-        return " ".join(re.sub("[̀-ͯ]", "", letters).lower().split())
+        return " ".join(re.sub("[\u0300-\u036f]", "", letters).lower().split())
 
     assert_maps(spark, normalize_place(F.col(VALUE)), {name: expected(name) for name in names})
 
@@ -118,12 +122,24 @@ def test_the_portuguese_station_id_wins_wherever_it_stands(spark):
 
 
 def test_phones_lose_only_their_punctuation(spark):
-    phones = {"+000 (21) 000-0000": "+000210000000", "0.0 0": "0.0 0", " - ": "", "No ne": None}
+    phones = {
+        "+000 (21) 000-0000": "+000210000000",
+        "0.0\u00a00": "0.0\u00a00",
+        " - ": "",
+        "No ne": None,
+    }
     assert_maps(spark, clean_phone(F.col(VALUE)), phones)
 
 
 def test_the_closest_word_is_the_smallest_within_reach(spark):
-    words = {"lugo": "lugo", "leoo": "leon", "luon": "leon", "l😀go": "lugo", "zzzz": None, None: None}
+    words = {
+        "lugo": "lugo",
+        "leoo": "leon",
+        "luon": "leon",
+        "l😀go": "lugo",
+        "zzzz": None,
+        None: None,
+    }
     assert_maps(spark, closest_word(F.col(VALUE), ["lugo", "luoo", "leon"], 2), words)
 
 
@@ -137,12 +153,22 @@ def test_two_agreeing_values_outvote_the_first(spark):
 
 
 def test_nan_counts_as_null_but_empty_values_do_not(spark):
-    row = frame(spark, "a string, b double, c double, `d e` struct<x:int>", [("", float("nan"), None, {"x": None})])
+    row = frame(
+        spark,
+        "a string, b double, c double, `d e` struct<x:int>",
+        [("", float("nan"), None, {"x": None})],
+    )
     assert rows_of(row.select(row_null_count(row.schema))) == [(2,)]
 
 
 def test_positions_must_be_complete_in_range_and_not_zero(spark):
-    cases = [(0.0, 0.0, False), (0.0, 1.0, True), (90.0, -180.0, True), (90.1, 0.0, False), (None, 1.0, False)]
+    cases = [
+        (0.0, 0.0, False),
+        (0.0, 1.0, True),
+        (90.0, -180.0, True),
+        (90.1, 0.0, False),
+        (None, 1.0, False),
+    ]
     points = frame(spark, "lat double, lon double", [case[:2] for case in cases])
     assert_rows(points.select("*", is_usable_position(F.col("lat"), F.col("lon"))), cases)
 

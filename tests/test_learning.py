@@ -59,7 +59,8 @@ FACTS = {
         FROM stations LEFT JOIN incident_rows USING (asset_id) GROUP BY asset_id""",
     learn_service_zones: """-- uses: charging_posts
         SELECT id AS eq_id, latitude, longitude FROM charging_posts
-        WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0)""",
+        WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
+          AND (latitude <> 0 OR longitude <> 0)""",
     forecast_lot_incidents: """-- uses: incident_rows, named_assets
         SELECT lote, month_start, count(*) FILTER (m = month_start) AS n_actual,
                count(*) FILTER (m = month_start - INTERVAL 1 YEAR) AS n_year_before
@@ -103,13 +104,19 @@ def test_symptom_classes_beat_the_commonest_class(spark, folder):
 
 
 def test_the_end_of_a_long_text_counts_and_unseen_words_get_a_seen_class(spark):
-    train = frame(spark, TEXTS, [(1, "b", "sem rede"), (2, "b", "sem rede"), (3, "a", "cabo preso")])
+    train = frame(
+        spark, TEXTS, [(1, "b", "sem rede"), (2, "b", "sem rede"), (3, "a", "cabo preso")]
+    )
     cases = frame(spark, TEXTS, [(4, None, "0 " * 20_000 + "cabo preso"), (5, None, "")])
     assert_rows(predict_classes(train, cases).select("id", "predicted_class"), [(4, "a"), (5, "b")])
 
 
 def test_themes_become_rules_and_boilerplate_does_not(spark):
-    texts = [("offline", "perda de rede"), ("cabo preso", "trinco não abre"), ("outro", "lixo no chão")]
+    texts = [
+        ("offline", "perda de rede"),
+        ("cabo preso", "trinco não abre"),
+        ("outro", "lixo no chão"),
+    ]
     texts += [(None, "perda de rede")]
     rows = [(n, label, f"cliente indica: {text}.") for n, (label, text) in enumerate(texts * 6)]
     rules = propose_rules(frame(spark, TEXTS, rows))
@@ -150,7 +157,9 @@ def test_risk_does_not_depend_on_later_incidents(spark, sample):
     source = Extracts(spark, sample)
     incidents = recent_incidents(source, REPORTING_DATE)
     with_future, without = (
-        risk_scores(scoped_assets(source), hardware.posts(source), known, MARCH).select("asset_id", "risk")
+        risk_scores(scoped_assets(source), hardware.posts(source), known, MARCH).select(
+            "asset_id", "risk"
+        )
         for known in (incidents, incidents.where(read_time("createddate") < midnight(MARCH)))
     )
     assert_rows(with_future, without)
@@ -163,10 +172,14 @@ def test_forecasts_beat_last_years_counts(spark):
 
 
 def test_a_steady_rise_is_continued_whatever_happens_later(spark):
-    rows = [("a", str(shift_month(MARCH, month))) for month in range(-6, 0) for _ in range(10 + month)]
+    rows = [
+        ("a", str(shift_month(MARCH, month))) for month in range(-6, 0) for _ in range(10 + month)
+    ]
     incidents = frame(spark, "asset_id string, create_date__c string", [*rows, ("a", "2026-04-09")])
     stations = frame(spark, "asset_id string, lote bigint", [("a", None)])
-    forecasts = lot_forecasts(incidents, stations, MARCH).select(F.month("month_start"), "n_actual", "forecast")
+    forecasts = lot_forecasts(incidents, stations, MARCH).select(
+        F.month("month_start"), "n_actual", "forecast"
+    )
     assert_rows(forecasts, [(3, 0, 10.0), (4, 1, 11.0), (5, 0, 12.0)])
 
 
@@ -183,5 +196,7 @@ def test_zones_are_compact_and_each_post_has_its_nearest(spark, folder):
 
 @pytest.mark.parametrize("positions", [[(1.0, 2.0)] * 3, [(1.0, 2.0), (1.0, 2.0), (5.0, 6.0)]])
 def test_fewer_places_than_zones_each_get_their_own(spark, positions):
-    posts = frame(spark, "eq_id int, latitude double, longitude double", [(0, *p) for p in positions])
+    posts = frame(
+        spark, "eq_id int, latitude double, longitude double", [(0, *p) for p in positions]
+    )
     assert_rows(service_zones(posts, 29).select("centre_latitude", "centre_longitude"), positions)

@@ -38,7 +38,9 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
 
 
 def test_nodes_without_edges_are_their_own_groups(spark):
-    nodes, loop = frame(spark, "id string", [("a",), ("",)]), frame(spark, "a string, b string", [("a", "a")])
+    nodes, loop = frame(spark, "id string", [("a",), ("",)]), frame(
+        spark, "a string, b string", [("a", "a")]
+    )
     assert_rows(label_groups(nodes, "id", loop, "group", "size"), [("a", "a", 1), ("", "", 1)])
 
 
@@ -48,7 +50,9 @@ def tangled_parents() -> dict[int, int | None]:
     parents = {0: None, 150: 9999} | {n: n - 1 for n in range(1, 150)}
     for first, length in ((200, 1), (210, 2), (220, 8), (230, 37)):
         parents |= {first + n: first + (n + 1) % length for n in range(length)}
-    parents |= {300: 221} | {n: n - 1 for n in range(301, 370)} | dict.fromkeys(range(400, 600), 150)
+    parents |= {300: 221} | {n: n - 1 for n in range(301, 370)} | dict.fromkeys(
+        range(400, 600), 150
+    )
     for node in range(600, 800):
         parents[node] = draw.choice([None, *parents])
     return parents
@@ -102,7 +106,9 @@ def test_similar_pairs_equal_all_pairs_comparison(spark, max_edits):
     def word(longest: int, letters: str = "abé😀") -> str:
         return "".join(draw.choices(letters, k=draw.randint(0, longest)))
 
-    texts = [("short", word(7)) for _ in range(150)] + [("long", "x" * 40 + word(3)) for _ in range(20)]
+    texts = [("short", word(7)) for _ in range(150)] + [
+        ("long", "x" * 40 + word(3)) for _ in range(20)
+    ]
     texts += [("same ending", word(5, "abcdefgé") + " sa") for _ in range(250)] + [("lone", "ab")]
     rows = [(n, block, text) for n, (block, text) in enumerate(texts)]
     expected = [
@@ -110,7 +116,9 @@ def test_similar_pairs_equal_all_pairs_comparison(spark, max_edits):
         for a, b in itertools.combinations(rows, 2)
         if a[1] == b[1] and edit_distance(a[2], b[2]) <= max_edits
     ]
-    table = frame(spark, "id int, block string, text string", [*rows, (-1, None, "a"), (-2, None, "a")])
+    table = frame(
+        spark, "id int, block string, text string", [*rows, (-1, None, "a"), (-2, None, "a")]
+    )
     assert_rows(similar_pairs(table, max_edits), expected)
 
 
@@ -122,7 +130,10 @@ def metres_apart(a: tuple, b: tuple) -> float:
 
 def scattered() -> list[tuple]:
     draw = random.Random(3)
-    field = [(38.7 + draw.uniform(0, 450) * METRE, -9.1 + draw.uniform(0, 580) * METRE) for _ in range(300)]
+    field = [
+        (38.7 + draw.uniform(0, 450) * METRE, -9.1 + draw.uniform(0, 580) * METRE)
+        for _ in range(300)
+    ]
     pole = [(90 - draw.uniform(0, 80) * METRE, draw.uniform(-180, 180)) for _ in range(20)]
     date_line = [(0.0, 180 - 10 * METRE), (0.0, -180 + 10 * METRE), (0.0, -180 + 40.1 * METRE)]
     return field + pole + date_line + [field[0]] * 150
@@ -141,6 +152,12 @@ def facing_rows() -> list[tuple]:
 @pytest.mark.parametrize("positions", [scattered(), facing_rows()], ids=["scattered", "crowded"])
 def test_sites_equal_all_pairs_comparison(spark, positions):
     posts = dict(enumerate(random.Random(4).sample(positions, len(positions))))
-    near = [(a, b) for a, b in itertools.combinations(posts, 2) if metres_apart(posts[a], posts[b]) <= 30]
-    table = frame(spark, "eq_id int, latitude double, longitude double", [(n, *p) for n, p in posts.items()])
+    near = [
+        (a, b)
+        for a, b in itertools.combinations(posts, 2)
+        if metres_apart(posts[a], posts[b]) <= 30
+    ]
+    table = frame(
+        spark, "eq_id int, latitude double, longitude double", [(n, *p) for n, p in posts.items()]
+    )
     assert_rows(sites(table, 30.0), groups_of(posts, near))

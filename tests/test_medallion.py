@@ -9,9 +9,10 @@ from pyspark.errors import AnalysisException
 
 from chargelake.cli import main
 from chargelake.crosscheck import statement
-from chargelake.entities.cases import incident_period
+from chargelake.entities.cases import incident_period, work_order_cases
 from chargelake.entities.ownership import HOLDER_COLUMNS, held_incidents
-from chargelake.entities.versions import case_versions, last_modified, newest_versions
+from chargelake.entities.versions import MODIFIED, case_versions, last_modified, newest_versions
+from chargelake.functions.parsing import read_time
 from chargelake.plans.layers import LAYERS, type_by_name
 from chargelake.plans.marks import SyncLog
 from chargelake.plans.medallion import JOB, SUBJECTS, TABLE_KEYS, run_medallion
@@ -90,9 +91,13 @@ def test_a_later_run_advances_the_mark_and_another_changes_nothing(spark, rough,
 def test_unchanged_open_incidents_age_with_the_run_date(spark, rough, loaded, tmp_path):
     warehouse, later = copy_of(loaded, tmp_path), REPORTING_DATE + timedelta(days=5)
     run_medallion(rough, warehouse, later, subjects=["cases"])
-    fresh = type_by_name(held_incidents(Extracts(spark, rough), later).select("case_id", *HOLDER_COLUMNS))
+    fresh = type_by_name(
+        held_incidents(Extracts(spark, rough), later).select("case_id", *HOLDER_COLUMNS)
+    )
     stored = warehouse.read("gold.eventos").select(*fresh.columns)
-    assert_rows(stored.join(fresh, "case_id", "left_semi"), fresh.join(stored, "case_id", "left_semi"))
+    assert_rows(
+        stored.join(fresh, "case_id", "left_semi"), fresh.join(stored, "case_id", "left_semi")
+    )
     assert rows_of(stored) != rows_of(loaded.read("gold.eventos").select(*fresh.columns))
 
 
@@ -116,11 +121,31 @@ def test_only_a_lost_table_is_reloaded_in_full(spark, rough, loaded, updated, tm
     warehouse, source = copy_of(loaded, tmp_path), Extracts(spark, rough)
     warehouse.drop("bronze.eventos")
     run_medallion(rough, warehouse, REPORTING_DATE, **CASES_ONLY)
-    current = held_incidents(source.with_cases(newest_versions(case_versions(source))), REPORTING_DATE)
-    assert_rows(warehouse.read("gold.eventos").select("case_id", "status"), current.select("case_id", "status"))
+    current = held_incidents(
+        source.with_cases(newest_versions(case_versions(source))), REPORTING_DATE
+    )
+    assert_rows(
+        warehouse.read("gold.eventos").select("case_id", "status"),
+        current.select("case_id", "status"),
+    )
     assert_rows(warehouse.read("gold.pedidos_operacao"), updated.read("gold.pedidos_operacao"))
 
 
+def test_a_look_back_takes_in_changes_from_before_the_mark(spark, rough, updated, tmp_path):
+    warehouse, source = copy_of(updated, tmp_path), Extracts(spark, rough)
+    newest = work_order_cases(source.with_cases(newest_versions(case_versions(source))))
+    expected = newest.where(read_time(MODIFIED).isNotNull()).select("case_id", "status", MODIFIED)
+
+    def n_stale() -> int:
+        stored = warehouse.read("bronze.pedidos_operacao").select(*expected.columns)
+        return expected.exceptAll(stored).count()
+
+    assert n_stale() > 0
+    run_medallion(rough, warehouse, REPORTING_DATE, look_back=timedelta(days=60), **CASES_ONLY)
+    assert n_stale() == 0
+    assert SyncLog(warehouse, JOB).mark() == SyncLog(updated, JOB).mark()
+
+
 def test_nothing_is_written_without_a_station(warehouse, tmp_path):
     assert run_medallion(write_extracts(tmp_path, {}), warehouse, REPORTING_DATE) == []
     assert not Path(warehouse.root).exists()
@@ -161,13 +186,23 @@ def test_the_audit_carries_on_past_missing_and_corrupt_tables(loaded, tmp_path):
 def test_dashboard_feeds_give_the_same_rows_from_gold(rough, loaded):
     stations, incidents, orders, customers, links, posts, plugs = (
         loaded.read(f"gold.{table}")
-        for table in ("ativos", "eventos", "pedidos_operacao", "empresa", "obra", "equipamentos_me", "tomadas_me")
+        for table in (
+            "ativos",
+            "eventos",
+            "pedidos_operacao",
+            "empresa",
+            "obra",
+            "equipamentos_me",
+            "tomadas_me",
+        )
     )
     feeds = {
         "backlog_by_owner": backlog.backlog_by_owner(incidents),
         "capacity_with_subtotals": lots.capacity_with_subtotals(plugs, stations),
         "last_preventive_visits": reliability.last_preventive_visits(incidents, orders),
-        "failure_rates": reliability.failure_rates(incidents, stations, posts, *incident_period(REPORTING_DATE)),
+        "failure_rates": reliability.failure_rates(
+            incidents, stations, posts, *incident_period(REPORTING_DATE)
+        ),
         "dispatches": service.dispatches(incidents, orders),
         "work_under_warranty": service.work_under_warranty(orders, stations, posts),
         "customer_portfolios": portfolio.customer_portfolios(customers, stations, incidents),
@@ -186,7 +221,7 @@ def test_the_command_line_loads_checks_and_queries(rough, warehouse, capsys):
     assert "gold.ativos" in output_of(*load)
     assert "assets_by_lot" in output_of("check")
     assert "tomadas_me" in output_of("audit")
-    assert "pt_PT" in output_of("sql", "SELECT country__c, count(*) FROM gold_ativos GROUP BY ALL")
+    assert "pt_PT" in output_of("sql", "SELECT country__c, count(*) FROM gold.ativos GROUP BY ALL")
     assert output_of("superseded") == ""
     output_of(*load)
     assert len(output_of("superseded").split()) == 3

@@ -32,8 +32,26 @@ def test_defaults_fill_nulls_and_absent_columns(spark):
 
 
 def test_unsafe_and_clashing_names_become_distinct():
-    unsafe = ["Task Owner", "PSE_O&M", "(state)", "state", "state_1", "STATE", "cost, {eur}=;", "()"]
-    safe = ["Task_Owner", "PSE_O_M", "state", "state_1", "state_1_1", "STATE_2", "cost___eur", "column"]
+    unsafe = [
+        "Task Owner",
+        "PSE_O&M",
+        "(state)",
+        "state",
+        "state_1",
+        "STATE",
+        "cost, {eur}=;",
+        "()",
+    ]
+    safe = [
+        "Task_Owner",
+        "PSE_O_M",
+        "state",
+        "state_1",
+        "state_1_1",
+        "STATE_2",
+        "cost___eur",
+        "column",
+    ]
     assert columns.safe_names(unsafe) == safe
 
 
@@ -46,13 +64,20 @@ def test_safe_names_are_distinct_and_stay_as_they_are(names):
 
 def test_nested_values_become_json_with_their_nulls(spark):
     values = ({"x": 1.5, "y": None}, ["é", None], {"k": None})
-    table = frame(spark, "s struct<x:double,y:double>, a array<string>, m map<string,int>", [values])
+    table = frame(
+        spark, "s struct<x:double,y:double>, a array<string>, m map<string,int>", [values]
+    )
     assert tuple(map(json.loads, rows_of(columns.nested_to_json(table))[0])) == values
 
 
 def test_only_mixed_columns_lose_printed_nulls(spark):
-    table = frame(spark, "mixed string, plain string", [("None", "None"), ("nan", "nan"), ("1", "1")])
-    assert_rows(columns.stringify_mixed(table, ["mixed", "absent"]), [(None, "None"), (None, "nan"), ("1", "1")])
+    table = frame(
+        spark, "mixed string, plain string", [("None", "None"), ("nan", "nan"), ("1", "1")]
+    )
+    assert_rows(
+        columns.stringify_mixed(table, ["mixed", "absent"]),
+        [(None, "None"), (None, "nan"), ("1", "1")],
+    )
 
 
 @pytest.mark.parametrize(
@@ -69,7 +94,7 @@ def test_flat_coordinates_come_before_nested_ones(spark, ddl, row, expected):
 
 
 def test_silver_types_follow_names_unless_overridden(spark):
-    names = "data_passagem_GA SystemModstamp Price Contract_Serv_Value__c n_plugs updated_by".split()
+    names = "data_passagem_GA SystemModstamp Price Contract_Value__c n_plugs updated_by".split()
     ddl = ", ".join(f"{name} string" for name in names) + ", validated boolean, days_held bigint"
     table = frame(spark, ddl, [("2024-01-05", "2024-01-05", "7,4", "7.4", " 2", "ana", True, 3)])
     expected = (utc("2024-01-05T00:00"), "2024-01-05", None, "7.4", 2.0, "ana", None, 3.0)
@@ -92,7 +117,12 @@ def test_empty_lists_and_absent_columns_filter_nothing(spark):
 
 
 def test_a_period_covers_whole_utc_days(spark):
-    inside = ["2024-01-01", "2024-01-31T23:59:59.999+0000", "2023-12-31T23:00:00.000-0100", "2024-02-01T13:59:00.000+1400"]
+    inside = [
+        "2024-01-01",
+        "2024-01-31T23:59:59.999+0000",
+        "2023-12-31T23:00:00.000-0100",
+        "2024-02-01T13:59:00.000+1400",
+    ]
     outside = ["2024-02-01", "2024-01-01T00:30:00.000+0100", "2024-01-32", "junk", None]
     table = frame(spark, "day string", [(text,) for text in inside + outside])
     kept = filters.filter_period(table, "day", (date(2024, 1, 1), date(2024, 1, 31)))
@@ -101,8 +131,12 @@ def test_a_period_covers_whole_utc_days(spark):
 
 def test_a_row_on_the_mark_counts_as_changed(spark):
     changed = ["2024-01-05", "2024-01-04T19:00:00.000-0500"]
-    table = frame(spark, "at string", [(t,) for t in [*changed, "2024-01-05T00:59:59.999+0100", "n/d"]])
-    assert_rows(filters.changed_since(table, "at", utc("2024-01-05T00:00")), [(t,) for t in changed])
+    table = frame(
+        spark, "at string", [(t,) for t in [*changed, "2024-01-05T00:59:59.999+0100", "n/d"]]
+    )
+    assert_rows(
+        filters.changed_since(table, "at", utc("2024-01-05T00:00")), [(t,) for t in changed]
+    )
     assert filters.changed_since(table, "at", None).count() == 4
 
 
@@ -125,18 +159,29 @@ def test_null_keys_match_only_on_request(spark, how, nulls_match, expected):
 
 def test_repeated_labels_add_no_rows(spark):
     fact = frame(spark, "key string", [("a",), ("b",), ("c",), (None,)])
-    labels = frame(spark, "id string, name string", [("a", "z"), ("a", "Z"), ("a", None), ("b", None), (None, "x")])
+    labels = frame(
+        spark,
+        "id string, name string",
+        [("a", "z"), ("a", "Z"), ("a", None), ("b", None), (None, "x")],
+    )
     named = joins.lookup_label(fact, "key", joins.unique_labels(labels), "label", "NA")
     assert_rows(named, [("a", "Z"), ("b", "NA"), ("c", "NA"), (None, "NA")])
-    assert_rows(joins.lookup_label(fact, "absent", labels, "label", "NA").select("label").distinct(), [("NA",)])
+    assert_rows(
+        joins.lookup_label(fact, "absent", labels, "label", "NA").select("label").distinct(),
+        [("NA",)],
+    )
 
 
 def test_a_named_user_outranks_a_group_with_the_same_id(spark):
     fact = frame(spark, "owner string", [("both",), ("group",), ("unnamed",), ("neither",)])
     users = frame(spark, "id string, name string", [("both", "user"), ("unnamed", None)])
-    groups = frame(spark, "id string, name string", [(key, "team") for key in ("both", "group", "unnamed")])
+    groups = frame(
+        spark, "id string, name string", [(key, "team") for key in ("both", "group", "unnamed")]
+    )
     named = joins.lookup_polymorphic(fact, "owner", [users, groups], "name", "NA")
-    assert_rows(named, [("both", "user"), ("group", "team"), ("unnamed", "team"), ("neither", "NA")])
+    assert_rows(
+        named, [("both", "user"), ("group", "team"), ("unnamed", "team"), ("neither", "NA")]
+    )
 
 
 def test_clashing_columns_get_their_sides_suffix(spark):
@@ -157,7 +202,9 @@ def test_the_preferred_source_beats_completeness(spark):
 
 
 def test_absent_key_columns_are_ignored_with_a_warning(spark, caplog):
-    table = frame(spark, "a string, b string", [("x", None), ("x", "2"), ("x", "2"), (None, "3"), (None, "1")])
+    table = frame(
+        spark, "a string, b string", [("x", None), ("x", "2"), ("x", "2"), (None, "3"), (None, "1")]
+    )
     partial = ranking.dedupe_by_key(table.repartition(3), ["a", "line_no"])
     assert "line_no" in caplog.text
     assert_rows(partial, [("x", "2"), (None, "1")])
@@ -177,20 +224,28 @@ def test_absent_key_columns_are_ignored_with_a_warning(spark, caplog):
     ],
 )
 def test_conflicting_ids_are_settled_by_the_owners_name(spark, public_ids, in_name, kept):
-    posts = frame(spark, "k int, id int, public string", [(1, *post) for post in enumerate(public_ids)])
+    posts = frame(
+        spark, "k int, id int, public string", [(1, *post) for post in enumerate(public_ids)]
+    )
     owners = frame(spark, "k int, in_name string", [(1, in_name)])
     judged = resolve_by_embedded_id(posts, owners, "k", "id", "public", "in_name")
     assert_rows(judged.where("kept").select("id"), [(number,) for number in kept])
 
 
 def test_batches_are_appended_by_name(spark):
-    first, second = frame(spark, "a int, b int", [(1, 2), (1, 2)]), frame(spark, "c int, a int", [(3, 4)])
+    first, second = frame(spark, "a int, b int", [(1, 2), (1, 2)]), frame(
+        spark, "c int, a int", [(3, 4)]
+    )
     assert_rows(merging.union_batches([first, second]), [(1, 2, None), (1, 2, None), (4, None, 3)])
 
 
 def test_a_merge_replaces_whole_rows_and_never_matches_nulls(spark):
     target = frame(spark, "k int, v string", [(1, "a"), (2, "b"), (2, "c"), (None, "d")])
-    source = frame(spark, "k int, v string, extra int", [(2, None, 0), (3, "e", 0), (None, "f", 0), (None, "f", 0)])
+    source = frame(
+        spark,
+        "k int, v string, extra int",
+        [(2, None, 0), (3, "e", 0), (None, "f", 0), (None, "f", 0)],
+    )
     expected = [(1, "a", "kept"), (None, "d", "kept"), (3, "e", "inserted")]
     expected += 2 * [(2, None, "updated"), (None, "f", "inserted")]
     assert_rows(merging.merge_upsert(target, source, ["k"]), expected)
@@ -206,7 +261,9 @@ def test_repeated_source_keys_need_an_order(spark):
 
 def test_a_listed_group_without_rows_disappears(spark):
     target = frame(spark, "k int, v string", [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")])
-    rows, listed = frame(spark, "k int, v string", [(1, "x")]), frame(spark, "k int", [(1,), (2,), (None,)])
+    rows, listed = frame(spark, "k int, v string", [(1, "x")]), frame(
+        spark, "k int", [(1,), (2,), (None,)]
+    )
     replaced = merging.replace_groups(target, rows, ["k"], listed)
     assert_rows(replaced, [(1, "x"), (3, "d"), (None, "e")])
     assert_rows(merging.replace_groups(replaced, rows, ["k"], listed), replaced)

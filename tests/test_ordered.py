@@ -19,7 +19,12 @@ def rows() -> list[tuple]:
     draw = random.Random(0)
     keys = ["hot", "hot", "hot", None, None, "", *"abcd"]
     return [
-        (draw.choice(keys), draw.choice([None, 1, 1, 2, 3]), n, draw.choice([None, draw.randrange(999)]))
+        (
+            draw.choice(keys),
+            draw.choice([None, 1, 1, 2, 3]),
+            n,
+            draw.choice([None, draw.randrange(999)]),
+        )
         for n in range(300)
     ]
 
@@ -73,13 +78,20 @@ def test_percentiles_are_exact(table, rows, configure, small_group):
     configure(SMALL_GROUP_SETTING, small_group)
     fractions = {"lowest": 0.0, "median": 0.5, "tail": 0.9, "highest": 1.0}
     expected = [
-        (key, *np.quantile([v for k, _, _, v in rows if k == key and v is not None], [*fractions.values()]).tolist())
+        (
+            key,
+            *np.quantile(
+                [v for k, _, _, v in rows if k == key and v is not None], [*fractions.values()]
+            ).tolist(),
+        )
         for key in {row[0] for row in rows}
     ]
     assert_rows(exact_percentiles(table, ["k"], "v", fractions), expected)
 
 
-def test_exported_files_read_in_name_order_give_the_numbered_order(table, rows, configure, tmp_path):
+def test_exported_files_read_in_name_order_give_the_numbered_order(
+    table, rows, configure, tmp_path
+):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     folder = str(tmp_path / "export")
     numbered = export_sorted(table, [F.asc_nulls_first("k"), F.desc_nulls_last("t"), "id"], folder)

@@ -27,7 +27,8 @@ def test_distinct_stations_are_within_five_percent(spark, folder):
             FROM service_cases WHERE assetid IS NOT NULL AND m IS NOT NULL
         )
         SELECT m, count(*), count(DISTINCT assetid), (
-            SELECT count(DISTINCT assetid) FROM dated y WHERE y.m BETWEEN d.m - INTERVAL 11 MONTH AND d.m
+            SELECT count(DISTINCT assetid) FROM dated y
+            WHERE y.m BETWEEN d.m - INTERVAL 11 MONTH AND d.m
         ) FROM dated d GROUP BY m
         """,
         folder,
@@ -65,7 +66,9 @@ def test_frequent_keys_are_all_found_and_rare_ones_are_not(spark, folder):
         for name in sketches.CASE_FOREIGN_KEYS
         for value, n in exact(f"SELECT {name}, count({name}) FROM service_cases GROUP BY 1", folder)
     }
-    found = {(name, value): n for name, value, n in rows_of(sketches.approx_frequent_keys(spark, folder))}
+    found = {
+        (name, value): n for name, value, n in rows_of(sketches.approx_frequent_keys(spark, folder))
+    }
     assert found.keys() >= {key for key, n in counts.items() if n >= 0.005 * n_rows}
     for key, estimate in found.items():
         assert counts[key] >= 0.004 * n_rows
@@ -74,7 +77,9 @@ def test_frequent_keys_are_all_found_and_rare_ones_are_not(spark, folder):
 
 def test_borderline_keys_stand_out_among_more_values_than_the_sketch_tracks(spark):
     slot = F.col("id") % 10_000
-    key = F.when(slot < 50, "frequent").when(slot < 89, "rare").otherwise(F.col("id").cast("string"))
+    key = F.when(slot < 50, "frequent").when(slot < 89, "rare").otherwise(
+        F.col("id").cast("string")
+    )
     table = spark.range(500_000, numPartitions=5).select(key.alias("key"))
     [(_, value, estimate)] = rows_of(sketches.frequent_values(table, ["key"], 0.005))
     assert (value, estimate) == ("frequent", pytest.approx(2500, abs=500))

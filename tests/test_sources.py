@@ -41,8 +41,13 @@ OPTIONAL_FIELDS = {
 
 
 def responses_of(spark, bodies):
-    rows = [(n, utc("2026-06-01T00:00:00.000007"), EQUIPMENT_OBJECT, body) for n, body in enumerate(bodies)]
-    return frame(spark, "response_id bigint, fetched_at timestamp, object_name string, body string", rows)
+    rows = [
+        (n, utc("2026-06-01T00:00:00.000007"), EQUIPMENT_OBJECT, body)
+        for n, body in enumerate(bodies)
+    ]
+    return frame(
+        spark, "response_id bigint, fetched_at timestamp, object_name string, body string", rows
+    )
 
 
 def answer(*records: str) -> str:
@@ -81,13 +86,18 @@ def test_builders_skip_wanted_fields_that_the_source_lacks(spark, rough, tmp_pat
         assert not OPTIONAL_FIELDS.intersection(build(sparse).columns)
         assert build(sparse).count() > 0
     assert assets(sparse).count() == assets(full).count()
-    assert_rows(assets(sparse).select("district_name", "om_pse_name", "lote").distinct(), [("NA", "NA", None)])
+    assert_rows(
+        assets(sparse).select("district_name", "om_pse_name", "lote").distinct(),
+        [("NA", "NA", None)],
+    )
 
 
 def test_field_names_may_come_in_the_sources_own_case(spark, rough, tmp_path):
     for path in Path(rough).iterdir():
         table = pq.read_table(path)
-        pq.write_table(table.rename_columns([n.title() for n in table.column_names]), tmp_path / path.name)
+        pq.write_table(
+            table.rename_columns([n.title() for n in table.column_names]), tmp_path / path.name
+        )
     lower, titled = (assets(Extracts(spark, str(folder))) for folder in (rough, tmp_path))
     assert titled.columns == lower.columns
     assert_rows(titled, lower)
@@ -95,7 +105,15 @@ def test_field_names_may_come_in_the_sources_own_case(spark, rough, tmp_path):
 
 def test_posts_keep_all_fields_of_control_and_device(spark, rough):
     names = set(hardware.posts(Extracts(spark, rough)).columns)
-    shared = ("id", "name", "createddate", "lastmodifieddate", "systemmodstamp", "latitude", "longitude")
+    shared = (
+        "id",
+        "name",
+        "createddate",
+        "lastmodifieddate",
+        "systemmodstamp",
+        "latitude",
+        "longitude",
+    )
     assert names >= {name + suffix for name in shared for suffix in ("_x", "_y")}
     assert names >= {"nivel_tensao__c", "equipment_type__c", "location__c"}
 
@@ -118,7 +136,9 @@ def test_a_failure_never_passes_as_an_empty_answer(spark):
         f"\n {answer()}\t": "empty",
         answer("{}", "null"): "ok",
     }
-    assert_rows(judge_responses(responses_of(spark, verdicts)).select("body", "verdict"), verdicts.items())
+    assert_rows(
+        judge_responses(responses_of(spark, verdicts)).select("body", "verdict"), verdicts.items()
+    )
 
 
 def test_mixed_numbers_keep_their_spelling(spark):
@@ -131,7 +151,10 @@ def test_mixed_numbers_keep_their_spelling(spark):
 
 
 def test_nested_fields_parse_back_to_their_values(spark):
-    record = {"Location__c": {"latitude": 41.0, "longitude": None, "extra": [1]}, "Accessibility__c": ["Público"]}
+    record = {
+        "Location__c": {"latitude": 41.0, "longitude": None, "extra": [1]},
+        "Accessibility__c": ["Público"],
+    }
     bodies = [answer(json.dumps(record), '{"Location__c": null}')]
     typed = nested_to_json(typed_records(responses_of(spark, bodies), EQUIPMENT_OBJECT))
     first, second = rows_of(typed.select("record_no", "location__c", "accessibility__c"))
@@ -140,8 +163,16 @@ def test_nested_fields_parse_back_to_their_values(spark):
 
 
 def test_record_fields_are_found_whatever_their_case(spark):
-    bodies = [answer('{"ID": "a", "KW": "7.5", "other": 1}', '{"Id": "b", "kw": "7,5"}', '{"id": "c", "kw": true}')]
-    typed = typed_records(responses_of(spark, bodies), EQUIPMENT_OBJECT, StructType.fromDDL("id string, kw double"))
+    bodies = [
+        answer(
+            '{"ID": "a", "KW": "7.5", "other": 1}',
+            '{"Id": "b", "kw": "7,5"}',
+            '{"id": "c", "kw": true}',
+        )
+    ]
+    typed = typed_records(
+        responses_of(spark, bodies), EQUIPMENT_OBJECT, StructType.fromDDL("id string, kw double")
+    )
     assert_rows(typed, [(0, 1, "a", 7.5), (0, 2, "b", None), (0, 3, "c", None)])
 
 
@@ -153,7 +184,9 @@ def test_landing_is_an_exact_round_trip(spark, tmp_path):
 
 def test_unsound_responses_are_quarantined_and_fail_a_strict_load(spark, warehouse, tmp_path):
     landing = str(tmp_path / "landing")
-    land_responses(responses_of(spark, [answer('{"Id": "a", "attributes": {}}'), answer(), "<html>"]), landing)
+    land_responses(
+        responses_of(spark, [answer('{"Id": "a", "attributes": {}}'), answer(), "<html>"]), landing
+    )
     with pytest.raises(UnsoundResponseError):
         ingest_records(warehouse, landing, EQUIPMENT_OBJECT, "landed.devices", strict=True)
     assert not warehouse.exists("landed.devices")

@@ -63,43 +63,57 @@ def assert_as_stated(result, name: str, source: Extracts) -> None:
 def test_older_versions_never_overwrite_newer_ones(source, flaky):
     current.start_cases(source, flaky)
     job = partial(current.keep_cases_current, warehouse=flaky)
-    stream_backwards_with_a_failure(source["case_changes"], "batch_no > 2", job, flaky, current.CASES)
+    stream_backwards_with_a_failure(
+        source["case_changes"], "batch_no > 2", job, flaky, current.CASES
+    )
     assert_as_stated(flaky.read(current.CASES), "current_cases", source)
 
 
 @pytest.mark.parametrize("table", [current.HOLDERS, current.HOLDER_INPUTS])
 def test_holders_survive_a_failure_after_either_write(source, flaky, table):
     current.start_holders(source, flaky, REPORTING_DATE)
-    job = partial(current.keep_holders_current, source=source, warehouse=flaky, run_date=REPORTING_DATE)
+    job = partial(
+        current.keep_holders_current, source=source, warehouse=flaky, run_date=REPORTING_DATE
+    )
     stream_backwards_with_a_failure(source["case_changes"], "batch_no IN (1, 3)", job, flaky, table)
     assert_as_stated(flaky.read(current.HOLDERS), "current_holders", source)
 
 
 def test_each_failed_response_is_quarantined_once(source, flaky):
     job = partial(current.keep_plugs_current, warehouse=flaky)
-    stream_backwards_with_a_failure(source["api_responses"], "response_id > 99", job, flaky, current.PLUGS)
+    stream_backwards_with_a_failure(
+        source["api_responses"], "response_id > 99", job, flaky, current.PLUGS
+    )
     assert_as_stated(flaky.read(current.PLUGS), "current_plugs", source)
     verdicts = run_sql(statement("response_verdicts"), source.folder).to_pylist()
-    failed = [v for v in verdicts if v["object_name"] == "Plug__c" and v["verdict"] not in ("ok", "empty")]
+    failed = [
+        v for v in verdicts if v["object_name"] == "Plug__c" and v["verdict"] not in ("ok", "empty")
+    ]
     quarantined = flaky.read("quarantine.responses").select("response_id", "verdict")
     assert_rows(quarantined, [(v["response_id"], v["verdict"]) for v in failed])
 
 
 def test_redelivered_changes_are_counted_once(source, flaky):
     job = partial(monitors.watch_feed_lag, warehouse=flaky)
-    stream_backwards_with_a_failure(source["case_changes"], "batch_no > 2", job, flaky, monitors.FEED_LAG)
+    stream_backwards_with_a_failure(
+        source["case_changes"], "batch_no > 2", job, flaky, monitors.FEED_LAG
+    )
     assert_as_stated(flaky.read(monitors.FEED_LAG).select("period.*", "*"), "feed_lag", source)
 
 
 def test_bursts_survive_a_failure_between_their_two_writes(source, flaky):
     job = partial(monitors.watch_bursts, warehouse=flaky)
-    stream_backwards_with_a_failure(source["case_changes"], "batch_no > 2", job, flaky, monitors.ACTIVITIES)
+    stream_backwards_with_a_failure(
+        source["case_changes"], "batch_no > 2", job, flaky, monitors.ACTIVITIES
+    )
     assert_as_stated(flaky.read(monitors.BURSTS), "activity_bursts", source)
 
 
 def test_a_late_activity_unites_two_bursts(spark, warehouse):
     hours = [(1, 0), (1, 1), (1, 13), (1, 14), (2, 7)]
-    rows = [(batch, "a", f"case {batch}", f"2026-06-01T{h:02d}:00:00.000+0000") for batch, h in hours]
+    rows = [
+        (batch, "a", f"case {batch}", f"2026-06-01T{h:02d}:00:00.000+0000") for batch, h in hours
+    ]
     feed = frame(spark, "batch_no int, assetid string, id string, lastmodifieddate string", rows)
     replay(feed, "batch_no", partial(monitors.watch_bursts, warehouse=warehouse, min_activities=2))
     united = ("a", utc("2026-06-01T00:00"), utc("2026-06-01T14:00"), 5, 2)

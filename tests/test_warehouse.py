@@ -28,6 +28,8 @@ def test_upserts_and_removals_match_a_dictionary_across_sessions_and_rewrites(sp
         reopened.replace(TABLE, frame(spark, PAIRS, rows.items()), ["k"], listed)
         assert_rows(Warehouse(spark, warehouse.root).read(TABLE), expected.items())
 
+    warehouse.register_views()
+    assert_rows(spark.table(TABLE), expected.items())
     assert warehouse.superseded(TABLE)
     for folder in warehouse.superseded(TABLE):
         shutil.rmtree(folder)
