@@ -72,8 +72,7 @@ def case_history(spark: SparkSession, source_dir: str) -> DataFrame:
             unchanged.dropna(subset="valid_from"),
         ]
     )
-    warehouse.overwrite("silver.case_history", history)
-    return warehouse.read("silver.case_history")
+    return warehouse.store("silver.case_history", history)
 
 
 def transitions(versions: DataFrame) -> DataFrame:

@@ -56,11 +56,18 @@ def predict_classes(train: DataFrame, cases: DataFrame) -> DataFrame:
     )
     label = F.array_position(F.lit(classes), F.col("known_class")) - 1
     model = NaiveBayes(smoothing=_SMOOTHING).fit(train.withColumn("label", label))
-    return model.transform(cases).select(
+
+    # Overlapping terms repeat their evidence, which makes naive Bayes far too sure of itself.
+    scores, damping = F.col("scores"), F.sqrt(F.size("terms") + 1)
+    odds = F.aggregate(
+        scores, F.lit(0.0), lambda total, s: total + F.exp((s - F.array_max(scores)) / damping)
+    )
+    scored = model.transform(cases).withColumn("scores", vector_to_array("rawPrediction"))
+    return scored.select(
         "id",
         "known_class",
         F.get(F.lit(classes), F.col("prediction").cast("int")).alias("predicted_class"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        (1 / odds).alias("confidence"),
     )
 
 

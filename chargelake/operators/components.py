@@ -43,14 +43,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours with the smallest hash."""
-    best_end = F.least(
-        *(
-            F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id"))
-            for end in "ab"
-        )
+    """For each node, the one among itself and its neighbours with the smallest hash.
+
+    The first pass goes by the nodes' own order instead, which collapses at once the stars that
+    ``edges_of_shared_values`` builds.
+    """
+    draws = (
+        F.struct(F.xxhash64(F.lit(seed), end) if seed else F.lit(0), F.col(end).alias("id"))
+        for end in ("a", "b")
     )
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), best_end.alias("best"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("best"))
     return ends.groupBy("node").agg(F.min("best")["id"].alias("leader"))
 
 

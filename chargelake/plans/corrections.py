@@ -51,8 +51,7 @@ def merge_plugs_by_business_key(spark: SparkSession, source_dir: str) -> DataFra
     warehouse, source = Warehouse.scratch(spark), Extracts(spark, source_dir)
     stored = source["plugs"].select(*PLUG_COLUMNS)
     merged = merge_upsert(stored, _plug_records(source), PLUG_BUSINESS_KEY, last_delivered_first())
-    warehouse.overwrite("bronze.plugs", merged)
-    return warehouse.read("bronze.plugs")
+    return warehouse.store("bronze.plugs", merged)
 
 
 def upsert_records(warehouse: Warehouse, table: str, responses: DataFrame, object_name: str) -> int:

@@ -10,6 +10,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ from chargelake.plans.layers import (
     upsert_bronze,
 )
 from chargelake.plans.marks import SyncLog
-from chargelake.plans.symptoms import CASE_LINKS, refresh_parent_symptoms
+from chargelake.plans.symptoms import CASE_LINKS, PARENT_SYMPTOMS, refresh_parent_symptoms
 from chargelake.quality.audits import count_stored_rows
 from chargelake.session import side_by_side
 from chargelake.sources.extracts import Extracts
@@ -74,6 +75,8 @@ SUBJECTS = {
 
 JOB = "medallion"
 
+_Job = Callable[[], list[LoadReport]]
+
 
 def run_medallion(
     source_dir: str,
@@ -99,23 +102,22 @@ def run_medallion(
     previous = syncs.last()
     mark = previous.mark_after if previous else None
     since = mark - look_back if mark else None
-    bronze = _BronzeLoad(source, warehouse, run_date, since, change_feed)
-
-    loaded = side_by_side(warehouse.spark, [bronze.job(subject) for subject in subjects])
-    tables = [table for subject in subjects for table in SUBJECTS[subject]]
-    promoted = side_by_side(warehouse.spark, [partial(_promote, warehouse, t) for t in tables])
-    if "cases" in subjects:
-        syncs.record(previous, last_modified(changed_since(bronze.versions, MODIFIED, mark)))
-    return [report for reports in loaded + promoted for report in reports]
+    run = _Run(source, warehouse, run_date, since, change_feed)
+    jobs = [run.job(subject) for subject in subjects]
+    if "cases" not in subjects:
+        return run.together(*jobs)
 
+    def new_mark() -> datetime | None:
+        return last_modified(changed_since(run.versions, MODIFIED, mark))
 
-def _promote(warehouse: Warehouse, table: str) -> list[LoadReport]:
-    return [conform_silver(warehouse, table, TABLE_KEYS[table]), publish_gold(warehouse, table)]
+    reports, newest = side_by_side(warehouse.spark, [partial(run.together, *jobs), new_mark])
+    syncs.record(previous, newest)
+    return reports
 
 
 @dataclass(frozen=True)
-class _BronzeLoad:
-    """The bronze half of one run; case tables that exist take the changes from ``since`` on."""
+class _Run:
+    """The table loads of one run; case tables that exist take the changes from ``since`` on."""
 
     source: Extracts
     warehouse: Warehouse
@@ -133,33 +135,50 @@ class _BronzeLoad:
         """All case rows that this run can see."""
         return case_versions(self.source) if self.change_feed else self.source["service_cases"]
 
-    def job(self, subject: str) -> Callable[[], list[LoadReport]]:
-        """The job that loads a subject's tables."""
+    def job(self, subject: str) -> _Job:
+        """The job that takes a subject's tables through all layers."""
         return {
             "cases": self._load_cases,
             "hardware": self._load_hardware,
-            "assets": lambda: [self._snapshot("ativos", assets(self.source))],
-            "companies": lambda: [self._snapshot("empresa", companies(self.source))],
-            "constructions": lambda: [self._snapshot("obra", constructions(self.source))],
+            "assets": lambda: self._snapshot("ativos", assets(self.source)),
+            "companies": lambda: self._snapshot("empresa", companies(self.source)),
+            "constructions": lambda: self._snapshot("obra", constructions(self.source)),
         }[subject]
 
-    def _snapshot(self, table: str, rows: DataFrame) -> LoadReport:
-        return snapshot_bronze(self.warehouse, table, rows, self.run_time)
+    def together(self, *jobs: _Job) -> list[LoadReport]:
+        """Run independent jobs at once."""
+        return list(chain.from_iterable(side_by_side(self.warehouse.spark, jobs)))
+
+    def _snapshot(self, name: str, rows: DataFrame, *built_on_it: _Job) -> list[LoadReport]:
+        """Replace a bronze table, then refresh its other layers and, if it had rows, dependents."""
+        bronze = snapshot_bronze(self.warehouse, name, rows, self.run_time)
+        dependents = () if bronze.skipped else built_on_it
+        return [bronze, *self.together(partial(self._promote, name), *dependents)]
 
-    def _upsert(self, table: str, rows: DataFrame) -> LoadReport:
-        return upsert_bronze(self.warehouse, table, rows, TABLE_KEYS[table], self.run_time)
+    def _upsert(self, name: str, rows: DataFrame, *built_on_it: _Job) -> list[LoadReport]:
+        """Merge into a bronze table, then refresh its other layers and its dependents."""
+        bronze = upsert_bronze(self.warehouse, name, rows, TABLE_KEYS[name], self.run_time)
+        return [bronze, *self.together(partial(self._promote, name), *built_on_it)]
+
+    def _promote(self, name: str) -> list[LoadReport]:
+        silver = conform_silver(self.warehouse, name, TABLE_KEYS[name])
+        return [silver, publish_gold(self.warehouse, name)]
 
     def _stored(self, table: str) -> DataFrame | None:
         return drop_lineage(self.warehouse.read(table)) if self.warehouse.exists(table) else None
 
     def _load_hardware(self) -> list[LoadReport]:
         """Each level is built on the stored one above it, so no rule is worked out twice."""
-        reports = [self._snapshot("ct_me", hardware.controls(self.source))]
-        for table, build in (("equipamentos_me", hardware.posts), ("tomadas_me", hardware.plugs)):
-            above = reports[-1]
-            rows = None if above.skipped else build(self.source, self._stored(above.table))
-            reports.append(self._snapshot(table, rows))
-        return reports
+
+        def load_plugs() -> list[LoadReport]:
+            posts = self._stored("bronze.equipamentos_me")
+            return self._snapshot("tomadas_me", hardware.plugs(self.source, posts))
+
+        def load_posts() -> list[LoadReport]:
+            posts = hardware.posts(self.source, self._stored("bronze.ct_me"))
+            return self._snapshot("equipamentos_me", posts, load_plugs)
+
+        return self._snapshot("ct_me", hardware.controls(self.source), load_posts)
 
     def _load_cases(self) -> list[LoadReport]:
         everything = self.source.with_cases(newest_versions(self.versions))
@@ -167,22 +186,25 @@ class _BronzeLoad:
         if self.since:
             changes = materialize(newest_versions(self.versions, self.since), "change-set")
             changed = self.source.with_cases(changes)
+        for_incidents, for_orders, for_links = (
+            changed if self.warehouse.exists(table) else everything
+            for table in ("bronze.eventos", "bronze.pedidos_operacao", CASE_LINKS)
+        )
 
-        def due(table: str) -> Extracts:
-            return changed if self.warehouse.exists(table) else everything
-
-        order_source, link_source = due("bronze.pedidos_operacao"), due(CASE_LINKS)
-        incoming = incidents(due("bronze.eventos"), CaseFilter.recent(self.run_date))
-        first = self._upsert("eventos", self._reassigned(incoming, self._all_orders(order_source)))
+        def load_orders() -> list[LoadReport]:
+            return self._upsert("pedidos_operacao", work_orders(for_orders))
 
-        def load_orders() -> LoadReport:
-            return self._upsert("pedidos_operacao", work_orders(order_source))
-
-        def load_symptoms() -> LoadReport:
+        def load_symptoms(incoming: DataFrame) -> list[LoadReport]:
             ids = self.warehouse.read_or_empty("bronze.eventos", lambda: incoming).select("case_id")
-            return refresh_parent_symptoms(self.warehouse, link_source, ids, self.run_time)
+            bronze = refresh_parent_symptoms(self.warehouse, for_links, ids, self.run_time)
+            return [bronze, *self._promote(PARENT_SYMPTOMS)]
+
+        def load_incidents() -> list[LoadReport]:
+            incoming = incidents(for_incidents, CaseFilter.recent(self.run_date))
+            rows = self._reassigned(incoming, self._all_orders(for_orders))
+            return self._upsert("eventos", rows, partial(load_symptoms, incoming))
 
-        return [first, *side_by_side(self.warehouse.spark, [load_orders, load_symptoms])]
+        return self.together(load_incidents, load_orders)
 
     def _all_orders(self, incoming: Extracts) -> DataFrame:
         """What ownership needs of the work orders, as they will be stored after this run."""

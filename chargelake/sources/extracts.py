@@ -34,7 +34,8 @@ class Extracts:
             delivered = self.all_fields(name)
             declared = {field.name: field for field in EXTRACT_SCHEMAS[name]}
             present = [declared[n] for n in map(str.lower, delivered.columns) if n in declared]
-            self._opened[name] = align_to_schema(delivered, StructType(present))
+            # Threads that open an extract at once must all get the same listing of its files.
+            self._opened.setdefault(name, align_to_schema(delivered, StructType(present)))
         return self._opened[name]
 
     def all_fields(self, name: str, condition: Column | str | None = None) -> DataFrame:

@@ -118,6 +118,11 @@ class Warehouse:
             self._folders.touch(f"{path}/{_SNAPSHOT}")
         return n_rows
 
+    def store(self, table: str, rows: DataFrame) -> DataFrame:
+        """Overwrite the table and return it as stored."""
+        self.overwrite(table, rows)
+        return self.read(table)
+
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], order: Order = ()) -> int:
         """Replace or insert rows by key, and return how many were written.
 

@@ -27,7 +27,7 @@ from chargelake.sources.extracts import Extracts
 from chargelake.sources.responses import responses_for, typed_records
 from chargelake.sources.schemas import PLUG_OBJECT
 from chargelake.sources.warehouse import Warehouse
-from chargelake.streaming.feed import cached, replay
+from chargelake.streaming.feed import replay
 
 CASES = "bronze.cases"
 PLUGS = "bronze.plugs"
@@ -102,13 +102,14 @@ def keep_holders_current(
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         stored = warehouse.read(HOLDER_INPUTS)
-        delivered = batch.select(*stored.columns)
-        with cached(newer_than_stored(delivered, stored, "id", _case_version())) as newer:
-            both_versions = newer.union(semi_join_keys(stored, newer, "id"))
-            with cached(distinct_keys(both_versions, ["id", "parentid"], "case_id")) as touched:
-                held = reassign(replace_groups(stored, newer, ["id"]), touched)
-                warehouse.replace(HOLDERS, held, ["case_id"], listed=touched)
-            warehouse.replace(HOLDER_INPUTS, newer, ["id"])
+        newer = newer_than_stored(batch.select(*stored.columns), stored, "id", _case_version())
+        newer = warehouse.store("staging.newer_cases", newer)
+        both_versions = newer.union(semi_join_keys(stored, newer, "id"))
+        touched = distinct_keys(both_versions, ["id", "parentid"], "case_id")
+        touched = warehouse.store("staging.touched_cases", touched)
+        held = reassign(replace_groups(stored, newer, ["id"]), touched)
+        warehouse.replace(HOLDERS, held, ["case_id"], listed=touched)
+        warehouse.replace(HOLDER_INPUTS, newer, ["id"])
 
     return changes.writeStream.foreachBatch(update)
 
@@ -134,10 +135,10 @@ def keep_plugs_current(responses: DataFrame, warehouse: Warehouse) -> DataStream
     """Merge the plugs of sound responses into a table, and quarantine the other responses."""
 
     def merge(batch: DataFrame) -> None:
-        with cached(_plug_rows(batch).dropna(subset="id")) as records:
-            stored = warehouse.read_or_empty(PLUGS, lambda: records)
-            delivered = F.struct("response_id", "record_no")
-            warehouse.replace(PLUGS, newer_than_stored(records, stored, "id", delivered), ["id"])
+        records = warehouse.store("staging.plug_records", _plug_rows(batch).dropna(subset="id"))
+        stored = warehouse.read_or_empty(PLUGS, lambda: records)
+        delivered = F.struct("response_id", "record_no")
+        warehouse.replace(PLUGS, newer_than_stored(records, stored, "id", delivered), ["id"])
 
     def ingest(batch: DataFrame, _batch_id: int) -> None:
         set_aside = partial(quarantine_unsound, warehouse, batch)

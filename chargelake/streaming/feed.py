@@ -1,7 +1,6 @@
 """Reading a landing folder as a stream, and replaying a stored feed through one."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,9 @@ from chargelake.sources.scratch import new_folder
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROWS_PER_STATE_PARTITION = 100_000
+
 
 def read_landed(
     spark: SparkSession, folder: str, schema: StructType, max_bytes_per_batch: int | None = None
@@ -23,32 +25,43 @@ def read_landed(
     return reader.parquet(folder)
 
 
-def drain(writer: DataStreamWriter, checkpoint_dir: str) -> None:
-    """Process what has landed since the checkpoint, then stop."""
-    query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    query.awaitTermination()
-
+def drain(
+    stream: DataFrame, job: StreamJob, checkpoint_dir: str, state_partitions: int | None = None
+) -> None:
+    """Run a job over what has landed since its checkpoint, then stop.
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch uses several times. Their lineage stays, should an executor go."""
+    Spark keeps a job's state in as many partitions as its first run had shuffle partitions, and
+    commits each of them in every batch. ``state_partitions`` chooses that number.
+    """
+    writer = job(stream).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
+    conf = stream.sparkSession.conf
+    usual = conf.get(_PARTITIONS)
+    conf.set(_PARTITIONS, state_partitions or usual)
     try:
-        rows.persist().count()
-        yield rows
+        query = writer.start()
     finally:
-        rows.unpersist()
+        conf.set(_PARTITIONS, usual)
+    query.awaitTermination()
 
 
-def replay(feed: DataFrame, position: str, job: StreamJob, n_deliveries: int = 2) -> None:
+def replay(
+    feed: DataFrame, position: str, job: StreamJob, n_deliveries: int = 2, stateful: bool = False
+) -> None:
     """Backfill a job from a stored feed, which is landed in consecutive ranges of ``position``.
 
     The job stops after each delivery and resumes from its checkpoint, as it does on a schedule.
+    A ``stateful`` job gets no more state partitions than the feed and the cluster can fill.
     """
     spark = feed.sparkSession
     folder = new_folder(spark, "replay")
-    first, last = (bound or 0 for bound in feed.agg(F.min(position), F.max(position)).first())
+    extent = feed.agg(F.min(position), F.max(position), F.count("*")).first()
+    first, last, n_rows = (value or 0 for value in extent)
+    worthwhile = max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_STATE_PARTITION)
+    partitions = min(worthwhile, int(spark.conf.get(_PARTITIONS))) if stateful else None
+
     step = (last - first) // n_deliveries + 1
     for start in range(first, last + 1, step):
         delivery = feed.where(F.col(position).between(start, min(start + step - 1, last)))
         delivery.write.mode("append").parquet(f"{folder}/landing")
-        drain(job(read_landed(spark, f"{folder}/landing", feed.schema)), f"{folder}/checkpoint")
+        landed = read_landed(spark, f"{folder}/landing", feed.schema)
+        drain(landed, job, f"{folder}/checkpoint", partitions)

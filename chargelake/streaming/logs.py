@@ -33,7 +33,7 @@ def stream_distinct_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The at-least-once change feed, streamed into a log that holds each case version once."""
     log_dir = new_folder(spark, "version-log")
     feed = Extracts(spark, source_dir)["case_changes"].select("batch_no", *VERSION_COLUMNS)
-    replay(feed, "batch_no", partial(log_distinct_versions, log_dir=log_dir))
+    replay(feed, "batch_no", partial(log_distinct_versions, log_dir=log_dir), stateful=True)
     return spark.read.parquet(log_dir)
 
 
@@ -84,5 +84,5 @@ def stream_dispatch_match(spark: SparkSession, source_dir: str) -> DataFrame:
     feed = source["case_changes"].select(
         "batch_no", "id", "parentid", "recordtypeid", "type", "createddate"
     )
-    replay(feed, "batch_no", partial(log_dispatches, source=source, log_dir=log_dir))
+    replay(feed, "batch_no", partial(log_dispatches, source=source, log_dir=log_dir), stateful=True)
     return spark.read.parquet(log_dir)

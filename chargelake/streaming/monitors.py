@@ -57,7 +57,7 @@ def stream_change_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     feed = Extracts(spark, source_dir)["case_changes"].select(
         "batch_no", "change_id", "origin", "extracted_at", MODIFIED
     )
-    replay(feed, "batch_no", partial(watch_feed_lag, warehouse=warehouse))
+    replay(feed, "batch_no", partial(watch_feed_lag, warehouse=warehouse), stateful=True)
     return warehouse.read(FEED_LAG).select("period.*", "n_changes", "n_late", "max_lag_hours")
 
 

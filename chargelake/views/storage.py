@@ -25,8 +25,7 @@ def stored_station_lots(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each station's district and lot, written as a table and read back."""
     warehouse, source = Warehouse.scratch(spark), Extracts(spark, source_dir)
     lots = located_assets(source).select("asset_id", "district_name", "lote")
-    warehouse.overwrite("gold.station_lots", lots)
-    return warehouse.read("gold.station_lots")
+    return warehouse.store("gold.station_lots", lots)
 
 
 def merged_cases(spark: SparkSession, source_dir: str) -> DataFrame:

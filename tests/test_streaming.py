@@ -43,7 +43,7 @@ def stream_backwards_with_a_failure(feed, is_late, job, warehouse, table):
     landing, checkpoint = f"{warehouse.root}-landing", f"{warehouse.root}-checkpoint"
 
     def run() -> None:
-        drain(job(read_landed(feed.sparkSession, landing, feed.schema)), checkpoint)
+        drain(read_landed(feed.sparkSession, landing, feed.schema), job, checkpoint)
 
     feed.where(is_late).write.parquet(landing)
     run()
