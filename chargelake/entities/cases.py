@@ -19,7 +19,13 @@ from chargelake.operators.filters import (
     filter_period,
     filter_scope,
 )
-from chargelake.operators.joins import lookup_filter, lookup_label, lookup_polymorphic
+from chargelake.operators.joins import (
+    lookup_filter,
+    lookup_label,
+    lookup_polymorphic,
+    semi_join_keys,
+)
+from chargelake.operators.merging import distinct_keys
 from chargelake.sources.extracts import Extracts
 from chargelake.sources.schemas import INCIDENT_FIELDS, WORK_ORDER_FIELDS
 
@@ -109,9 +115,15 @@ def work_order_cases(
 
 
 def with_provider(cases: DataFrame, source: Extracts) -> DataFrame:
-    """Add ``pse``, the name of the external service provider."""
-    accounts = source["accounts"]
-    return lookup_label(cases, "external_service_provider__c", accounts, "pse", rules.NO_NAME)
+    """Add ``pse``, the name of the external service provider, to some of the source's cases.
+
+    Few accounts are providers. Narrowing to those first lets Spark broadcast them when the account
+    table is too large for that, and spares the wide case rows a shuffle.
+    """
+    key = "external_service_provider__c"
+    in_use = distinct_keys(source["service_cases"], [key], "id")
+    providers = semi_join_keys(source["accounts"], in_use, "id")
+    return lookup_label(cases, key, providers, "pse", rules.NO_NAME)
 
 
 def with_symptom(cases: DataFrame, source: Extracts) -> DataFrame:

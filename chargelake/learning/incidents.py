@@ -27,9 +27,8 @@ def resolution_estimates(incidents: DataFrame, run_date: date) -> DataFrame:
     )
     closed_earlier, _ = hold_out_last_year(timed, "closed", run_date)
     _, new = hold_out_last_year(timed, "created", run_date)
-    train = closed_earlier.withColumn("log_hours", F.log1p("actual_hours")).dropna(
-        subset="log_hours"
-    )
+    known = closed_earlier.dropna(subset="actual_hours")
+    train = known.withColumn("log_hours", F.log1p("actual_hours"))
     return predict_amount(train, new, features, "log_hours", "estimate").selectExpr(
         "case_id", "actual_hours", "expm1(greatest(estimate, 0D)) AS predicted_hours"
     )

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake import rules
@@ -92,11 +92,8 @@ def _zone_centres(posts: DataFrame, n_zones: int) -> list[list[float]]:
     if not variance or n_zones == 1:
         return [mean]
     side = math.sqrt(variance) / _GRID_CELLS_PER_SPREAD
-    cells = posts.groupBy(
-        *(F.floor(F.col(axis) / side).alias(f"{axis}_cell") for axis in axes)
-    ).agg(
-        middle.alias("middle"), F.count("*").alias("weight")
-    )
+    cell = (F.floor(F.col(axis) / side).alias(f"{axis}_cell") for axis in axes)
+    cells = posts.groupBy(*cell).agg(middle.alias("middle"), F.count("*").alias("weight"))
     points = materialize(cells, "grid").withColumn("features", array_to_vector("middle"))
     model = KMeans(k=n_zones, weightCol="weight", seed=0, tol=side).fit(points)
     return sorted(centre.tolist() for centre in model.clusterCenters())
@@ -105,18 +102,17 @@ def _zone_centres(posts: DataFrame, n_zones: int) -> list[list[float]]:
 def service_zones(posts: DataFrame, n_zones: int) -> DataFrame:
     """Each ``(eq_id, latitude, longitude)`` post with the nearest of the learned zone centres."""
     centres = F.from_json(F.lit(json.dumps(_zone_centres(posts, n_zones))), "array<array<double>>")
-    options = F.transform(
-        centres,
-        lambda centre, zone_no: F.struct(
-            ((centre[0] - F.col("latitude")) ** 2 + (centre[1] - F.col("longitude")) ** 2).alias(
-                "cost"
-            ),
+
+    def option(centre: Column, zone_no: Column) -> Column:
+        cost = (centre[0] - F.col("latitude")) ** 2 + (centre[1] - F.col("longitude")) ** 2
+        return F.struct(
+            cost.alias("cost"),
             zone_no.alias("zone_no"),
             centre[0].alias("centre_latitude"),
             centre[1].alias("centre_longitude"),
-        ),
-    )
-    zoned = posts.withColumn("zone", F.array_min(options))
+        )
+
+    zoned = posts.withColumn("zone", F.array_min(F.transform(centres, option)))
     return zoned.select(*posts.columns, "zone.*").drop("cost")
 
 

@@ -1,6 +1,6 @@
 """Reading symptoms from free text, where the catalogue and the keyword rules say nothing."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chargelake import rules
 from chargelake.entities.cases import recent_incidents
 from chargelake.entities.symptoms import symptom_catalogue
+from chargelake.functions.values import map_values
 from chargelake.learning.splits import hold_out_last_year
 from chargelake.operators.joins import join_on
 from chargelake.operators.ranking import first_per_key
@@ -18,6 +19,8 @@ from chargelake.sources.extracts import Extracts
 
 _N_FEATURES = 2**16
 _SMOOTHING = 0.05
+_LEAST_DOUBT = 1e-9
+_CALIBRATION_SPAN = timedelta(days=90)
 
 
 def _case_text() -> Column:
@@ -26,12 +29,9 @@ def _case_text() -> Column:
 
 def _phrases(lengths: range) -> Column:
     """The distinct runs of so many words in ``text``. None crosses punctuation or a line end."""
-    runs = (
-        F.regexp_extract_all(
-            "text", F.lit(rf"(?<!\p{{L}})(?=(\p{{L}}++(?: \p{{L}}++){{{n - 1}}}))")
-        )
-        for n in lengths
-    )
+    word, word_start = r"\p{L}++", r"(?<!\p{L})"
+    patterns = (f"{word_start}(?=({' '.join([word] * n)}))" for n in lengths)
+    runs = (F.regexp_extract_all("text", F.lit(pattern)) for pattern in patterns)
     return F.array_distinct(F.concat(*runs))
 
 
@@ -42,33 +42,39 @@ def with_known_class(cases: DataFrame, source: Extracts) -> DataFrame:
     return classed.select("id", "createddate", _case_text(), known)
 
 
-def predict_classes(train: DataFrame, cases: DataFrame) -> DataFrame:
-    """Class and confidence for each case, by naive Bayes over its words and word pairs."""
-    train = train.dropna(subset="known_class")
+def predict_classes(train: DataFrame, cases: DataFrame, calibration: DataFrame) -> DataFrame:
+    """Class and confidence for each case, by naive Bayes over its words and word pairs.
+
+    Overlapping terms repeat their evidence, which makes the model far too sure of itself. So the
+    confidence is how often it was right, when about as sure, on the labelled ``calibration`` rows.
+    """
+    train, calibration = (df.dropna(subset="known_class") for df in (train, calibration))
     classes = sorted(name for (name,) in train.select("known_class").distinct().collect())
     if not classes:
         guess = {"predicted_class": F.lit(rules.OTHER_SYMPTOM), "confidence": F.lit(0.0)}
         return cases.select("id", "known_class").withColumns(guess)
 
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES)
-    train, cases = (
-        hasher.transform(df.withColumn("terms", _phrases(range(1, 3)))) for df in (train, cases)
-    )
+    def hashed(df: DataFrame) -> DataFrame:
+        hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES)
+        return hasher.transform(df.withColumn("terms", _phrases(range(1, 3))))
+
     label = F.array_position(F.lit(classes), F.col("known_class")) - 1
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(train.withColumn("label", label))
+    model = NaiveBayes(smoothing=_SMOOTHING).fit(hashed(train).withColumn("label", label))
+
+    def predicted(df: DataFrame) -> DataFrame:
+        doubt = 1 - F.array_max(vector_to_array("probability"))
+        return model.transform(hashed(df)).select(
+            "id",
+            "known_class",
+            F.get(F.lit(classes), F.col("prediction").cast("int")).alias("predicted_class"),
+            F.floor(-F.log10(doubt + _LEAST_DOUBT)).cast("string").alias("sureness"),
+        )
 
-    # Overlapping terms repeat their evidence, which makes naive Bayes far too sure of itself.
-    scores, damping = F.col("scores"), F.sqrt(F.size("terms") + 1)
-    odds = F.aggregate(
-        scores, F.lit(0.0), lambda total, s: total + F.exp((s - F.array_max(scores)) / damping)
-    )
-    scored = model.transform(cases).withColumn("scores", vector_to_array("rawPrediction"))
-    return scored.select(
-        "id",
-        "known_class",
-        F.get(F.lit(classes), F.col("prediction").cast("int")).alias("predicted_class"),
-        (1 / odds).alias("confidence"),
-    )
+    # One imagined hit and one miss keep rarely seen levels of sureness away from 0 and 1.
+    hit_rate = F.expr("(count_if(predicted_class = known_class) + 1) / (count(*) + 2)")
+    hit_rates = dict(predicted(calibration).groupBy("sureness").agg(hit_rate).collect())
+    confidence = F.coalesce(map_values(F.col("sureness"), hit_rates, "double"), F.lit(0.5))
+    return predicted(cases).withColumn("confidence", confidence).drop("sureness")
 
 
 def learn_symptom_class(
@@ -77,7 +83,9 @@ def learn_symptom_class(
     """Give the last year's cases a symptom class from their text, also those without a symptom."""
     source = Extracts(spark, source_dir)
     cases = with_known_class(source["service_cases"], source)
-    return predict_classes(*hold_out_last_year(cases, "createddate", run_date))
+    train, new = hold_out_last_year(cases, "createddate", run_date)
+    _, end_of_training = hold_out_last_year(train, "createddate", run_date - _CALIBRATION_SPAN)
+    return predict_classes(train, new, calibration=end_of_training)
 
 
 def propose_rules(

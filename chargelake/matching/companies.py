@@ -33,10 +33,8 @@ def similar_company_names(spark: SparkSession, source_dir: str, max_edits: int =
 def company_groups(accounts: DataFrame) -> DataFrame:
     """Each account's group of records tied by a tax number, e-mail or phone, however indirectly."""
     details = F.array(F.trim("nipc__c"), F.lower(F.trim("email__c")), clean_phone(F.col("phone")))
-    values = accounts.select("id", F.posexplode(details).alias("kind", "value")).where(
-        "value <> ''"
-    )
-    edges = edges_of_shared_values(values, "id", ["kind", "value"])
+    values = accounts.select("id", F.posexplode(details).alias("kind", "value"))
+    edges = edges_of_shared_values(values.where("value <> ''"), "id", ["kind", "value"])
     return label_groups(accounts.select("id"), "id", edges, "group_id", "group_size")
 
 

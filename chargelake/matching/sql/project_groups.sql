@@ -12,7 +12,8 @@ WITH RECURSIVE links AS MATERIALIZED (
 ), grouped AS (
     SELECT asset_id, min(origin) AS group_id FROM reached GROUP BY asset_id
 ), sizes AS (
-    SELECT group_id, count(DISTINCT asset_id) AS n_assets, count(DISTINCT project) AS n_constructions
+    SELECT group_id, count(DISTINCT asset_id) AS n_assets,
+           count(DISTINCT project) AS n_constructions
     FROM grouped JOIN links USING (asset_id)
     GROUP BY group_id
 )

@@ -18,7 +18,7 @@ from chargelake.sources.scratch import materialize, materialize_measured
 def trace_roots(nodes: DataFrame) -> DataFrame:
     """``(id, root_id, depth, looped)`` for each ``(id, parent)`` row.
 
-    A root is a node whose parent is null or unknown. Nodes on or above which a loop lies are
+    A root is a node whose parent is null or unknown. Nodes that lie on or lead into a loop are
     ``looped`` and have neither root nor depth.
     """
     links = materialize(semi_join_keys(nodes, nodes.select("id"), {"parent": "id"}), "links")

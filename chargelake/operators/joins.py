@@ -5,6 +5,7 @@ threshold and shuffles otherwise. Every join goes through ``join_on``, which kee
 key splittable.
 """
 
+import zlib
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -25,19 +26,19 @@ def join_on(
     """Join on shared key names or on ``{left key: right key}``, dropping the right keys.
 
     Put the side that may hold a hot key on the left. Adaptive execution splits a skewed partition
-    only if both sides come straight from a shuffle and nothing downstream relies on its layout,
-    which fails whenever an aggregate or window on the same key sits next to the join. A null-safe
-    comparison hashes differently from the bare key, so the join gets a shuffle of its own. Null
-    keys still match nothing unless ``nulls_match`` is set.
+    only if both sides come straight from a shuffle and nothing downstream relies on its layout.
+    That fails when an aggregate, window or other join on the same key sits next to the join and
+    shares its partitioning. So the join also compares a tag that is its own: this changes no match
+    but gives it shuffles of its own.
     """
     pairs = _key_pairs(on)
     hidden = {key: f"_right_key_{place}" for place, key in enumerate(pairs.values())}
-    tests = [f"{quoted(mine)} <=> {hidden[theirs]}" for mine, theirs in pairs.items()]
-    if not nulls_match:
-        tests += [f"{key} IS NOT NULL" for key in hidden.values()]
-    if not nulls_match and how in ("inner", "left_semi"):
-        tests += [f"{quoted(key)} IS NOT NULL" for key in pairs]
-    condition = F.expr(" AND ".join(tests))
+    sides = [(quoted(mine), hidden[theirs]) for mine, theirs in pairs.items()]
+    tag = zlib.crc32(repr((how, right.columns)).encode())
+    # Only an expression of each side's columns counts as a join key; a bare constant is dropped.
+    sides.append(tuple(f"pmod(hash({key}), 1) + {tag}" for key in sides[0]))
+    equals = "<=>" if nulls_match else "="
+    condition = F.expr(" AND ".join(f"{mine} {equals} {theirs}" for mine, theirs in sides))
     if how in ("left_semi", "left_anti"):
         keys = right.selectExpr(*(f"{quoted(key)} AS {name}" for key, name in hidden.items()))
         return left.join(keys, condition, how)

@@ -46,9 +46,8 @@ class OrderedGroups:
         stored, size = materialize_measured(df, "groups", n_rows=F.count("*"))
         small = int(conf.get(SMALL_GROUP_SETTING, str(_SMALL_GROUP_ROWS)))
         limit = max(small, size["n_rows"] // partitions)
-        if size["n_rows"] <= limit or stored.groupBy(*keys).count().where(
-            f"count > {limit}"
-        ).isEmpty():
+        outsized = stored.groupBy(*keys).count().where(F.col("count") > limit)
+        if size["n_rows"] <= limit or outsized.isEmpty():
             return cls(stored, keys, order)
         return cls.in_slices(stored, keys, order, partitions)
 

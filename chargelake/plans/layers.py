@@ -118,9 +118,8 @@ def conform_silver(
         return _report(table, skipped=f"{origin} is missing")
     typed = type_by_name(drop_lineage(warehouse.read(origin), keep_ingestion_time), overrides)
     # Most tables arrive unique, and proving it shuffles the keys instead of the whole rows.
-    is_unique = keys and existing(typed, keys) == list(keys) and repeated_keys(
-        typed, keys
-    ).isEmpty()
+    has_whole_key = bool(keys) and existing(typed, keys) == list(keys)
+    is_unique = has_whole_key and repeated_keys(typed, keys).isEmpty()
     rows = typed if is_unique else dedupe_by_key(typed, keys, order)
     return _report(table, warehouse.overwrite(table, rows))
 

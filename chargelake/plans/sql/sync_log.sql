@@ -1,6 +1,9 @@
 -- uses: marked_versions
 WITH arrivals AS (
-    SELECT id, min(coalesce(batch_no, 0)) AS first_batch FROM marked_versions WHERE taken GROUP BY id
+    SELECT id, min(coalesce(batch_no, 0)) AS first_batch
+    FROM marked_versions
+    WHERE taken
+    GROUP BY id
 )
 SELECT batch_no, mark AS mark_before, greatest(mark, max(modified_at)) AS mark_after,
        count(*) AS n_rows, count(*) FILTER (NOT taken) AS n_skipped,

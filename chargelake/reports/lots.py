@@ -29,13 +29,11 @@ def monthly_symptom_mix(classed: DataFrame, stations: DataFrame) -> DataFrame:
     )
     n = F.col("n_incidents")
     month_no = F.year("month_start") * 12 + F.month("month_start")
-    month_before = Window.partitionBy("lote", "macro_symptom").orderBy(month_no).rangeBetween(
-        -1, -1
-    )
+    by_month = Window.partitionBy("lote", "macro_symptom").orderBy(month_no)
     return counts.repartition("lote").withColumns(
         {
             "share": n / F.sum(n).over(Window.partitionBy("lote", "month_start")),
-            "n_change": n - F.coalesce(F.sum(n).over(month_before), F.lit(0)),
+            "n_change": n - F.coalesce(F.sum(n).over(by_month.rangeBetween(-1, -1)), F.lit(0)),
         }
     )
 

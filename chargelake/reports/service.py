@@ -22,15 +22,13 @@ from chargelake.sources.extracts import Extracts
 def score_providers(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per provider and year: orders, cost, exact closing-time percentiles and punctuality."""
     keys = ["provider_id", "created_year"]
-    days_late = days_between(
-        read_time("data_de_agendamento__c"), read_time("data_de_intervencao__c")
-    )
+    planned, visited = read_time("data_de_agendamento__c"), read_time("data_de_intervencao__c")
     facts = with_times(orders, "wo_createddate").select(
         F.col("external_service_provider__c").alias("provider_id"),
         utc_year("created").alias("created_year"),
         "custo__c",
         closing_hours().alias("hours"),
-        (days_late <= 0).cast("int").alias("on_time"),
+        (days_between(planned, visited) <= 0).cast("int").alias("on_time"),
     )
     volumes = facts.groupBy(*keys).agg(
         F.count("*").alias("n_orders"),
@@ -113,9 +111,7 @@ def work_under_warranty(orders: DataFrame, stations: DataFrame, posts: DataFrame
 
     All warranties of a station start at its installation, so only the longest needs testing.
     """
-    warranted = posts.select("asset_id", "eq_id", "warranty_years__c").where(
-        "warranty_years__c > 0"
-    )
+    warranted = posts.where("warranty_years__c > 0")
     longest = first_per_key(warranted, ["asset_id"], [F.desc("warranty_years__c"), "eq_id"])
     installed = stations.select("asset_id", read_time("installdate").alias("installed"))
     corrective = F.col("tipo_de_pedido_de_operacao__c") == rules.CORRECTIVE_WORK

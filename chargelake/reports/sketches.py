@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.entities.cases import closing_hours, with_times
@@ -14,7 +14,8 @@ from chargelake.sources.extracts import Extracts
 # 2**14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
 # Percentiles are off by at most one rank in this many.
-_RANK_ACCURACY = 10_000
+_RANK_ACCURACY = 2_000
+_MERGE_LANES = 512
 
 CASE_FOREIGN_KEYS = ("assetid", "accountid", "parentid", "ownerid", "external_service_provider__c")
 
@@ -73,23 +74,25 @@ def approx_resolution_percentiles(spark: SparkSession, source_dir: str) -> DataF
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """Every value that fills at least ``min_share`` of a text column, and few that nearly do.
 
-    A frequent-items sketch that tracks ``m`` values miscounts by less than ``3.5 / m`` of all
-    rows, which here is a fourteenth of the share; the cut is made a tenth below it.
+    A frequent-items sketch that tracks ``m`` values miscounts by less than ``2.7 / m`` of all
+    rows, which here is under a tenth of the share; the cut is made a tenth below it. Sketches are
+    merged in two steps, so that no task receives one from every input partition.
     """
     cut = 0.9 * min_share
-    returned, tracked = math.ceil(1.5 / min_share), math.ceil(50 / min_share)
-    sketches = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", F.col(name), F.lit(returned), F.lit(tracked)).alias(
-                "top"
-            ),
-        )
-        for name in columns
-    )
+    returned, tracked = math.ceil(1.5 / min_share), math.ceil(30 / min_share)
+    lanes = df.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES).groupBy("_lane")
+    sketches = (F.expr(f"approx_top_k_accumulate({c}, {tracked}) AS {c}") for c in columns)
+    per_lane = lanes.agg(F.count("*").alias("n_rows"), *sketches)
+
+    def merged(name: str) -> Column:
+        top = F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {returned})")
+        return F.struct(F.lit(name).alias("column_name"), top.alias("top"))
+
+    # Grouping by a constant gives no row for no input, where combining no sketches would fail.
     return (
-        df.agg(F.count("*").alias("n_rows"), F.array(*sketches).alias("sketches"))
-        .select("n_rows", F.inline("sketches"))
+        per_lane.groupBy(F.lit(True))
+        .agg(F.sum("n_rows").alias("n_rows"), F.array(*map(merged, columns)).alias("tops"))
+        .select("n_rows", F.inline("tops"))
         .select("n_rows", "column_name", F.inline("top"))
         .where(F.col("item").isNotNull() & (F.col("count") >= cut * F.col("n_rows")))
         .selectExpr("column_name", "item AS key_value", "count AS n_estimate")

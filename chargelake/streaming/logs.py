@@ -61,9 +61,8 @@ def log_dispatches(
     )
 
     slot = time_slot("incident_created", within_hours)
-    sent = incidents.withColumn("slot", F.explode(F.array(slot, slot + 1))).withColumn(
-        "lane", F.explode(F.lit(list(range(n_lanes))))
-    )
+    slots, lanes = F.array(slot, slot + 1), F.lit(list(range(n_lanes)))
+    sent = incidents.withColumn("slot", F.explode(slots)).withColumn("lane", F.explode(lanes))
     waiting = orders.withColumns(
         {
             "slot": time_slot("order_created", within_hours),

@@ -35,7 +35,7 @@ def keyed_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     return alias_keys(cases.select("id", "casenumber", "assetid"), CASE_KEYS)
 
 
-def stations(spark: SparkSession, source_dir: str) -> DataFrame:
+def assets_in_scope(spark: SparkSession, source_dir: str) -> DataFrame:
     """The assets in scope, as delivered."""
     return scoped_assets(Extracts(spark, source_dir))
 

@@ -76,6 +76,5 @@ def fitted_plug_records(spark: SparkSession, source_dir: str) -> DataFrame:
 def cases_with_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each case's channel, priority and cost, with placeholders for filtering on a dashboard."""
     defaults = {"origin": rules.NO_NAME, "priority": rules.NO_NAME, "custo__c": 0.0}
-    return fill_defaults(Extracts(spark, source_dir)["service_cases"], defaults).select(
-        "id", *defaults
-    )
+    cases = Extracts(spark, source_dir)["service_cases"]
+    return fill_defaults(cases, defaults).select("id", *defaults)

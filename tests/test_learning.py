@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from chargelake.crosscheck import assemble
+from chargelake.crosscheck import statement
 from chargelake.entities import hardware
 from chargelake.entities.assets import scoped_assets
 from chargelake.entities.cases import recent_incidents
@@ -39,36 +39,14 @@ MODELS = [
     learn_asset_risk, learn_service_zones, forecast_lot_incidents,
 ]
 
-# The columns of each model's result that are facts rather than estimates.
+# Statements of the columns of each model's result that are facts rather than estimates.
 FACTS = {
-    learn_symptom_class: """-- uses: symptom_classes
-        SELECT c.id, s.class AS known_class
-        FROM service_cases c LEFT JOIN symptom_classes s ON s.id = c.symptom__c
-        WHERE read_time(createddate) >= '2025-07-01'""",
-    learn_resolution_hours: """-- uses: incident_rows
-        SELECT case_id, if(closed_at >= created_at, epoch(closed_at - created_at) / 3600, NULL)
-            AS actual_hours
-        FROM incident_rows WHERE created_at >= '2025-07-01'""",
-    learn_dispatch_need: """-- uses: incident_rows, order_rows
-        SELECT case_id, EXISTS (FROM order_rows o WHERE o.parentid = i.id) AS dispatched
-        FROM incident_rows i WHERE created_at >= '2025-07-01'""",
-    learn_asset_risk: """-- uses: incident_rows
-        SELECT asset_id, count(*) FILTER (created_at < '2026-03-01') AS n_earlier,
-               count(*) FILTER (created_at::DATE BETWEEN '2026-03-01' AND '2026-05-31') > 0
-                   AS had_incident
-        FROM stations LEFT JOIN incident_rows USING (asset_id) GROUP BY asset_id""",
-    learn_service_zones: """-- uses: charging_posts
-        SELECT id AS eq_id, latitude, longitude FROM charging_posts
-        WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
-          AND (latitude <> 0 OR longitude <> 0)""",
-    forecast_lot_incidents: """-- uses: incident_rows, named_assets
-        SELECT lote, month_start, count(*) FILTER (m = month_start) AS n_actual,
-               count(*) FILTER (m = month_start - INTERVAL 1 YEAR) AS n_year_before
-        FROM (
-            SELECT lote, date_trunc('month', created_on) AS m,
-                   unnest(['2026-03-01', '2026-04-01', '2026-05-01']::DATE[]) AS month_start
-            FROM incident_rows JOIN named_assets USING (asset_id)
-        ) GROUP BY ALL HAVING min(m) < '2026-03-01'""",
+    learn_symptom_class: "known_symptom_classes",
+    learn_resolution_hours: "actual_closing_hours",
+    learn_dispatch_need: "actual_dispatches",
+    learn_asset_risk: "actual_station_incidents",
+    learn_service_zones: "mappable_posts",
+    forecast_lot_incidents: "actual_lot_months",
 }
 
 
@@ -84,7 +62,7 @@ def folder(request) -> str:
 
 @pytest.mark.parametrize("model", FACTS, ids=lambda model: model.__name__)
 def test_every_rough_row_gets_its_facts_and_an_estimate(spark, rough, model):
-    result, facts = model(spark, rough), assemble(FACTS[model])
+    result, facts = model(spark, rough), statement(FACTS[model])
     known = run_sql(facts, rough).column_names
     assert_matches_sql(result.select(*known), facts, rough)
     assert result.drop(*known).toPandas().notna().all(axis=None)
@@ -101,6 +79,7 @@ def test_symptom_classes_beat_the_commonest_class(spark, folder):
     accuracy = (labelled.known_class == labelled.predicted_class).mean()
     assert accuracy > labelled.known_class.value_counts(normalize=True).max() + 0.3
     assert result.confidence.between(0, 1).all()
+    assert labelled.confidence.mean() == pytest.approx(accuracy, abs=0.1)
 
 
 def test_the_end_of_a_long_text_counts_and_unseen_words_get_a_seen_class(spark):
@@ -108,7 +87,8 @@ def test_the_end_of_a_long_text_counts_and_unseen_words_get_a_seen_class(spark):
         spark, TEXTS, [(1, "b", "sem rede"), (2, "b", "sem rede"), (3, "a", "cabo preso")]
     )
     cases = frame(spark, TEXTS, [(4, None, "0 " * 20_000 + "cabo preso"), (5, None, "")])
-    assert_rows(predict_classes(train, cases).select("id", "predicted_class"), [(4, "a"), (5, "b")])
+    predicted = predict_classes(train, cases, calibration=train)
+    assert_rows(predicted.select("id", "predicted_class"), [(4, "a"), (5, "b")])
 
 
 def test_themes_become_rules_and_boilerplate_does_not(spark):
@@ -133,10 +113,7 @@ def test_real_incidents_yield_both_new_classes_and_new_keywords(spark, sample):
 
 
 def test_closing_times_beat_the_training_median(spark, folder):
-    past = """-- uses: incident_rows
-        SELECT median(ln(1 + epoch(closed_at - created_at) / 3600)) FROM incident_rows
-        WHERE closed_at >= created_at AND closed_at < '2025-07-01'"""
-    median = run_sql(assemble(past), folder)[0][0].as_py()
+    median = run_sql(statement("median_log_hours"), folder)[0][0].as_py()
     result = learn_resolution_hours(spark, folder).toPandas().dropna()
     actual, predicted = np.log1p(result.actual_hours), np.log1p(result.predicted_hours)
     assert (actual - predicted).abs().mean() < 0.85 * (actual - median).abs().mean()

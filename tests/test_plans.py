@@ -14,7 +14,7 @@ from chargelake.entities.hardware import build_controls, build_plugs
 from chargelake.entities.ownership import build_task_owner
 from chargelake.history.changes import export_cases_by_station, missed_changes_audit
 from chargelake.matching.companies import district_lot_coverage
-from chargelake.operators.joins import join_on
+from chargelake.operators.joins import join_on, semi_join_keys
 from chargelake.reports.backlog import daily_open_backlog
 from chargelake.reports.lots import top_assets_per_lot
 from chargelake.reports.portfolio import asset_overview
@@ -89,7 +89,7 @@ def test_a_body_is_parsed_once_however_often_it_is_tested(spark, rough, plan_of)
     assert plan.count("parseJson") == 1
 
 
-def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, plan_of, configure):
+def test_a_hot_key_is_split_even_among_other_steps_on_that_key(spark, plan_of, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.shuffle.partitions", "64")
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
@@ -97,6 +97,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, plan_of, co
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     rows = spark.range(90_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     firsts = rows.groupBy("key").agg(F.min("id").alias("first"))
-    spread = join_on(rows, firsts, "key").groupBy("key").agg(F.sum(F.expr("id - first")))
+    known = semi_join_keys(rows, firsts, "key")
+    spread = join_on(known, firsts, "key").groupBy("key").agg(F.sum(F.expr("id - first")))
     spread.collect()
-    assert "SortMergeJoin(skew=true)" in plan_of(spread)
+    assert plan_of(spread).count("SortMergeJoin(skew=true)") == 2

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from chargelake.crosscheck import assemble
+from chargelake.crosscheck import statement
 from chargelake.reports import sketches
 from tests.support import rows_of, run_sql, sample_dir
 
@@ -15,24 +15,12 @@ def folder(request, rough) -> str:
     return rough if request.param == "rough" else sample_dir("sf0.1")
 
 
-def exact(statement: str, folder: str) -> list[tuple]:
-    return rows_of(run_sql(assemble(statement), folder))
+def exact(name: str, folder: str) -> list[tuple]:
+    return rows_of(run_sql(statement(name), folder))
 
 
 def test_distinct_stations_are_within_five_percent(spark, folder):
-    expected = exact(
-        """
-        WITH dated AS (
-            SELECT date_trunc('month', read_time(createddate))::DATE AS m, assetid
-            FROM service_cases WHERE assetid IS NOT NULL AND m IS NOT NULL
-        )
-        SELECT m, count(*), count(DISTINCT assetid), (
-            SELECT count(DISTINCT assetid) FROM dated y
-            WHERE y.m BETWEEN d.m - INTERVAL 11 MONTH AND d.m
-        ) FROM dated d GROUP BY m
-        """,
-        folder,
-    )
+    expected = exact("exact_affected_assets", folder)
     found = rows_of(sketches.approx_affected_assets(spark, folder))
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     for estimate, truth in zip(found, expected):
@@ -40,15 +28,7 @@ def test_distinct_stations_are_within_five_percent(spark, folder):
 
 
 def test_percentiles_are_within_half_a_percent_of_their_rank(spark, folder):
-    expected = exact(
-        """
-        SELECT type, priority, list(hours ORDER BY hours) FROM (
-            SELECT *, epoch(read_time(closeddate) - read_time(createddate)) / 3600 AS hours
-            FROM service_cases
-        ) WHERE hours >= 0 GROUP BY ALL
-        """,
-        folder,
-    )
+    expected = exact("sorted_closing_hours", folder)
     found = rows_of(sketches.approx_resolution_percentiles(spark, folder))
     assert [row[:3] for row in found] == [(*row[:2], len(row[2])) for row in expected]
     for (*_, p50, p90, p99), (*_, hours) in zip(found, expected):
@@ -60,19 +40,14 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, folder):
 
 
 def test_frequent_keys_are_all_found_and_rare_ones_are_not(spark, folder):
-    [(n_rows,)] = exact("SELECT count(*) FROM service_cases", folder)
-    counts = {
-        (name, value): n
-        for name in sketches.CASE_FOREIGN_KEYS
-        for value, n in exact(f"SELECT {name}, count({name}) FROM service_cases GROUP BY 1", folder)
-    }
-    found = {
-        (name, value): n for name, value, n in rows_of(sketches.approx_frequent_keys(spark, folder))
-    }
-    assert found.keys() >= {key for key, n in counts.items() if n >= 0.005 * n_rows}
-    for key, estimate in found.items():
-        assert counts[key] >= 0.004 * n_rows
-        assert abs(estimate - counts[key]) <= 0.001 * n_rows
+    truth = {(name, key): rest for name, key, *rest in exact("exact_key_counts", folder)}
+    estimates = rows_of(sketches.approx_frequent_keys(spark, folder))
+    frequent = {key for key, (n, n_rows) in truth.items() if n >= 0.005 * n_rows}
+    assert {row[:2] for row in estimates} >= frequent
+    for name, key, estimate in estimates:
+        n, n_rows = truth[name, key]
+        assert n >= 0.004 * n_rows
+        assert abs(estimate - n) <= 0.001 * n_rows
 
 
 def test_borderline_keys_stand_out_among_more_values_than_the_sketch_tracks(spark):
