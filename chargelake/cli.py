@@ -1,17 +1,27 @@
-"""The command line: load the warehouse, check it, and query it."""
+"""The command line: make extracts, load the warehouse, check it, and query it."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 
+from chargelake.plans.extraction import write_extracts
+from chargelake.plans.ingest import quarantine_unsound
 from chargelake.plans.medallion import SUBJECTS, TABLE_KEYS, run_medallion
 from chargelake.quality.audits import audit_layers
 from chargelake.quality.gold import check_stored_gold
 from chargelake.session import build_session
+from chargelake.sources.responses import read_landed_responses
 from chargelake.sources.warehouse import Warehouse
 
 
+def _extract(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    responses = read_landed_responses(warehouse.spark, args.landing)
+    quarantine_unsound(warehouse, responses, strict=not args.lenient)
+    label_fields = {name: (key, label) for name, key, label in args.label_fields}
+    print(*write_extracts(responses, args.source, label_fields), sep="\n")
+
+
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     reports = run_medallion(
         args.source,
@@ -20,6 +30,7 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
         change_feed=args.change_feed,
         look_back=timedelta(days=args.look_back_days),
         subjects=args.subjects,
+        run_time=datetime.now(timezone.utc),
     )
     print(*reports, sep="\n")
 
@@ -39,9 +50,8 @@ def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _superseded(warehouse: Warehouse, _args: argparse.Namespace) -> None:
-    for table in warehouse.tables():
-        for folder in warehouse.superseded(table):
-            print(folder)
+    for folder in warehouse.superseded():
+        print(folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -50,6 +60,20 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=100, help="how many result rows to print")
     commands = parser.add_subparsers(required=True)
 
+    extract = commands.add_parser("extract", help="turn landed API responses into extracts")
+    extract.add_argument("landing", help="the folder of responses, as JSON lines")
+    extract.add_argument("source", help="a new folder for the extracts")
+    extract.add_argument("--lenient", action="store_true", help="go on despite failed responses")
+    extract.add_argument(
+        "--label-fields",
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("OBJECT", "KEY", "NAME"),
+        help="the fields of an id-to-name object that does not use Id and Name",
+    )
+    extract.set_defaults(run=_extract)
+
     load = commands.add_parser("load", help="bring all layers up to date with the source")
     load.add_argument("source", help="the folder that holds the extracts")
     today = datetime.now(timezone.utc).date()

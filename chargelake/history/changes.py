@@ -1,13 +1,16 @@
 """Comparing the change feed with what is, or would be, stored."""
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargelake import rules
 from chargelake.entities.versions import MODIFIED, case_versions, newest_versions
 from chargelake.functions.parsing import read_time
+from chargelake.functions.times import midnight
 from chargelake.functions.values import map_values
 from chargelake.operators.joins import join_on
 from chargelake.operators.sorting import export_sorted
@@ -72,6 +75,15 @@ def missed_changes_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return missed_by_marks(case_versions(Extracts(spark, source_dir)))
 
 
+def cases_as_of(
+    spark: SparkSession, source_dir: str, day: date = rules.REPORTING_DATE - timedelta(days=28)
+) -> DataFrame:
+    """Each case's status and owner at the start of a day since the full extract was taken."""
+    versions = case_versions(Extracts(spark, source_dir))
+    known = newest_versions(versions.where(read_time(MODIFIED) < midnight(day)))
+    return known.select("id", "assetid", "status", "ownerid", read_time(MODIFIED).alias("since"))
+
+
 def raw_case_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The full extract and every batch of changes in one table, repeats included."""
     return case_versions(Extracts(spark, source_dir)).select(

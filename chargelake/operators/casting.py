@@ -26,6 +26,8 @@ def convert(field: StructField, target: DataType) -> Column:
         return F.lit(None).cast(target) if is_flag else read_time(field.name)
     if isinstance(target, DoubleType) and isinstance(field.dataType, StringType):
         return read_number(field.name)
+    if isinstance(target, StructType) and isinstance(field.dataType, StringType):
+        return F.from_json(column(field.name), target)
     return column(field.name).try_cast(target)
 
 

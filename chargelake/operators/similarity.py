@@ -66,7 +66,7 @@ def _sharing_signature(probes: DataFrame, index: DataFrame) -> DataFrame:
     """Pairs with a common signature in which the probing text is the longer, then the greater."""
     others = index.selectExpr("block", "signature", "text AS other")
     return (
-        join_on(probes, others, ["block", "signature"], "inner")
+        join_on(probes, others, ["signature", "block"], "inner")
         .where("length(text) > length(other) OR length(text) = length(other) AND text > other")
         .select("block", "text", "other")
     )
@@ -91,8 +91,13 @@ def _segments(texts: DataFrame, max_edits: int, as_probe: bool) -> DataFrame:
 
 
 def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
-    """The hash of everything that is left of a text after up to ``max_edits`` deletions."""
-    variants = texts.select("block", "text").distinct()
+    """The hash of everything that is left of a text after up to ``max_edits`` deletions.
+
+    A text has hundreds of variants, which Spark's size estimates do not foresee. So the texts are
+    spread over all partitions first, and the result is kept from being broadcast.
+    """
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = texts.select("block", "text").repartition(partitions, "block", "text").distinct()
     variants = variants.selectExpr("*", "text AS rest", "length(text) + 1 AS cut")
     for _ in range(max_edits):
         # Deleting from right to left makes each choice once; place 0 stands for no deletion.
@@ -100,4 +105,5 @@ def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
         shortened = "if(cut = 0, rest, substr(rest, 1, cut - 1) || substr(rest, cut + 1)) AS rest"
         variants = variants.selectExpr("block", "text", "rest", places)
         variants = variants.selectExpr("block", "text", shortened, "cut")
-    return variants.selectExpr("block", "text", "xxhash64(rest) AS signature").distinct()
+    hashed = variants.selectExpr("block", "text", "xxhash64(rest) AS signature")
+    return hashed.distinct().hint("merge")

@@ -86,12 +86,14 @@ def run_medallion(
     change_feed: bool = False,
     look_back: timedelta = timedelta(0),
     subjects: Collection[str] = tuple(SUBJECTS),
+    run_time: datetime | None = None,
 ) -> list[LoadReport]:
     """Bring the warehouse up to date with the source, and report on each table.
 
     With ``change_feed`` a case is its newest row across ``service_cases`` and ``case_changes``;
     without it only ``service_cases`` is read. ``look_back`` also takes in changes that long before
-    the mark, which catches late deliveries. Any failure is raised and leaves the mark alone.
+    the mark, which catches late deliveries. Bronze rows are stamped with ``run_time``, by default
+    the start of the run date. Any failure is raised and leaves the mark alone.
     """
     source = Extracts(warehouse.spark, source_dir)
     if scoped_assets(source).isEmpty():
@@ -102,7 +104,7 @@ def run_medallion(
     previous = syncs.last()
     mark = previous.mark_after if previous else None
     since = mark - look_back if mark else None
-    run = _Run(source, warehouse, run_date, since, change_feed)
+    run = _Run(source, warehouse, run_date, run_time or midnight(run_date), since, change_feed)
     jobs = [run.job(subject) for subject in subjects]
     if "cases" not in subjects:
         return run.together(*jobs)
@@ -122,14 +124,10 @@ class _Run:
     source: Extracts
     warehouse: Warehouse
     run_date: date
+    run_time: datetime
     since: datetime | None
     change_feed: bool
 
-    @property
-    def run_time(self) -> datetime:
-        """The ingestion time of the rows that this run writes."""
-        return midnight(self.run_date)
-
     @property
     def versions(self) -> DataFrame:
         """All case rows that this run can see."""

@@ -12,16 +12,20 @@ from chargelake.operators.ranking import most_complete_per_key
 from chargelake.sources.extracts import Extracts
 
 
+def _with_plug_counts(posts: DataFrame, plugs: DataFrame) -> DataFrame:
+    counts = plugs.groupBy("equipment__c").agg(F.count("*").alias("n_plugs"))
+    return join_on(posts, counts, {"eq_id": "equipment__c"}).fillna({"n_plugs": 0})
+
+
 def settled_conflicts(candidates: DataFrame, plugs: DataFrame) -> DataFrame:
     """Per station with several candidate posts, how many stayed and how many plugs were lost."""
-    plug_counts = plugs.groupBy("equipment__c").agg(F.count("*").alias("n_plugs"))
     outcome = (
         F.when(F.col("n_station_ids") == 1, "same_id")
         .when(F.col("n_kept") > 0, "matched_name")
         .otherwise("all_dropped")
     )
     return (
-        join_on(candidates, plug_counts, {"eq_id": "equipment__c"})
+        _with_plug_counts(candidates, plugs)
         .groupBy("asset_id", "name_station_id")
         .agg(
             F.count("*").alias("n_posts"),
@@ -68,6 +72,16 @@ def post_coordinate_mismatch(
     return misplaced_posts(hardware.posts(Extracts(spark, source_dir)), max_metres)
 
 
+def plug_count_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stations' posts whose declared number of plugs is not that of their plug records."""
+    source = Extracts(spark, source_dir)
+    return (
+        _with_plug_counts(hardware.posts(source), source["plugs"])
+        .selectExpr("eq_id", "asset_id", "n_plugs__c AS n_declared", "n_plugs AS n_recorded")
+        .where("n_declared <> n_recorded")
+    )
+
+
 def most_complete_devices(spark: SparkSession, source_dir: str) -> DataFrame:
     """The most complete device record for each station id, and how many it was chosen from."""
     devices = Extracts(spark, source_dir).all_fields("equipment", "id_mobi_e__c IS NOT NULL")

@@ -22,14 +22,15 @@ _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
 def land_responses(responses: DataFrame, folder: str) -> None:
-    """Add responses to a landing folder as JSON lines, each body kept verbatim as text."""
-    responses.write.mode("append").options(**_LANDING_OPTIONS).json(folder)
+    """Add responses to a landing folder as JSON lines per object, each body verbatim as text."""
+    writer = responses.write.mode("append").partitionBy("object_name")
+    writer.options(**_LANDING_OPTIONS).json(folder)
 
 
 def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The responses in a landing folder. A damaged file fails the read."""
-    reader = spark.read.schema(EXTRACT_SCHEMAS["api_responses"])
-    return reader.options(**_LANDING_OPTIONS).json(folder)
+    schema = EXTRACT_SCHEMAS["api_responses"]
+    return spark.read.schema(schema).options(**_LANDING_OPTIONS).json(folder).select(*schema.names)
 
 
 def responses_for(responses: DataFrame, object_name: str) -> DataFrame:

@@ -155,5 +155,22 @@ RECORD_SCHEMAS = {
     ),
 }
 
+# The source object behind each extract, and those that are stacked in ``crm_labels``.
+EXTRACT_OBJECTS = {
+    "assets": "Asset",
+    "service_cases": "Case",
+    "accounts": "Account",
+    "technical_controls": "Technical_Control__c",
+    "equipment": EQUIPMENT_OBJECT,
+    "plugs": PLUG_OBJECT,
+    "constructions": "Construction__c",
+    "asset_lines": "Asset_Line__c",
+    "operational_controls": "Operational_Control__c",
+}
+LABEL_OBJECTS = (
+    "Distrito__c", "User", "Group", "Contact", "RecordType", "Symptom_Catalog__c",
+    "Incident_Catalog__c", "CAE__c", "Product2",
+)
+
 # Record fields that arrive as text, number or boolean from one record to the next.
 MIXED_FIELDS = ("potencia_kw__c", "exist_serial_number__c")

@@ -62,12 +62,7 @@ class Warehouse:
 
     def tables(self) -> list[str]:
         """The names of all stored tables."""
-        names = (
-            f"{layer}.{name}"
-            for layer in self._folders.children(self.root)
-            for name in self._folders.children(f"{self.root}/{layer}")
-        )
-        return [name for name in names if self.exists(name)]
+        return [table for table in self._ever_written() if self.exists(table)]
 
     def exists(self, table: str) -> bool:
         """Whether the table is stored."""
@@ -144,10 +139,13 @@ class Warehouse:
         """Make the table absent. Its files stay until they are expired."""
         self._folders.touch(f"{self._next_load(table)}/{_DROPPED}")
 
-    def superseded(self, table: str) -> list[str]:
+    def superseded(self) -> list[str]:
         """The folders that no new reader needs, oldest first, which is the order to expire them."""
-        live = self._live_loads(table)
-        return [path for path in self._all_loads(table)[:-1] if path not in live]
+        tables = self._ever_written()
+        live = {path for table in tables for path in self._live_loads(table)}
+        return [
+            path for table in tables for path in self._all_loads(table)[:-1] if path not in live
+        ]
 
     def _add_batch(
         self,
@@ -189,6 +187,13 @@ class Warehouse:
             self._schemas[path] = self.spark.read.parquet(path).schema
         return self._schemas[path]
 
+    def _ever_written(self) -> list[str]:
+        return [
+            f"{layer}.{name}"
+            for layer in self._folders.children(self.root)
+            for name in self._folders.children(f"{self.root}/{layer}")
+        ]
+
     def _folder(self, table: str) -> str:
         return f"{self.root}/{table.replace('.', '/')}"
 

@@ -292,6 +292,9 @@ class RoughExtracts(random.Random):
                 "Plug_ID__c": self.one("1", "2", "", None),
                 "Point_ID__c": self.one('"Power_kW__c": 1,', "ponto é", None),
                 "Power_kW__c": self.one(22, 7.4, None),
+                "Name": "Tomada",
+                "Connector_Type__c": "Tipo 2",
+                "Component_Type__c": None,
             }
         else:
             fields = {

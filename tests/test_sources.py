@@ -10,11 +10,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql.types import StructType
 
+from chargelake.cli import main
 from chargelake.entities import hardware
 from chargelake.entities.assets import assets, companies
 from chargelake.entities.cases import CaseFilter, incidents, work_orders
 from chargelake.entities.constructions import constructions
 from chargelake.operators.columns import nested_to_json
+from chargelake.plans import extraction
 from chargelake.plans.ingest import QUARANTINE, UnsoundResponseError, ingest_records
 from chargelake.sources import scratch
 from chargelake.sources.extracts import Extracts
@@ -24,10 +26,11 @@ from chargelake.sources.responses import (
     read_landed_responses,
     typed_records,
 )
-from chargelake.sources.schemas import EQUIPMENT_OBJECT
+from chargelake.sources.schemas import EQUIPMENT_OBJECT, EXTRACT_OBJECTS
 from tests.rough_data import write_extracts
 from tests.support import assert_rows, frame, rows_of, utc
 
+RESPONSES = "response_id bigint, fetched_at timestamp, object_name string, body string"
 BUILDERS = [
     assets, companies, lambda source: incidents(source, CaseFilter()), work_orders, constructions,
     hardware.controls, hardware.posts, hardware.plugs,
@@ -45,9 +48,7 @@ def responses_of(spark, bodies):
         (n, utc("2026-06-01T00:00:00.000007"), EQUIPMENT_OBJECT, body)
         for n, body in enumerate(bodies)
     ]
-    return frame(
-        spark, "response_id bigint, fetched_at timestamp, object_name string, body string", rows
-    )
+    return frame(spark, RESPONSES, rows)
 
 
 def answer(*records: str) -> str:
@@ -197,6 +198,39 @@ def test_unsound_responses_are_quarantined_and_fail_a_strict_load(spark, warehou
     assert "attributes" not in warehouse.read("landed.devices").columns
 
 
+def test_extracts_survive_a_round_trip_through_api_responses(spark, rough, warehouse, tmp_path):
+    def rows(name: str) -> list[dict]:
+        return pq.read_table(f"{rough}/{name}.parquet").to_pylist()
+
+    records = {object_name: rows(name) for name, object_name in EXTRACT_OBJECTS.items()}
+    for label in rows("crm_labels"):
+        fields = ("Key__c", "Alias__c") if label["object_name"] == "Contact" else ("Id", "Name")
+        record = dict(zip(fields, (label["id"], label["name"])))
+        records.setdefault(label["object_name"], []).append(record)
+    pages = [("Asset", [records["Asset"][0] | {"name": "before it was renamed"}])]
+    pages += [(name, part) for name, whole in records.items() for part in (whole[:9], whole[9:])]
+    landed = [
+        (number, utc("2026-06-01T00:00"), name, answer(*map(json.dumps, page)))
+        for number, (name, page) in enumerate(pages)
+    ]
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "extracts")
+    land_responses(frame(spark, RESPONSES, landed), landing)
+
+    contacts = ["--label-fields", "Contact", "Key__c", "Alias__c"]
+    main(["--warehouse", warehouse.root, "extract", landing, folder, *contacts])
+    for name in [*EXTRACT_OBJECTS, "crm_labels"]:
+        original, rebuilt = (Extracts(spark, path).all_fields(name) for path in (rough, folder))
+        assert sorted(rebuilt.dtypes) == sorted(original.dtypes)
+        assert_rows(rebuilt.select(*original.columns), original)
+
+
+def test_an_object_whose_queries_all_failed_gets_no_extract(spark, tmp_path):
+    assert extraction.write_extracts(responses_of(spark, ["<html>"]), str(tmp_path)) == []
+    assert extraction.write_extracts(responses_of(spark, [answer()]), str(tmp_path)) == [
+        "equipment"
+    ]
+
+
 def test_working_folders_lie_in_the_configured_shared_folder(spark):
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
     (file,) = scratch.materialize(spark.range(1, numPartitions=1), "numbers").inputFiles()

@@ -30,8 +30,8 @@ def test_upserts_and_removals_match_a_dictionary_across_sessions_and_rewrites(sp
 
     warehouse.register_views()
     assert_rows(spark.table(TABLE), expected.items())
-    assert warehouse.superseded(TABLE)
-    for folder in warehouse.superseded(TABLE):
+    assert warehouse.superseded()
+    for folder in warehouse.superseded():
         shutil.rmtree(folder)
     assert_rows(warehouse.read(TABLE), expected.items())
 
