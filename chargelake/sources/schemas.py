@@ -1,6 +1,7 @@
 """The fields wanted from each source extract, and their declared types.
 
-These are wish lists: an extract may lack any field that a job does not depend on.
+These are wish lists of the CRM's field names, in the column order of the business tables. An
+extract may lack any field that a job does not depend on.
 """
 
 from pyspark.sql.types import (

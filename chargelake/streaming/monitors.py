@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from chargelake.entities.versions import MODIFIED
 from chargelake.functions.parsing import read_time
 from chargelake.functions.times import MICROS_PER_HOUR, hours_between, time_slot
-from chargelake.operators.joins import join_on, semi_join_keys
+from chargelake.operators.joins import join_on
 from chargelake.operators.ordered import OrderedGroups
 from chargelake.sources.extracts import Extracts
 from chargelake.sources.warehouse import Warehouse
@@ -88,17 +88,37 @@ def find_bursts(activities: DataFrame, gap_hours: int, min_activities: int) -> D
     )
 
 
+def _redo_from(batch: DataFrame, bursts: DataFrame, reach_hours: int) -> DataFrame:
+    """Per station in the batch, the time ``since`` which its bursts may have changed.
+
+    A run that was too short to be stored lies within ``reach_hours`` of an activity that extends
+    it. A stored burst that ends within that reach is redone from its start.
+    """
+    reach = F.make_dt_interval(hours=F.lit(reach_hours))
+    touched = batch.groupBy("assetid").agg((F.min("at") - reach).alias("since"))
+    reached = join_on(bursts, touched, "assetid", "inner").where("last_at >= since")
+    starts = touched.union(reached.select("assetid", "first_at"))
+    return starts.groupBy("assetid").agg(F.min("since").alias("since"))
+
+
 def watch_bursts(
     changes: DataFrame, warehouse: Warehouse, gap_hours: int = 6, min_activities: int = 5
 ) -> DataStreamWriter:
-    """Redo the bursts of each station that a batch touches, as a late activity can unite two."""
+    """Redo the bursts that a batch can reach, as a late activity may extend one or unite two."""
+    bursts_of = partial(find_bursts, gap_hours=gap_hours, min_activities=min_activities)
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         warehouse.replace(ACTIVITIES, batch.distinct(), batch.columns)
-        touched = batch.select("assetid").distinct()
-        history = semi_join_keys(warehouse.read(ACTIVITIES), touched, "assetid")
-        bursts = find_bursts(history, gap_hours, min_activities)
-        warehouse.replace(BURSTS, bursts, ["assetid"], listed=touched)
+        if not warehouse.exists(BURSTS):
+            warehouse.overwrite(BURSTS, bursts_of(warehouse.read(ACTIVITIES)))
+            return
+        redo = _redo_from(batch, warehouse.read(BURSTS), gap_hours * min_activities)
+        redo = warehouse.store("staging.bursts_to_redo", redo)
+        recent, outdated = (
+            join_on(warehouse.read(table), redo, "assetid", "inner").where(f"{time} >= since")
+            for table, time in ((ACTIVITIES, "at"), (BURSTS, "first_at"))
+        )
+        warehouse.replace(BURSTS, bursts_of(recent), ["assetid", "first_at"], listed=outdated)
 
     activities = changes.select("assetid", "id", read_time(MODIFIED).alias("at")).dropna()
     return activities.writeStream.foreachBatch(update)

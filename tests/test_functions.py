@@ -87,7 +87,7 @@ def test_districts_find_their_lots(spark):
     assert_maps(spark, lot_of(normalize_place(F.col(VALUE))), lots | unknown)
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.text("aÉçÑİﬁº½ǅＡ가\u0301/ \t\n\u00a0\u2003😀", max_size=8), min_size=30))
 def test_place_names_are_fully_decomposed(spark, names):
     def expected(name: str) -> str:

@@ -1,6 +1,9 @@
 """Streams reach the same result whatever the order of arrival, and after failures."""
 
+import random
+from datetime import timedelta
 from functools import partial
+from itertools import accumulate
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -120,6 +123,20 @@ def test_a_late_activity_unites_two_bursts(spark, warehouse):
     assert_rows(warehouse.read(monitors.BURSTS), [united])
 
 
+def test_bursts_built_batch_by_batch_equal_those_found_at_once(spark, warehouse):
+    draw, rows = random.Random(0), []
+    for station in range(40):
+        hours = accumulate(draw.choice([1, 5, 6, 6, 6, 7, 40]) for _ in range(60))
+        for step, hour in enumerate(hours):
+            batch_no = min(step // 15 + (draw.random() < 0.03), 3)
+            moment = utc("2026-06-01T00:00") + timedelta(hours=hour)
+            rows.append((batch_no, str(station), str(draw.randrange(5)), moment))
+    feed = frame(spark, "batch_no int, assetid string, id string, lastmodifieddate timestamp", rows)
+    replay(feed, "batch_no", partial(monitors.watch_bursts, warehouse=warehouse), n_deliveries=4)
+    at_once = monitors.find_bursts(feed.withColumnRenamed("lastmodifieddate", "at"), 6, 5)
+    assert_rows(warehouse.read(monitors.BURSTS), at_once)
+
+
 def test_logs_ignore_order_and_repeats(spark, source, tmp_path):
     changes = source["case_changes"]
     shuffled = changes.withColumn("batch_no", F.hash("change_id")).union(changes)
