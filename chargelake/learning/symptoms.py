@@ -17,6 +17,7 @@ from chargelake.operators.joins import join_on
 from chargelake.operators.ranking import first_per_key
 from chargelake.sources.extracts import Extracts
 
+_WORD, _WORD_START = r"\p{L}++", r"(?<!\p{L})"
 _N_FEATURES = 2**16
 _SMOOTHING = 0.05
 _LEAST_DOUBT = 1e-9
@@ -29,8 +30,7 @@ def _case_text() -> Column:
 
 def _phrases(lengths: range) -> Column:
     """The distinct runs of so many words in ``text``. None crosses punctuation or a line end."""
-    word, word_start = r"\p{L}++", r"(?<!\p{L})"
-    patterns = (f"{word_start}(?=({' '.join([word] * n)}))" for n in lengths)
+    patterns = (f"{_WORD_START}(?=({' '.join([_WORD] * n)}))" for n in lengths)
     runs = (F.regexp_extract_all("text", F.lit(pattern)) for pattern in patterns)
     return F.array_distinct(F.concat(*runs))
 
@@ -43,9 +43,9 @@ def with_known_class(cases: DataFrame, source: Extracts) -> DataFrame:
 
 
 def predict_classes(train: DataFrame, cases: DataFrame, calibration: DataFrame) -> DataFrame:
-    """Class and confidence for each case, by naive Bayes over its words and word pairs.
+    """Class and confidence for each case, by naive Bayes over the words of its whole text.
 
-    Overlapping terms repeat their evidence, which makes the model far too sure of itself. So the
+    Words of one phrase repeat their evidence, which makes the model far too sure of itself. So the
     confidence is how often it was right, when about as sure, on the labelled ``calibration`` rows.
     """
     train, calibration = (df.dropna(subset="known_class") for df in (train, calibration))
@@ -55,8 +55,9 @@ def predict_classes(train: DataFrame, cases: DataFrame, calibration: DataFrame)
         return cases.select("id", "known_class").withColumns(guess)
 
     def hashed(df: DataFrame) -> DataFrame:
-        hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES)
-        return hasher.transform(df.withColumn("terms", _phrases(range(1, 3))))
+        words = df.withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0))
+        hasher = HashingTF(inputCol="words", outputCol="features", binary=True)
+        return hasher.setNumFeatures(_N_FEATURES).transform(words)
 
     label = F.array_position(F.lit(classes), F.col("known_class")) - 1
     model = NaiveBayes(smoothing=_SMOOTHING).fit(hashed(train).withColumn("label", label))

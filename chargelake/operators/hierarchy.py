@@ -1,6 +1,6 @@
 """Parent chains of any length, loops included, by pointer doubling.
 
-Each pass doubles how far every node looks up its chain, so depth ``d`` takes about ``log2(d)``
+Each pass at least doubles how far a node looks up its chain, so depth ``d`` takes about ``log2(d)``
 passes, and the table of all ancestor-descendant pairs is never built. Only nodes that have
 children take part in the passes; the leaves, usually most of the table, are joined once.
 """
@@ -24,12 +24,13 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
     links = materialize(semi_join_keys(nodes, nodes.select("id"), {"parent": "id"}), "links")
     steps = links.selectExpr("id", "parent AS top", "1L AS depth", "false AS rooted")
 
-    climbing = known = semi_join_keys(steps, links.select("parent").distinct(), {"id": "parent"})
+    inner = semi_join_keys(steps, links.select("parent").distinct(), {"id": "parent"})
+    extended = _climb(inner, inner)
     finished: list[DataFrame] = []
     n_climbing = None
     while True:
         paths, state = materialize_measured(
-            _climb(climbing, known), "ancestors", n_climbing=F.count_if(~F.col("rooted"))
+            extended, "ancestors", n_climbing=F.count_if(~F.col("rooted"))
         )
         finished.append(paths.where("rooted"))
         climbing = paths.where("NOT rooted")
@@ -38,7 +39,8 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
         if state["n_climbing"] in (0, n_climbing):
             break
         n_climbing = state["n_climbing"]
-        known = semi_join_keys(inner, climbing.select("top").distinct(), {"id": "top"})
+        # Few nodes climb on after the first pass, so each shuffle of ``inner`` is used three times.
+        extended = reduce(_climb, [inner] * 3, climbing)
 
     traced = join_on(nodes.select("id"), _climb(steps, inner), "id")
     rooted = F.coalesce("rooted", F.lit(True))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chargelake.functions.names import existing, quoted
+from chargelake.functions.names import quoted
 from chargelake.operators.casting import align_to_schema
 from chargelake.operators.filters import has_keys
 from chargelake.operators.merging import (
@@ -159,7 +159,7 @@ class Warehouse:
         if not loads:
             return self.overwrite(table, rows)
         batch = align_to_schema(rows, self._schema(loads[0])).withColumn(_REMOVED, F.lit(False))
-        keys = existing(batch, keys)
+        keys = batch.select(*map(quoted, keys)).columns
         if listed is not None:
             batch = union_batches([batch, listed.select(*keys, F.lit(True).alias(_REMOVED))])
 

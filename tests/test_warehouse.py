@@ -4,7 +4,7 @@ import random
 import shutil
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from chargelake.operators.merging import DuplicateKeyError
@@ -62,6 +62,13 @@ def test_repeated_keys_are_rejected_unless_ordered(spark, warehouse):
     assert_rows(warehouse.read(TABLE), [(1, "c")])
 
 
+def test_an_upsert_never_falls_back_to_part_of_its_key(spark, warehouse):
+    warehouse.overwrite(TABLE, frame(spark, PAIRS, [(1, "a")]))
+    with pytest.raises(AnalysisException):
+        warehouse.upsert(TABLE, frame(spark, f"{PAIRS}, line int", [(1, "b", 2)]), ["k", "line"])
+    assert_rows(warehouse.read(TABLE), [(1, "a")])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.overwrite(TABLE, spark.range(3))
     with pytest.raises(PySparkException):
