@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from chargelake.plans.extraction import write_extracts
+from chargelake.plans.feeds import feeds_for, publish_feeds
 from chargelake.plans.ingest import quarantine_unsound
 from chargelake.plans.medallion import SUBJECTS, TABLE_KEYS, run_medallion
 from chargelake.quality.audits import audit_layers
@@ -35,6 +36,10 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     print(*reports, sep="\n")
 
 
+def _feeds(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    print(*publish_feeds(warehouse, args.run_date, args.only), sep="\n")
+
+
 def _audit(warehouse: Warehouse, args: argparse.Namespace) -> None:
     audit_layers(warehouse, TABLE_KEYS).show(args.rows, truncate=False)
 
@@ -85,6 +90,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--subjects", nargs="+", choices=SUBJECTS, default=list(SUBJECTS))
     load.set_defaults(run=_load)
 
+    feeds = commands.add_parser("feeds", help="rebuild the dashboard feeds from gold")
+    feeds.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today")
+    feeds.add_argument("--only", nargs="+", choices=feeds_for(today), default=[])
+    feeds.set_defaults(run=_feeds)
+
     commands.add_parser("audit", help="count every table in every layer").set_defaults(run=_audit)
     commands.add_parser("check", help="run the checks on the gold tables").set_defaults(run=_check)
 

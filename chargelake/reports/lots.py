@@ -48,7 +48,7 @@ def incidents_by_lot_month(
     return monthly_symptom_mix(classed, located_assets(source))
 
 
-def worst_stations(incidents: DataFrame, stations: DataFrame, per_lot: int) -> DataFrame:
+def worst_stations(incidents: DataFrame, stations: DataFrame, per_lot: int = 10) -> DataFrame:
     """Each lot's stations with the most incidents, and their share of the whole lot's."""
     counts = incidents.groupBy("asset_id").agg(F.count("*").alias("n_incidents"))
     located = with_lot(counts, stations, "name")

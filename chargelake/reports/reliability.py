@@ -32,7 +32,7 @@ from chargelake.operators.ranking import first_per_key
 from chargelake.sources.extracts import Extracts
 
 
-def repeats(incidents: DataFrame, within_days: int) -> DataFrame:
+def repeats(incidents: DataFrame, within_days: int = 30) -> DataFrame:
     """The incidents that closely follow another with the same symptom on the same station."""
     timed = (
         with_times(incidents)

@@ -52,7 +52,9 @@ BROKEN_BODIES = [
     '{"totalSize": 1, "records": [{}]}',
 ]
 MARK = datetime(2026, 5, 31, 12, tzinfo=timezone.utc)
-SIZES = {"A": 48, "C": 600, "K": 40, "T": 110, "E": 220, "P": 260, "O": 30}
+# Rows by the letter that starts their ids: assets, cases, accounts (K), technical controls,
+# equipment, plugs and constructions (O).
+SIZES = {"A": 70, "C": 900, "K": 40, "T": 150, "E": 560, "P": 600, "O": 30}
 
 
 def write_extracts(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -251,7 +253,7 @@ class RoughExtracts(random.Random):
             "serial_number__c": self.one(str(self.randrange(99)), "", None),
             "potencia_kw__c": self.choice(NUMBERS),
             "n_plugs__c": self.one(2.0, None),
-            "warranty_years__c": self.one(0.0, 0.5, 2.0, 2.0, None),
+            "warranty_years__c": self.one(0.0, 0.5, 2.0, 8.0, 8.0, None),
             "location__latitude__s": flat.get("latitude"),
             "location__longitude__s": flat.get("longitude"),
             "location__c": self.position(),

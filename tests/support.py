@@ -69,8 +69,9 @@ def run_sql(statement: str, source_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(actual: DataFrame, statement: str, source_dir: str) -> None:
-    """The same columns and rows as a DuckDB statement gives."""
+    """The same columns and rows as a DuckDB statement, which must give some."""
     expected = run_sql(statement, source_dir)
+    assert expected.num_rows, "the extracts do not exercise this statement"
     assert actual.columns == expected.column_names
     assert_rows(actual, rows_of(expected))
 

@@ -9,16 +9,16 @@ from pyspark.errors import AnalysisException
 
 from chargelake.cli import main
 from chargelake.crosscheck import statement
-from chargelake.entities.cases import incident_period, work_order_cases
+from chargelake.entities.cases import work_order_cases
 from chargelake.entities.ownership import HOLDER_COLUMNS, held_incidents
 from chargelake.entities.versions import MODIFIED, case_versions, last_modified, newest_versions
 from chargelake.functions.parsing import read_time
+from chargelake.plans.feeds import feeds_for, publish_feeds
 from chargelake.plans.layers import LAYERS, type_by_name
 from chargelake.plans.marks import SyncLog
 from chargelake.plans.medallion import JOB, SUBJECTS, TABLE_KEYS, run_medallion
 from chargelake.plans.sync import sync_cases
 from chargelake.quality.audits import audit_layers
-from chargelake.reports import backlog, lots, portfolio, reliability, service
 from chargelake.rules import REPORTING_DATE
 from chargelake.sources.extracts import Extracts
 from chargelake.sources.warehouse import Warehouse
@@ -183,33 +183,11 @@ def test_the_audit_carries_on_past_missing_and_corrupt_tables(loaded, tmp_path):
     assert audit.where("n_lost = 0").count() == 15
 
 
-def test_dashboard_feeds_give_the_same_rows_from_gold(rough, loaded):
-    stations, incidents, orders, customers, links, posts, plugs = (
-        loaded.read(f"gold.{table}")
-        for table in (
-            "ativos",
-            "eventos",
-            "pedidos_operacao",
-            "empresa",
-            "obra",
-            "equipamentos_me",
-            "tomadas_me",
-        )
-    )
-    feeds = {
-        "backlog_by_owner": backlog.backlog_by_owner(incidents),
-        "capacity_with_subtotals": lots.capacity_with_subtotals(plugs, stations),
-        "last_preventive_visits": reliability.last_preventive_visits(incidents, orders),
-        "failure_rates": reliability.failure_rates(
-            incidents, stations, posts, *incident_period(REPORTING_DATE)
-        ),
-        "dispatches": service.dispatches(incidents, orders),
-        "work_under_warranty": service.work_under_warranty(orders, stations, posts),
-        "customer_portfolios": portfolio.customer_portfolios(customers, stations, incidents),
-        "handover_times": portfolio.handover_times(links),
-    }
-    for name, feed in feeds.items():
-        assert_matches_sql(feed, statement(name), rough)
+def test_dashboard_feeds_give_the_same_rows_from_gold(rough, loaded, tmp_path):
+    warehouse = copy_of(loaded, tmp_path)
+    assert all(report.n_rows for report in publish_feeds(warehouse, REPORTING_DATE))
+    for name in feeds_for(REPORTING_DATE):
+        assert_matches_sql(warehouse.read(f"feeds.{name}"), statement(name), rough)
 
 
 def test_the_command_line_loads_checks_and_queries(rough, warehouse, capsys):
@@ -220,6 +198,7 @@ def test_the_command_line_loads_checks_and_queries(rough, warehouse, capsys):
     load = ("load", rough, "--run-date", "2026-07-01", "--subjects", "assets")
     assert "gold.ativos" in output_of(*load)
     assert "assets_by_lot" in output_of("check")
+    assert "gold.eventos is missing" in output_of("feeds", "--only", "repeats")
     assert "tomadas_me" in output_of("audit")
     assert "pt_PT" in output_of("sql", "SELECT country__c, count(*) FROM gold.ativos GROUP BY ALL")
     assert output_of("superseded") == ""

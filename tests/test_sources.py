@@ -27,7 +27,7 @@ from chargelake.sources.responses import (
     typed_records,
 )
 from chargelake.sources.schemas import EQUIPMENT_OBJECT, EXTRACT_OBJECTS
-from tests.rough_data import write_extracts
+from tests.rough_data import SIZES, write_extracts
 from tests.support import assert_rows, frame, rows_of, utc
 
 RESPONSES = "response_id bigint, fetched_at timestamp, object_name string, body string"
@@ -67,7 +67,7 @@ def test_a_missing_or_corrupt_extract_is_an_error(spark, tmp_path):
 def test_an_empty_condition_keeps_every_row(spark, rough):
     source = Extracts(spark, rough)
     counts = [source.all_fields("assets", condition).count() for condition in (None, "", "false")]
-    assert counts == [48, 48, 0]
+    assert counts == [SIZES["A"], SIZES["A"], 0]
 
 
 def test_builders_keep_their_columns_when_no_row_qualifies(spark, rough, tmp_path):
