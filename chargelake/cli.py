@@ -54,6 +54,12 @@ def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     warehouse.spark.sql(args.statement).show(args.rows, truncate=False)
 
 
+def _drop(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    if not warehouse.exists(args.table):
+        raise SystemExit(f"{args.table} is not stored")
+    warehouse.drop(args.table)
+
+
 def _superseded(warehouse: Warehouse, _args: argparse.Namespace) -> None:
     for folder in warehouse.superseded():
         print(folder)
@@ -102,6 +108,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.set_defaults(run=_sql)
 
+    drop = commands.add_parser("drop", help="make a table absent, so the next load rebuilds it")
+    drop.add_argument("table", help="such as bronze.eventos; its files stay")
+    drop.set_defaults(run=_drop)
+
     superseded = commands.add_parser("superseded", help="list the folders that may be expired")
     superseded.set_defaults(run=_superseded)
     return parser

@@ -47,7 +47,7 @@ def drain(
 def replay(
     feed: DataFrame, position: str, job: StreamJob, n_deliveries: int = 2, stateful: bool = False
 ) -> None:
-    """Backfill a job from a stored feed, which is landed in consecutive ranges of ``position``.
+    """Backfill a job from a stored feed, landed in ranges of its non-null integer ``position``.
 
     The job stops after each delivery and resumes from its checkpoint, as it does on a schedule.
     A ``stateful`` job gets no more state partitions than the feed and the cluster can fill.

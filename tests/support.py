@@ -78,9 +78,7 @@ def assert_matches_sql(actual: DataFrame, statement: str, source_dir: str) -> No
 
 def _plain(value: object) -> object:
     if isinstance(value, datetime):
-        return value.astimezone(timezone.utc) if value.tzinfo else value.replace(
-            tzinfo=timezone.utc
-        )
+        return value.replace(tzinfo=value.tzinfo or timezone.utc).astimezone(timezone.utc)
     return value
 
 

@@ -204,3 +204,7 @@ def test_the_command_line_loads_checks_and_queries(rough, warehouse, capsys):
     assert output_of("superseded") == ""
     output_of(*load)
     assert len(output_of("superseded").split()) == 3
+    output_of("drop", "bronze.ativos")
+    assert warehouse.tables() == ["gold.ativos", "silver.ativos"]
+    with pytest.raises(SystemExit):
+        output_of("drop", "bronze.ativos")

@@ -225,10 +225,9 @@ def test_extracts_survive_a_round_trip_through_api_responses(spark, rough, wareh
 
 
 def test_an_object_whose_queries_all_failed_gets_no_extract(spark, tmp_path):
-    assert extraction.write_extracts(responses_of(spark, ["<html>"]), str(tmp_path)) == []
-    assert extraction.write_extracts(responses_of(spark, [answer()]), str(tmp_path)) == [
-        "equipment"
-    ]
+    failed, empty = responses_of(spark, ["<html>"]), responses_of(spark, [answer()])
+    assert extraction.write_extracts(failed, str(tmp_path)) == []
+    assert extraction.write_extracts(empty, str(tmp_path)) == ["equipment"]
 
 
 def test_working_folders_lie_in_the_configured_shared_folder(spark):
