@@ -14,6 +14,15 @@ class Folders:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and authority, as readers other than Spark need it."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
+    def file_size(self, path: str) -> int:
+        """The bytes of a file; zero for a folder."""
+        status = self._files.getFileStatus(self._path(path))
+        return status.getLen() if status.isFile() else 0
+
     def children(self, folder: str) -> list[str]:
         """The sorted names inside a folder; none if it is absent."""
         if not self.exists(folder):
