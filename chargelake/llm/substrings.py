@@ -15,6 +15,7 @@ corpus shares costs no more than any other. Messages are packed arrays: a probe
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.llm.arrays import bounds_of, is_among, run_bounds, scramble
+from chargelake.llm.arrays import bounds_of, is_among, ranges, run_bounds, scramble
 from chargelake.llm.words import Words, cut_out, digests
 
 _MESSAGES = "bin long, shard long, records binary"
@@ -133,9 +134,10 @@ class _AnchorSearch:
         order = np.lexsort((more, digest))
         digest, more, places = digest[order], more[order], places[order]
         runs = run_bounds(digest, more)
-        first, leaders = runs[:-1], places[runs[:-1]]
+        echoes = np.rec.fromarrays([places, np.repeat(places[runs[:-1]], np.diff(runs))], _ECHO)
+        first = runs[np.argsort(places[runs[:-1]])]
+        leaders = places[first]
         columns = [digest[first], more[first], leaders, held.doc_ids[leaders], held.starts[leaders]]
-        echoes = np.rec.fromarrays([places, np.repeat(leaders, np.diff(runs))], _ECHO)
         messages = [
             _pack(held.number, self._shard(more[first]), np.rec.fromarrays(columns, _EXTENSION)),
             _pack(held.number, -1 - held.number, np.delete(echoes, first)),
@@ -206,9 +208,10 @@ def _find_sources(messages: pa.Table) -> pa.Table:
         return messages
     bins, shards, found = _unpack(messages, _EXTENSION)
     order = np.lexsort((found["doc_id"], found["more_digest"], found["digest"]))
-    bins, found = bins[order], found[order]
-    runs = run_bounds(found["digest"], found["more_digest"])
-    source = found[np.repeat(runs[:-1], np.diff(runs))]
+    runs = run_bounds(found["digest"][order], found["more_digest"][order])
+    earliest = np.empty_like(order)
+    earliest[order] = np.repeat(order[runs[:-1]], np.diff(runs))
+    source = found.take(earliest)
     answers = np.rec.fromarrays([found["place"], source["doc_id"], source["start"]], _SOURCE)
     later = source["doc_id"] != found["doc_id"]
     return _pack(bins[later], shards[later], answers[later])
@@ -236,18 +239,36 @@ def _without(words: Words, removed: np.ndarray) -> pa.Array:
 
 
 def _pack(bins: np.ndarray | int, shards: np.ndarray | int, records: np.ndarray) -> pa.Table:
-    """One message per bin and shard, holding the bytes of their records."""
+    """One message per bin and shard, holding the bytes of their records in the given order."""
     bins, shards = (np.broadcast_to(part, len(records)) for part in (bins, shards))
     order = np.argsort((bins << 32) + shards, kind="stable")
-    bins, shards, data = bins[order], shards[order], np.asarray(records[order]).view(np.uint8)
-    runs = run_bounds(bins, shards)
-    packed = cut_out(data, runs[:-1] * records.itemsize, runs[1:] * records.itemsize)
+    bins, shards, width = bins[order], shards[order], records.itemsize
+    runs, plain = run_bounds(bins, shards), np.asarray(records.take(order)).view(np.uint8)
+    data = np.empty_like(plain)
+    for byte, places in _planes(runs, width):
+        data[places] = plain[byte::width]
+    packed = cut_out(data, runs[:-1] * width, runs[1:] * width)
     return pa.table({"bin": bins[runs[:-1]], "shard": shards[runs[:-1]], "records": packed})
 
 
 def _unpack(messages: pa.Table, layout: object) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bin, shard and content of every record in some messages."""
-    records = np.frombuffer(b"".join(messages["records"].to_numpy()), layout)
-    counts = pc.binary_length(messages["records"]).to_numpy() // records.itemsize
+    data = np.frombuffer(b"".join(messages["records"].to_numpy()), np.uint8)
+    width, plain = np.dtype(layout).itemsize, np.empty_like(data)
+    counts = pc.binary_length(messages["records"]).to_numpy() // width
+    for byte, places in _planes(bounds_of(counts), width):
+        plain[byte::width] = data[places]
     bins, shards = (np.repeat(messages[name].to_numpy(), counts) for name in ("bin", "shard"))
-    return bins, shards, records
+    return bins, shards, plain.view(layout)
+
+
+def _planes(bounds: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Where messages keep each byte of their records: all first bytes, then all second, and so on.
+
+    High bytes of ascending numbers then lie side by side, and the shuffle compresses them away.
+    """
+    counts = np.diff(bounds)
+    places, step = ranges(bounds[:-1] * width, counts), np.repeat(counts, counts)
+    for byte in range(width):
+        yield byte, places
+        places = places + step
