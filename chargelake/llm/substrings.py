@@ -44,7 +44,7 @@ def remove_repeats(docs: DataFrame, window_words: int = 20, bin_bytes: int = 4 <
 
     Earlier means in a document with a smaller id, or further up in the same one; windows are judged
     on the input. Each row gives ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed`` and
-    its ``repeats``: word ranges, end exclusive, each with the place where it first stood. A removed
+    its ``repeats``: word ranges, end exclusive, each with a place where it stood before. A removed
     word takes the white space after it along. Word sequences count as equal if their digests of at
     least 96 bits are.
 
@@ -95,6 +95,28 @@ class _Bin:
         codes, vocabulary = self.words.encoded()
         return [half[codes] for half in digests(vocabulary).T]
 
+    def repeated_windows(self, sources: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The place of each repeated window, and the id and start of its source.
+
+        The source is the last occurrence further up in the same text, which makes one repeat of a
+        phrase that is said over and over. Failing that, it is the first in the corpus.
+        """
+        *_, found = _unpack(sources.filter(pc.greater_equal(sources["shard"], 0)), _SOURCE)
+        *_, echoes = _unpack(sources.filter(pc.less(sources["shard"], 0)), _ECHO)
+        place, first, owners = echoes["place"], echoes["first_place"], self.words.owners
+        previous, heads = np.roll(place, 1), run_bounds(first)[:-1]
+        previous[heads] = first[heads]
+        in_same_text = owners[previous] == owners[place]
+        places = np.sort(np.concatenate((found["place"], place))).astype(np.int64)
+
+        def of_sources(own: np.ndarray, field: str) -> np.ndarray:
+            values = own.copy()
+            values[found["place"]] = found[field]
+            values[place] = np.where(in_same_text, own[previous], values[first])
+            return values[places]
+
+        return places, of_sources(self.doc_ids, "doc_id"), of_sources(self.starts, "start")
+
 
 @dataclass(frozen=True)
 class _AnchorSearch:
@@ -147,22 +169,15 @@ class _AnchorSearch:
     def cut_repeats(self, rows: pa.Table, sources: pa.Table) -> pa.Table:
         """The bin's documents without the windows that have a source, and with their repeats."""
         held = _Bin(rows)
-        words, source_id, source_start = held.words, held.doc_ids.copy(), held.starts.copy()
-        *_, found = _unpack(sources.filter(pc.greater_equal(sources["shard"], 0)), _SOURCE)
-        *_, echoes = _unpack(sources.filter(pc.less(sources["shard"], 0)), _ECHO)
-        for values, field in ((source_id, "doc_id"), (source_start, "start")):
-            values[found["place"]] = found[field]
-            values[echoes["place"]] = values[echoes["first_place"]]
-        places = np.flatnonzero((source_id != held.doc_ids) | (source_start != held.starts))
-
+        words, (places, source_id, source_start) = held.words, held.repeated_windows(sources)
         steps = np.arange(len(places))
-        runs = run_bounds(places - steps, source_id[places], source_start[places] - steps)
+        runs = run_bounds(words.owners[places], places - steps, source_id, source_start - steps)
         first, last = places[runs[:-1]], places[runs[1:] - 1]
         fields = {
             "start": held.starts[first],
             "end": held.starts[last] + self.window_words,
-            "source_id": source_id[first],
-            "source_start": source_start[first],
+            "source_id": source_id[runs[:-1]],
+            "source_start": source_start[runs[:-1]],
         }
         repeats = pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
