@@ -39,7 +39,8 @@ class Quantiser:
         as it takes to find pairs at exactly ``min_cosine`` with the given recall. A small sample is
         filled up with random directions, so that it cannot pull all rotations the same way.
         """
-        random = np.random.default_rng(seed)
+        # A child stream is independent of any data that was itself drawn with this seed.
+        (random,) = np.random.default_rng(seed).spawn(1)
         filling = random.normal(size=(max(_LEAST_FIT_ROWS - len(sample), 0), sample.shape[1]))
         points = np.vstack((sample, unit_rows(filling)))
         centre = points.mean(axis=0)
