@@ -112,17 +112,19 @@ def host_reputation(
         levels.append((level, units.select(level, "n", "k"), strength))
         evidence = units.withColumns({c: F.col(c) * _discount(strength) for c in ("n", "k")})
 
-    # Each unit's prior is its parent's posterior without the evidence that the unit passed up.
+    # Each unit's prior is its parent's posterior without the evidence that the unit passed up,
+    # and is the weaker the less is known of that parent.
     n, k = evidence.agg(F.sum("n"), F.sum("k")).first()
     rated = _with_ancestors(hosts.select("host").distinct(), settings.suffixes)
     rated = rated.withColumns({"alpha": F.lit(1.0 + (k or 0)), "mass": F.lit(2.0 + (n or 0))})
     alpha, mass, n, k = map(F.col, ("alpha", "mass", "n", "k"))
     for level, units, strength in reversed(levels):
-        prior = (alpha - k * _discount(strength)) / (mass - n * _discount(strength))
+        others = mass - n * _discount(strength)
+        prior, weight = (alpha - k * _discount(strength)) / others, _in_series(strength, others)
         rated = join_on(rated, units, level).fillna(0, ["n", "k"])
-        rated = rated.withColumns({"alpha": strength * prior + k, "mass": strength + n})
+        rated = rated.withColumns({"alpha": weight * prior + k, "mass": weight + n})
         rated = rated.drop("n", "k")
-    bound = _lower_bound(alpha / mass, mass, settings.confidence)
+    bound = _lower_bound(alpha, mass - alpha, settings.confidence)
     return rated.select(
         "host", "domain", "suffix", (alpha / mass).alias("bad_share"), bound.alias("lower_bound")
     )
@@ -174,8 +176,20 @@ def _discount(strength: float) -> Column:
     return (strength + 1) / (strength + F.col("n"))
 
 
-def _lower_bound(mean: Column, mass: Column, confidence: float) -> Column:
-    """A beta distribution's lower quantile, by Wilson's score bound on its pseudo-counts."""
-    z, trials = NormalDist().inv_cdf(confidence), mass + 1
-    margin = z * F.sqrt(mean * (1 - mean) * trials + z * z / 4)
-    return (mean * trials + z * z / 2 - margin) / (trials + z * z)
+def _in_series(strength: float, mass: Column) -> Column:
+    """The weight of a beta prior whose mean is itself beta-distributed with the given mass."""
+    return strength * mass / (strength + mass + 1)
+
+
+def _lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
+    """A beta distribution's lower quantile, by formula 26.5.22 of Abramowitz and Stegun.
+
+    That needs shapes of at least one. For smaller ones the bound errs on the low side.
+    """
+    z = NormalDist().inv_cdf(confidence)
+    bend = (z * z - 3) / 6
+    a, b = (F.greatest(shape, F.lit(1.0)) for shape in (alpha, beta))
+    of_a, of_b = 1 / (2 * a - 1), 1 / (2 * b - 1)
+    size = 2 / (of_a + of_b)
+    shift = z * F.sqrt(size + bend) / size - (of_b - of_a) * (bend + 5 / 6 - 2 / (3 * size))
+    return F.when(alpha < 1, 0.0).otherwise(a / (a + b * F.exp(2 * shift)))
