@@ -1,7 +1,7 @@
 """Monthly incidents per maintenance lot, three months ahead.
 
 Most lots have too few incidents a month to show a trend of their own. So one straight line is
-fitted to the whole network's months, and each lot gets its recent share of it.
+fitted to all the network's months, recent ones weighing more, and each lot gets its share of it.
 """
 
 from datetime import date
@@ -20,16 +20,16 @@ from chargelake.learning.splits import HORIZON_MONTHS, horizon_start
 from chargelake.sources.extracts import Extracts
 from chargelake.sources.scratch import materialize
 
-_TREND_MONTHS = 36
-# A month counts this much of the one after it towards a lot's share.
+# A month counts this much of the one after it, towards the trend and towards a lot's share.
+_TREND_DECAY = 0.94
 _SHARE_DECAY = 0.92
 
 
 def _network_trend(totals: dict[int, int]) -> list[float]:
     """The network's expected incidents in months 0, 1, …, from its totals in months -1, -2, …."""
-    months = range(max(min(totals, default=-1), -_TREND_MONTHS), 0)
+    months = np.arange(min(totals, default=-1), 0)
     counts = [totals.get(month, 0) for month in months]
-    line = np.polyfit(months, counts, deg=min(1, len(months) - 1))
+    line = np.polyfit(months, counts, deg=min(1, len(months) - 1), w=_TREND_DECAY ** (-months / 2))
     return np.polyval(line, range(HORIZON_MONTHS)).clip(min=0).tolist()
 
 

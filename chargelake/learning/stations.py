@@ -21,7 +21,8 @@ from chargelake.operators.joins import join_on
 from chargelake.sources.extracts import Extracts
 from chargelake.sources.scratch import materialize
 
-_TRAINING_HORIZONS = 6
+# Enough horizons to reach back over the whole history that the incident table covers.
+_PAST_HORIZONS = math.ceil(rules.INCIDENT_HISTORY_DAYS / 365 * 12 / HORIZON_MONTHS)
 _GRID_CELLS_PER_SPREAD = 100
 
 
@@ -33,7 +34,7 @@ def _station_horizons(
     Each row has what was known when its horizon began, and whether an incident followed.
     """
     day = F.col("day")
-    ages = range(_TRAINING_HORIZONS + 1)
+    ages = range(_PAST_HORIZONS + 1)
     cuts = [shift_month(start, -HORIZON_MONTHS * age) for age in range(-1, len(ages) + 1)]
     counts = (
         incidents.select("asset_id", utc_day(read_time("createddate")).alias("day"))
@@ -59,6 +60,7 @@ def _station_horizons(
             "double(installed IS NULL) AS undated",
             "log1p(greatest(datediff(cuts[age + 1], installed), 0) / 365) AS service",
             "double(coalesce(installed >= cuts[age], false)) AS not_yet_installed",
+            f"age / {_PAST_HORIZONS} AS remoteness",
         )
     )
 
@@ -66,9 +68,9 @@ def _station_horizons(
 def risk_scores(
     stations: DataFrame, posts: DataFrame, incidents: DataFrame, start: date
 ) -> DataFrame:
-    """Each station's risk of an incident in the horizon from ``start``, learned on past ones."""
+    """A station's risk of an incident in the horizon from ``start``, learned on all past ones."""
     horizons = materialize(_station_horizons(stations, posts, incidents, start), "horizons")
-    features = ["model", "earlier", "recent", "undated", "service", "not_yet_installed"]
+    features = horizons.drop("asset_id", "age", "n_earlier", "had_incident").columns
     train, current = horizons.where("age > 0"), horizons.where("age = 0")
     return predict_probability(train, current, features, "had_incident", "risk").select(
         "asset_id", "n_earlier", "had_incident", "risk"

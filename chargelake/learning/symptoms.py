@@ -1,6 +1,6 @@
 """Reading symptoms from free text, where the catalogue and the keyword rules say nothing."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 from chargelake import rules
 from chargelake.entities.cases import recent_incidents
 from chargelake.entities.symptoms import symptom_catalogue
-from chargelake.functions.values import map_values
+from chargelake.functions.values import map_values, sum_or_zero
 from chargelake.learning.splits import hold_out_last_year
 from chargelake.operators.joins import join_on
 from chargelake.operators.ranking import first_per_key
 from chargelake.sources.extracts import Extracts
+from chargelake.sources.scratch import materialize, materialize_measured
 
 _WORD, _WORD_START = r"\p{L}++", r"(?<!\p{L})"
 _N_FEATURES = 2**16
 _SMOOTHING = 0.05
 _LEAST_DOUBT = 1e-9
-_CALIBRATION_SPAN = timedelta(days=90)
 
 
 def _case_text() -> Column:
@@ -42,18 +42,38 @@ def with_known_class(cases: DataFrame, source: Extracts) -> DataFrame:
     return classed.select("id", "createddate", _case_text(), known)
 
 
-def predict_classes(train: DataFrame, cases: DataFrame, calibration: DataFrame) -> DataFrame:
+def predict_classes(train: DataFrame, cases: DataFrame) -> DataFrame:
     """Class and confidence for each case, by naive Bayes over the words of its whole text.
 
     Words of one phrase repeat their evidence, which makes the model far too sure of itself. So the
-    confidence is how often it was right, when about as sure, on the labelled ``calibration`` rows.
+    confidence is how often such a model was right when about as sure. That is measured on all
+    labelled rows, each half of the texts being classed by a model that learnt only the other half.
     """
-    train, calibration = (df.dropna(subset="known_class") for df in (train, calibration))
-    classes = sorted(name for (name,) in train.select("known_class").distinct().collect())
+    train = materialize(train.dropna(subset="known_class"), "labelled-cases")
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    seen = train.select("known_class", half).distinct().collect()
+    classes = sorted({name for name, _ in seen})
     if not classes:
         guess = {"predicted_class": F.lit(rules.OTHER_SYMPTOM), "confidence": F.lit(0.0)}
         return cases.select("id", "known_class").withColumns(guess)
 
+    def classed_by_half(learnt: int) -> DataFrame:
+        known = sorted(name for name, part in seen if part == learnt)
+        return _classify(train.where(half == learnt), known, train.where(half != learnt))
+
+    hit_rates = {}
+    if len({part for _, part in seen}) == 2:
+        # One imagined hit and one miss keep rarely seen levels of sureness away from 0 and 1.
+        hit_rate = F.expr("(count_if(predicted_class = known_class) + 1) / (count(*) + 2)")
+        unseen = classed_by_half(0).union(classed_by_half(1))
+        hit_rates = dict(unseen.groupBy("sureness").agg(hit_rate).collect())
+    confidence = F.coalesce(map_values(F.col("sureness"), hit_rates, "double"), F.lit(0.5))
+    return _classify(train, classes, cases).withColumn("confidence", confidence).drop("sureness")
+
+
+def _classify(train: DataFrame, classes: list[str], cases: DataFrame) -> DataFrame:
+    """Each case's likeliest of the classes in ``train``, and in how many nines it is sure."""
+
     def hashed(df: DataFrame) -> DataFrame:
         words = df.withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0))
         hasher = HashingTF(inputCol="words", outputCol="features", binary=True)
@@ -61,21 +81,13 @@ def predict_classes(train: DataFrame, cases: DataFrame, calibration: DataFrame)
 
     label = F.array_position(F.lit(classes), F.col("known_class")) - 1
     model = NaiveBayes(smoothing=_SMOOTHING).fit(hashed(train).withColumn("label", label))
-
-    def predicted(df: DataFrame) -> DataFrame:
-        doubt = 1 - F.array_max(vector_to_array("probability"))
-        return model.transform(hashed(df)).select(
-            "id",
-            "known_class",
-            F.get(F.lit(classes), F.col("prediction").cast("int")).alias("predicted_class"),
-            F.floor(-F.log10(doubt + _LEAST_DOUBT)).cast("string").alias("sureness"),
-        )
-
-    # One imagined hit and one miss keep rarely seen levels of sureness away from 0 and 1.
-    hit_rate = F.expr("(count_if(predicted_class = known_class) + 1) / (count(*) + 2)")
-    hit_rates = dict(predicted(calibration).groupBy("sureness").agg(hit_rate).collect())
-    confidence = F.coalesce(map_values(F.col("sureness"), hit_rates, "double"), F.lit(0.5))
-    return predicted(cases).withColumn("confidence", confidence).drop("sureness")
+    doubt = 1 - F.array_max(vector_to_array("probability"))
+    return model.transform(hashed(cases)).select(
+        "id",
+        "known_class",
+        F.get(F.lit(classes), F.col("prediction").cast("int")).alias("predicted_class"),
+        F.floor(-F.log10(doubt + _LEAST_DOUBT)).cast("string").alias("sureness"),
+    )
 
 
 def learn_symptom_class(
@@ -84,58 +96,64 @@ def learn_symptom_class(
     """Give the last year's cases a symptom class from their text, also those without a symptom."""
     source = Extracts(spark, source_dir)
     cases = with_known_class(source["service_cases"], source)
-    train, new = hold_out_last_year(cases, "createddate", run_date)
-    _, end_of_training = hold_out_last_year(train, "createddate", run_date - _CALIBRATION_SPAN)
-    return predict_classes(train, new, calibration=end_of_training)
+    return predict_classes(*hold_out_last_year(cases, "createddate", run_date))
 
 
 def propose_rules(
-    cases: DataFrame, min_cases: int = 5, min_precision: float = 0.7, max_topics: int = 50
+    cases: DataFrame, min_cases: int = 5, min_precision: float = 0.7, min_lift: float = 5.0
 ) -> DataFrame:
-    """The commonest themes of the cases that the rules leave unclassed, each as a keyword rule.
+    """All recurring themes of the cases that the rules leave unclassed, each as a keyword rule.
 
-    A phrase is telling if the cases that have both it and a catalogue symptom mostly share one
-    class, which weeds out greetings and boilerplate. Each unclassed case then counts for its one
-    most telling phrase, so overlapping phrases do not repeat a theme. A theme whose class is
-    itself ``outro`` is proposed as a new class; any other as one more keyword of its class.
+    A word or phrase is telling if it is ``min_lift`` times as common among unclassed cases as among
+    classed ones, or if the cases that have both it and a catalogue symptom mostly share one class.
+    Either test weeds out greetings and boilerplate. Each unclassed case then counts for its most
+    telling phrase, so overlapping phrases do not repeat a theme. A theme that points to a class
+    other than ``outro`` is proposed as one more keyword of it, and any other as a new class.
     """
     unclassed = F.coalesce("known_class", F.lit(rules.OTHER_SYMPTOM)) == rules.OTHER_SYMPTOM
+    cases, totals = materialize_measured(
+        cases, "case-texts", n_cases=F.count("*"), n_unclassed=F.count_if(unclassed)
+    )
+    odds = totals["n_unclassed"] / max(totals["n_cases"] - totals["n_unclassed"], 1)
 
     def mentions(rows: DataFrame) -> DataFrame:
-        return rows.select("id", "known_class", F.explode(_phrases(range(2, 6))).alias("phrase"))
+        return rows.select("id", "known_class", F.explode(_phrases(range(1, 6))).alias("phrase"))
 
+    count, n_unclassed, n_cases = map(F.col, ("count", "n_unclassed", "n_cases"))
+    labelled = F.isnotnull("known_class")
+    agreed = (F.col("n_labelled") >= min_cases) & (F.col("precision") >= min_precision)
+    known_class = F.col("top.known_class")
     telling = (
-        mentions(cases.dropna(subset="known_class"))
+        mentions(cases)
         .groupBy("phrase", "known_class")
         .count()
         .groupBy("phrase")
         .agg(
-            F.max(F.struct("count", "known_class")).alias("top"), F.sum("count").alias("n_labelled")
-        )
-        .selectExpr(
-            "phrase",
-            "n_labelled",
-            "top.known_class AS class",
-            "top.count / n_labelled AS precision",
+            F.max(F.when(labelled, F.struct("count", "known_class"))).alias("top"),
+            sum_or_zero(F.when(labelled, count)).alias("n_labelled"),
+            sum_or_zero(F.when(unclassed, count)).alias("n_unclassed"),
+            F.sum(count).alias("n_cases"),
         )
-        .where((F.col("n_labelled") >= min_cases) & (F.col("precision") >= min_precision))
+        .withColumn("precision", F.try_divide("top.count", "n_labelled"))
+        .where(n_unclassed >= min_cases)
+        .where(agreed | (n_unclassed >= min_lift * odds * (n_cases - n_unclassed)))
+        .withColumn("class", F.when(agreed & (known_class != rules.OTHER_SYMPTOM), known_class))
     )
-    strength = F.col("n_labelled") * F.col("precision") * F.length("phrase")
+    # A phrase that nearly every case has tells nothing, however common it is.
+    strength = n_cases * F.log(totals["n_cases"] / n_cases) * F.length("phrase")
     candidates = join_on(mentions(cases.where(unclassed)), telling, "phrase", "inner")
-    is_new = F.col("class") == rules.OTHER_SYMPTOM
     return (
-        first_per_key(candidates, ["id"], [strength.desc(), "phrase"])
+        first_per_key(candidates, ["id"], [strength.desc(), F.length("phrase").desc(), "phrase"])
         .groupBy(
             F.col("phrase").alias("keyword"),
-            F.when(is_new, F.col("phrase")).otherwise(F.col("class")).alias("proposed_class"),
-            is_new.alias("is_new_class"),
+            F.coalesce("class", "phrase").alias("proposed_class"),
+            F.isnull("class").alias("is_new_class"),
             "precision",
             "n_labelled",
         )
         .agg(F.count("*").alias("n_incidents"), F.min("id").alias("example_case_id"))
         .where(F.col("n_incidents") >= min_cases)
         .orderBy(F.desc("n_incidents"), "keyword")
-        .limit(max_topics)
     )
 
 

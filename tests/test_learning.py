@@ -1,6 +1,8 @@
 """Models beat their baselines on held-out rows, and do not look into the future."""
 
+import random
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -87,7 +89,7 @@ def test_the_end_of_a_long_text_counts_and_unseen_words_get_a_seen_class(spark):
         spark, TEXTS, [(1, "b", "sem rede"), (2, "b", "sem rede"), (3, "a", "cabo preso")]
     )
     cases = frame(spark, TEXTS, [(4, None, "0 " * 20_000 + "cabo preso"), (5, None, "")])
-    predicted = predict_classes(train, cases, calibration=train)
+    predicted = predict_classes(train, cases)
     assert_rows(predicted.select("id", "predicted_class"), [(4, "a"), (5, "b")])
 
 
@@ -106,6 +108,47 @@ def test_themes_become_rules_and_boilerplate_does_not(spark):
     )
 
 
+def test_all_themes_come_back_also_single_words_and_unlabelled_ones(spark):
+    # The themes are made up for the test.
+    words = ["".join(letters) for letters in product("bcdfg", "aeio", "lmn")]
+    themes = [word if n % 2 else f"{word} {word}x" for n, word in enumerate(words)]
+    texts = [("outro" if n % 3 else None, theme) for n, theme in enumerate(themes)] * 6
+    texts += [(label, "sem rede") for label in ("offline", "cabo preso")] * 100
+    rows = [(n, label, f"cliente indica: {text}.") for n, (label, text) in enumerate(texts)]
+    found = propose_rules(frame(spark, TEXTS, rows)).select("keyword", "is_new_class")
+    assert_rows(found, [(theme, True) for theme in themes])
+
+
+def test_confidence_is_not_earned_by_remembering_training_rows(spark):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("abcdefgh", k=9)) for _ in range(400)]
+    train = frame(spark, TEXTS, [(n, draw.choice("ab"), text) for n, text in enumerate(texts)])
+    assert predict_classes(train, train).toPandas().confidence.mean() < 0.7
+
+
+def test_the_trend_takes_in_the_oldest_month(spark):
+    def forecast(n_oldest: int) -> float:
+        months = [-90] * n_oldest + list(range(-89, 0))
+        rows = [("a", str(shift_month(MARCH, month))) for month in months]
+        incidents = frame(spark, "asset_id string, create_date__c string", rows)
+        stations = frame(spark, "asset_id string, lote bigint", [("a", 1)])
+        return lot_forecasts(incidents, stations, MARCH).first().forecast
+
+    assert forecast(50) < forecast(1) - 0.01
+
+
+def test_risk_is_learnt_from_incidents_of_many_years_ago(spark):
+    ids = [str(number) for number in range(40)]
+    stations = frame(spark, "asset_id string, installdate string", [(i, None) for i in [*ids, "x"]])
+    models = [(i, i, "frail" if i == "x" or int(i) < 20 else "sturdy") for i in [*ids, "x"]]
+    posts = frame(spark, "asset_id string, eq_id string, brand_and_model_name__c string", models)
+    failures = [(i, "2019-05-05") for i in ids[:20]]
+    incidents = frame(spark, "asset_id string, createddate string", failures)
+    scores = risk_scores(stations, posts, incidents, MARCH)
+    risks = dict(scores.select("asset_id", "risk").collect())
+    assert risks["x"] > 2 * risks["39"]
+
+
 def test_real_incidents_yield_both_new_classes_and_new_keywords(spark, sample):
     topics = discover_symptom_topics(spark, sample).toPandas()
     assert set(topics.is_new_class) == {True, False}
