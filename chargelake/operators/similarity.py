@@ -12,21 +12,42 @@ from pyspark.sql import functions as F
 from chargelake.operators.joins import join_on
 from chargelake.sources.scratch import materialize, materialize_measured
 
+_SLICE_ROWS = 32
+
 
 def similar_pairs(df: DataFrame, max_edits: int) -> DataFrame:
     """``(id_a, id_b, block, n_edits)`` for ``(id, block, text)`` rows within ``max_edits``.
 
     Only rows of one block pair up. Each pair appears once, with the smaller id first.
+
+    The copies of a common text make very many pairs out of few rows, which adaptive execution does
+    not foresee. So of two matching texts, the one with more copies is cut into slices, the other's
+    rows are repeated for each slice, and the slices are spread over all partitions.
     """
     rows = df.dropna().select("id", "block", "text")
-    texts = rows.groupBy("block", "text").agg(F.count("*").alias("copies"))
+    n_slices = F.ceil(F.count("*") / _SLICE_ROWS).alias("n_slices")
+    texts = rows.groupBy("block", "text").agg(F.count("*").alias("copies"), n_slices)
+    texts = materialize(texts, "texts")
     equal = texts.where("copies > 1").selectExpr("block", "text", "text AS other", "0 AS n_edits")
-    near = _near_texts(texts.drop("copies"), max_edits)
-
-    one_side = join_on(rows, equal.union(near), ["block", "text"], "inner")
-    partners = rows.withColumnRenamed("id", "other_id")
+    near = _near_texts(texts.select("block", "text"), max_edits)
+    both_ways = "inline(array((text, other), (other AS text, text AS other)))"
+    matches = equal.unionByName(near.selectExpr("block", both_ways, "n_edits"))
+    sized = join_on(
+        join_on(matches, texts.selectExpr("block", "text", "copies AS own"), ["block", "text"]),
+        texts,
+        {"block": "block", "other": "text"},
+    ).where("own < copies OR own = copies AND text <= other")
+
+    repeated = join_on(rows, sized, ["block", "text"], "inner").selectExpr(
+        "id", "block", "other", "n_edits", "explode(sequence(0, n_slices - 1)) AS slice"
+    )
+    sliced = join_on(rows, texts, ["block", "text"]).selectExpr(
+        "id AS other_id", "block", "text AS other", "pmod(xxhash64(id), n_slices) AS slice"
+    )
+    key, partitions = ["block", "other", "slice"], _partitions(df)
     return (
-        join_on(one_side, partners, {"block": "block", "other": "text"}, "inner")
+        repeated.repartition(partitions, *key)
+        .join(sliced.repartition(partitions, *key), key)
         .where("n_edits > 0 OR id < other_id")
         .selectExpr(
             "least(id, other_id) AS id_a", "greatest(id, other_id) AS id_b", "block", "n_edits"
@@ -34,6 +55,10 @@ def similar_pairs(df: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _near_texts(texts: DataFrame, max_edits: int) -> DataFrame:
     """Each pair of distinct texts of a block within reach, once."""
     shared_blocks = texts.groupBy("block").count().where("count > 1")
@@ -96,9 +121,8 @@ def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
     A text has hundreds of variants, which Spark's size estimates do not foresee. So the texts are
     spread over all partitions first, and the result is kept from being broadcast.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = texts.select("block", "text").repartition(partitions, "block", "text").distinct()
-    variants = variants.selectExpr("*", "text AS rest", "length(text) + 1 AS cut")
+    spread = texts.select("block", "text").repartition(_partitions(texts), "block", "text")
+    variants = spread.distinct().selectExpr("*", "text AS rest", "length(text) + 1 AS cut")
     for _ in range(max_edits):
         # Deleting from right to left makes each choice once; place 0 stands for no deletion.
         places = "explode(sequence(0, greatest(cut - 1, 0))) AS cut"

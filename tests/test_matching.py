@@ -6,6 +6,7 @@ import random
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from chargelake.functions.geo import EARTH_RADIUS_M
 from chargelake.matching.stations import sites
@@ -161,3 +162,12 @@ def test_sites_equal_all_pairs_comparison(spark, positions):
         spark, "eq_id int, latitude double, longitude double", [(n, *p) for n, p in posts.items()]
     )
     assert_rows(sites(table, 30.0), groups_of(posts, near))
+
+
+def test_the_pairs_of_a_very_common_name_are_made_by_many_tasks(spark):
+    names = spark.range(2003).selectExpr("id", "'x' AS block", "if(id < 3, 'anna', 'ana') AS text")
+    pairs = similar_pairs(names, 2).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(pairs) == len(pairs.drop_duplicates(["id_a", "id_b"])) == 2003 * 2002 // 2
+    assert (pairs.id_a < pairs.id_b).all()
+    assert (pairs.n_edits == ((pairs.id_a < 3) & (pairs.id_b >= 3))).all()
+    assert pairs.task.value_counts(normalize=True).max() < 0.3
