@@ -78,9 +78,13 @@ def missed_changes_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def cases_as_of(
     spark: SparkSession, source_dir: str, day: date = rules.REPORTING_DATE - timedelta(days=28)
 ) -> DataFrame:
-    """Each case's status and owner at the start of a day since the full extract was taken."""
+    """Each case's status and owner at the start of a day since the full extract was taken.
+
+    A case's row in that extract is its oldest version, whether or not its time can be read.
+    """
     versions = case_versions(Extracts(spark, source_dir))
-    known = newest_versions(versions.where(read_time(MODIFIED) < midnight(day)))
+    existed = F.isnull("change_id") | (read_time(MODIFIED) < midnight(day))
+    known = newest_versions(versions.where(existed))
     return known.select("id", "assetid", "status", "ownerid", read_time(MODIFIED).alias("since"))
 
 

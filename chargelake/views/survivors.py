@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chargelake.entities import hardware
 from chargelake.entities.versions import MODIFIED
 from chargelake.operators.ranking import dedupe_by_key, first_per_key, latest_per_key
+from chargelake.plans.layers import type_by_name
 from chargelake.sources.extracts import Extracts
 
 _DELIVERY = ("id", "change_id", "status", MODIFIED)
@@ -13,7 +14,8 @@ _DELIVERY = ("id", "change_id", "status", MODIFIED)
 
 def one_milestone_row(spark: SparkSession, source_dir: str) -> DataFrame:
     """The milestone row that silver's de-duplication would keep for each construction."""
-    return dedupe_by_key(Extracts(spark, source_dir)["operational_controls"], ["construction__c"])
+    typed = type_by_name(Extracts(spark, source_dir)["operational_controls"])
+    return dedupe_by_key(typed, ["construction__c"])
 
 
 def first_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
