@@ -7,20 +7,24 @@ from chargelake import rules
 from chargelake.entities.assets import lot_of
 from chargelake.functions.text import clean_phone, closest_word, normalize_place
 from chargelake.operators.components import edges_of_shared_values, label_groups
+from chargelake.operators.joins import join_on
 from chargelake.operators.similarity import similar_pairs
 from chargelake.sources.extracts import Extracts
 
 
 def district_lot_coverage(spark: SparkSession, source_dir: str, max_edits: int = 2) -> DataFrame:
     """Each company's lot from its hand-typed district, and a suggested district for near misses."""
-    district = F.col("district")
+    accounts, district = Extracts(spark, source_dir)["accounts"], F.col("district")
     suggestion = closest_word(district, rules.DISTRICT_LOTS, max_edits)
-    return (
-        Extracts(spark, source_dir)["accounts"]
-        .select("id", normalize_place(F.col("distrito__c")).alias("district"))
+    spellings = (
+        accounts.select("distrito__c")
+        .distinct()
+        .withColumn("district", normalize_place(F.col("distrito__c")))
         .withColumn("lote", lot_of(district))
         .withColumn("suggestion", F.when(district.isNotNull() & F.col("lote").isNull(), suggestion))
     )
+    typed = accounts.select("id", "distrito__c")
+    return join_on(typed, spellings, "distrito__c").drop("distrito__c")
 
 
 def similar_company_names(spark: SparkSession, source_dir: str, max_edits: int = 2) -> DataFrame:

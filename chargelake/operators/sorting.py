@@ -7,25 +7,18 @@ from pyspark.sql import functions as F
 
 from chargelake.operators.ranking import Order
 
-_PART, _POSITION = "_part", "_position"
-
 
 def export_sorted(df: DataFrame, order: Order, folder: str) -> DataFrame:
     """Write Parquet files whose name order is the row order; return the rows with a ``row_no``.
 
-    Each file holds one range of the order. A row's number is its place in its file plus the rows
-    of all earlier files, so only one count per file is collected.
+    Each file holds one range of the order, and only the given columns. A row's number is its place
+    in its file plus the rows of all earlier files, so only one count per file is collected.
     """
-    placed = df.orderBy(*order).withColumns(
-        {_PART: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-    )
-    placed.write.parquet(folder)
-    stored = df.sparkSession.read.schema(placed.schema).parquet(folder)
-
-    parts = sorted(stored.groupBy(_PART).agg(F.min(_POSITION), F.count("*")).collect())
-    shifts = [0] * (parts[-1][0] + 1 if parts else 1)
-    first_numbers = accumulate((n_rows for _, _, n_rows in parts), initial=1)
-    for (part, first_position, _), first_number in zip(parts, first_numbers):
-        shifts[part] = first_number - first_position
-    shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), F.col(_PART))
-    return stored.select((F.col(_POSITION) + shift).alias("row_no"), *df.columns)
+    df.orderBy(*order).write.option("maxRecordsPerFile", 0).parquet(folder)
+    stored = df.sparkSession.read.schema(df.schema).parquet(folder)
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
+
+    sizes = dict(stored.select(part.alias("part")).groupBy("part").count().collect())
+    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    first = F.get(F.from_json(F.lit(str(list(firsts))), "array<bigint>"), part)
+    return stored.select((first + F.col("_metadata.row_index")).alias("row_no"), *df.columns)
