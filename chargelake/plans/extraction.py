@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from chargelake.operators.joins import join_on
 from chargelake.operators.merging import union_batches
 from chargelake.operators.ranking import first_per_key
 from chargelake.session import side_by_side
@@ -37,23 +38,33 @@ def _delivered_schema(responses: DataFrame, name: str) -> StructType:
 def extract_of(responses: DataFrame, name: str) -> DataFrame:
     """An extract from the sound responses, with the last delivered record of each id.
 
-    Links and milestones have no id, so all their records stay.
+    Links and milestones have no id, so all their records stay, but for those of a retry that
+    repeats an earlier body.
     """
-    schema = _delivered_schema(responses, name)
-    records = typed_records(responses, EXTRACT_OBJECTS[name], schema)
+    schema, object_name = _delivered_schema(responses, name), EXTRACT_OBJECTS[name]
     if "id" in schema.names:
-        records = first_per_key(records.dropna(subset="id"), ["id"], last_delivered_first())
+        records = typed_records(responses, object_name, schema).dropna(subset="id")
+        records = first_per_key(records, ["id"], last_delivered_first())
+    else:
+        bodies = responses.groupBy("object_name", "body")
+        once_each = bodies.agg(F.min("response_id").alias("response_id"))
+        records = typed_records(once_each, object_name, schema)
     return records.drop("response_id", "record_no")
 
 
 def labels_of(responses: DataFrame, label_fields: LabelFields) -> DataFrame:
-    """The id-to-name objects stacked, read from ``Id`` and ``Name`` unless others are given."""
+    """The id-to-name objects stacked, read from ``Id`` and ``Name`` unless others are given.
+
+    An id has the names of the last response that lists it, so a renamed one loses its old name.
+    """
 
     def labels(object_name: str) -> DataFrame:
         key, name = label_fields.get(object_name, ("id", "name"))
         schema = StructType([StructField(field, StringType()) for field in (key, name)])
         records = typed_records(responses, object_name, schema)
-        return records.select(key, F.lit(object_name), name).toDF("id", "object_name", "name")
+        latest = records.groupBy(key).agg(F.max("response_id").alias("response_id"))
+        current = join_on(records, latest, [key, "response_id"], "left_semi", nulls_match=True)
+        return current.select(key, F.lit(object_name), name).toDF("id", "object_name", "name")
 
     return union_batches(map(labels, LABEL_OBJECTS))
 

@@ -43,7 +43,11 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 
     The verdict is ``missing`` (no body), ``malformed`` (not exactly one JSON value), ``error``
     (JSON, but no answer), ``incomplete`` (the counts differ), ``empty`` or ``ok``.
+
+    Where an object names a key twice, the last value counts. Spark allows that only through a
+    session setting, which is switched on here.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The JSON parser ignores whatever follows the first value, so the body is parsed inside an
     # array that must go on with the body's hash.
     seal = F.xxhash64("body")
@@ -136,5 +140,12 @@ def _pick_field(field: StructField) -> Column:
 
 def _quote_numbers(body: Column, names: Sequence[str]) -> Column:
     """Turn the named fields' numbers into JSON strings, as parsing would respell ``22.0``."""
-    member = rf'("(?i:{"|".join(names)})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
+    spellings = "|".join("".join(map(_plain_or_escaped, name)) for name in names)
+    member = rf'("(?i:{spellings})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
     return F.regexp_replace(body, member, '$1"$2"')
+
+
+def _plain_or_escaped(character: str) -> str:
+    """A pattern for a letter, digit or underscore of a JSON name, in either case."""
+    escapes = (rf"\\u{ord(form):04x}" for form in (character.lower(), character.upper()))
+    return f"(?:{'|'.join((character, *escapes))})"
