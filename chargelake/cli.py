@@ -8,10 +8,13 @@ from datetime import date, datetime, timedelta, timezone
 from chargelake.plans.extraction import write_extracts
 from chargelake.plans.feeds import feeds_for, publish_feeds
 from chargelake.plans.ingest import quarantine_unsound
-from chargelake.plans.medallion import SUBJECTS, TABLE_KEYS, run_medallion
+from chargelake.plans.medallion import SUBJECTS, TABLE_KEYS, backfill_stations, run_medallion
+from chargelake.plans.reruns import scope_changes
 from chargelake.quality.audits import audit_layers
-from chargelake.quality.gold import check_stored_gold
+from chargelake.quality.gold import check_stored_gold, offending_keys
+from chargelake.quality.inspection import LAYER_TABLES, describe_tables, preview_tables
 from chargelake.session import build_session
+from chargelake.sources.extracts import Extracts
 from chargelake.sources.responses import read_landed_responses
 from chargelake.sources.warehouse import Warehouse
 
@@ -36,6 +39,19 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     print(*reports, sep="\n")
 
 
+def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    earlier, source = (Extracts(warehouse.spark, folder) for folder in (args.earlier, args.source))
+    reports = backfill_stations(
+        source,
+        warehouse,
+        scope_changes(earlier, source).where("scope_change = 'entered'"),
+        args.run_date,
+        change_feed=args.change_feed,
+        run_time=datetime.now(timezone.utc),
+    )
+    print(*reports, sep="\n")
+
+
 def _feeds(warehouse: Warehouse, args: argparse.Namespace) -> None:
     print(*publish_feeds(warehouse, args.run_date, args.only), sep="\n")
 
@@ -49,8 +65,20 @@ def _check(warehouse: Warehouse, args: argparse.Namespace) -> None:
     findings.show(args.rows, truncate=False)
 
 
+def _offenders(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    offending_keys(warehouse).orderBy("check_name", "row_key").show(args.rows, truncate=False)
+
+
+def _preview(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    preview_tables(warehouse, [args.table], args.rows).show(args.rows, truncate=False)
+
+
+def _describe(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    describe_tables(warehouse, [args.table]).show(args.rows, truncate=False)
+
+
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    warehouse.register_views()
+    warehouse.attach()
     warehouse.spark.sql(args.statement).show(args.rows, truncate=False)
 
 
@@ -68,6 +96,16 @@ def _superseded(warehouse: Warehouse, _args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chargelake", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")
+    parser.add_argument("--format", default="parquet", help="the storage format of new tables")
+    parser.add_argument("--bronze-prefix", default="sf_", help="put before bronze tables' names")
+    parser.add_argument(
+        "--database",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("LAYER", "NAME"),
+        help="the database of a layer, if it is not named after it",
+    )
     parser.add_argument("--rows", type=int, default=100, help="how many result rows to print")
     commands = parser.add_subparsers(required=True)
 
@@ -86,15 +124,19 @@ def _parser() -> argparse.ArgumentParser:
     extract.set_defaults(run=_extract)
 
     load = commands.add_parser("load", help="bring all layers up to date with the source")
-    load.add_argument("source", help="the folder that holds the extracts")
+    backfill = commands.add_parser("backfill", help="load the older cases of stations new in scope")
     today = datetime.now(timezone.utc).date()
-    load.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today")
-    load.add_argument("--change-feed", action="store_true", help="also read case_changes")
+    for run in (load, backfill):
+        run.add_argument("source", help="the folder that holds the extracts")
+        run.add_argument("--run-date", type=date.fromisoformat, default=today, help="or else today")
+        run.add_argument("--change-feed", action="store_true", help="also read case_changes")
     load.add_argument(
         "--look-back-days", type=int, default=0, help="reread this far behind the mark"
     )
     load.add_argument("--subjects", nargs="+", choices=SUBJECTS, default=list(SUBJECTS))
     load.set_defaults(run=_load)
+    backfill.add_argument("earlier", help="the extracts from before the stations entered the scope")
+    backfill.set_defaults(run=_backfill)
 
     feeds = commands.add_parser("feeds", help="rebuild the dashboard feeds from gold")
     feeds.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today")
@@ -103,8 +145,15 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("audit", help="count every table in every layer").set_defaults(run=_audit)
     commands.add_parser("check", help="run the checks on the gold tables").set_defaults(run=_check)
+    commands.add_parser("offenders", help="list the keys that fail").set_defaults(run=_offenders)
 
-    sql = commands.add_parser("sql", help="run Spark SQL over views such as gold.eventos")
+    preview = commands.add_parser("preview", help="show a table's rows with the smallest keys")
+    describe = commands.add_parser("describe", help="list a table's columns, types and nulls")
+    for command, run in ((preview, _preview), (describe, _describe)):
+        command.add_argument("table", choices=LAYER_TABLES, metavar="table")
+        command.set_defaults(run=run)
+
+    sql = commands.add_parser("sql", help="run Spark SQL over tables such as gold.eventos")
     sql.add_argument("statement")
     sql.set_defaults(run=_sql)
 
@@ -121,4 +170,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure is raised, so the process ends with a non-zero status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    args.run(Warehouse(build_session(), args.warehouse), args)
+    warehouse = Warehouse(
+        build_session(),
+        args.warehouse,
+        databases=dict(args.database),
+        bronze_prefix=args.bronze_prefix,
+        table_format=args.format,
+    )
+    args.run(warehouse, args)

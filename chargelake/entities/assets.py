@@ -9,13 +9,7 @@ from chargelake.functions.text import clean_phone, extract_first_pattern, normal
 from chargelake.functions.values import map_values
 from chargelake.operators.columns import alias_keys
 from chargelake.operators.filters import filter_scope
-from chargelake.operators.joins import (
-    join_on,
-    join_suffixed,
-    lookup_label,
-    lookup_roles,
-    semi_join_keys,
-)
+from chargelake.operators.joins import join_on, join_suffixed, lookup_label, lookup_roles
 from chargelake.operators.merging import distinct_keys
 from chargelake.sources.extracts import Extracts
 
@@ -27,9 +21,9 @@ def scoped_assets(source: Extracts) -> DataFrame:
     return alias_keys(filter_scope(source["assets"], rules.ASSET_SCOPE), {"asset_id": "id"})
 
 
-def on_scoped_assets(df: DataFrame, source: Extracts) -> DataFrame:
-    """The rows whose ``asset_id`` is a station in scope."""
-    return semi_join_keys(df, scoped_assets(source).select("asset_id"), "asset_id")
+def on_scoped_assets(df: DataFrame, source: Extracts, skewed: bool = True) -> DataFrame:
+    """The rows whose ``asset_id`` is a station in scope; ``skewed`` unless each has its own."""
+    return join_on(df, scoped_assets(source), "asset_id", "left_semi", skewed=skewed)
 
 
 def station_id_in(text: Column) -> Column:
@@ -71,7 +65,8 @@ def assets(source: Extracts) -> DataFrame:
 
 def station_accounts(source: Extracts) -> DataFrame:
     """Each station in scope with its customer's account, if any, and a cleaned phone number."""
-    stations = scoped_assets(source).selectExpr("asset_id", "accountid AS empresa_id", "id")
+    scoped = scoped_assets(source)
+    stations = scoped.select("asset_id", optional(scoped, "accountid").alias("empresa_id"), "id")
     accounts = alias_keys(source["accounts"], {"empresa_id": "id"})
     if has_column(accounts, "phone"):
         accounts = accounts.withColumn("phone", clean_phone(F.col("phone")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chargelake import rules
 from chargelake.entities.assets import on_scoped_assets
+from chargelake.functions.names import optional
 from chargelake.functions.parsing import read_time
 from chargelake.functions.times import hours_between, midnight
 from chargelake.functions.values import is_one_of
@@ -19,17 +20,13 @@ from chargelake.operators.filters import (
     filter_period,
     filter_scope,
 )
-from chargelake.operators.joins import (
-    lookup_filter,
-    lookup_label,
-    lookup_polymorphic,
-    semi_join_keys,
-)
+from chargelake.operators.joins import join_on, lookup_filter, lookup_label, lookup_polymorphic
 from chargelake.operators.merging import distinct_keys
 from chargelake.sources.extracts import Extracts
 from chargelake.sources.schemas import INCIDENT_FIELDS, WORK_ORDER_FIELDS
 
 CASE_KEYS = {"case_id": "id", "asset_id": "assetid"}
+_PROVIDER = "external_service_provider__c"
 
 
 @dataclass(frozen=True)
@@ -61,9 +58,9 @@ def incident_period(run_date: date) -> tuple[date, date]:
     return run_date - timedelta(days=rules.INCIDENT_HISTORY_DAYS), run_date
 
 
-def is_open() -> Column:
+def is_open(status: Column | None = None) -> Column:
     """Whether a case still needs work; one without a status does."""
-    return ~is_one_of(F.col("status"), rules.FINISHED_STATUSES)
+    return ~is_one_of(F.col("status") if status is None else status, rules.FINISHED_STATUSES)
 
 
 def with_times(cases: DataFrame, creation: str = "createddate") -> DataFrame:
@@ -77,9 +74,9 @@ def closing_hours() -> Column:
     return F.when(hours >= 0, hours)
 
 
-def responsible_party(contact: Column, owner: Column) -> Column:
+def responsible_party(status: Column, contact: Column, owner: Column) -> Column:
     """Who answers for a work order: its technical contact while it is open, else its owner."""
-    return F.when(is_open() & (contact != rules.NO_NAME), contact).otherwise(owner)
+    return F.when(is_open(status) & (contact != rules.NO_NAME), contact).otherwise(owner)
 
 
 def of_incident_type(cases: DataFrame, source: Extracts) -> DataFrame:
@@ -114,16 +111,23 @@ def work_order_cases(
     return orders if any_asset else on_scoped_assets(orders, source)
 
 
-def with_provider(cases: DataFrame, source: Extracts) -> DataFrame:
-    """Add ``pse``, the name of the external service provider, to some of the source's cases.
+def providers_in_use(source: Extracts) -> DataFrame:
+    """The id and name of each account that some case has as its external service provider.
 
     Few accounts are providers. Narrowing to those first lets Spark broadcast them when the account
     table is too large for that, and spares the wide case rows a shuffle.
     """
-    key = "external_service_provider__c"
-    in_use = distinct_keys(source["service_cases"], [key], "id")
-    providers = semi_join_keys(source["accounts"], in_use, "id")
-    return lookup_label(cases, key, providers, "pse", rules.NO_NAME)
+    in_use = distinct_keys(source["service_cases"], [_PROVIDER], "id")
+    accounts = select_existing(source["accounts"], ["id", "name"])
+    return join_on(accounts, in_use, "id", "left_semi", skewed=False)
+
+
+def with_provider(
+    cases: DataFrame, source: Extracts, providers: DataFrame | None = None
+) -> DataFrame:
+    """Add ``pse``, the name of the external service provider, to some of the source's cases."""
+    providers = providers_in_use(source) if providers is None else providers
+    return lookup_label(cases, _PROVIDER, providers, "pse", rules.NO_NAME)
 
 
 def with_symptom(cases: DataFrame, source: Extracts) -> DataFrame:
@@ -144,19 +148,26 @@ def with_responsible_party(orders: DataFrame, source: Extracts) -> DataFrame:
     named = lookup_label(
         owned, "technical_contact_pse__c", source.labels("Contact"), contact, rules.NO_NAME
     )
-    return named.withColumn("pse_o_m", responsible_party(F.col(contact), F.col("po_owner")))
+    party = responsible_party(optional(orders, "status"), F.col(contact), F.col("po_owner"))
+    return named.withColumn("pse_o_m", party)
 
 
-def incidents(source: Extracts, options: CaseFilter) -> DataFrame:
+def incidents(
+    source: Extracts, options: CaseFilter, providers: DataFrame | None = None
+) -> DataFrame:
     """Incidents with provider, symptom and owner names."""
     wanted = [*CASE_KEYS, *INCIDENT_FIELDS, "tipo_solicitacao"]
     cases = select_existing(incident_cases(source, options), wanted)
-    return with_owner(with_symptom(with_provider(cases, source), source), source, "case_owner")
+    provided = with_provider(cases, source, providers)
+    return with_owner(with_symptom(provided, source), source, "case_owner")
 
 
-def work_orders(source: Extracts, options: CaseFilter = CaseFilter()) -> DataFrame:
+def work_orders(
+    source: Extracts, options: CaseFilter = CaseFilter(), providers: DataFrame | None = None
+) -> DataFrame:
     """The ``pedidos_operacao`` table: work orders with provider and responsible party."""
-    return with_responsible_party(with_provider(work_order_cases(source, options), source), source)
+    provided = with_provider(work_order_cases(source, options), source, providers)
+    return with_responsible_party(provided, source)
 
 
 def build_incidents(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chargelake import rules
 from chargelake.entities.assets import on_scoped_assets
-from chargelake.functions.parsing import read_time
+from chargelake.functions.parsing import optional_time
 from chargelake.operators.columns import rename_existing
 from chargelake.operators.filters import filter_scope
 from chargelake.operators.joins import join_bridge, lookup_label
@@ -38,9 +38,10 @@ def describe_links(links: DataFrame, source: Extracts) -> DataFrame:
     """
     in_scope = filter_scope(source["constructions"], rules.CONSTRUCTION_SCOPE)
     projects = rename_existing(in_scope.drop("country__c"), PROJECT_NAMES)
-    milestones = source["operational_controls"].select(
+    controls = source["operational_controls"]
+    milestones = controls.select(
         F.col("construction__c").alias("obra_id"),
-        *(read_time(name).alias(out) for name, out in _MILESTONES.items()),
+        *(optional_time(controls, name).alias(out) for name, out in _MILESTONES.items()),
     )
     earliest = [F.asc_nulls_last(name) for name in _MILESTONES.values()]
     described = join_bridge(links, projects, milestones, "obra_id", earliest)
@@ -56,7 +57,7 @@ def constructions(source: Extracts, one_per_asset: bool = False) -> DataFrame:
     firsts = links.groupBy("asset_id").agg(
         F.min("obra_id").alias("obra_id"), F.count_distinct("obra_id").alias("n_constructions")
     )
-    described = describe_links(on_scoped_assets(firsts, source), source)
+    described = describe_links(on_scoped_assets(firsts, source, skewed=False), source)
     return described.select(*described.drop("n_constructions").columns, "n_constructions")
 
 

@@ -23,7 +23,7 @@ from chargelake.sources.extracts import Extracts
 _CONTROL_HEAD = (
     "asset_id", "ct_id", "origem", "numero_postos_carregamento", "latitude", "longitude",
 )
-_POST_SUMMARY = (
+POST_SUMMARY = (
     "eq_id", "asset_id", "ct_id", "origem", "name_x", "latitude_x", "longitude_x", "name_y",
     "latitude_y", "longitude_y", "id_mobi_e__c", "brand_and_model_name__c", "serial_number__c",
     "potencia_kw__c", "n_plugs__c", "warranty_years__c", "observations__c",
@@ -47,7 +47,7 @@ def best_controls(records: DataFrame) -> DataFrame:
 
 def controls(source: Extracts) -> DataFrame:
     """The ``ct_me`` table: each station's best control, with its location flattened."""
-    best = on_scoped_assets(best_controls(source["technical_controls"]), source)
+    best = on_scoped_assets(best_controls(source["technical_controls"]), source, skewed=False)
     flat = flatten_struct(best, "localizacao__c")
     return select_existing(flat, [*_CONTROL_HEAD, *flat.columns])
 
@@ -68,14 +68,15 @@ def mappable_posts(source: Extracts) -> DataFrame:
 
 
 def candidate_posts(source: Extracts, control_rows: DataFrame) -> DataFrame:
-    """The posts of the given controls, with ``kept`` and the station id in the asset's name.
+    """The posts of one control per asset, with ``kept`` and the station id in the asset's name.
 
     Columns that both have end in ``_x`` for the control and ``_y`` for the post.
     """
-    names = source["assets"].select("id", station_id_in(F.col("name")).alias("name_station_id"))
+    named = station_id_in(optional(source["assets"], "name"))
+    names = source["assets"].select("id", named.alias("name_station_id"))
     return resolve_by_embedded_id(
         charging_posts(source),
-        join_on(control_rows, names, {"asset_id": "id"}),
+        join_on(control_rows, names, {"asset_id": "id"}, skewed=False),
         key="ct_id",
         row_id="eq_id",
         public_id="id_mobi_e__c",
@@ -117,7 +118,7 @@ def build_controls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_equipment(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main columns of each station's surviving charging posts; ``posts`` has them all."""
-    return select_existing(posts(Extracts(spark, source_dir)), _POST_SUMMARY)
+    return select_existing(posts(Extracts(spark, source_dir)), POST_SUMMARY)
 
 
 def build_plugs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,24 +14,29 @@ from chargelake.entities.cases import (
     with_responsible_party,
     work_order_cases,
 )
-from chargelake.functions.parsing import read_time
+from chargelake.functions.names import optional
+from chargelake.functions.parsing import optional_time
 from chargelake.functions.times import days_held
-from chargelake.operators.joins import join_latest_child
+from chargelake.operators.columns import select_existing
+from chargelake.operators.joins import join_latest_child, join_on
 from chargelake.sources.extracts import Extracts
 
 HOLDER_COLUMNS = ("task_owner", "task_owner_attribution_date", "days_task_owner")
 OWNERSHIP_COLUMNS = ("pse_o_m", "wo_createddate", *HOLDER_COLUMNS)
 
 
-def owner_by_status(own: Column, delegated: Column) -> Column:
+def owner_by_status(status: Column, own: Column, delegated: Column) -> Column:
     """The incident's own value while it holds itself, else its work order's, with no fallback."""
-    return F.when(F.col("status").isin(*rules.SELF_HELD_STATUSES), own).otherwise(delegated)
+    return F.when(status.isin(*rules.SELF_HELD_STATUSES), own).otherwise(delegated)
 
 
 def assign_task_owner(incident_rows: DataFrame, orders: DataFrame, run_date: date) -> DataFrame:
     """Add the ownership columns to incidents, from each one's newest work order."""
     dated = orders.select(
-        "id", "parentid", "pse_o_m", read_time("wo_createddate").alias("wo_createddate")
+        "id",
+        optional(orders, "parentid").alias("parentid"),
+        "pse_o_m",
+        optional_time(orders, "wo_createddate").alias("wo_createddate"),
     )
     delegated = join_latest_child(
         incident_rows,
@@ -41,13 +46,28 @@ def assign_task_owner(incident_rows: DataFrame, orders: DataFrame, run_date: dat
         ties=["id"],
         columns=["pse_o_m", "wo_createddate"],
     )
-    since = "task_owner_attribution_date"
+    since, status = "task_owner_attribution_date", optional(incident_rows, "status")
+    created, closed = (optional_time(incident_rows, name) for name in ("createddate", "closeddate"))
     return delegated.withColumns(
         {
-            "task_owner": owner_by_status(F.col("case_owner"), F.col("pse_o_m")),
-            since: owner_by_status(read_time("createddate"), F.col("wo_createddate")),
+            "task_owner": owner_by_status(status, F.col("case_owner"), F.col("pse_o_m")),
+            since: owner_by_status(status, created, F.col("wo_createddate")),
         }
-    ).withColumn("days_task_owner", days_held(F.col(since), read_time("closeddate"), run_date))
+    ).withColumn("days_task_owner", days_held(F.col(since), closed, run_date))
+
+
+def reassign_stored(stored: DataFrame, orders: DataFrame, run_date: date) -> DataFrame:
+    """The stored incidents whose holder or age is out of date, with their new ownership.
+
+    Ownership is worked out on the few columns that it depends on. The rest of a row, long texts
+    included, is only fetched by its id, which in a bucketed table takes no shuffle.
+    """
+    ownership = F.struct(*OWNERSHIP_COLUMNS)
+    needed = ["case_id", "status", "case_owner", "createddate", "closeddate", "_before"]
+    narrow = select_existing(stored.withColumn("_before", ownership), needed)
+    outdated = assign_task_owner(narrow, orders, run_date).where(ownership != F.col("_before"))
+    updates = outdated.select("case_id", *OWNERSHIP_COLUMNS).hint("shuffle_hash")
+    return join_on(stored.drop(*OWNERSHIP_COLUMNS), updates, "case_id", "inner", skewed=False)
 
 
 def responsible_orders(source: Extracts) -> DataFrame:
@@ -72,6 +92,7 @@ def build_task_owner(
     """Who holds each incident, since when, and for how many days."""
     source = Extracts(spark, source_dir)
     named = incidents(source, CaseFilter.recent(run_date))
-    return assign_task_owner(named, responsible_orders(source), run_date).select(
-        "case_id", "asset_id", "status", "pse", "sintoma", "case_owner", *OWNERSHIP_COLUMNS
+    return select_existing(
+        assign_task_owner(named, responsible_orders(source), run_date),
+        ["case_id", "asset_id", "status", "pse", "sintoma", "case_owner", *OWNERSHIP_COLUMNS],
     )

@@ -29,8 +29,8 @@ def symptom_catalogue(source: Extracts) -> DataFrame:
 
 def case_links(cases: DataFrame) -> DataFrame:
     """The few columns of a case that its own and its children's parent symptoms depend on."""
-    causes = (optional(cases, name).alias(name) for name in ("symptom__c", "incident_reason__c"))
-    return cases.select("id", "parentid", *causes)
+    fields = ("parentid", "symptom__c", "incident_reason__c")
+    return cases.select("id", *(optional(cases, name).alias(name) for name in fields))
 
 
 def parent_symptoms(cases: DataFrame, source: Extracts) -> DataFrame:
@@ -56,4 +56,5 @@ def build_parent_symptoms(
 ) -> DataFrame:
     """The ``sintomas_eventos_pai`` table: each incident's parent with its symptom and cause."""
     source = Extracts(spark, source_dir)
-    return parent_symptoms(recent_incidents(source, run_date).select("case_id", "parentid"), source)
+    links = case_links(recent_incidents(source, run_date))
+    return parent_symptoms(links.selectExpr("id AS case_id", "parentid"), source)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelake.functions.names import has_column
-from chargelake.functions.parsing import read_time
+from chargelake.functions.parsing import optional_time, read_time
 from chargelake.functions.times import from_micros
 from chargelake.operators.filters import changed_since
 from chargelake.operators.merging import union_batches
@@ -26,6 +26,12 @@ def case_versions(source: Extracts) -> DataFrame:
     return union_batches([source["service_cases"], source["case_changes"]])
 
 
+def landed_up_to(source: Extracts, batch_no: int) -> Extracts:
+    """The source as it was when this batch of the change feed was the last to have landed."""
+    changes = source["case_changes"]
+    return source.with_frames(case_changes=changes.where(F.col("batch_no") <= batch_no))
+
+
 def newest_versions(versions: DataFrame, since: datetime | None = None) -> DataFrame:
     """Each case's newest row, leaving out the cases that have not changed since the given time.
 
@@ -34,9 +40,10 @@ def newest_versions(versions: DataFrame, since: datetime | None = None) -> DataF
     recent = changed_since(versions, MODIFIED, since)
     if not has_column(versions, "change_id"):
         return recent
-    return first_per_key(recent, ["id"], newest_first())
+    order = newest_first() if has_column(versions, MODIFIED) else [F.desc_nulls_last("change_id")]
+    return first_per_key(recent, ["id"], order)
 
 
 def last_modified(cases: DataFrame) -> datetime | None:
     """The greatest readable modification time, if any."""
-    return from_micros(cases.agg(F.max(F.unix_micros(read_time(MODIFIED)))).first()[0])
+    return from_micros(cases.agg(F.max(F.unix_micros(optional_time(cases, MODIFIED)))).first()[0])

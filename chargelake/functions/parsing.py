@@ -4,12 +4,12 @@ Spark's own casts accept far more (``2024``, ``1d``, ``NaN``), which would turn
 into plausible values. Unreadable text gives null and never stops a job.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.functions.names import quoted
+from chargelake.functions.names import has_column, quoted
 
-_TIME_FORMS = r"^\d{4}-\d\d-\d\d(?:T\d\d:\d\d:\d\d\.\d{3}[+-]\d{4})?\z"
+_TIME_FORMS = r"^\d{4}-\d\d-\d\d(?:T\d\d:\d\d:\d\d\.\d{3}[+-]\d\d[0-5]\d)?\z"
 _DECIMAL_NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 
@@ -21,6 +21,8 @@ def read_time(name: str) -> Column:
     """
     value = quoted(name)
     text = f"string({value})"
+    # Spark reads offsets of up to 18 hours; any other is subtracted here.
+    hours, minutes = f"int(substr({text}, 24, 3))", f"int(substr({text}, 24)) % 100"
     return F.expr(
         f"""CASE
             WHEN typeof({value}) = 'timestamp' THEN try_cast({value} AS timestamp)
@@ -28,12 +30,23 @@ def read_time(name: str) -> Column:
             WHEN {text} RLIKE r'{_TIME_FORMS}' THEN if(
                 octet_length({text}) = 10,
                 timestamp_seconds(unix_date(try_cast({text} AS date)) * 86400L),
-                try_cast({text} AS timestamp)
+                coalesce(
+                    try_cast({text} AS timestamp),
+                    timestamp_micros(
+                        unix_micros(try_cast(left({text}, 23) || 'Z' AS timestamp))
+                        - ({hours} * 60 + {minutes}) * 60000000L
+                    )
+                )
             )
         END"""
     )
 
 
+def optional_time(df: DataFrame, name: str) -> Column:
+    """``read_time`` of a column that the rows may lack."""
+    return read_time(name) if has_column(df, name) else F.lit(None).cast("timestamp")
+
+
 def read_number(name: str) -> Column:
     """The named column as a double; ``7,4`` and ``22 kW`` are unreadable."""
     text = f"string({quoted(name)})"

@@ -28,7 +28,8 @@ def resolve_by_embedded_id(
 
     undisputed = (F.count("*") == 1) | (F.min(public_id) == F.max(public_id))
     winners = candidates.groupBy(key).agg(F.when(undisputed, F.min(row_id)).alias("_winner"))
-    joined = join_suffixed(candidates, join_on(owners, winners, key), key, "inner", suffixes)
+    settled = join_on(owners, winners, key, skewed=False)
+    joined = join_suffixed(candidates, settled, key, "inner", suffixes)
     kept = F.coalesce(
         F.col(row_id) == F.col("_winner"), F.col(public_id) == F.col(embedded_id), F.lit(False)
     )

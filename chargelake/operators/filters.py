@@ -14,6 +14,7 @@ from chargelake.functions.parsing import read_time
 from chargelake.functions.times import midnight
 
 _DAY = timedelta(days=1)
+_GREATEST_OFFSET = timedelta(hours=100)
 
 
 def in_scope(scope: Mapping[str, Sequence[str]]) -> Column:
@@ -69,9 +70,10 @@ def _is_text(df: DataFrame, name: str) -> bool:
 
 
 def _may_follow(name: str, moment: datetime) -> Column:
-    """A bound on the raw text that reaches the scan; a day's slack covers any UTC offset."""
-    return column(name) >= (moment.astimezone(timezone.utc) - _DAY).date().isoformat()
+    """A bound on the raw text that reaches the scan; its slack covers any UTC offset."""
+    return column(name) >= (moment.astimezone(timezone.utc) - _GREATEST_OFFSET).date().isoformat()
 
 
 def _may_precede(name: str, moment: datetime) -> Column:
-    return column(name) < (moment.astimezone(timezone.utc) + 2 * _DAY).date().isoformat()
+    latest = moment.astimezone(timezone.utc) + _GREATEST_OFFSET
+    return column(name) < (latest + _DAY).date().isoformat()

@@ -1,8 +1,7 @@
 """Equi-joins and lookups.
 
-Nothing here forces a broadcast: Spark broadcasts a side whose measured size is below its
-threshold and shuffles otherwise. Every join goes through ``join_on``, which keeps a shuffled hot
-key splittable.
+A side is broadcast only if its measured size is small, and shuffled otherwise. Every join goes
+through ``join_on``, which keeps a shuffled hot key splittable.
 """
 
 import zlib
@@ -19,9 +18,16 @@ from chargelake.operators.ranking import Order, first_per_key, latest_per_key
 
 Keys = str | Sequence[str] | Mapping[str, str]
 
+_BROADCAST_ROWS = 1_000_000
+
 
 def join_on(
-    left: DataFrame, right: DataFrame, on: Keys, how: str = "left", nulls_match: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    on: Keys,
+    how: str = "left",
+    nulls_match: bool = False,
+    skewed: bool = True,
 ) -> DataFrame:
     """Join on shared key names or on ``{left key: right key}``, dropping the right keys.
 
@@ -29,14 +35,16 @@ def join_on(
     only if both sides come straight from a shuffle and nothing downstream relies on its layout.
     That fails when an aggregate, window or other join on the same key sits next to the join and
     shares its partitioning. So the join also compares a tag that is its own: this changes no match
-    but gives it shuffles of its own.
+    but gives it shuffles of its own. Where no key can be hot, ``skewed=False`` leaves the tag out,
+    and the join uses whatever buckets or partitioning its sides already have.
     """
     pairs = _key_pairs(on)
     hidden = {key: f"_right_key_{place}" for place, key in enumerate(pairs.values())}
     sides = [(quoted(mine), hidden[theirs]) for mine, theirs in pairs.items()]
-    tag = zlib.crc32(repr((how, right.columns)).encode())
-    # Only an expression of each side's columns counts as a join key; a bare constant is dropped.
-    sides.append(tuple(f"pmod(hash({key}), 1) + {tag}" for key in sides[0]))
+    if skewed:
+        tag = zlib.crc32(repr((how, right.columns)).encode())
+        # Only an expression of each side's columns counts as a key; a bare constant is dropped.
+        sides.append(tuple(f"pmod(hash({key}), 1) + {tag}" for key in sides[0]))
     equals = "<=>" if nulls_match else "="
     condition = F.expr(" AND ".join(f"{mine} {equals} {theirs}" for mine, theirs in sides))
     if how in ("left_semi", "left_anti"):
@@ -55,6 +63,16 @@ def anti_join_keys(df: DataFrame, keys: DataFrame, on: Keys) -> DataFrame:
     return join_on(df, keys, on, "left_anti")
 
 
+def join_batch(
+    stored: DataFrame, batch: DataFrame, n_rows: int, on: Keys, how: str = "left_semi"
+) -> DataFrame:
+    """Join a large table with a narrow batch of ``n_rows`` counted rows, unique per key.
+
+    A batch of up to a million rows is broadcast, so that the table stays where it is.
+    """
+    return join_on(stored, F.broadcast(batch) if n_rows <= _BROADCAST_ROWS else batch, on, how)
+
+
 def unique_labels(dimension: DataFrame) -> DataFrame:
     """Make an ``(id, name)`` dimension unique per id by keeping the smallest name."""
     return dimension.dropna(subset=["id", "name"]).groupBy("id").agg(F.min("name").alias("name"))
@@ -65,9 +83,9 @@ def lookup_label(
 ) -> DataFrame:
     """Add the name that an ``(id, name)`` dimension, unique per id, gives a foreign key.
 
-    The default stands in for a null name, an unmatched key and an absent key column.
+    The default stands in for a null name, an unmatched key and an absent key or name column.
     """
-    if not has_column(fact, key):
+    if not (has_column(fact, key) and has_column(dimension, "name")):
         return fact.withColumn(out, F.lit(default).cast("string"))
     named = join_on(fact, dimension.selectExpr("id", f"name AS {quoted(out)}"), {key: "id"})
     return named if default is None else fill_defaults(named, {out: default})
@@ -138,7 +156,7 @@ def join_bridge(
     bridge: DataFrame, dimension: DataFrame, details: DataFrame, key: str, detail_order: Order
 ) -> DataFrame:
     """Describe each many-to-many link by its dimension row and that row's first detail."""
-    described = join_on(dimension, first_per_key(details, [key], detail_order), key)
+    described = join_on(dimension, first_per_key(details, [key], detail_order), key, skewed=False)
     return join_on(bridge, described, key)
 
 
@@ -150,10 +168,10 @@ def join_latest_child(
     ties: Order,
     columns: Sequence[str],
 ) -> DataFrame:
-    """Give each parent the listed columns of its newest child, or nulls without one."""
+    """Give each parent, unique per key, the listed columns of its newest child, or else nulls."""
     keys = list(on.values())
     newest = latest_per_key(children.where(has_keys(keys)), keys, time, ties)
-    return join_on(parents, newest.select(*keys, *columns), on)
+    return join_on(parents, newest.select(*keys, *columns), on, skewed=False)
 
 
 def _key_pairs(on: Keys) -> Mapping[str, str]:

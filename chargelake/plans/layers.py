@@ -96,8 +96,8 @@ def upsert_bronze(
 ) -> LoadReport:
     """Create a bronze table, or merge an extract with unique keys into its stored schema."""
     table = f"bronze.{name}"
-    if extract is None or not warehouse.exists(table):
-        return snapshot_bronze(warehouse, name, extract, run_time, mixed)
+    if extract is None:
+        return _report(table, skipped="no extract")
     n_rows = warehouse.upsert(table, to_bronze(extract, run_time, mixed), keys)
     return _report(table, n_rows, skipped=None if n_rows else "empty extract")
 

@@ -13,26 +13,25 @@ from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chargelake import rules
 from chargelake.entities import hardware
 from chargelake.entities.assets import assets, companies, scoped_assets
-from chargelake.entities.cases import CaseFilter, incidents, work_orders
+from chargelake.entities.cases import CaseFilter, incidents, providers_in_use, work_orders
 from chargelake.entities.constructions import constructions
 from chargelake.entities.ownership import (
     HOLDER_COLUMNS,
-    OWNERSHIP_COLUMNS,
     assign_task_owner,
     held_incidents,
-    responsible_orders,
+    reassign_stored,
 )
 from chargelake.entities.versions import MODIFIED, case_versions, last_modified, newest_versions
 from chargelake.functions.times import midnight
 from chargelake.operators.casting import align_to_schema
 from chargelake.operators.columns import drop_lineage
 from chargelake.operators.filters import changed_since
-from chargelake.operators.merging import replace_groups
+from chargelake.operators.joins import join_on, semi_join_keys
+from chargelake.operators.merging import union_batches
 from chargelake.plans.layers import (
     LAYERS,
     LoadReport,
@@ -43,7 +42,12 @@ from chargelake.plans.layers import (
     upsert_bronze,
 )
 from chargelake.plans.marks import SyncLog
-from chargelake.plans.symptoms import CASE_LINKS, PARENT_SYMPTOMS, refresh_parent_symptoms
+from chargelake.plans.symptoms import (
+    CASE_LINKS,
+    PARENT_SYMPTOMS,
+    refresh_parent_symptoms,
+    store_case_links,
+)
 from chargelake.quality.audits import count_stored_rows
 from chargelake.session import side_by_side
 from chargelake.sources.extracts import Extracts
@@ -75,11 +79,13 @@ SUBJECTS = {
 
 JOB = "medallion"
 
+_INCIDENTS, _ORDERS, _SYMPTOMS = (f"bronze.{name}" for name in SUBJECTS["cases"])
+
 _Job = Callable[[], list[LoadReport]]
 
 
 def run_medallion(
-    source_dir: str,
+    source: str | Extracts,
     warehouse: Warehouse,
     run_date: date,
     *,
@@ -88,14 +94,14 @@ def run_medallion(
     subjects: Collection[str] = tuple(SUBJECTS),
     run_time: datetime | None = None,
 ) -> list[LoadReport]:
-    """Bring the warehouse up to date with the source, and report on each table.
+    """Bring the warehouse up to date with a folder of extracts, and report on each table.
 
     With ``change_feed`` a case is its newest row across ``service_cases`` and ``case_changes``;
     without it only ``service_cases`` is read. ``look_back`` also takes in changes that long before
     the mark, which catches late deliveries. Bronze rows are stamped with ``run_time``, by default
     the start of the run date. Any failure is raised and leaves the mark alone.
     """
-    source = Extracts(warehouse.spark, source_dir)
+    source = Extracts(warehouse.spark, source) if isinstance(source, str) else source
     if scoped_assets(source).isEmpty():
         log.warning("no asset is in scope; nothing is written")
         return []
@@ -117,6 +123,28 @@ def run_medallion(
     return reports
 
 
+def backfill_stations(
+    source: Extracts,
+    warehouse: Warehouse,
+    stations: DataFrame,
+    run_date: date,
+    *,
+    change_feed: bool = False,
+    run_time: datetime | None = None,
+) -> list[LoadReport]:
+    """Load all cases of some stations, given by ``asset_id``, however long ago they changed.
+
+    The mark hides the older cases of a station that has only now entered the scope. Only the three
+    case tables are touched, the mark stays where it is, and repeating the backfill changes nothing.
+    """
+    run = _Run(source, warehouse, run_date, run_time or midnight(run_date), None, change_feed)
+    on_stations = partial(semi_join_keys, keys=stations, on={"assetid": "asset_id"})
+    # A case counts by its newest version, which may have moved to another station.
+    ever_there = on_stations(run.versions).select("id").distinct()
+    newest = newest_versions(semi_join_keys(run.versions, ever_there, "id"))
+    return run.load_cases(on_stations(newest))
+
+
 @dataclass(frozen=True)
 class _Run:
     """The table loads of one run; case tables that exist take the changes from ``since`` on."""
@@ -136,7 +164,7 @@ class _Run:
     def job(self, subject: str) -> _Job:
         """The job that takes a subject's tables through all layers."""
         return {
-            "cases": self._load_cases,
+            "cases": lambda: self.load_cases(self._changes()),
             "hardware": self._load_hardware,
             "assets": lambda: self._snapshot("ativos", assets(self.source)),
             "companies": lambda: self._snapshot("empresa", companies(self.source)),
@@ -178,49 +206,69 @@ class _Run:
 
         return self._snapshot("ct_me", hardware.controls(self.source), load_posts)
 
-    def _load_cases(self) -> list[LoadReport]:
-        everything = self.source.with_cases(newest_versions(self.versions))
-        changed = everything
-        if self.since:
-            changes = materialize(newest_versions(self.versions, self.since), "change-set")
-            changed = self.source.with_cases(changes)
+    def _changes(self) -> DataFrame | None:
+        return newest_versions(self.versions, self.since) if self.since else None
+
+    def load_cases(self, changes: DataFrame | None) -> list[LoadReport]:
+        """Merge changed cases, or all if none are given. A missing table always gets all.
+
+        Parent symptoms are derived from the incidents and the case links, so they are withdrawn
+        when either is missing. A restart then knows that all links are due, wherever the run stops.
+        """
+        warehouse = self.warehouse
+        if not (warehouse.exists(_INCIDENTS) and warehouse.exists(CASE_LINKS)):
+            warehouse.drop(_SYMPTOMS)
+        changed = everything = self.source.with_cases(newest_versions(self.versions))
+        if changes is not None:
+            changed = self.source.with_cases(materialize(changes, "change-set"))
         for_incidents, for_orders, for_links = (
-            changed if self.warehouse.exists(table) else everything
-            for table in ("bronze.eventos", "bronze.pedidos_operacao", CASE_LINKS)
+            changed if warehouse.exists(table) else everything
+            for table in (_INCIDENTS, _ORDERS, _SYMPTOMS)
         )
+        widest = everything if everything in (for_incidents, for_orders) else changed
+        providers, _ = side_by_side(
+            warehouse.spark,
+            [
+                lambda: materialize(providers_in_use(widest), "providers"),
+                lambda: store_case_links(warehouse, for_links),
+            ],
+        )
+        new_incidents = incidents(for_incidents, CaseFilter.recent(self.run_date), providers)
+        new_orders = work_orders(for_orders, providers=providers)
 
-        def load_orders() -> list[LoadReport]:
-            return self._upsert("pedidos_operacao", work_orders(for_orders))
-
-        def load_symptoms(incoming: DataFrame) -> list[LoadReport]:
-            ids = self.warehouse.read_or_empty("bronze.eventos", lambda: incoming).select("case_id")
-            bronze = refresh_parent_symptoms(self.warehouse, for_links, ids, self.run_time)
+        def load_symptoms() -> list[LoadReport]:
+            ids = warehouse.read_or_empty(_INCIDENTS, lambda: new_incidents).select("case_id")
+            bronze = refresh_parent_symptoms(warehouse, for_links, ids, self.run_time)
             return [bronze, *self._promote(PARENT_SYMPTOMS)]
 
-        def load_incidents() -> list[LoadReport]:
-            incoming = incidents(for_incidents, CaseFilter.recent(self.run_date))
-            rows = self._reassigned(incoming, self._all_orders(for_orders))
-            return self._upsert("eventos", rows, partial(load_symptoms, incoming))
+        def load_incidents(orders: DataFrame) -> list[LoadReport]:
+            return self._upsert("eventos", self._assigned(new_incidents, orders), load_symptoms)
 
-        return self.together(load_incidents, load_orders)
+        def after_orders() -> list[LoadReport]:
+            return load_incidents(warehouse.read_or_empty(_ORDERS, lambda: new_orders))
 
-    def _all_orders(self, incoming: Extracts) -> DataFrame:
-        """What ownership needs of the work orders, as they will be stored after this run."""
-        needed = ["id", "parentid", "pse_o_m", "wo_createddate"]
-        orders = responsible_orders(incoming).select(*needed)
-        stored = self._stored("bronze.pedidos_operacao")
-        return orders if stored is None else replace_groups(stored.select(*needed), orders, ["id"])
+        stored_orders = self._stored(_ORDERS)
+        if stored_orders is None:
+            return self._upsert("pedidos_operacao", new_orders, after_orders)
+        batch = materialize(align_to_schema(new_orders, stored_orders.schema), "orders")
+        return self.together(
+            lambda: load_incidents(_untouched(stored_orders, batch).union(batch)),
+            lambda: self._upsert("pedidos_operacao", batch),
+        )
 
-    def _reassigned(self, incoming: DataFrame, orders: DataFrame) -> DataFrame:
+    def _assigned(self, incoming: DataFrame, orders: DataFrame) -> DataFrame:
         """The incoming incidents, and the stored ones whose holder or age is out of date."""
-        stored = self._stored("bronze.eventos")
+        stored = self._stored(_INCIDENTS)
         if stored is None:
             return assign_task_owner(incoming, orders, self.run_date)
-        ownership = F.struct(*OWNERSHIP_COLUMNS)
-        merged = replace_groups(stored, align_to_schema(incoming, stored.schema), ["case_id"])
-        unassigned = merged.withColumn("_before", ownership).drop(*OWNERSHIP_COLUMNS)
-        assigned = assign_task_owner(unassigned, orders, self.run_date)
-        return assigned.where(ownership != F.col("_before")).drop("_before")
+        batch = materialize(incoming, "incidents")
+        outdated = reassign_stored(stored, orders, self.run_date)
+        assigned = assign_task_owner(batch, orders, self.run_date)
+        return union_batches([_untouched(outdated, batch), assigned])
+
+
+def _untouched(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return join_on(stored, batch, "case_id", "left_anti", skewed=False)
 
 
 def gold_ownership(source_dir: str, warehouse: Warehouse, run_date: date) -> DataFrame:

@@ -10,7 +10,7 @@ from chargelake.entities.symptoms import build_parent_symptoms, case_links, pare
 from chargelake.entities.versions import last_modified, newest_versions
 from chargelake.functions.times import midnight
 from chargelake.operators.columns import drop_lineage
-from chargelake.operators.joins import anti_join_keys, semi_join_keys
+from chargelake.operators.joins import join_on, semi_join_keys
 from chargelake.plans.layers import LoadReport, upsert_bronze
 from chargelake.sources.extracts import Extracts
 from chargelake.sources.warehouse import Warehouse
@@ -21,23 +21,27 @@ PARENT_SYMPTOMS = "sintomas_eventos_pai"
 CASE_LINKS = "control.case_links"
 
 
+def store_case_links(warehouse: Warehouse, changed: Extracts) -> None:
+    """Take in the cases of ``changed``: all of them on the first load."""
+    warehouse.replace(CASE_LINKS, case_links(changed["service_cases"]), ["id"])
+
+
 def refresh_parent_symptoms(
     warehouse: Warehouse, changed: Extracts, incident_ids: DataFrame, run_time: datetime
 ) -> LoadReport:
     """Upsert the rows of new incidents, and of stored ones that changed or whose parent did.
 
-    The cases of ``changed`` are those to take in: all of them on the first load.
+    The links of the changed cases must have been stored.
     """
-    links = case_links(changed["service_cases"])
-    warehouse.replace(CASE_LINKS, links, ["id"])
     due = incident_ids
     if warehouse.exists(f"bronze.{PARENT_SYMPTOMS}"):
         stored = warehouse.read(f"bronze.{PARENT_SYMPTOMS}")
         watched = stored.selectExpr("case_id", "explode(array(case_id, parent_case_id)) AS id")
-        stale = semi_join_keys(watched, links, "id").select("case_id")
-        due = anti_join_keys(incident_ids, stored, "case_id").union(stale)
+        stale = semi_join_keys(watched, changed["service_cases"], "id").select("case_id")
+        due = join_on(incident_ids, stored, "case_id", "left_anti", skewed=False).union(stale)
     current = warehouse.read(CASE_LINKS)
-    children = semi_join_keys(current.selectExpr("id AS case_id", "parentid"), due, "case_id")
+    children = current.selectExpr("id AS case_id", "parentid")
+    children = join_on(children, due, "case_id", "left_semi", skewed=False)
     rows = parent_symptoms(children, changed.with_cases(current))
     return upsert_bronze(warehouse, PARENT_SYMPTOMS, rows, ["case_id"], run_time)
 
@@ -50,6 +54,7 @@ def upsert_parent_symptoms(
     mark = last_modified(source["service_cases"])
     for changed in (source, source.with_cases(newest_versions(source["case_changes"], mark))):
         ids = recent_incidents(changed, run_date).select("case_id")
+        store_case_links(warehouse, changed)
         refresh_parent_symptoms(warehouse, changed, ids, midnight(run_date))
     stored = warehouse.read_or_empty(
         f"bronze.{PARENT_SYMPTOMS}", lambda: build_parent_symptoms(spark, source_dir, run_date)

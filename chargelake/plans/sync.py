@@ -2,14 +2,21 @@
 
 from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake import rules
-from chargelake.entities.versions import MODIFIED, newest_versions
+from chargelake.entities.versions import (
+    MODIFIED,
+    case_versions,
+    landed_up_to,
+    last_modified,
+    newest_versions,
+)
 from chargelake.functions.parsing import read_time
-from chargelake.functions.times import from_micros, midnight
+from chargelake.functions.times import midnight
 from chargelake.plans.layers import to_bronze, upsert_bronze
 from chargelake.plans.marks import SyncLog
 from chargelake.session import side_by_side
@@ -18,6 +25,8 @@ from chargelake.sources.warehouse import Warehouse
 
 FULL_EXTRACT_BATCH = 0
 
+_DELIVERY_FIELDS = ("change_id", "batch_no", "extracted_at")
+
 
 def deliveries(source: Extracts) -> Iterator[tuple[int, DataFrame]]:
     """The full extract as batch 0, then each batch of the change feed in order."""
@@ -27,49 +36,49 @@ def deliveries(source: Extracts) -> Iterator[tuple[int, DataFrame]]:
         yield batch_no, changes.where(F.col("batch_no") == batch_no)
 
 
-def sync_cases(warehouse: Warehouse, table: str, delivery: DataFrame, batch_no: int) -> None:
+def sync_cases(
+    warehouse: Warehouse, table: str, delivery: DataFrame, batch_no: int, history: DataFrame
+) -> None:
     """Merge what a delivery holds at or after the table's mark, then log it and move the mark.
 
-    Without the table or a mark the whole delivery is loaded.
+    Without the table or a mark, all of ``history`` is loaded instead: every version of a case that
+    has been delivered so far, this delivery included.
     """
     log = SyncLog(warehouse, table.replace(".", "_"))
     previous = log.last()
-    resumed = previous if warehouse.exists(table) else None
-    mark = resumed.mark_after if resumed else None
-
-    def measure() -> Row:
-        timed = delivery.select("id", read_time(MODIFIED).alias("modified"))
-        taken = F.col("modified") >= mark if mark else F.lit(True)
-        return timed.agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(taken).alias("n_taken"),
-            F.count_distinct(F.when(taken, F.col("id"))).alias("n_cases"),
-            F.unix_micros(F.max("modified")).alias("newest"),
-        ).first()
-
-    def merge() -> int:
-        warehouse.replace(table, newest_versions(delivery, since=mark), ["id"])
-        return warehouse.read(table).count()
-
-    seen, n_stored = side_by_side(warehouse.spark, [measure, merge])
-    n_inserted = n_stored - (resumed.n_stored if resumed else 0)
+    mark = previous.mark_after if previous and warehouse.exists(table) else None
+    taken = newest_versions(delivery if mark else history, since=mark)
+
+    def count_delivered() -> Row:
+        is_taken = read_time(MODIFIED) >= mark if mark else F.lit(True)
+        return delivery.agg(F.count("*"), F.count_if(is_taken)).first()
+
+    def merge() -> tuple[int, int, int]:
+        n_before = warehouse.read(table).count() if warehouse.exists(table) else 0
+        n_cases = warehouse.replace(table, taken.drop(*_DELIVERY_FIELDS), ["id"])
+        return n_before, n_cases, warehouse.read(table).count()
+
+    jobs = [count_delivered, partial(last_modified, delivery if mark else history), merge]
+    (n_rows, n_taken), newest, (n_before, n_cases, n_stored) = side_by_side(warehouse.spark, jobs)
     log.record(
         previous,
-        from_micros(seen.newest),
+        newest,
         batch_no=batch_no,
-        n_rows=seen.n_rows,
-        n_skipped=seen.n_rows - seen.n_taken,
-        n_inserted=n_inserted,
-        n_updated=seen.n_cases - n_inserted,
+        n_rows=n_rows,
+        n_skipped=n_rows - n_taken,
+        n_inserted=n_stored - n_before,
+        n_updated=n_cases - (n_stored - n_before),
         n_stored=n_stored,
     )
 
 
 def incremental_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all cases, sync each batch of changes through the mark, and return the syncs' log."""
-    warehouse = Warehouse.scratch(spark)
-    for batch_no, delivery in deliveries(Extracts(spark, source_dir)):
-        sync_cases(warehouse, "bronze.cases", delivery, batch_no)
+    warehouse, source = Warehouse.scratch(spark), Extracts(spark, source_dir)
+    for batch_no, delivery in deliveries(source):
+        is_first = batch_no == FULL_EXTRACT_BATCH
+        history = delivery if is_first else case_versions(landed_up_to(source, batch_no))
+        sync_cases(warehouse, "bronze.cases", delivery, batch_no, history)
     syncs = SyncLog(warehouse, "bronze_cases").entries().where("sync_no > 1").drop("sync_no")
     return syncs.select(F.col("batch_no").cast("int"), *syncs.drop("batch_no").columns)
 

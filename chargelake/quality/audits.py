@@ -65,7 +65,8 @@ def audit_layers(warehouse: Warehouse, tables: Collection[str]) -> DataFrame:
     """Per layer and table: whether it is stored, its rows, and those lost since the last layer."""
     place = F.array_position(F.lit(list(LAYERS)), F.col("layer"))
     before = F.lag("n_rows").over(Window.partitionBy("table_name").orderBy(place))
-    present = F.concat_ws(".", "layer", "table_name").isin(warehouse.tables())
+    stored = filter(warehouse.exists, (f"{layer}.{name}" for layer in LAYERS for name in tables))
+    present = F.concat_ws(".", "layer", "table_name").isin(list(stored))
     return count_stored_rows(warehouse, tables).select(
         "layer",
         "table_name",

@@ -1,6 +1,7 @@
 """Checks on the business tables that the dashboards read."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,18 +10,77 @@ from pyspark.sql import functions as F
 from chargelake import rules
 from chargelake.entities.ownership import held_incidents
 from chargelake.functions.parsing import read_time
-from chargelake.operators.joins import anti_join_keys
-from chargelake.operators.merging import repeated_keys
-from chargelake.plans.medallion import run_medallion
+from chargelake.operators.joins import anti_join_keys, join_on
+from chargelake.operators.merging import repeated_keys, union_batches
+from chargelake.plans.medallion import TABLE_KEYS, run_medallion
+from chargelake.plans.reruns import load_both_extracts
 from chargelake.quality.checks import stacked, violations
 from chargelake.sources.extracts import Extracts
 from chargelake.sources.warehouse import Warehouse
 
+_CHECKED_SUBJECTS = ("assets", "companies", "cases")
+# What the checks need of each gold table. One that was never written counts as empty.
+_CHECKED_COLUMNS = {
+    "ativos": "asset_id string, country__c string, lote bigint",
+    "eventos": "case_id string, asset_id string, days_task_owner double",
+    "pedidos_operacao": "case_id string, parentid string, status string",
+    "empresa": "asset_id string, nome_empresa string",
+}
 
-def gold_checks(
-    stations: DataFrame, incidents: DataFrame, orders: DataFrame, customers: DataFrame
-) -> DataFrame:
+
+@dataclass(frozen=True)
+class Offence:
+    """The rows of a gold table that fail a check, with all their columns.
+
+    ``reference`` is the column whose value finds no match, if that is their fault.
+    """
+
+    table: str
+    rows: DataFrame
+    reference: str | None = None
+
+
+def stored_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The gold tables that are checked, with nulls for any checked column that they lack."""
+
+    def stored(name: str, columns: str) -> DataFrame:
+        expected = warehouse.spark.createDataFrame([], columns).limit(0)
+        return union_batches([warehouse.read_or_empty(f"gold.{name}", lambda: expected), expected])
+
+    return {name: stored(name, columns) for name, columns in _CHECKED_COLUMNS.items()}
+
+
+def gold_offences(gold: Mapping[str, DataFrame]) -> dict[str, Offence]:
+    """The offending rows of each check that a row can fail, by the check's name."""
+
+    def sharing_a_key(table: str) -> Offence:
+        keys = TABLE_KEYS[table]
+        shared = repeated_keys(gold[table], keys)
+        return Offence(table, join_on(gold[table], shared, keys, "left_semi", nulls_match=True))
+
+    def where(table: str, condition: str) -> Offence:
+        return Offence(table, gold[table].where(condition))
+
+    def orphans(table: str, reference: str, parent: str) -> Offence:
+        (key,) = TABLE_KEYS[parent]
+        rows = anti_join_keys(gold[table], gold[parent], {reference: key})
+        return Offence(table, rows, reference)
+
+    return {
+        "asset_duplicates": sharing_a_key("ativos"),
+        "work_order_duplicates": sharing_a_key("pedidos_operacao"),
+        "negative_days": where("eventos", "days_task_owner < 0"),
+        "incident_null_asset": where("eventos", "asset_id IS NULL"),
+        "company_null_name": where("empresa", "nome_empresa IS NULL"),
+        "incident_orphans": orphans("eventos", "asset_id", "ativos"),
+        "work_order_orphans": orphans("pedidos_operacao", "parentid", "eventos"),
+    }
+
+
+def check_stored_gold(warehouse: Warehouse) -> DataFrame:
     """Totals, uniqueness, ranges, nulls, orphans and distributions as ``(check, group, n)``."""
+    gold = stored_gold(warehouse)
+    stations, orders = gold["ativos"], gold["pedidos_operacao"]
 
     def count(rows: DataFrame) -> DataFrame:
         return rows.selectExpr("string(NULL) AS group_value", "count(*) AS n")
@@ -29,15 +89,10 @@ def gold_checks(
         group = F.col(name).cast("string").alias("group_value")
         return rows.groupBy(group).agg(F.count("*").alias("n"))
 
-    checks = {
-        "asset_total": count(stations),
+    checks = {name: count(offence.rows) for name, offence in gold_offences(gold).items()} | {
         "asset_duplicates": count(repeated_keys(stations, ["asset_id"])),
         "work_order_duplicates": count(repeated_keys(orders, ["case_id"])),
-        "negative_days": count(incidents.where("days_task_owner < 0")),
-        "incident_null_asset": count(incidents.where("asset_id IS NULL")),
-        "company_null_name": count(customers.where("nome_empresa IS NULL")),
-        "incident_orphans": count(anti_join_keys(incidents, stations, "asset_id")),
-        "work_order_orphans": count(anti_join_keys(orders, incidents, {"parentid": "case_id"})),
+        "asset_total": count(stations),
         "assets_by_country": count_by(stations, "country__c"),
         "assets_by_lot": count_by(stations, "lote"),
         "work_orders_by_status": count_by(orders, "status"),
@@ -45,18 +100,29 @@ def gold_checks(
     return stacked(checks, "check_name")
 
 
-def check_stored_gold(warehouse: Warehouse) -> DataFrame:
-    """``gold_checks`` on a warehouse; a table that was never written counts as empty."""
+def offending_keys(warehouse: Warehouse) -> DataFrame:
+    """One row per check and key that fails it, with the value to mend where there is one."""
 
-    def stored(table: str, columns: str) -> DataFrame:
-        return warehouse.read_or_empty(table, lambda: warehouse.spark.createDataFrame([], columns))
+    def keys_of(name: str, offence: Offence) -> DataFrame:
+        (key,) = TABLE_KEYS[offence.table]
+        days = F.col("days_task_owner") if name == "negative_days" else F.lit(None)
+        missing = F.col(offence.reference) if offence.reference else F.lit(None)
+        table = F.lit(offence.table).alias("table_name")
+        return offence.rows.groupBy(table, F.col(key).alias("row_key")).agg(
+            F.count("*").alias("n_rows"),
+            F.min(days.cast("double")).alias("days_task_owner"),
+            F.min(missing.cast("string")).alias("missing_id"),
+        )
 
-    return gold_checks(
-        stored("gold.ativos", "asset_id string, country__c string, lote bigint"),
-        stored("gold.eventos", "case_id string, asset_id string, days_task_owner double"),
-        stored("gold.pedidos_operacao", "case_id string, parentid string, status string"),
-        stored("gold.empresa", "nome_empresa string"),
-    )
+    offences = gold_offences(stored_gold(warehouse))
+    return stacked({name: keys_of(name, found) for name, found in offences.items()}, "check_name")
+
+
+def gold_check_offenders(
+    spark: SparkSession, source_dir: str, run_date: date = rules.REPORTING_DATE
+) -> DataFrame:
+    """Load both extracts in turn, and list the keys of the stored gold that fail a check."""
+    return offending_keys(load_both_extracts(spark, source_dir, run_date, _CHECKED_SUBJECTS))
 
 
 def check_gold_suite(
@@ -64,7 +130,7 @@ def check_gold_suite(
 ) -> DataFrame:
     """Load the station, company and case tables, and run all checks on their stored gold."""
     warehouse = Warehouse.scratch(spark)
-    run_medallion(source_dir, warehouse, run_date, subjects=("assets", "companies", "cases"))
+    run_medallion(source_dir, warehouse, run_date, subjects=_CHECKED_SUBJECTS)
     return check_stored_gold(warehouse)
 
 

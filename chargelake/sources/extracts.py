@@ -16,14 +16,20 @@ class Extracts:
 
     A missing or corrupt extract raises; it is never taken for an empty one. ``frames`` stand in
     for extracts of the same name, which is how jobs run on a change set or on another format.
+    ``files`` names the extracts that are stored under another name.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, frames: Mapping[str, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        frames: Mapping[str, DataFrame] | None = None,
+        files: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self._frames = dict(frames or {})
+        self._files = dict(files or {})
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -40,7 +46,7 @@ class Extracts:
 
     def all_fields(self, name: str, condition: Column | str | None = None) -> DataFrame:
         """Every field that an extract delivers. An absent or empty condition keeps every row."""
-        extract = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        extract = self.spark.read.parquet(f"{self.folder}/{self._files.get(name, name)}.parquet")
         if condition is None or (isinstance(condition, str) and not condition.strip()):
             return extract
         return extract.where(condition)
@@ -55,6 +61,10 @@ class Extracts:
 
     def with_cases(self, cases: DataFrame) -> "Extracts":
         """The same extracts with other rows in place of ``service_cases``."""
-        other = Extracts(self.spark, self.folder, {**self._frames, "service_cases": cases})
+        return self.with_frames(service_cases=cases)
+
+    def with_frames(self, **frames: DataFrame) -> "Extracts":
+        """The same extracts with other rows in place of the named ones."""
+        other = Extracts(self.spark, self.folder, self._frames | frames, self._files)
         other._opened = self._opened
         return other

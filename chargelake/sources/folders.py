@@ -1,5 +1,7 @@
 """Listing and marking folders on any file system that Spark can write to."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -14,8 +16,12 @@ class Folders:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme and authority, as the catalog needs it."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def uri(self, path: str) -> str:
-        """The path with its scheme and authority, as readers other than Spark need it."""
+        """The absolute path with special characters escaped, for readers other than Spark."""
         return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
 
     def file_size(self, path: str) -> int:
@@ -30,10 +36,15 @@ class Folders:
         entries = self._files.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def create(self, folder: str) -> None:
-        """Create a folder and its parents where they are absent."""
-        self._files.mkdirs(self._path(folder))
-
-    def touch(self, path: str) -> None:
-        """Create an empty file; an existing one is an error."""
-        self._files.create(self._path(path), False).close()
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, which appears whole or not at all. An existing one is an error."""
+        draft = self._path(f"{path}.draft")
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if self.exists(path) or not self._files.rename(draft, self._path(path)):
+            raise FileExistsError(path)

@@ -1,7 +1,8 @@
 """The fields wanted from each source extract, and their declared types.
 
-These are wish lists of the CRM's field names, in the column order of the business tables. An
-extract may lack any field that a job does not depend on.
+These are wish lists of the CRM's field names, in the column order of the business tables. Those
+tables can be built without any field but the record ids, the keys that tie an extract to the one
+above it, and the fields that decide the scope. To go on without these would lose rows unnoticed.
 """
 
 from pyspark.sql.types import (
@@ -135,6 +136,11 @@ EXTRACT_SCHEMAS = {
     "crm_labels": _declare(["id", "object_name", "name"]),
 }
 
+# The files of a second extract of stations and hardware. All other tables serve both.
+LATER_FILES = {
+    name: f"{name}_later" for name in ("assets", "technical_controls", "equipment", "plugs")
+}
+
 # The objects that query responses deliver, and the fields of their records.
 EQUIPMENT_OBJECT = "Equipment__c"
 PLUG_OBJECT = "Plug__c"

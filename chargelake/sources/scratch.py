@@ -1,8 +1,5 @@
 """Working folders on storage that every executor can reach and that outlives any of them."""
 
-import atexit
-import shutil
-import tempfile
 from typing import Any
 from uuid import uuid4
 
@@ -12,17 +9,18 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder, or without one, a folder in its SQL warehouse.
+
+    On a cluster that warehouse must not be on a machine's own disk.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    own_folder = tempfile.mkdtemp(prefix="chargelake-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return f"{warehouse}/chargelake_scratch"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

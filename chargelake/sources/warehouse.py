@@ -1,39 +1,24 @@
-"""Named tables as plain Parquet folders.
+"""The tables that jobs write, which any tool on the same catalog can open by name.
 
-Parquet cannot be merged into, and overwriting it in place loses the table if the job dies. So a
-table ``layer.name`` is a folder of numbered loads, each written once and published by an empty
-marker file::
-
-    bronze/eventos/table_load=000001/   _SNAPSHOT   all rows
-    bronze/eventos/table_load=000002/   _BATCH      rows that replace those with the same key
-
-Reading takes the newest snapshot and applies the batches after it. An upsert thus writes only its
-batch, and a write that stops halfway is never seen. A table has one writer at a time. Nothing is
-ever removed: ``superseded`` lists the folders that a retention policy may expire.
+Jobs address a table as ``layer.name``. In the catalog each layer is a database and bronze tables
+have a prefix, so by default SQL sees ``bronze.sf_eventos`` and ``gold.eventos``. A name always
+shows the table's current rows, upserts merged. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chargelake.functions.names import quoted
 from chargelake.operators.casting import align_to_schema
 from chargelake.operators.filters import has_keys
-from chargelake.operators.merging import (
-    reject_repeated_keys,
-    replace_groups,
-    settle_repeated_keys,
-    union_batches,
-)
+from chargelake.operators.merging import reject_repeated_keys, settle_repeated_keys
 from chargelake.operators.ranking import Order
 from chargelake.sources.folders import Folders
-from chargelake.sources.scratch import new_folder, write_measured
-
-_LOAD = "table_load"
-_REMOVED = "_removed"
-_SNAPSHOT, _BATCH, _DROPPED = "_SNAPSHOT", "_BATCH", "_DROPPED"
+from chargelake.sources.scratch import materialize_measured, new_folder
+from chargelake.sources.tables import MERGING_FORMATS, FileTable, MergingTable, create_database
 
 
 class MissingTableError(LookupError):
@@ -41,77 +26,80 @@ class MissingTableError(LookupError):
 
 
 class Warehouse:
-    """The tables under one root folder; after ``max_batches`` upserts a table is rewritten."""
+    """The tables under one root folder.
+
+    ``databases`` names the database of a layer; any other layer's is its own name after the
+    ``database_prefix``. Tables of plain files that take upserts are laid out in ``n_buckets``
+    buckets, by default one per core of the session that first writes them.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, max_batches: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        databases: Mapping[str, str] | None = None,
+        database_prefix: str = "",
+        bronze_prefix: str = "sf_",
+        table_format: str = "parquet",
+        n_buckets: int | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.max_batches = max_batches
         self._folders = Folders(spark, self.root)
-        self._schemas: dict[str, StructType] = {}
+        self._location = self._folders.absolute(self.root)
+        self._databases = dict(databases or {})
+        self._database_prefix = database_prefix
+        self._bronze_prefix = bronze_prefix
+        self._format = table_format
+        self._n_buckets = n_buckets or spark.sparkContext.defaultParallelism
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the session's shared folder."""
-        return cls(spark, new_folder(spark, "warehouse"))
+        """A new, empty warehouse in the session's shared folder, with databases of its own."""
+        prefix = f"scratch_{uuid4().hex[:12]}_"
+        return cls(spark, new_folder(spark, "warehouse"), database_prefix=prefix)
+
+    def name_of(self, table: str) -> str:
+        """The table's name in SQL."""
+        layer, name = table.split(".")
+        prefix = self._bronze_prefix if layer == "bronze" else ""
+        return f"{self._database(layer)}.{quoted(prefix + name)}"
 
     def create_layers(self, layers: Sequence[str]) -> None:
-        """Create the layers that are absent."""
+        """Create the layers' databases where they are absent."""
         for layer in layers:
-            self._folders.create(f"{self.root}/{layer}")
+            create_database(self.spark, self._database(layer), f"{self._location}/{layer}")
 
-    def tables(self) -> list[str]:
-        """The names of all stored tables."""
-        return [table for table in self._ever_written() if self.exists(table)]
+    def attach(self) -> list[str]:
+        """Enter all tables of plain files in a catalog that lacks them, and list them."""
+        tables = [table for table in self._ever_written() if self.exists(table)]
+        for table in tables:
+            self.read(table)
+        return tables
 
     def exists(self, table: str) -> bool:
         """Whether the table is stored."""
-        return bool(self._live_loads(table))
+        return self._table(table).exists()
 
     def read(self, table: str) -> DataFrame:
-        """The table as it is now; later writes do not change the returned rows."""
-        loads = self._live_loads(table)
-        if not loads:
+        """The table, opened by its name."""
+        if not self.exists(table):
             raise MissingTableError(f"{table} is not stored under {self.root}")
-        snapshot, *batches = loads
-        rows = self._read_load(snapshot)
-        if not batches:
-            return rows
-        schema = self._schema(batches[0])
-        keys = _keys_of(schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._folder(table))
-        changes = reader.parquet(*batches)
-        newest = changes if len(batches) == 1 else _from_newest_load(changes, keys)
-        surviving = newest.where(~F.col(_REMOVED)).drop(_REMOVED, _LOAD)
-        return replace_groups(rows, surviving, keys, listed=changes)
+        return self._table(table).read()
 
     def read_or_empty(self, table: str, like: Callable[[], DataFrame]) -> DataFrame:
         """The table, or if it is absent, no rows in the columns of what ``like`` builds."""
-        return self.read(table) if self.exists(table) else like().limit(0)
+        return self._table(table).read() if self.exists(table) else like().limit(0)
 
-    def register_views(self) -> None:
-        """Create a database per layer in the session's catalog, with a view of each table as it is.
+    def overwrite(
+        self, table: str, rows: DataFrame, keys: Sequence[str] = (), unless_empty: bool = False
+    ) -> int:
+        """Replace the table's rows and schema, and return the number of rows.
 
-        ``SELECT * FROM gold.eventos`` then works. Register again after the tables have changed.
+        ``keys`` are those by which the table is going to be merged into.
         """
-        for table in self.tables():
-            snapshot, *batches = self._live_loads(table)
-            rows = f"SELECT * FROM parquet.{quoted(snapshot)}"
-            for path in batches:
-                batch, keys = f"parquet.{quoted(path)}", map(quoted, _keys_of(self._schema(path)))
-                same_key = " AND ".join(f"stored.{key} = batch.{key}" for key in keys)
-                rows = f"""SELECT * FROM ({rows}) stored ANTI JOIN {batch} batch ON {same_key}
-                    UNION ALL SELECT * EXCEPT ({_REMOVED}) FROM {batch} WHERE NOT {_REMOVED}"""
-            layer, name = map(quoted, table.split("."))
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {rows}")
-
-    def overwrite(self, table: str, rows: DataFrame, unless_empty: bool = False) -> int:
-        """Replace the table's rows and schema, and return the number of rows."""
-        path, n_rows = self._write_load(table, rows)
-        if n_rows or not unless_empty:
-            self._folders.touch(f"{path}/{_SNAPSHOT}")
-        return n_rows
+        return self._table(table).write(rows, keys, lambda _, n: bool(n) or not unless_empty)
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Overwrite the table and return it as stored."""
@@ -119,117 +107,82 @@ class Warehouse:
         return self.read(table)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], order: Order = ()) -> int:
-        """Replace or insert rows by key, and return how many were written.
+        """Replace or insert rows by key, store the merged table, and return the rows' number.
 
-        The rows create the table if it is absent, and are otherwise fitted to its schema. A key
-        with a null never matches. Rows that share a key cannot be merged unless ``order`` says
-        which comes first.
+        The rows create the table if it is absent and there are any, and are otherwise fitted to its
+        schema. A key with a null never matches. Rows that share a key are refused unless ``order``
+        says which comes first.
         """
-        if order:
-            rows = settle_repeated_keys(rows, keys, order)
-        return self._add_batch(table, rows, keys, check_keys=not order)
+
+        def approve(batch: DataFrame, n_rows: int) -> bool:
+            if n_rows and not order:
+                reject_repeated_keys(batch, keys)
+            return bool(n_rows)
+
+        rows = settle_repeated_keys(rows, keys, order) if order else rows
+        if not self.exists(table):
+            return self._table(table).write(rows, _spelled(rows, keys), approve)
+        batch, n_rows = self._fitted(table, rows)
+        if approve(batch, n_rows):
+            self._merge(table, batch, keys)
+        return n_rows
 
     def replace(
         self, table: str, rows: DataFrame, keys: Sequence[str], listed: DataFrame | None = None
     ) -> int:
         """Like ``upsert`` for whole groups of rows; ``listed`` keys without rows are removed."""
-        return self._add_batch(table, rows, keys, listed=listed)
+        if not self.exists(table):
+            return self.overwrite(table, rows, _spelled(rows, keys))
+        batch, n_rows = self._fitted(table, rows)
+        if n_rows or listed is not None:
+            self._merge(table, batch, keys, listed)
+        return n_rows
 
     def drop(self, table: str) -> None:
         """Make the table absent. Its files stay until they are expired."""
-        self._folders.touch(f"{self._next_load(table)}/{_DROPPED}")
+        if self.exists(table):
+            self._table(table).drop()
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, oldest first, which is the order to expire them."""
-        tables = self._ever_written()
-        live = {path for table in tables for path in self._live_loads(table)}
-        return [
-            path for table in tables for path in self._all_loads(table)[:-1] if path not in live
-        ]
-
-    def _add_batch(
-        self,
-        table: str,
-        rows: DataFrame,
-        keys: Sequence[str],
-        listed: DataFrame | None = None,
-        check_keys: bool = False,
-    ) -> int:
-        loads = self._live_loads(table)
-        if not loads:
-            return self.overwrite(table, rows)
-        batch = align_to_schema(rows, self._schema(loads[0])).withColumn(_REMOVED, F.lit(False))
-        keys = batch.select(*map(quoted, keys)).columns
+        return [path for table in self._ever_written() for path in self._table(table).superseded()]
+
+    def _fitted(self, table: str, rows: DataFrame) -> tuple[DataFrame, int]:
+        """A batch in the table's schema, computed once, and its size."""
+        fitted = align_to_schema(rows, self._table(table).read().schema)
+        batch, size = materialize_measured(fitted, "batch", n_rows=F.count("*"))
+        return batch, size["n_rows"]
+
+    def _merge(
+        self, table: str, batch: DataFrame, keys: Sequence[str], listed: DataFrame | None = None
+    ) -> None:
+        keys = _spelled(batch, keys)
+        gone = batch.select(*map(quoted, keys))
         if listed is not None:
-            batch = union_batches([batch, listed.select(*keys, F.lit(True).alias(_REMOVED))])
-
-        other_keys = len(loads) > 1 and _keys_of(self._schema(loads[1])) != keys
-        if other_keys or len(loads) > self.max_batches:
-            self.overwrite(table, self.read(table))
-        path, n_rows = self._write_load(table, batch.withMetadata(_REMOVED, {"keys": keys}))
-        if n_rows:
-            if check_keys:
-                reject_repeated_keys(self._read_load(path), keys)
-            self._folders.touch(f"{path}/{_BATCH}")
-        return n_rows
+            gone = gone.union(listed.select(*map(quoted, keys)))
+        self._table(table).merge(batch, gone.where(has_keys(keys)).distinct(), keys)
 
-    def _write_load(self, table: str, rows: DataFrame) -> tuple[str, int]:
-        path = self._next_load(table)
-        n_rows = write_measured(rows, path, n_rows=F.count("*"))["n_rows"]
-        self._schemas[path] = rows.schema
-        return path, n_rows
+    def _table(self, table: str) -> FileTable | MergingTable:
+        layer, name = table.split(".")
+        named = (self.spark, self._database(layer), self.name_of(table), self._format)
+        if self._format in MERGING_FORMATS:
+            return MergingTable(*named)
+        return FileTable(*named, self._folders, f"{self._location}/{layer}/{name}", self._n_buckets)
 
-    def _read_load(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self._schema(path)).parquet(path)
-
-    def _schema(self, path: str) -> StructType:
-        if path not in self._schemas:
-            self._schemas[path] = self.spark.read.parquet(path).schema
-        return self._schemas[path]
+    def _database(self, layer: str) -> str:
+        return quoted(self._databases.get(layer, self._database_prefix + layer))
 
     def _ever_written(self) -> list[str]:
+        layers = [] if self._format in MERGING_FORMATS else self._folders.children(self.root)
         return [
             f"{layer}.{name}"
-            for layer in self._folders.children(self.root)
+            for layer in layers
             for name in self._folders.children(f"{self.root}/{layer}")
+            if "." not in layer + name
         ]
 
-    def _folder(self, table: str) -> str:
-        return f"{self.root}/{table.replace('.', '/')}"
-
-    def _all_loads(self, table: str) -> list[str]:
-        folder = self._folder(table)
-        names = [name for name in self._folders.children(folder) if name.startswith(f"{_LOAD}=")]
-        return [f"{folder}/{name}" for name in sorted(names, key=_load_number)]
-
-    def _next_load(self, table: str) -> str:
-        number = max(map(_load_number, self._all_loads(table)), default=0) + 1
-        return f"{self._folder(table)}/{_LOAD}={number:06d}"
-
-    def _live_loads(self, table: str) -> list[str]:
-        """The newest snapshot and the batches after it; nothing if the table is absent."""
-        batches: list[str] = []
-        for path in reversed(self._all_loads(table)):
-            if self._folders.exists(f"{path}/{_SNAPSHOT}"):
-                return [path, *reversed(batches)]
-            if self._folders.exists(f"{path}/{_BATCH}"):
-                batches.append(path)
-            elif self._folders.exists(f"{path}/{_DROPPED}"):
-                break
-        return []
-
-
-def _load_number(path: str) -> int:
-    return int(path.rpartition("=")[2])
-
-
-def _keys_of(batch_schema: StructType) -> list[str]:
-    return batch_schema[_REMOVED].metadata["keys"]
-
 
-def _from_newest_load(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's rows in the last batch that names it, and all rows without a complete key."""
-    complete = has_keys(keys)
-    age = F.rank().over(Window.partitionBy(*map(quoted, keys)).orderBy(F.desc(_LOAD)))
-    newest = changes.where(complete).withColumn("_age", age).where("_age = 1").drop("_age")
-    return newest.union(changes.where(~complete))
+def _spelled(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The keys as the rows spell them. An absent one raises."""
+    names = {name.lower(): name for name in rows.columns}
+    return [names[key.lower()] for key in rows.select(*map(quoted, keys)).columns]

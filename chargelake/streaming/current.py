@@ -1,4 +1,7 @@
-"""Streams that keep a table of current rows: cases, incident holders and plugs."""
+"""Streams that keep a table of current rows: cases, incident holders and plugs.
+
+The tables are bucketed by their keys, so a batch shuffles only its own rows and those it touches.
+"""
 
 from datetime import date
 from functools import partial
@@ -18,14 +21,15 @@ from chargelake.entities.ownership import (
 from chargelake.entities.versions import MODIFIED
 from chargelake.functions.parsing import read_time
 from chargelake.operators.columns import select_existing
-from chargelake.operators.joins import semi_join_keys
-from chargelake.operators.merging import distinct_keys, newer_than_stored, replace_groups
+from chargelake.operators.joins import join_batch, join_on
+from chargelake.operators.merging import distinct_keys, newer_than_stored
 from chargelake.plans.corrections import PLUG_COLUMNS
 from chargelake.plans.ingest import quarantine_unsound
 from chargelake.session import side_by_side
 from chargelake.sources.extracts import Extracts
 from chargelake.sources.responses import responses_for, typed_records
 from chargelake.sources.schemas import PLUG_OBJECT
+from chargelake.sources.scratch import materialize, materialize_measured
 from chargelake.sources.warehouse import Warehouse
 from chargelake.streaming.feed import replay
 
@@ -50,7 +54,7 @@ def _extracted_cases(source: Extracts) -> DataFrame:
 
 def start_cases(source: Extracts, warehouse: Warehouse) -> None:
     """Store the table that ``keep_cases_current`` maintains, as of the full extract."""
-    warehouse.overwrite(CASES, _extracted_cases(source))
+    warehouse.overwrite(CASES, _extracted_cases(source), ["id"])
 
 
 def keep_cases_current(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -79,8 +83,8 @@ def start_holders(source: Extracts, warehouse: Warehouse, run_date: date) -> Non
     """Store the tables that ``keep_holders_current`` maintains, as of the full extract."""
     inputs = select_existing(_extracted_cases(source), _HOLDER_FIELDS)
     held = held_incidents(source, run_date).select("case_id", "asset_id", "status", *HOLDER_COLUMNS)
-    tables = {HOLDER_INPUTS: inputs, HOLDERS: held}
-    side_by_side(source.spark, [partial(warehouse.overwrite, *table) for table in tables.items()])
+    tables = [(HOLDER_INPUTS, inputs, ["id"]), (HOLDERS, held, ["case_id"])]
+    side_by_side(source.spark, [partial(warehouse.overwrite, *table) for table in tables])
 
 
 def keep_holders_current(
@@ -92,22 +96,22 @@ def keep_holders_current(
     then still finds the old parents.
     """
 
-    def reassign(current: DataFrame, touched: DataFrame) -> DataFrame:
-        cases, children = (
-            source.with_cases(semi_join_keys(current, touched, {key: "case_id"}))
-            for key in ("id", "parentid")
-        )
-        orders = responsible_orders(children)
-        return assign_task_owner(owned_incidents(cases, run_date), orders, run_date)
-
     def update(batch: DataFrame, _batch_id: int) -> None:
         stored = warehouse.read(HOLDER_INPUTS)
         newer = newer_than_stored(batch.select(*stored.columns), stored, "id", _case_version())
-        newer = warehouse.store("staging.newer_cases", newer)
-        both_versions = newer.union(semi_join_keys(stored, newer, "id"))
-        touched = distinct_keys(both_versions, ["id", "parentid"], "case_id")
-        touched = warehouse.store("staging.touched_cases", touched)
-        held = reassign(replace_groups(stored, newer, ["id"]), touched)
+        newer = materialize(newer, "newer-cases")
+        replaced, kept = (
+            join_on(stored, newer, "id", how, skewed=False) for how in ("left_semi", "left_anti")
+        )
+        touched = distinct_keys(newer.union(replaced), ["id", "parentid"], "case_id")
+        touched, size = materialize_measured(touched, "touched-cases", n_rows=F.count("*"))
+        cases, children = (
+            join_batch(kept.union(newer), touched, size["n_rows"], {key: "case_id"})
+            for key in ("id", "parentid")
+        )
+        incidents = owned_incidents(source.with_cases(cases), run_date)
+        orders = responsible_orders(source.with_cases(children))
+        held = assign_task_owner(incidents, orders, run_date)
         warehouse.replace(HOLDERS, held, ["case_id"], listed=touched)
         warehouse.replace(HOLDER_INPUTS, newer, ["id"])
 
@@ -135,7 +139,7 @@ def keep_plugs_current(responses: DataFrame, warehouse: Warehouse) -> DataStream
     """Merge the plugs of sound responses into a table, and quarantine the other responses."""
 
     def merge(batch: DataFrame) -> None:
-        records = warehouse.store("staging.plug_records", _plug_rows(batch).dropna(subset="id"))
+        records = materialize(_plug_rows(batch).dropna(subset="id"), "plug-records")
         stored = warehouse.read_or_empty(PLUGS, lambda: records)
         delivered = F.struct("response_id", "record_no")
         warehouse.replace(PLUGS, newer_than_stored(records, stored, "id", delivered), ["id"])

@@ -8,16 +8,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chargelake.entities.versions import MODIFIED
 from chargelake.functions.parsing import read_time
-from chargelake.functions.times import MICROS_PER_HOUR, hours_between, time_slot
-from chargelake.operators.joins import join_on
+from chargelake.functions.times import MICROS_PER_HOUR, hours_between, time_slot, utc_day
+from chargelake.operators.joins import join_batch, join_on
 from chargelake.operators.ordered import OrderedGroups
 from chargelake.sources.extracts import Extracts
+from chargelake.sources.scratch import materialize_measured, new_folder
 from chargelake.sources.warehouse import Warehouse
 from chargelake.streaming.feed import replay
 
 FEED_LAG = "gold.feed_lag"
 BURSTS = "gold.activity_bursts"
-ACTIVITIES = "control.station_activities"
+
+_BURST_KEY = ("assetid", "first_at")
 
 
 def watch_feed_lag(
@@ -96,29 +98,49 @@ def _redo_from(batch: DataFrame, bursts: DataFrame, reach_hours: int) -> DataFra
     """
     reach = F.make_dt_interval(hours=F.lit(reach_hours))
     touched = batch.groupBy("assetid").agg((F.min("at") - reach).alias("since"))
-    reached = join_on(bursts, touched, "assetid", "inner").where("last_at >= since")
-    starts = touched.union(reached.select("assetid", "first_at"))
+    touched, size = materialize_measured(touched, "touched-stations", n_rows=F.count("*"))
+    on_touched = join_batch(bursts, touched, size["n_rows"], "assetid", "inner")
+    starts = touched.union(on_touched.where("last_at >= since").select("assetid", "first_at"))
     return starts.groupBy("assetid").agg(F.min("since").alias("since"))
 
 
 def watch_bursts(
-    changes: DataFrame, warehouse: Warehouse, gap_hours: int = 6, min_activities: int = 5
+    changes: DataFrame,
+    warehouse: Warehouse,
+    log_dir: str,
+    gap_hours: int = 6,
+    min_activities: int = 5,
 ) -> DataStreamWriter:
-    """Redo the bursts that a batch can reach, as a late activity may extend one or unite two."""
-    bursts_of = partial(find_bursts, gap_hours=gap_hours, min_activities=min_activities)
+    """Redo the bursts that a batch can reach, as a late activity may extend one or unite two.
+
+    Activities are appended to a log with a folder per day, of which a batch reads only the days
+    that it reaches. Repeats are dropped on reading, so a batch may be delivered again.
+    """
+
+    def bursts_of(activities: DataFrame) -> DataFrame:
+        distinct = activities.select("assetid", "id", "at").distinct()
+        return find_bursts(distinct, gap_hours, min_activities)
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        warehouse.replace(ACTIVITIES, batch.distinct(), batch.columns)
+        dated = batch.withColumn("day", utc_day("at"))
+        dated.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(log_dir)
+        logged = warehouse.spark.read.schema(dated.schema).parquet(log_dir)
         if not warehouse.exists(BURSTS):
-            warehouse.overwrite(BURSTS, bursts_of(warehouse.read(ACTIVITIES)))
+            warehouse.overwrite(BURSTS, bursts_of(logged), _BURST_KEY)
             return
-        redo = _redo_from(batch, warehouse.read(BURSTS), gap_hours * min_activities)
-        redo = warehouse.store("staging.bursts_to_redo", redo)
+        bursts = warehouse.read(BURSTS)
+        redo, extent = materialize_measured(
+            _redo_from(batch, bursts, gap_hours * min_activities),
+            "bursts-to-redo",
+            n_rows=F.count("*"),
+            first_day=F.min(utc_day("since")),
+        )
+        reached = logged.where(F.col("day") >= F.lit(extent["first_day"]))
         recent, outdated = (
-            join_on(warehouse.read(table), redo, "assetid", "inner").where(f"{time} >= since")
-            for table, time in ((ACTIVITIES, "at"), (BURSTS, "first_at"))
+            join_batch(rows, redo, extent["n_rows"], "assetid", "inner").where(f"{time} >= since")
+            for rows, time in ((reached, "at"), (bursts, "first_at"))
         )
-        warehouse.replace(BURSTS, bursts_of(recent), ["assetid", "first_at"], listed=outdated)
+        warehouse.replace(BURSTS, bursts_of(recent), _BURST_KEY, listed=outdated)
 
     activities = changes.select("assetid", "id", read_time(MODIFIED).alias("at")).dropna()
     return activities.writeStream.foreachBatch(update)
@@ -128,5 +150,6 @@ def stream_activity_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stations with bursts of case activity, such as flapping alarms, from the streamed feed."""
     warehouse = Warehouse.scratch(spark)
     feed = Extracts(spark, source_dir)["case_changes"].select("batch_no", "assetid", "id", MODIFIED)
-    replay(feed, "batch_no", partial(watch_bursts, warehouse=warehouse))
+    log_dir = new_folder(spark, "activities")
+    replay(feed, "batch_no", partial(watch_bursts, warehouse=warehouse, log_dir=log_dir))
     return warehouse.read(BURSTS)

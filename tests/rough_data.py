@@ -7,6 +7,7 @@ dangling keys and parent loops are common, and one key of each link holds a thir
 
 import json
 import random
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from chargelake import rules
-from chargelake.sources.schemas import EXTRACT_SCHEMAS
+from chargelake.sources.schemas import EXTRACT_SCHEMAS, LATER_FILES
 from tests.support import sample_dir
 
 UNREADABLE_TIMES = [
@@ -59,7 +60,7 @@ SIZES = {"A": 70, "C": 900, "K": 40, "T": 150, "E": 560, "P": 600, "O": 30}
 
 def write_extracts(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write all extracts in the sample's schemas; what is not given is empty or null."""
-    for name in EXTRACT_SCHEMAS:
+    for name in (*EXTRACT_SCHEMAS, *LATER_FILES.values()):
         schema = pq.read_schema(f"{sample_dir('sf0.001')}/{name}.parquet")
         pq.write_table(
             pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet"
@@ -73,7 +74,7 @@ class RoughExtracts(random.Random):
     def tables(self) -> dict[str, list[dict]]:
         """The rows by extract name."""
         cases = [self.case(n) for n in range(SIZES["C"])]
-        return {
+        first = {
             "assets": [self.asset(n) for n in range(SIZES["A"])],
             "service_cases": cases,
             "case_changes": self.changes(cases),
@@ -89,6 +90,15 @@ class RoughExtracts(random.Random):
             "api_responses": [self.response(n) for n in range(110)],
             "crm_labels": self.labels(),
         }
+        draws = (self.asset, self.control, self.device, self.plug)
+        return first | {
+            file: self.second_extract(first[name], draw)
+            for (name, file), draw in zip(LATER_FILES.items(), draws)
+        }
+
+    def second_extract(self, rows: list[dict], draw: Callable[[int], dict]) -> list[dict]:
+        kept = [self.one(row, draw(number)) for number, row in enumerate(rows) if number % 19 != 18]
+        return [*kept, draw(len(rows)), draw(len(rows) + 1)]
 
     def one(self, *options: object) -> object:
         return self.choice(options)

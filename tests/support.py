@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chargelake.sources.schemas import EXTRACT_SCHEMAS
+from chargelake.sources.schemas import EXTRACT_SCHEMAS, LATER_FILES
 
 
 def sample_dir(name: str) -> str:
@@ -61,7 +61,7 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence] | DataFrame) ->
 def run_sql(statement: str, source_dir: str) -> pa.Table:
     """The result of a DuckDB statement over a folder of extracts."""
     with duckdb.connect() as connection:
-        for name in EXTRACT_SCHEMAS:
+        for name in (*EXTRACT_SCHEMAS, *LATER_FILES.values()):
             path = Path(source_dir) / f"{name}.parquet"
             if path.exists():
                 connection.read_parquet(str(path)).create_view(name)

@@ -34,6 +34,8 @@ def test_times_are_readable_in_two_forms_only(spark, configure, zone):
         "2024-03-09T14:05:00.250+0000": utc("2024-03-09T14:05:00.250"),
         "2024-03-09T00:30:00.000+0100": utc("2024-03-08T23:30"),
         "2024-02-29T23:00:00.000-0530": utc("2024-03-01T04:30"),
+        "2024-03-09T20:00:00.000+1900": utc("2024-03-09T01:00"),
+        "2024-03-09T00:00:00.000-4830": utc("2024-03-11T00:30"),
     }
     unreadable = ["", "n/d", "2023-02-30", "2024", "2024-03-09 14:05", "2024-03-09\n", None]
     assert_maps(spark, read_time(VALUE), readable | dict.fromkeys(unreadable))

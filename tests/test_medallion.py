@@ -11,16 +11,19 @@ from chargelake.cli import main
 from chargelake.crosscheck import statement
 from chargelake.entities.cases import work_order_cases
 from chargelake.entities.ownership import HOLDER_COLUMNS, held_incidents
+from chargelake.entities.symptoms import parent_symptoms
 from chargelake.entities.versions import MODIFIED, case_versions, last_modified, newest_versions
 from chargelake.functions.parsing import read_time
 from chargelake.plans.feeds import feeds_for, publish_feeds
 from chargelake.plans.layers import LAYERS, type_by_name
 from chargelake.plans.marks import SyncLog
-from chargelake.plans.medallion import JOB, SUBJECTS, TABLE_KEYS, run_medallion
+from chargelake.plans.medallion import JOB, SUBJECTS, TABLE_KEYS, backfill_stations, run_medallion
+from chargelake.plans.reruns import scope_changes
 from chargelake.plans.sync import sync_cases
 from chargelake.quality.audits import audit_layers
 from chargelake.rules import REPORTING_DATE
 from chargelake.sources.extracts import Extracts
+from chargelake.sources.schemas import LATER_FILES
 from chargelake.sources.warehouse import Warehouse
 from tests.rough_data import write_extracts
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of, utc
@@ -39,10 +42,16 @@ class StoppingWarehouse(Warehouse):
         super().__init__(warehouse.spark, warehouse.root)
         self.stop_at = stop_at
 
-    def _write_load(self, table, rows):
+    def overwrite(self, table, *args, **kwargs):
+        return super().overwrite(self.unless_stopped(table), *args, **kwargs)
+
+    def upsert(self, table, *args, **kwargs):
+        return super().upsert(self.unless_stopped(table), *args, **kwargs)
+
+    def unless_stopped(self, table: str) -> str:
         if table == self.stop_at:
             raise Stop(table)
-        return super()._write_load(table, rows)
+        return table
 
 
 def copy_of(warehouse: Warehouse, folder: Path) -> Warehouse:
@@ -69,7 +78,7 @@ def updated(loaded, rough, tmp_path_factory) -> Warehouse:
 
 
 def test_the_first_run_writes_27_tables_and_the_mark(spark, rough, loaded):
-    assert {f"{layer}.{table}" for layer in LAYERS for table in TABLE_KEYS} <= set(loaded.tables())
+    assert {f"{layer}.{table}" for layer in LAYERS for table in TABLE_KEYS} <= set(loaded.attach())
     assert SyncLog(loaded, JOB).mark() == last_modified(Extracts(spark, rough)["service_cases"])
     bronze, silver = (dict(loaded.read(f"{layer}.equipamentos_me").dtypes) for layer in LAYERS[:2])
     assert (bronze["location__c"], bronze["_ingestion_timestamp"]) == ("string", "timestamp")
@@ -158,17 +167,58 @@ def test_an_unreadable_source_fails_the_run_and_sets_no_mark(rough, warehouse, t
     assert SyncLog(warehouse, JOB).mark() is None
 
 
-def test_a_sync_loads_everything_when_its_table_is_lost(spark, warehouse):
-    def delivery(*days: int):
+@pytest.mark.parametrize(
+    "lost, counts", [("bronze.cases", (0, 4, 0, 4)), ("control.bronze_cases_syncs", (0, 2, 2, 4))]
+)
+def test_a_sync_loads_everything_when_its_table_or_mark_is_lost(spark, warehouse, lost, counts):
+    def cases(*days: int):
         return frame(spark, "id int, lastmodifieddate string", [(d, f"2026-06-0{d}") for d in days])
 
-    sync_cases(warehouse, "bronze.cases", delivery(5), 0)
-    sync_cases(Warehouse(spark, warehouse.root), "bronze.cases", delivery(3, 5, 6), 1)
+    sync_cases(warehouse, "bronze.cases", cases(5), 0, cases(5))
+    sync_cases(Warehouse(spark, warehouse.root), "bronze.cases", cases(3, 6), 1, cases(3, 5, 6))
     assert_rows(warehouse.read("bronze.cases").select("id"), [(5,), (6,)])
-    warehouse.drop("bronze.cases")
-    sync_cases(warehouse, "bronze.cases", delivery(3), 2)
-    assert_rows(warehouse.read("bronze.cases").select("id"), [(3,)])
-    assert SyncLog(warehouse, "bronze_cases").mark() == utc("2026-06-06T00:00")
+    warehouse.drop(lost)
+    sync_cases(warehouse, "bronze.cases", cases(2), 2, cases(2, 3, 5, 6))
+    assert_rows(warehouse.read("bronze.cases"), cases(2, 3, 5, 6))
+    last = SyncLog(warehouse, "bronze_cases").last()
+    assert (last.n_skipped, last.n_inserted, last.n_updated, last.n_stored) == counts
+    assert last.mark_after == utc("2026-06-06T00:00")
+
+
+@pytest.mark.parametrize(
+    "lost",
+    [
+        ["bronze.eventos"],
+        ["bronze.sintomas_eventos_pai"],
+        ["bronze.eventos", "bronze.sintomas_eventos_pai"],
+        ["control.case_links"],
+    ],
+)
+def test_every_incident_has_its_parents_symptom_after_a_loss(spark, rough, loaded, tmp_path, lost):
+    warehouse, source = copy_of(loaded, tmp_path), Extracts(spark, rough)
+    for table in lost:
+        warehouse.drop(table)
+    run_medallion(rough, warehouse, REPORTING_DATE, **CASES_ONLY)
+    newest = newest_versions(case_versions(source))
+    children = newest.selectExpr("id AS case_id", "parentid")
+    stored = children.join(warehouse.read("gold.eventos"), "case_id", "left_semi")
+    expected = parent_symptoms(stored, source.with_cases(newest))
+    assert_rows(warehouse.read("gold.sintomas_eventos_pai"), expected)
+
+
+def test_a_backfill_can_be_repeated_and_moves_no_mark(spark, rough, loaded, tmp_path):
+    warehouse, later = copy_of(loaded, tmp_path), Extracts(spark, rough, files=LATER_FILES)
+    entered = scope_changes(Extracts(spark, rough), later).where("scope_change = 'entered'")
+    reports = backfill_stations(later, warehouse, entered, REPORTING_DATE)
+    assert {report.table.split(".")[1] for report in reports} == set(SUBJECTS["cases"])
+    n_incidents = warehouse.read("gold.eventos").count()
+    assert warehouse.read("gold.sintomas_eventos_pai").count() == n_incidents
+    assert n_incidents > loaded.read("gold.eventos").count()
+
+    again = copy_of(warehouse, tmp_path / "again")
+    backfill_stations(later, again, entered, REPORTING_DATE)
+    assert_same_case_tables(again, warehouse)
+    assert SyncLog(again, JOB).mark() == SyncLog(loaded, JOB).mark()
 
 
 def test_the_audit_carries_on_past_missing_and_corrupt_tables(loaded, tmp_path):
@@ -200,11 +250,15 @@ def test_the_command_line_loads_checks_and_queries(rough, warehouse, capsys):
     assert "assets_by_lot" in output_of("check")
     assert "gold.eventos is missing" in output_of("feeds", "--only", "repeats")
     assert "tomadas_me" in output_of("audit")
+    assert "missing_id" in output_of("offenders")
+    assert '"lote":' in output_of("preview", "gold.ativos")
+    assert "_source_system" in output_of("describe", "bronze.ativos")
     assert "pt_PT" in output_of("sql", "SELECT country__c, count(*) FROM gold.ativos GROUP BY ALL")
     assert output_of("superseded") == ""
     output_of(*load)
     assert len(output_of("superseded").split()) == 3
     output_of("drop", "bronze.ativos")
-    assert warehouse.tables() == ["gold.ativos", "silver.ativos"]
+    assert warehouse.attach() == ["gold.ativos", "silver.ativos"]
     with pytest.raises(SystemExit):
         output_of("drop", "bronze.ativos")
+    assert "gold.eventos" in output_of("backfill", rough, rough, "--run-date", "2026-07-01")

@@ -11,18 +11,22 @@ from chargelake.entities.assets import build_assets
 from chargelake.entities.cases import CaseFilter, work_order_cases
 from chargelake.entities.constructions import build_constructions
 from chargelake.entities.hardware import build_controls, build_plugs
-from chargelake.entities.ownership import build_task_owner
+from chargelake.entities.ownership import build_task_owner, reassign_stored
 from chargelake.history.changes import export_cases_by_station, missed_changes_audit
 from chargelake.matching.companies import district_lot_coverage
 from chargelake.operators.joins import join_on, semi_join_keys
+from chargelake.operators.merging import newer_than_stored
+from chargelake.plans.medallion import run_medallion
 from chargelake.reports.backlog import daily_open_backlog
 from chargelake.reports.lots import top_assets_per_lot
 from chargelake.reports.portfolio import asset_overview
 from chargelake.reports.reliability import incidents_after_maintenance
 from chargelake.reports.service import warranty_claim_candidates
 from chargelake.reports.sketches import approx_affected_assets
+from chargelake.rules import REPORTING_DATE
 from chargelake.sources.extracts import Extracts
 from chargelake.sources.responses import unsound_responses
+from chargelake.sources.tables import FileTable
 from tests.support import utc
 
 
@@ -76,9 +80,9 @@ def test_case_filters_and_columns_reach_the_scan(spark, rough, plan_of):
     plan = plan_of(work_order_cases(Extracts(spark, rough), options).select("case_id"))
     for pushed in (
         "EqualTo(type,PEDIDO_OPERACAO)",
-        "GreaterThanOrEqual(create_date__c,2023-12-31)",
-        "LessThan(create_date__c,2024-02-03)",
-        "GreaterThanOrEqual(lastmodifieddate,2024-06-30)",
+        "GreaterThanOrEqual(create_date__c,2023-12-27)",
+        "LessThan(create_date__c,2024-02-06)",
+        "GreaterThanOrEqual(lastmodifieddate,2024-06-26)",
     ):
         assert pushed in plan
     assert "descricao_do_problema__c" not in plan
@@ -101,3 +105,42 @@ def test_a_hot_key_is_split_even_among_other_steps_on_that_key(spark, plan_of, c
     spread = join_on(known, firsts, "key").groupBy("key").agg(F.sum(F.expr("id - first")))
     spread.collect()
     assert plan_of(spread).count("SortMergeJoin(skew=true)") == 2
+
+
+@pytest.mark.parametrize("job, n_shuffles", [(build_task_owner, 25), (build_plugs, 9)])
+def test_unique_sides_are_not_shuffled_again(spark, rough, plan_of, configure, job, n_shuffles):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert plan_of(job(spark, rough)).count("Exchange ") == n_shuffles
+
+
+def shuffled_columns(df: DataFrame) -> list[set[str]]:
+    """The names of the columns in each of a plan's shuffles."""
+    found, nodes = [], [df._jdf.queryExecution().executedPlan().initialPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            found.append(set(node.schema().fieldNames()))
+    return found
+
+
+def test_reassigning_stored_incidents_shuffles_no_long_text(rough, warehouse, configure):
+    run_medallion(rough, warehouse, REPORTING_DATE, subjects=["cases"])
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    incidents, orders = map(warehouse.read, ("bronze.eventos", "bronze.pedidos_operacao"))
+    outdated = reassign_stored(incidents, orders, REPORTING_DATE)
+    assert "descricao_do_problema__c" in outdated.columns
+    assert "descricao_do_problema__c" not in set.union(*shuffled_columns(outdated))
+
+
+def test_a_merge_shuffles_only_its_batch(spark, warehouse, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(50).selectExpr("id", "id AS version", "string(id) AS note")
+    warehouse.overwrite("bronze.notes", rows, ["id"])
+    newer = newer_than_stored(rows, warehouse.read("bronze.notes"), "id", F.col("version"))
+    assert not any("_stored" in names for names in shuffled_columns(newer))
+
+    merged = []
+    monkeypatch.setattr(FileTable, "_store", lambda _table, rows, *_: merged.append(rows))
+    warehouse.upsert("bronze.notes", rows.limit(5), ["id"])
+    assert sum("note" in names for names in shuffled_columns(*merged)) == 1
+    assert "Bucketed: true" in merged[0]._jdf.queryExecution().executedPlan().toString()

@@ -15,9 +15,11 @@ from chargelake.entities import hardware
 from chargelake.entities.assets import assets, companies
 from chargelake.entities.cases import CaseFilter, incidents, work_orders
 from chargelake.entities.constructions import constructions
-from chargelake.operators.columns import nested_to_json
+from chargelake.operators.columns import nested_to_json, select_existing
 from chargelake.plans import extraction
 from chargelake.plans.ingest import QUARANTINE, UnsoundResponseError, ingest_records
+from chargelake.plans.medallion import run_medallion
+from chargelake.rules import REPORTING_DATE
 from chargelake.sources import scratch
 from chargelake.sources.extracts import Extracts
 from chargelake.sources.responses import (
@@ -30,11 +32,16 @@ from chargelake.sources.schemas import EQUIPMENT_OBJECT, EXTRACT_OBJECTS
 from tests.rough_data import SIZES, write_extracts
 from tests.support import assert_rows, frame, rows_of, utc
 
+LOCAL_WAREHOUSE = {"spark.sql.warehouse.dir": "file:/tables"}
 RESPONSES = "response_id bigint, fetched_at timestamp, object_name string, body string"
 BUILDERS = [
     assets, companies, lambda source: incidents(source, CaseFilter()), work_orders, constructions,
     hardware.controls, hardware.posts, hardware.plugs,
 ]
+REQUIRED_FIELDS = [
+    "id", "change_id", "assetid", "asset__c", "controlo_tecnico__c", "equipment__c", "ativo__c",
+    "construction__c", "tipo__c", "productfamily", "country__c", "type", "equipment_type__c",
+]
 OPTIONAL_FIELDS = {
     "district__c", "om_pse__c", "asset_manager__c", "description", "phone", "cae__c", "symptom__c",
     "origin", "ownerid", "technical_contact_pse__c", "external_service_provider__c", "source__c",
@@ -43,11 +50,9 @@ OPTIONAL_FIELDS = {
 }
 
 
-def responses_of(spark, bodies):
-    rows = [
-        (n, utc("2026-06-01T00:00:00.000007"), EQUIPMENT_OBJECT, body)
-        for n, body in enumerate(bodies)
-    ]
+def responses_of(spark, bodies, object_name=EQUIPMENT_OBJECT):
+    fetched_at = utc("2026-06-01T00:00:00.000007")
+    rows = [(n, fetched_at, object_name, body) for n, body in enumerate(bodies)]
     return frame(spark, RESPONSES, rows)
 
 
@@ -93,6 +98,19 @@ def test_builders_skip_wanted_fields_that_the_source_lacks(spark, rough, tmp_pat
     )
 
 
+def test_all_tables_are_loaded_from_keys_and_scope_fields_alone(spark, rough, warehouse):
+    full = Extracts(spark, rough)
+    bare = full.with_frames(
+        **{
+            name: select_existing(full[name], REQUIRED_FIELDS)
+            for name in (*EXTRACT_OBJECTS, "case_changes")
+        }
+    )
+    for change_feed in (False, True):
+        reports = run_medallion(bare, warehouse, REPORTING_DATE, change_feed=change_feed)
+        assert len(reports) == 27 and all(report.n_rows for report in reports)
+
+
 def test_field_names_may_come_in_the_sources_own_case(spark, rough, tmp_path):
     for path in Path(rough).iterdir():
         table = pq.read_table(path)
@@ -151,6 +169,34 @@ def test_mixed_numbers_keep_their_spelling(spark):
     assert_rows(typed.select("name", "potencia_kw__c"), expected)
 
 
+def test_numbers_keep_their_spelling_under_escaped_names(spark):
+    records = [r'{"\u0050otencia\u005FkW__c": 22.0}', r'{"Potencia_\u006bW_\u005fc": 7.40}']
+    typed = typed_records(responses_of(spark, [answer(*records)]), EQUIPMENT_OBJECT)
+    assert_rows(typed.select("potencia_kw__c"), [("22.0",), ("7.40",)])
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    body = '{"done": true, "done": true, "totalSize": 5, ' + answer('{"Id": "a", "Id": "b"}')[1:]
+    responses = responses_of(spark.newSession(), [body])
+    assert_rows(judge_responses(responses).select("verdict", "total_size"), [("ok", 1)])
+    assert_rows(typed_records(responses, EQUIPMENT_OBJECT).select("id"), [("b",)])
+
+
+def test_a_retried_response_doubles_no_link(spark):
+    body = answer(*['{"Ativo__c": "a", "Construction__c": "c"}'] * 2)
+    links = extraction.extract_of(responses_of(spark, [body] * 3, "Asset_Line__c"), "asset_lines")
+    assert_rows(links, [("a", "c")] * 2)
+
+
+def test_a_renamed_user_has_only_the_new_name(spark):
+    bodies = [
+        answer('{"Id": "u", "Name": "Ana"}', '{"Id": "v", "Name": "Rui"}'),
+        answer('{"Id": "u", "Name": "Zita"}'),
+    ]
+    labels = extraction.labels_of(responses_of(spark, bodies, "User"), {})
+    assert_rows(labels, [("u", "User", "Zita"), ("v", "User", "Rui")])
+
+
 def test_nested_fields_parse_back_to_their_values(spark):
     record = {
         "Location__c": {"latitude": 41.0, "longitude": None, "extra": [1]},
@@ -208,7 +254,9 @@ def test_extracts_survive_a_round_trip_through_api_responses(spark, rough, wareh
         record = dict(zip(fields, (label["id"], label["name"])))
         records.setdefault(label["object_name"], []).append(record)
     pages = [("Asset", [records["Asset"][0] | {"name": "before it was renamed"}])]
-    pages += [(name, part) for name, whole in records.items() for part in (whole[:9], whole[9:])]
+    for name, whole in records.items():
+        cut = 9 if name in EXTRACT_OBJECTS.values() else 0
+        pages += [(name, whole[:cut]), (name, whole[cut:])]
     landed = [
         (number, utc("2026-06-01T00:00"), name, answer(*map(json.dumps, page)))
         for number, (name, page) in enumerate(pages)
@@ -239,4 +287,10 @@ def test_working_folders_lie_in_the_configured_shared_folder(spark):
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        scratch.shared_folder(SimpleNamespace(conf=LOCAL_WAREHOUSE, sparkContext=context))
+
+
+def test_a_local_session_falls_back_to_its_sql_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    folder = scratch.shared_folder(SimpleNamespace(conf=LOCAL_WAREHOUSE, sparkContext=context))
+    assert folder.startswith("file:/tables/")

@@ -104,26 +104,27 @@ def test_redelivered_changes_are_counted_once(source, flaky):
     assert_as_stated(flaky.read(monitors.FEED_LAG).select("period.*", "*"), "feed_lag", source)
 
 
-def test_bursts_survive_a_failure_between_their_two_writes(source, flaky):
-    job = partial(monitors.watch_bursts, warehouse=flaky)
+def test_bursts_survive_a_batch_that_is_logged_twice(source, flaky, tmp_path):
+    job = partial(monitors.watch_bursts, warehouse=flaky, log_dir=str(tmp_path / "log"))
     stream_backwards_with_a_failure(
-        source["case_changes"], "batch_no > 2", job, flaky, monitors.ACTIVITIES
+        source["case_changes"], "batch_no > 2", job, flaky, monitors.BURSTS
     )
     assert_as_stated(flaky.read(monitors.BURSTS), "activity_bursts", source)
 
 
-def test_a_late_activity_unites_two_bursts(spark, warehouse):
+def test_a_late_activity_unites_two_bursts(spark, warehouse, tmp_path):
     hours = [(1, 0), (1, 1), (1, 13), (1, 14), (2, 7)]
     rows = [
         (batch, "a", f"case {batch}", f"2026-06-01T{h:02d}:00:00.000+0000") for batch, h in hours
     ]
     feed = frame(spark, "batch_no int, assetid string, id string, lastmodifieddate string", rows)
-    replay(feed, "batch_no", partial(monitors.watch_bursts, warehouse=warehouse, min_activities=2))
+    job = partial(monitors.watch_bursts, warehouse=warehouse, log_dir=str(tmp_path / "log"))
+    replay(feed, "batch_no", partial(job, min_activities=2))
     united = ("a", utc("2026-06-01T00:00"), utc("2026-06-01T14:00"), 5, 2)
     assert_rows(warehouse.read(monitors.BURSTS), [united])
 
 
-def test_bursts_built_batch_by_batch_equal_those_found_at_once(spark, warehouse):
+def test_bursts_built_batch_by_batch_equal_those_found_at_once(spark, warehouse, tmp_path):
     draw, rows = random.Random(0), []
     for station in range(40):
         hours = accumulate(draw.choice([1, 5, 6, 6, 6, 7, 40]) for _ in range(60))
@@ -132,7 +133,8 @@ def test_bursts_built_batch_by_batch_equal_those_found_at_once(spark, warehouse)
             moment = utc("2026-06-01T00:00") + timedelta(hours=hour)
             rows.append((batch_no, str(station), str(draw.randrange(5)), moment))
     feed = frame(spark, "batch_no int, assetid string, id string, lastmodifieddate timestamp", rows)
-    replay(feed, "batch_no", partial(monitors.watch_bursts, warehouse=warehouse), n_deliveries=4)
+    job = partial(monitors.watch_bursts, warehouse=warehouse, log_dir=str(tmp_path / "log"))
+    replay(feed, "batch_no", job, n_deliveries=4)
     at_once = monitors.find_bursts(feed.withColumnRenamed("lastmodifieddate", "at"), 6, 5)
     assert_rows(warehouse.read(monitors.BURSTS), at_once)
 

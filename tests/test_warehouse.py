@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chargelake.operators.merging import DuplicateKeyError
 from chargelake.plans.layers import conform_silver, publish_gold, snapshot_bronze, upsert_bronze
+from chargelake.sources.tables import MergingTable, NameTakenError
 from chargelake.sources.warehouse import MissingTableError, Warehouse
 from tests.support import assert_rows, frame, utc
 
@@ -17,31 +18,62 @@ PAIRS = "k int, v string"
 MONDAY, TUESDAY = utc("2026-06-01T00:00"), utc("2026-06-02T00:00")
 
 
-def test_upserts_and_removals_match_a_dictionary_across_sessions_and_rewrites(spark, warehouse):
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_the_name_shows_the_merged_rows_after_every_batch(spark, warehouse, table_format):
     draw, expected = random.Random(0), {}
-    for step in range(9):
+    for step in range(5):
         rows = {key: f"step {step}" for key in draw.sample(range(12), 4)}
         removed = draw.sample(range(12), 2)
         expected = {k: v for k, v in expected.items() if k not in removed} | rows
-        reopened = Warehouse(spark, warehouse.root, max_batches=3)
+        reopened = Warehouse(spark, warehouse.root, table_format=table_format, n_buckets=step + 2)
         listed = frame(spark, "k int", [(key,) for key in removed])
         reopened.replace(TABLE, frame(spark, PAIRS, rows.items()), ["k"], listed)
-        assert_rows(Warehouse(spark, warehouse.root).read(TABLE), expected.items())
+        by_name = spark.table("bronze.sf_things")
+        assert_rows(by_name, expected.items())
+        assert_rows(spark.read.load(by_name.inputFiles(), table_format), expected.items())
 
-    warehouse.register_views()
-    assert_rows(spark.table(TABLE), expected.items())
-    assert warehouse.superseded()
+    assert len(warehouse.superseded()) == 4
     for folder in warehouse.superseded():
-        shutil.rmtree(folder)
+        shutil.rmtree(folder.removeprefix("file:"))
     assert_rows(warehouse.read(TABLE), expected.items())
 
 
-def test_an_upsert_leaves_the_stored_files_alone(spark, warehouse):
+def test_database_names_and_the_bronze_prefix_can_be_chosen(spark, tmp_path):
+    root = str(tmp_path / "a folder's name")
+    warehouse = Warehouse(spark, root, databases={"bronze": "raw"}, bronze_prefix="")
+    warehouse.overwrite(TABLE, frame(spark, PAIRS, [(1, "a")]))
+    assert_rows(spark.sql("SELECT * FROM raw.things"), [(1, "a")])
+
+
+def test_a_catalog_without_a_metastore_learns_the_names_again(spark, warehouse):
+    warehouse.upsert(TABLE, frame(spark, PAIRS, [(1, "a")]), ["k"])
+    spark.sql("DROP TABLE bronze.sf_things")
+    assert Warehouse(spark, warehouse.root).attach() == [TABLE]
+    assert_rows(spark.table("bronze.sf_things"), [(1, "a")])
+
+
+def test_a_name_that_someone_else_uses_is_left_alone(spark, warehouse):
+    warehouse.create_layers(["gold"])
+    spark.range(2).write.saveAsTable("gold.not_ours")
+    with pytest.raises(NameTakenError):
+        warehouse.overwrite("gold.not_ours", spark.range(5))
+    assert spark.table("gold.not_ours").count() == 2
+
+
+def test_formats_with_a_log_are_sent_a_merge_that_spark_can_resolve(spark, warehouse):
+    rows = frame(spark, PAIRS, [(1, "a")])
+    warehouse.overwrite(TABLE, rows)
+    table = MergingTable(spark, "bronze", warehouse.name_of(TABLE), "parquet")
+    with pytest.raises(PySparkException, match="does not support MERGE INTO"):
+        table.merge(rows, rows.select("k"), ["k"])
+
+
+def test_rows_that_were_opened_before_an_upsert_stay_readable(spark, warehouse):
     warehouse.overwrite(TABLE, frame(spark, PAIRS, [(1, "a"), (2, "b")]))
     before = warehouse.read(TABLE)
     assert warehouse.upsert(TABLE, frame(spark, PAIRS, [(2, "c")]), ["k"]) == 1
-    assert set(before.inputFiles()) < set(warehouse.read(TABLE).inputFiles())
     assert_rows(before, [(1, "a"), (2, "b")])
+    assert_rows(warehouse.read(TABLE), [(1, "a"), (2, "c")])
 
 
 def test_null_keys_never_match_and_keys_may_change_between_upserts(spark, warehouse):
@@ -53,8 +85,11 @@ def test_null_keys_never_match_and_keys_may_change_between_upserts(spark, wareho
 
 
 def test_repeated_keys_are_rejected_unless_ordered(spark, warehouse):
-    warehouse.overwrite(TABLE, frame(spark, PAIRS, [(1, "a")]))
     batch = frame(spark, PAIRS, [(1, "b"), (1, "c")])
+    with pytest.raises(DuplicateKeyError):
+        warehouse.upsert(TABLE, batch, ["k"])
+    assert not warehouse.exists(TABLE)
+    warehouse.overwrite(TABLE, frame(spark, PAIRS, [(1, "a")]))
     with pytest.raises(DuplicateKeyError):
         warehouse.upsert(TABLE, batch, ["k"])
     assert_rows(warehouse.read(TABLE), [(1, "a")])
@@ -80,7 +115,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
 def test_a_dropped_table_is_absent_until_it_is_written_again(spark, warehouse):
     warehouse.overwrite(TABLE, frame(spark, PAIRS, [(1, "a")]))
     warehouse.drop(TABLE)
-    assert warehouse.tables() == []
+    assert warehouse.attach() == []
     with pytest.raises(MissingTableError):
         warehouse.read(TABLE)
     warehouse.upsert(TABLE, frame(spark, PAIRS, [(2, "b")]), ["k"])
@@ -128,4 +163,4 @@ def test_a_missing_source_table_is_skipped_and_named(warehouse, caplog):
     assert conform_silver(warehouse, "things").skipped == "bronze.things is missing"
     assert publish_gold(warehouse, "things").skipped == "silver.things is missing"
     assert "gold.things: skipped" in caplog.text
-    assert warehouse.tables() == []
+    assert warehouse.attach() == []
