@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
@@ -9,7 +10,10 @@ _ROTATION_BITS = 64
 _SKETCH_BITS = 128
 _ITERATIONS = 20
 _LEAST_FIT_ROWS = 2048
+# Each rotation learns from a draw of its own, so that they do not all end up alike.
+_FIT_ROWS_PER_DIMENSION = 32
 _BUCKET_ROWS = 8
+_TABLE_FACTORS = (1, 1.1, 1.25, 1.5, 2, 3, 5, 8)
 _WIDTHS = (8, 28)
 # Centring balances the bits but widens the angle between neighbours, so the shift is limited.
 _LONGEST_CENTRE = 0.5
@@ -35,9 +39,10 @@ class Quantiser:
     ) -> "Quantiser":
         """Learn a code from unit vectors, for searching among ``n_rows`` of them.
 
-        Substrings widen with the number of rows so that buckets stay small, and there are as many
-        as it takes to find pairs at exactly ``min_cosine`` with the given recall. A small sample is
-        filled up with random directions, so that it cannot pull all rotations the same way.
+        Substrings widen with the number of rows so that buckets stay small. There are as many as
+        independent bits would need to find pairs at exactly ``min_cosine`` with the given recall,
+        and more while the learnt code falls short of that on such pairs. A small sample is filled
+        up with random directions, so that it cannot pull all rotations the same way.
         """
         # A child stream is independent of any data that was itself drawn with this seed.
         (random,) = np.random.default_rng(seed).spawn(1)
@@ -46,17 +51,24 @@ class Quantiser:
         centre = points.mean(axis=0)
         centre *= _LONGEST_CENTRE / max(np.linalg.norm(centre), _LONGEST_CENTRE)
 
-        flips = _flip_chances(points, centre, min_cosine, random)
-        width = int(np.clip(math.ceil(math.log2(max(n_rows, 1) / _BUCKET_ROWS)), *_WIDTHS))
-        misses, n_tables = 1 - (1 - flips) ** width, 1
-        while np.mean(misses**n_tables) > 1 - recall:
-            n_tables += 1
+        neighbours = _at_cosine(points, min_cosine, random)
+        centred = np.vecdot(unit_rows(points - centre), unit_rows(neighbours - centre))
+        flips = np.arccos(np.clip(centred, -1, 1)) / np.pi
         expected = _SKETCH_BITS * np.quantile(flips, 0.99)
-
-        n_rotations = math.ceil(max(n_tables * width, _SKETCH_BITS) / _ROTATION_BITS)
-        rotations = [learn_rotation(points - centre, random) for _ in range(n_rotations)]
         radius = math.ceil(expected + 4 * math.sqrt(expected))
-        return cls(centre, np.hstack(rotations), n_tables, width, radius)
+        width = int(np.clip(math.ceil(math.log2(max(n_rows, 1) / _BUCKET_ROWS)), *_WIDTHS))
+        misses = 1 - (1 - flips) ** width
+        fewest = next(n for n in count(1) if np.mean(misses**n) <= 1 - recall)
+
+        rotation = np.empty((len(centre), 0))
+        for n_tables in (math.ceil(fewest * factor) for factor in _TABLE_FACTORS):
+            while rotation.shape[1] < max(n_tables * width, _SKETCH_BITS):
+                some = random.permutation(points)[: _FIT_ROWS_PER_DIMENSION * len(centre)]
+                rotation = np.hstack((rotation, learn_rotation(some - centre, random)))
+            code = cls(centre, rotation, n_tables, width, radius)
+            if (code.encode(points)[0] == code.encode(neighbours)[0]).any(axis=1).mean() >= recall:
+                break
+        return code
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each unit vector, its substrings and its sketch as two 64-bit integers."""
@@ -69,8 +81,12 @@ class Quantiser:
 def learn_rotation(
     centred: np.ndarray, random: np.random.Generator, iterations: int = _ITERATIONS
 ) -> np.ndarray:
-    """Alternate between taking signs and turning the points towards them, from a random start."""
-    rotation = _nearest_orthogonal(random.normal(size=(centred.shape[1], _ROTATION_BITS)))
+    """Alternate between taking signs and turning the points towards them, from a random start.
+
+    It gives at most one bit per dimension, as further ones would only learn to repeat those.
+    """
+    length = centred.shape[1]
+    rotation = _nearest_orthogonal(random.normal(size=(length, min(length, _ROTATION_BITS))))
     for _ in range(iterations):
         rotation = _nearest_orthogonal(centred.T @ np.sign(centred @ rotation))
     return rotation
@@ -87,12 +103,8 @@ def _nearest_orthogonal(matrix: np.ndarray) -> np.ndarray:
     return left @ right
 
 
-def _flip_chances(
-    points: np.ndarray, centre: np.ndarray, cosine: float, random: np.random.Generator
-) -> np.ndarray:
-    """The chance that a bit parts each point from a random neighbour at the given cosine."""
+def _at_cosine(points: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
+    """A neighbour of each unit vector in a random direction, at exactly the given cosine."""
     noise = random.normal(size=points.shape)
     aside = unit_rows(noise - np.vecdot(noise, points)[:, None] * points)
-    neighbours = cosine * points + math.sqrt(1 - cosine**2) * aside
-    centred = np.vecdot(unit_rows(points - centre), unit_rows(neighbours - centre))
-    return np.arccos(np.clip(centred, -1, 1)) / np.pi
+    return cosine * points + math.sqrt(1 - cosine**2) * aside

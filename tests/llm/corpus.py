@@ -1,4 +1,4 @@
-"""Small corpora and plain reference versions of shared steps. All texts are made up for tests."""
+"""Small corpora and plain versions of shared steps. All texts are made up for tests."""
 
 import random
 import re
