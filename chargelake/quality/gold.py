@@ -32,12 +32,12 @@ _CHECKED_COLUMNS = {
 class Offence:
     """The rows of a gold table that fail a check, with all their columns.
 
-    ``reference`` is the column whose value finds no match, if that is their fault.
+    ``link`` is the column whose value finds no match, if that is their fault.
     """
 
     table: str
     rows: DataFrame
-    reference: str | None = None
+    link: str | None = None
 
 
 def stored_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -61,10 +61,10 @@ def gold_offences(gold: Mapping[str, DataFrame]) -> dict[str, Offence]:
     def where(table: str, condition: str) -> Offence:
         return Offence(table, gold[table].where(condition))
 
-    def orphans(table: str, reference: str, parent: str) -> Offence:
+    def orphans(table: str, link: str, parent: str) -> Offence:
         (key,) = TABLE_KEYS[parent]
-        rows = anti_join_keys(gold[table], gold[parent], {reference: key})
-        return Offence(table, rows, reference)
+        rows = anti_join_keys(gold[table], gold[parent], {link: key})
+        return Offence(table, rows, link)
 
     return {
         "asset_duplicates": sharing_a_key("ativos"),
@@ -106,7 +106,7 @@ def offending_keys(warehouse: Warehouse) -> DataFrame:
     def keys_of(name: str, offence: Offence) -> DataFrame:
         (key,) = TABLE_KEYS[offence.table]
         days = F.col("days_task_owner") if name == "negative_days" else F.lit(None)
-        missing = F.col(offence.reference) if offence.reference else F.lit(None)
+        missing = F.col(offence.link) if offence.link else F.lit(None)
         table = F.lit(offence.table).alias("table_name")
         return offence.rows.groupBy(table, F.col(key).alias("row_key")).agg(
             F.count("*").alias("n_rows"),

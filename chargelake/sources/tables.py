@@ -2,9 +2,11 @@
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
+from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -24,6 +26,8 @@ Approval = Callable[[DataFrame, int], bool]
 _DEFINITION = "_table.json"
 _LAYOUT = "chargelake_layout"
 _VERSION = re.compile(r"v\d+")
+# Jobs that run side by side may all find a name missing, and only one of them must enter it.
+_NAME_LOCKS: dict[str, Lock] = defaultdict(Lock)
 
 
 class NameTakenError(RuntimeError):
@@ -56,9 +60,10 @@ class FileTable:
 
     def read(self) -> DataFrame:
         """The rows that the table's name shows now."""
-        self._declare(*self._current())
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        with _NAME_LOCKS[self.name]:
+            self._declare(*self._current())
+            self.spark.catalog.refreshTable(self.name)
+            return self.spark.table(self.name)
 
     def write(self, rows: DataFrame, keys: Sequence[str], approve: Approval) -> int:
         """Replace rows and schema, in buckets by the keys if there are any."""
@@ -114,8 +119,9 @@ class FileTable:
                 "keys": list(keys),
                 "n_buckets": n_buckets,
             }
-            self.folders.write_text(f"{version}/{_DEFINITION}", json.dumps(definition))
-            self._declare(version, definition)
+            with _NAME_LOCKS[self.name]:
+                self.folders.write_text(f"{version}/{_DEFINITION}", json.dumps(definition))
+                self._declare(version, definition)
         return n_rows
 
     def _declare(self, version: str, definition: dict) -> None:

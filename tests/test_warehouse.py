@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chargelake.operators.merging import DuplicateKeyError
 from chargelake.plans.layers import conform_silver, publish_gold, snapshot_bronze, upsert_bronze
+from chargelake.session import side_by_side
 from chargelake.sources.tables import MergingTable, NameTakenError
 from chargelake.sources.warehouse import MissingTableError, Warehouse
 from tests.support import assert_rows, frame, utc
@@ -50,6 +51,8 @@ def test_a_catalog_without_a_metastore_learns_the_names_again(spark, warehouse):
     spark.sql("DROP TABLE bronze.sf_things")
     assert Warehouse(spark, warehouse.root).attach() == [TABLE]
     assert_rows(spark.table("bronze.sf_things"), [(1, "a")])
+    spark.sql("DROP TABLE bronze.sf_things")
+    assert side_by_side(spark, [lambda: warehouse.read(TABLE).count()] * 6) == [1] * 6
 
 
 def test_a_name_that_someone_else_uses_is_left_alone(spark, warehouse):
