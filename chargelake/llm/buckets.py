@@ -5,6 +5,7 @@ Every two entries of a bucket meet in exactly one tile, so nothing is capped. Pa
 short-lived arrays inside a task; what leaves it is at most one row per entry.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,9 +25,13 @@ _PAIRS_AT_ONCE = 1 << 15
 def cut_into_tiles(entries: DataFrame, slice_rows: int) -> DataFrame:
     """Add ``tile`` and ``side`` to entries that have a ``bucket`` and a ``node`` unique within it.
 
-    A tile holds one slice on side 0, or two slices on the sides -1 and 1.
+    A tile holds one slice on side 0, or two slices on the sides -1 and 1. Slices have about
+    ``slice_rows`` entries, or down to a quarter of that until there is a tile for every partition.
     """
-    slices = entries.groupBy("bucket").agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
+    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = F.count("*") / slice_rows
+    spread = F.greatest(needed, F.least(4 * needed, F.lit(math.isqrt(2 * partitions))))
+    slices = entries.groupBy("bucket").agg(F.ceil(spread).alias("n_slices"))
     crowded = materialize(slices.where("n_slices > 1"), "crowded")
     n_slices = F.coalesce("n_slices", F.lit(1))
     own, other = F.pmod(F.xxhash64("node"), n_slices), F.col("other")
