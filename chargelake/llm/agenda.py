@@ -31,7 +31,7 @@ class Merger:
     def __init__(
         self, vocabulary: Vocabulary, symbols: np.ndarray, salts: np.ndarray, dropout: float
     ):
-        self.symbols = symbols.astype(np.int64)
+        self.symbols = symbols
         self.sizes = np.ones(len(symbols), dtype=np.int8)
         self._previous_sizes = np.ones(len(symbols) + 1, dtype=np.int8)
         self._vocabulary, self._salts = vocabulary, salts

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from chargelake.llm.arrays import bounds_of, portions, ranges, scramble
 from chargelake.llm.vocabulary import NO_PIECE, Vocabulary
 from chargelake.llm.words import map_texts
 
+_CHARACTERS_AT_ONCE = 1 << 18
+_CUT_SEARCH = 256
 _TOKENS_AT_ONCE = 1 << 20
 
 
@@ -58,27 +61,21 @@ def decode_tokens(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def segment(vocabulary: Vocabulary, texts: pa.Array, salts: np.ndarray, dropout: float) -> pa.Array:
     """The token ids of some texts, whose skips are drawn from one 64-bit salt each."""
-    raw = texts.cast(pa.binary()).to_pylist()
-    # A last text of one character marks where the others end, and is left out of the result.
-    spaced = [" " + text.decode(errors="replace") if text else "" for text in raw] + [" "]
-    lengths = np.fromiter(map(len, spaced), np.int64, len(spaced))
-    text_starts, joined = bounds_of(lengths[:-1]), "".join(spaced)
-    points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-    symbols = vocabulary.characters.take(points, mode="clip")
-    merger = Merger(vocabulary, symbols, scramble(ranges(np.append(salts, 0), lengths)), dropout)
-    merger.run(text_starts)
-
-    # Tokens are laid over the UTF-8 bytes: a piece on its first one, a fallback on every one.
-    data = np.frombuffer(joined.encode(), np.uint8)
-    first_bytes = np.flatnonzero(data & 0xC0 != 0x80)
-    known = merger.symbols != NO_PIECE
-    tokens = vocabulary.byte_pieces[data]
-    emitted = np.repeat(~known, np.diff(first_bytes, append=len(data)))
-    heads = np.flatnonzero(known & (merger.sizes > 0))
-    tokens[first_bytes[heads]], emitted[first_bytes[heads]] = merger.symbols[heads], True
-    places = np.flatnonzero(emitted)
-    offsets = np.searchsorted(places, first_bytes[text_starts])
-    return pa.ListArray.from_arrays(offsets, tokens[places[: offsets[-1]]], mask=texts.is_null())
+    parts, part_salts, n_parts = [], [], []
+    for raw, salt in zip(texts.cast(pa.binary()).to_pylist(), salts.tolist()):
+        text = " " + raw.decode(errors="replace") if raw else ""
+        cuts = _cuts(vocabulary, text)
+        parts += (text[start:end] for start, end in pairwise(cuts))
+        part_salts += ((salt + start) % 2**64 for start in cuts[:-1])
+        n_parts.append(len(cuts) - 1)
+
+    merged = (
+        _merge(vocabulary, parts[some], np.array(part_salts[some], np.uint64), dropout)
+        for some in portions([len(part) for part in parts], _CHARACTERS_AT_ONCE)
+    )
+    ids, counts = map(np.concatenate, zip(*merged))
+    offsets = bounds_of(counts)[bounds_of(n_parts)]
+    return pa.ListArray.from_arrays(offsets, ids, mask=texts.is_null())
 
 
 def spell(vocabulary: Vocabulary, token_ids: pa.Array) -> pa.Array:
@@ -99,3 +96,38 @@ def _encode_and_verify(
     token_ids = segment(vocabulary, rows["text"], rows["salt"].to_numpy(), dropout)
     same = pc.equal(spell(vocabulary, token_ids), rows["text"].cast(pa.binary()))
     return {"token_ids": token_ids, "lossless": same.fill_null(True)}
+
+
+def _cuts(vocabulary: Vocabulary, text: str) -> list[int]:
+    """Bounds of parts that can be merged one after another, because no piece spans them."""
+    cuts, at = [0], _CHARACTERS_AT_ONCE
+    while at < len(text):
+        symbols = vocabulary.symbols(text[at - 1 : at + _CUT_SEARCH])
+        apart = np.flatnonzero(vocabulary.neighbours.get(symbols[:-1], symbols[1:]) == NO_PIECE)
+        if len(apart):
+            cuts.append(at + int(apart[0]))
+        at = cuts[-1] + _CHARACTERS_AT_ONCE if len(apart) else at + _CUT_SEARCH
+    return [*cuts, len(text)]
+
+
+def _merge(
+    vocabulary: Vocabulary, parts: list[str], salts: np.ndarray, dropout: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of some parts of texts, and how many belong to each."""
+    # A last part of one character marks where the others end, and is left out of the result.
+    joined, lengths = "".join([*parts, " "]), np.array([*map(len, parts), 1])
+    starts, positions = bounds_of(lengths[:-1]), ranges(np.append(salts.view(np.int64), 0), lengths)
+    merger = Merger(vocabulary, vocabulary.symbols(joined), scramble(positions), dropout)
+    merger.run(starts)
+
+    # Tokens are laid over the UTF-8 bytes: a piece on its first one, a fallback on every one.
+    data = np.frombuffer(joined.encode(), np.uint8)
+    first_bytes = np.flatnonzero(data & 0xC0 != 0x80)
+    known = merger.symbols != NO_PIECE
+    tokens = vocabulary.byte_pieces[data]
+    emitted = np.repeat(~known, np.diff(first_bytes, append=len(data)))
+    heads = np.flatnonzero(known & (merger.sizes > 0))
+    tokens[first_bytes[heads]], emitted[first_bytes[heads]] = merger.symbols[heads], True
+    places = np.flatnonzero(emitted)
+    offsets = np.searchsorted(places, first_bytes[starts])
+    return tokens[places[: offsets[-1]]], np.diff(offsets)

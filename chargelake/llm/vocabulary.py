@@ -89,7 +89,7 @@ class Vocabulary:
                     neighbours[ids.get(piece[cut - 1], 0), ids.get(piece[cut], 0)] = 1
 
         single = {ord(piece): number for piece, number in ids.items() if len(piece) == 1}
-        characters = np.full(max(single) + 2, NO_PIECE, dtype=np.int32)
+        characters = np.full(max(single) + 2, NO_PIECE)
         characters[list(single)] = list(single.values())
         return cls(
             spellings=pa.array([spelled.get(number, b"") for number in numbers], pa.binary()),
@@ -99,3 +99,7 @@ class Vocabulary:
             characters=characters,
             byte_pieces=np.array(byte_pieces, dtype=np.int32),
         )
+
+    def symbols(self, text: str) -> np.ndarray:
+        """The piece of each character, or ``NO_PIECE`` if it has to be spelled in bytes."""
+        return self.characters.take(np.frombuffer(text.encode("utf-32-le"), "<u4"), mode="clip")

@@ -77,6 +77,14 @@ def test_any_text_decodes_to_itself(vocabulary, texts, dropout):
     assert spell(vocabulary, ids).cast(pa.string()).to_pylist() == texts
 
 
+def test_working_through_a_text_in_parts_changes_no_id(vocabulary, monkeypatch):
+    texts = pa.array([*TRICKY, None, prose(random.Random(0), 300), "the" * 300 + " end"])
+    salts = np.arange(len(texts)) - 20
+    whole = segment(vocabulary, texts, salts, dropout=0.2)
+    monkeypatch.setattr("chargelake.llm.pieces._CHARACTERS_AT_ONCE", 7)
+    assert segment(vocabulary, texts, salts, dropout=0.2) == whole
+
+
 def test_a_lone_merge_is_skipped_as_often_as_asked(vocabulary):
     ids = segment(vocabulary, pa.array(["a " * 20_000 + "a"]), np.array([5]), dropout=0.1)
     assert len(ids[0]) / 20_001 == pytest.approx(1.1, abs=0.01)
