@@ -7,6 +7,7 @@ short-lived arrays inside a task; what leaves it is at most one row per entry.
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,6 @@ from chargelake.llm.arrays import portions, ranges, run_bounds
 from chargelake.operators.joins import join_on
 from chargelake.sources.scratch import materialize
 
-Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
-
 _PAIRS_AT_ONCE = 1 << 15
 
 
@@ -47,32 +46,18 @@ def cut_into_tiles(entries: DataFrame, slice_rows: int) -> DataFrame:
 
 
 def compare_in_tiles(
-    tiled: DataFrame, compare: Callable[[pa.RecordBatch, Pairs], pa.RecordBatch], schema: str
+    tiled: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Call ``compare`` with batches of whole tiles and the row numbers of the pairs in them."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches):
-            yield compare(rows, _pairs(rows))
-
+    """Call ``compare`` with batches of whole tiles, as ``pairs_in`` and ``blocks_in`` need."""
     gathered = tiled.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "side")
-    return gathered.mapInArrow(run, schema)
+    return gathered.mapInArrow(lambda batches: map(compare, _whole_tiles(batches)), schema)
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, with each batch's last tile held back until it is known to be complete."""
-    held = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
-        last = int(run_bounds(rows["bucket"].to_numpy(), rows["tile"].to_numpy())[-2])
-        held = [rows[last:]]
-        if last:
-            yield rows[:last]
-    yield from held
-
+def pairs_in(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of the pairs to compare, a portion at a time; this suits many small tiles.
 
-def _pairs(rows: pa.RecordBatch) -> Pairs:
-    """Pair side 0 with the rest of its tile and side -1 with side 1, a portion at a time."""
+    Side 0 pairs with the rest of its tile, and side -1 with side 1.
+    """
     bucket, tile, side = (rows[name].to_numpy() for name in ("bucket", "tile", "side"))
     tile_end, side_end = (
         np.repeat(bounds[1:], np.diff(bounds))
@@ -83,3 +68,26 @@ def _pairs(rows: pa.RecordBatch) -> Pairs:
     counts = tile_end - first
     for part in portions(counts, _PAIRS_AT_ONCE):
         yield np.repeat(numbers[part], counts[part]), ranges(first[part], counts[part])
+
+
+def blocks_in(rows: pa.RecordBatch) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """The same pairs a tile at a time: two ranges of rows, and which of their cells count."""
+    bucket, tile, side = (rows[name].to_numpy() for name in ("bucket", "tile", "side"))
+    for start, end in pairwise(run_bounds(bucket, tile)):
+        if side[start] == 0:
+            yield slice(start, end), slice(start, end), np.tri(end - start, k=-1, dtype=bool)
+        else:
+            turn = start + np.searchsorted(side[start:end], 0)
+            yield slice(start, turn), slice(turn, end), np.ones((turn - start, end - turn), bool)
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, with each batch's last tile held back until it is known to be complete."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        last = int(run_bounds(rows["bucket"].to_numpy(), rows["tile"].to_numpy())[-2])
+        held = [rows[last:]]
+        if last:
+            yield rows[:last]
+    yield from held

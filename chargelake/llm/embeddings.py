@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.llm.buckets import Pairs, compare_in_tiles, cut_into_tiles
+from chargelake.llm.arrays import run_bounds
+from chargelake.llm.buckets import blocks_in, compare_in_tiles, cut_into_tiles, pairs_in
 from chargelake.llm.graph import Forest, name_components
 from chargelake.llm.quantiser import Quantiser, unit_rows
 from chargelake.operators.joins import join_on
@@ -23,7 +24,7 @@ from chargelake.sources.scratch import materialize
 
 _CODES = "node long, space long, substrings array<int>, sketch_low long, sketch_high long"
 _CANDIDATES = "bucket long, tile long, side int, table_no int, node long"
-_COMPONENTS_AT_ONCE = 1 << 18
+_CHANCE_TILE_ROWS = 64
 
 
 @dataclass(frozen=True)
@@ -129,47 +130,44 @@ def _encode(code: Quantiser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch(codes)
 
 
-def _retrieve(radius: int, rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
-    """The entries that have another within the Hamming radius in their tile."""
-    sketch = [rows[half].to_numpy() for half in ("sketch_low", "sketch_high")]
-    wanted = np.zeros(len(rows), dtype=bool)
-    for left, right in _within(radius, sketch, pairs):
-        wanted[left] = wanted[right] = True
+def _retrieve(radius: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The entries that have another within the Hamming radius in their tile.
+
+    A tile that is too full for chance holds near copies, so it is passed on whole.
+    """
+    sizes = np.diff(run_bounds(rows["bucket"].to_numpy(), rows["tile"].to_numpy()))
+    wanted = np.repeat(sizes > _CHANCE_TILE_ROWS, sizes)
+    sparse, places = rows.filter(~wanted), np.flatnonzero(~wanted)
+    sketch = [sparse[half].to_numpy() for half in ("sketch_low", "sketch_high")]
+    for left, right in pairs_in(sparse):
+        close = _differing_bits(half[left] ^ half[right] for half in sketch) <= radius
+        wanted[places[left[close]]] = wanted[places[right[close]]] = True
     return rows.select(["bucket", "tile", "side", "table_no", "node"]).filter(wanted)
 
 
-def _rerank(
-    code: Quantiser, min_cosine: float, rows: pa.RecordBatch, pairs: Pairs
-) -> pa.RecordBatch:
+def _rerank(code: Quantiser, min_cosine: float, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Link the pairs within the radius that share no earlier table and are truly near."""
     nodes, copies, tables = (rows[name].to_numpy() for name in ("node", "copies", "table_no"))
     units = _units(rows["embedding"], len(code.centre))
-    substrings, sketch = code.encode(units)
-    forest, n_near = Forest(nodes), np.zeros(len(rows), dtype=np.int64)
-    for left, right in _within(code.radius, list(sketch.T), pairs):
-        first_met = (substrings[left] == substrings[right]).argmax(axis=1) == tables[left]
-        left, right = left[first_met], right[first_met]
-        near = _cosines(units, left, right) >= min_cosine
-        left, right = left[near], right[near]
-        np.add.at(n_near, left, copies[right])
-        np.add.at(n_near, right, copies[left])
-        forest.unite(left, right)
-    found = pa.record_batch({"node": nodes, "parent": forest.parents(), "n_near": n_near})
-    return found.filter(n_near > 0)
-
-
-def _within(radius: int, sketch: list[np.ndarray], pairs: Pairs) -> Pairs:
-    for left, right in pairs:
-        differences = ((half[left] ^ half[right]).view(np.uint64) for half in sketch)
-        close = sum(map(np.bitwise_count, differences)) <= radius
-        yield left[close], right[close]
-
-
-def _cosines(units: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    cosines, step = np.empty(len(left)), max(_COMPONENTS_AT_ONCE // units.shape[1], 1)
-    for start in range(0, len(left), step):
-        part = slice(start, start + step)
-        cosines[part] = np.vecdot(units[left[part]], units[right[part]])
-    return cosines
+    substrings, sketch = (np.ascontiguousarray(part.T) for part in code.encode(units))
+    parents, n_near = nodes.copy(), np.zeros(len(rows), dtype=np.int64)
+    for left, right, linked in blocks_in(rows):
+        for earlier in substrings[: tables[left.start]]:
+            linked &= earlier[left, None] != earlier[right]
+        if not linked.any():
+            continue
+        linked &= _differing_bits(half[left, None] ^ half[right] for half in sketch) <= code.radius
+        linked &= units[left] @ units[right].T >= min_cosine
+        n_near[left] += linked @ copies[right]
+        n_near[right] += copies[left] @ linked
+        forest, (a, b) = Forest(nodes[left.start : right.stop]), np.nonzero(linked)
+        forest.unite(a, b + right.start - left.start)
+        parents[left.start : right.stop] = forest.parents()
+    return pa.record_batch({"node": nodes, "parent": parents, "n_near": n_near}).filter(n_near > 0)
+
+
+def _differing_bits(halves: Iterator[np.ndarray]) -> np.ndarray:
+    return sum(np.bitwise_count(half.view(np.uint64)) for half in halves)
 
 
 def _units(embeddings: pa.Array, length: int) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelake.llm.arrays import bounds_of, ranges
-from chargelake.llm.buckets import Pairs, compare_in_tiles, cut_into_tiles
+from chargelake.llm.buckets import compare_in_tiles, cut_into_tiles, pairs_in
 from chargelake.llm.graph import LINK_SCHEMA, Forest, name_components
 from chargelake.llm.tables import keyed_rows, row_key
 from chargelake.llm.words import Words, map_texts
@@ -121,10 +121,10 @@ class Ring:
         return [segment for segment, budget in zip(turn, self._budgets) if budget == wanted]
 
 
-def _link(ring: Ring, rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
+def _link(ring: Ring, rows: pa.RecordBatch) -> pa.RecordBatch:
     nodes, starts = rows["node"].to_numpy(), rows["start"].to_numpy()
     forest = Forest(nodes)
-    for left, right in pairs:
+    for left, right in pairs_in(rows):
         differences = (nodes[left] ^ nodes[right]).view(np.uint64)
         viable = ring.viable(differences, starts[left])
         near = viable[np.bitwise_count(differences[viable]) <= ring.max_distance]

@@ -5,8 +5,9 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from chargelake.llm.buckets import compare_in_tiles, cut_into_tiles
+from chargelake.llm.buckets import blocks_in, compare_in_tiles, cut_into_tiles, pairs_in
 from chargelake.llm.graph import LINK_SCHEMA, name_components
 from tests.llm.corpus import smallest_reachable
 from tests.support import assert_rows, frame
@@ -26,14 +27,21 @@ def test_components_of_a_shuffled_chain_two_hubs_and_lone_nodes(spark, configure
     assert_rows(name_components(members, links, "id"), expected)
 
 
-def test_every_pair_of_a_crowded_bucket_meets_exactly_once_in_a_small_tile(spark, configure):
+def cells_in(batch: pa.RecordBatch):
+    for left, right, counting in blocks_in(batch):
+        rows, columns = np.nonzero(counting)
+        yield left.start + rows, right.start + columns
+
+
+@pytest.mark.parametrize("pairs", [pairs_in, cells_in])
+def test_every_pair_of_a_crowded_bucket_meets_exactly_once_in_a_small_tile(spark, configure, pairs):
     configure(BATCH_ROWS, "7")
     sizes = {0: 60, 1: 9, 2: 8, 3: 1}
     rows = [(bucket, node) for bucket, size in sizes.items() for node in range(size)]
     tiled = cut_into_tiles(frame(spark, "bucket long, node long", rows), slice_rows=8)
 
-    def listed(batch, pairs):
-        left, right = map(np.concatenate, zip(*pairs))
+    def listed(batch):
+        left, right = map(np.concatenate, zip(*pairs(batch)))
         bucket, node = batch["bucket"].to_numpy(), batch["node"].to_numpy()
         ends = np.sort([node[left], node[right]], axis=0)
         return pa.record_batch({"bucket": bucket[left], "a": ends[0], "b": ends[1]})
