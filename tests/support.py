@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
@@ -76,6 +77,16 @@ def assert_matches_sql(actual: DataFrame, statement: str, source_dir: str) -> No
     assert_rows(actual, rows_of(expected))
 
 
+def shuffled_columns(df: DataFrame) -> list[set[str]]:
+    """The names of the columns and nested fields in each of a plan's shuffles."""
+    found, nodes = [], [df._jdf.queryExecution().executedPlan().initialPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            found.append(set(re.findall(r"(\w+):", node.schema().catalogString())))
+    return found
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime):
         return value.replace(tzinfo=value.tzinfo or timezone.utc).astimezone(timezone.utc)

@@ -27,7 +27,7 @@ from chargelake.rules import REPORTING_DATE
 from chargelake.sources.extracts import Extracts
 from chargelake.sources.responses import unsound_responses
 from chargelake.sources.tables import FileTable
-from tests.support import utc
+from tests.support import shuffled_columns, utc
 
 
 @pytest.fixture
@@ -113,16 +113,6 @@ def test_unique_sides_are_not_shuffled_again(spark, rough, plan_of, configure, j
     assert plan_of(job(spark, rough)).count("Exchange ") == n_shuffles
 
 
-def shuffled_columns(df: DataFrame) -> list[set[str]]:
-    """The names of the columns in each of a plan's shuffles."""
-    found, nodes = [], [df._jdf.queryExecution().executedPlan().initialPlan()]
-    for node in nodes:
-        nodes += [node.children().apply(n) for n in range(node.children().size())]
-        if node.nodeName() == "Exchange":
-            found.append(set(node.schema().fieldNames()))
-    return found
-
-
 def test_reassigning_stored_incidents_shuffles_no_long_text(rough, warehouse, configure):
     run_medallion(rough, warehouse, REPORTING_DATE, subjects=["cases"])
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
