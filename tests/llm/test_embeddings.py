@@ -48,6 +48,14 @@ def test_pairs_right_at_the_threshold_are_retrieved_at_any_size(length, lean, n_
     assert ((tables == others).any(axis=1) & close).mean() > 0.97
 
 
+def test_a_crowd_of_near_copies_does_not_multiply_the_tables():
+    random = np.random.default_rng(0)
+    points = unit_rows(random.normal(size=(2048, 64)))
+    crowded = np.vstack((points, at_cosine(points[[0] * 2048], 0.99, random)))
+    plain, skewed = (Quantiser.fit(sample, 10_000, 0.93, 0.995, 0) for sample in (points, crowded))
+    assert skewed.n_tables == plain.n_tables
+
+
 def test_the_sample_equals_all_cosines(spark, sample):
     rows = sample_rows(sample, "embeddings", "vec_id", "embedding", "label")
     assert_rows(embedding_components(spark, sample), by_all_cosines(rows))
