@@ -224,9 +224,11 @@ def _initial_weights(
     find the one decisive word of a long text. Half the filters begin by reading that dimension.
     """
     taps = _taps(settings)
-    table = np.zeros((1 << settings.table_bits, settings.dimensions), dtype=np.float32)
-    seen = np.unique(texts.rows)
-    table[seen] = random.normal(0, 0.01, (len(seen), settings.dimensions))
+    table = random.standard_normal((1 << settings.table_bits, settings.dimensions), np.float32)
+    seen = np.zeros((len(table), 1), dtype=np.float32)
+    for part in np.array_split(texts.rows, len(texts.rows) // _WORDS_AT_ONCE + 1):
+        seen[part] = 1
+    table *= 0.01 * seen
     table[:, 0] = _blame(texts, labels, len(table))
     filters = random.normal(0, 0.1, (*taps.shape[:2], settings.dimensions)) * taps
     filters[::2, 0, 0] = 1

@@ -5,14 +5,17 @@ on the text alone. Languages are learnt unequally well, so each gets its own thr
 all the labelled texts that the network was not trained on.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from chargelake.llm.convnet import ConvNet, HashedTexts, NetSettings
 from chargelake.llm.tables import keyed_rows, row_key
@@ -88,7 +91,7 @@ def _rate(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> Dat
     texts = texts.withColumns({"doc_id": F.col("key.doc_id"), "digest": F.xxhash64("text")})
 
     chosen = _training_sample(texts, marks, settings)
-    weights = docs.sparkSession.sparkContext.broadcast(_train(texts, chosen, settings.net).weights)
+    weights = docs.sparkSession.sparkContext.broadcast(_train(texts, chosen, settings.net))
     scored = materialize(
         map_texts(texts, partial(_score, settings.net, weights), "score double"), "scores"
     )
@@ -126,15 +129,28 @@ def _training_sample(texts: DataFrame, marks: DataFrame, settings: ToxicitySetti
     return F.broadcast(materialize(fitting.select("digest", "toxic"), "sample"))
 
 
-def _train(texts: DataFrame, chosen: DataFrame, settings: NetSettings) -> ConvNet:
-    sample = texts.select("digest", "text").join(chosen, "digest").distinct().toArrow()
-    sample = sample.sort_by("digest")
-    parts = (
-        sample["text"][first : first + _TEXTS_HASHED_AT_ONCE].combine_chunks()
-        for first in range(0, len(sample) + 1, _TEXTS_HASHED_AT_ONCE)
-    )
-    hashed = HashedTexts.joined([HashedTexts.of(part, settings.table_bits) for part in parts])
-    return ConvNet.train(hashed, sample["toxic"].to_numpy(), settings)
+def _train(texts: DataFrame, chosen: DataFrame, settings: NetSettings) -> dict[str, np.ndarray]:
+    """The weights that one task learns from the bounded sample."""
+    sample = texts.select("digest", "text").join(chosen, "digest").distinct()
+    schema = to_arrow_schema(sample.schema)
+
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashed = _hashed_in_order(pa.Table.from_batches(batches, schema), settings.table_bits)
+        np.savez(saved := BytesIO(), **ConvNet.train(*hashed, settings).weights)
+        yield pa.record_batch({"weights": [saved.getvalue()]})
+
+    learnt = sample.repartition(1).mapInArrow(learn, "weights binary").toArrow()
+    # Spark starts no task for a sample without rows.
+    return dict(np.load(BytesIO((learnt or next(learn([])))["weights"][0].as_py())))
+
+
+def _hashed_in_order(sample: pa.Table, table_bits: int) -> tuple[HashedTexts, np.ndarray]:
+    """The sample's texts and labels by digest, so that training does not depend on partitioning."""
+    order = np.argsort(sample["digest"].to_numpy())
+    parts = np.array_split(order, len(order) // _TEXTS_HASHED_AT_ONCE + 1)
+    texts = (pa.array([sample["text"][int(row)] for row in part], pa.string()) for part in parts)
+    hashed = HashedTexts.joined([HashedTexts.of(some, table_bits) for some in texts])
+    return hashed, sample["toxic"].to_numpy()[order]
 
 
 def _score(net: NetSettings, weights: Broadcast, rows: pa.RecordBatch) -> dict[str, np.ndarray]:
