@@ -28,11 +28,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def row_key(docs: DataFrame) -> Column:
     """A never-null ``key`` of ``doc_id`` and a digest, equal only for rows that are repeats.
 
-    Joining on it stays exact where ids are missing or shared by different rows.
+    Joining on it stays exact where ids are missing or shared by different rows. Its fields are
+    nullable as those of a stored key are, or a join would cast it and shuffle the rows once more.
     """
     others = F.to_json(F.struct(*map(column, docs.drop("text").columns)))
     digest = F.xxhash64("text", F.isnull("text"), others)
-    return F.struct("doc_id", digest.alias("digest")).alias("key")
+    layout = f"struct<doc_id: {dict(docs.dtypes)['doc_id']}, digest: long>"
+    return F.struct("doc_id", digest.alias("digest")).cast(layout).alias("key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

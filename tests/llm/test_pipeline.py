@@ -10,7 +10,7 @@ from chargelake.llm.pieces import decode_tokens
 from chargelake.llm.vocabulary import Vocabulary
 from chargelake.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, prose, with_clashing_columns
-from tests.support import frame
+from tests.support import frame, shuffled_columns
 
 INSULT, KEY = "zorblax", "q7Zk2PfW9xLm4TbV8cHs1NdY6gRj"
 
@@ -61,3 +61,11 @@ def test_each_stage_copes_with_odd_and_empty_tables(spark, corpus, rows, counts)
     ]
     assert all(result.dtypes == plain.dtypes for result in results[:-1])
     assert [result.count() for result in results] == counts
+
+
+@pytest.mark.parametrize("name, n_shuffles", [("simhash_near_dedup", 1), ("source_mixing", 2)])
+def test_texts_are_shuffled_no_more_than_needed(spark, corpus, configure, name, n_shuffles):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert sum("text" in names for names in shuffled_columns(result)) == n_shuffles
