@@ -74,7 +74,8 @@ def embedding_groups(
     members = distinct.select("content", "node", "copies", "first_id")
     links = found.where("node <> parent").select("node", "parent")
     degrees = found.groupBy("node").agg(F.sum("n_near").alias("n_near"))
-    classes = join_on(name_components(members, links, "first_id"), degrees, "node")
+    counted = join_on(members, degrees, "node", skewed=False)
+    classes = name_components(counted, links, "first_id")
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("n_near", F.lit(0))
     component_id = F.coalesce("component_id", "vec_id")
     return join_on(rows.select("vec_id", "content"), classes, "content").select(
