@@ -41,10 +41,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with a placeholder for each secret and ``n_chars`` counted anew.
 
-    A null text stays null, and so does its ``n_chars``.
+    A row without secrets, such as one with a null text, stays exactly as it is.
     """
-    redacted = redact_secrets(docs.select(DOCUMENT_COLUMNS))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    redacted = redact_secrets(docs.select(*DOCUMENT_COLUMNS, F.xxhash64("text").alias("before")))
+    n_chars = F.expr("if(xxhash64(text) = before, n_chars, length(text))")
+    return redacted.withColumn("n_chars", n_chars).drop("before")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
