@@ -93,12 +93,16 @@ def upsert_bronze(
     keys: Sequence[str],
     run_time: datetime,
     mixed: Sequence[str] = (),
+    order: Order = (),
 ) -> LoadReport:
-    """Create a bronze table, or merge an extract with unique keys into its stored schema."""
+    """Create a bronze table, or merge an extract into its stored schema.
+
+    The extract's keys must be unique unless ``order`` says which of a key's rows counts.
+    """
     table = f"bronze.{name}"
     if extract is None:
         return _report(table, skipped="no extract")
-    n_rows = warehouse.upsert(table, to_bronze(extract, run_time, mixed), keys)
+    n_rows = warehouse.upsert(table, to_bronze(extract, run_time, mixed), keys, order)
     return _report(table, n_rows, skipped=None if n_rows else "empty extract")
 
 

@@ -13,6 +13,7 @@ from chargelake.entities.versions import (
     case_versions,
     landed_up_to,
     last_modified,
+    newest_first,
     newest_versions,
 )
 from chargelake.functions.parsing import read_time
@@ -89,8 +90,9 @@ def upsert_case_batches(
     """Merge every delivery into a bronze case table, where the last batch to name a case wins."""
     warehouse, run_time = Warehouse.scratch(spark), midnight(run_date)
     for batch_no, delivery in deliveries(Extracts(spark, source_dir)):
-        batch = newest_versions(delivery).withColumn("loaded_batch", F.lit(batch_no))
-        upsert_bronze(warehouse, "cases", batch, ["id"], run_time)
+        batch = delivery.withColumn("loaded_batch", F.lit(batch_no))
+        order = () if batch_no == FULL_EXTRACT_BATCH else newest_first()
+        upsert_bronze(warehouse, "cases", batch, ["id"], run_time, order=order)
     return warehouse.read_or_empty("bronze.cases", lambda: to_bronze(batch, run_time)).select(
         "id", "assetid", "parentid", "status", "ownerid", "custo__c", "closeddate", MODIFIED,
         "loaded_batch", "_source_system",

@@ -12,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chargelake.functions.names import quoted
 from chargelake.sources.folders import Folders
@@ -58,6 +59,11 @@ class FileTable:
         """Whether the table is stored."""
         return self._current() is not None
 
+    def schema(self) -> StructType:
+        """The table's columns."""
+        _, definition = self._current()
+        return StructType.fromDDL(definition["columns"])
+
     def read(self) -> DataFrame:
         """The rows that the table's name shows now."""
         with _NAME_LOCKS[self.name]:
@@ -184,6 +190,10 @@ class MergingTable:
         """Whether the table is stored."""
         return self.spark.catalog.tableExists(self.name)
 
+    def schema(self) -> StructType:
+        """The table's columns."""
+        return self.read().schema
+
     def read(self) -> DataFrame:
         """The table's rows."""
         return self.spark.table(self.name)

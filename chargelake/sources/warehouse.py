@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chargelake.functions.names import quoted
 from chargelake.operators.casting import align_to_schema
 from chargelake.operators.filters import has_keys
-from chargelake.operators.merging import reject_repeated_keys, settle_repeated_keys
+from chargelake.operators.merging import reject_repeated_keys, settle_repeated_keys, union_batches
 from chargelake.operators.ranking import Order
 from chargelake.sources.folders import Folders
 from chargelake.sources.scratch import materialize_measured, new_folder
@@ -124,7 +124,7 @@ class Warehouse:
             return self._table(table).write(rows, _spelled(rows, keys), approve)
         batch, n_rows = self._fitted(table, rows)
         if approve(batch, n_rows):
-            self._merge(table, batch, keys)
+            self._merge(table, batch, batch.select(*map(quoted, keys)))
         return n_rows
 
     def replace(
@@ -135,7 +135,8 @@ class Warehouse:
             return self.overwrite(table, rows, _spelled(rows, keys))
         batch, n_rows = self._fitted(table, rows)
         if n_rows or listed is not None:
-            self._merge(table, batch, keys, listed)
+            named = batch if listed is None else union_batches([batch, listed.select(*keys)])
+            self._merge(table, batch, named.select(*map(quoted, keys)).distinct())
         return n_rows
 
     def drop(self, table: str) -> None:
@@ -149,18 +150,13 @@ class Warehouse:
 
     def _fitted(self, table: str, rows: DataFrame) -> tuple[DataFrame, int]:
         """A batch in the table's schema, computed once, and its size."""
-        fitted = align_to_schema(rows, self._table(table).read().schema)
+        fitted = align_to_schema(rows, self._table(table).schema())
         batch, size = materialize_measured(fitted, "batch", n_rows=F.count("*"))
         return batch, size["n_rows"]
 
-    def _merge(
-        self, table: str, batch: DataFrame, keys: Sequence[str], listed: DataFrame | None = None
-    ) -> None:
-        keys = _spelled(batch, keys)
-        gone = batch.select(*map(quoted, keys))
-        if listed is not None:
-            gone = gone.union(listed.select(*map(quoted, keys)))
-        self._table(table).merge(batch, gone.where(has_keys(keys)).distinct(), keys)
+    def _merge(self, table: str, batch: DataFrame, replaced: DataFrame) -> None:
+        keys = _spelled(batch, replaced.columns)
+        self._table(table).merge(batch, replaced.where(has_keys(keys)), keys)
 
     def _table(self, table: str) -> FileTable | MergingTable:
         layer, name = table.split(".")

@@ -14,7 +14,7 @@ from chargelake.entities.hardware import build_controls, build_plugs
 from chargelake.entities.ownership import build_task_owner, reassign_stored
 from chargelake.history.changes import export_cases_by_station, missed_changes_audit
 from chargelake.matching.companies import district_lot_coverage
-from chargelake.operators.joins import join_on, semi_join_keys
+from chargelake.operators.joins import join_batch, join_on, semi_join_keys
 from chargelake.operators.merging import newer_than_stored
 from chargelake.plans.medallion import run_medallion
 from chargelake.reports.backlog import daily_open_backlog
@@ -134,3 +134,11 @@ def test_a_merge_shuffles_only_its_batch(spark, warehouse, configure, monkeypatc
     warehouse.upsert("bronze.notes", rows.limit(5), ["id"])
     assert sum("note" in names for names in shuffled_columns(*merged)) == 1
     assert "Bucketed: true" in merged[0]._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("n_rows, is_shuffled", [(10, False), (10_000_000, True)])
+def test_a_batch_is_broadcast_only_while_it_is_small(spark, configure, n_rows, is_shuffled):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    touched = join_batch(spark.range(50), spark.range(10), n_rows, "id")
+    assert bool(shuffled_columns(touched)) == is_shuffled
+    assert touched.count() == 10
