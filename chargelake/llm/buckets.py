@@ -11,13 +11,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelake.llm.arrays import portions, ranges, run_bounds
 from chargelake.operators.joins import join_on
 from chargelake.sources.scratch import materialize
 
+NO_CLIQUE = -1
+
 _PAIRS_AT_ONCE = 1 << 15
 
 
@@ -27,22 +29,38 @@ def cut_into_tiles(entries: DataFrame, slice_rows: int) -> DataFrame:
     A tile holds one slice on side 0, or two slices on the sides -1 and 1. Slices have about
     ``slice_rows`` entries, or down to a quarter of that until there is a tile for every partition.
     """
-    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    needed = F.count("*") / slice_rows
-    spread = F.greatest(needed, F.least(4 * needed, F.lit(math.isqrt(2 * partitions))))
-    slices = entries.groupBy("bucket").agg(F.ceil(spread).alias("n_slices"))
-    crowded = materialize(slices.where("n_slices > 1"), "crowded")
+    slices_for = _slicer(entries, slice_rows)
+    slices = entries.groupBy("bucket").agg(slices_for(F.count("*")).alias("n_slices"))
     n_slices = F.coalesce("n_slices", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), n_slices), F.col("other")
-    return (
-        join_on(entries, crowded, "bucket")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    return _tiled(entries, slices.where("n_slices > 1"), _slice_among(n_slices), n_slices, n_slices)
+
+
+def cut_around_cliques(entries: DataFrame, slice_rows: int) -> DataFrame:
+    """``cut_into_tiles`` for entries whose pairs need no comparing if they share a ``clique``.
+
+    The largest clique of a crowded bucket gets slices of its own, which meet only those of the
+    outsiders. Its tiles therefore grow with its size and not with the square of it.
+    """
+    slices_for = _slicer(entries, slice_rows)
+    largest = F.max(F.when(F.col("clique") != NO_CLIQUE, F.struct("count", "clique")))
+    n_members = F.coalesce("largest.count", F.lit(0))
+    crowded = (
+        entries.groupBy("bucket", "clique")
+        .count()
+        .groupBy("bucket")
+        .agg(F.sum("count").alias("n_entries"), largest.alias("largest"))
+        .where(slices_for(F.col("n_entries")) > 1)
         .select(
-            *entries.columns,
-            (F.least(own, other) * n_slices + F.greatest(own, other)).alias("tile"),
-            F.signum(own - other).cast("int").alias("side"),
+            "bucket",
+            F.col("largest.clique").alias("inner_clique"),
+            slices_for(n_members).alias("n_inner"),
+            slices_for(F.col("n_entries") - n_members).alias("n_outer"),
         )
     )
+    n_inner, n_outer = F.coalesce("n_inner", F.lit(0)), F.coalesce("n_outer", F.lit(1))
+    inside, n_slices = F.col("clique") == F.col("inner_clique"), n_outer + n_inner
+    own = F.when(inside, n_outer + _slice_among(n_inner)).otherwise(_slice_among(n_outer))
+    return _tiled(entries, crowded, own, F.when(inside, n_outer).otherwise(n_slices), n_slices)
 
 
 def compare_in_tiles(
@@ -81,6 +99,33 @@ def blocks_in(rows: pa.RecordBatch) -> Iterator[tuple[slice, slice, np.ndarray]]
             yield slice(start, turn), slice(turn, end), np.ones((turn - start, end - turn), bool)
 
 
+def _slicer(entries: DataFrame, slice_rows: int) -> Callable[[Column], Column]:
+    """The function that tells into how many slices a number of entries is cut."""
+    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    enough = F.lit(math.isqrt(2 * partitions))
+    return lambda n: F.ceil(F.greatest(n / slice_rows, F.least(4 * n / slice_rows, enough)))
+
+
+def _slice_among(n_slices: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), n_slices)
+
+
+def _tiled(
+    entries: DataFrame, crowded: DataFrame, own: Column, n_met: Column, n_slices: Column
+) -> DataFrame:
+    """Send each entry to the tiles in which its ``own`` slice meets the first ``n_met`` ones."""
+    other = F.col("other")
+    return (
+        join_on(entries, materialize(crowded, "crowded"), "bucket")
+        .withColumn("other", F.explode(F.when(n_met > 0, F.sequence(F.lit(0), n_met - 1))))
+        .select(
+            *entries.columns,
+            (F.least(own, other) * n_slices + F.greatest(own, other)).alias("tile"),
+            F.signum(own - other).cast("int").alias("side"),
+        )
+    )
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows, with each batch's last tile held back until it is known to be complete."""
     held = []

@@ -3,7 +3,8 @@
 Equal vectors are counted and indexed once. The tables hold only codes; a vector is fetched for the
 buckets in which another code lies within the Hamming radius, and those pairs are reranked by exact
 cosine. A pair counts in the first table that it shares, so tasks can report link counts and a
-spanning forest instead of the pairs.
+spanning forest instead of the pairs. The core of a large crowd of near copies is a clique, whose
+members are counted and compared only with the vectors outside it.
 """
 
 from collections.abc import Iterator
@@ -16,14 +17,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelake.llm.arrays import run_bounds
-from chargelake.llm.buckets import blocks_in, compare_in_tiles, cut_into_tiles, pairs_in
+from chargelake.llm.buckets import (
+    NO_CLIQUE,
+    blocks_in,
+    compare_in_tiles,
+    cut_around_cliques,
+    pairs_in,
+)
+from chargelake.llm.crowds import Crowds
 from chargelake.llm.graph import Forest, name_components
 from chargelake.llm.quantiser import Quantiser, unit_rows
 from chargelake.operators.joins import join_on
 from chargelake.sources.scratch import materialize
 
-_CODES = "node long, space long, substrings array<int>, sketch_low long, sketch_high long"
-_CANDIDATES = "bucket long, tile long, side int, table_no int, node long"
+_CODES = (
+    "node long, space long, copies long, clique int,"
+    " substrings array<int>, sketch_low long, sketch_high long"
+)
+_CANDIDATES = "bucket long, tile long, side int, table_no int, node long, clique int"
 _CHANCE_TILE_ROWS = 64
 
 
@@ -32,8 +43,8 @@ class EmbeddingSettings:
     """What counts as a near copy, and how hard the index looks for it.
 
     ``recall`` is aimed at for pairs at exactly ``min_cosine``; closer pairs are found more surely.
-    The code is learnt from at most ``fit_rows`` distinct vectors, and every vector is indexed.
-    ``slice_rows`` only bounds the work of a task.
+    The code and the centres of crowds are learnt from at most ``fit_rows`` distinct vectors, and
+    every vector is indexed. ``slice_rows`` only bounds the work of a task.
     """
 
     min_cosine: float = 0.93
@@ -69,7 +80,7 @@ def embedding_groups(
         .withColumn("node", F.monotonically_increasing_id()),
         "vectors",
     )
-    found = materialize(_search(distinct, _fit(distinct, settings), settings), "neighbours")
+    found = materialize(_search(distinct, settings), "neighbours")
 
     members = distinct.select("content", "node", "copies", "first_id")
     links = found.where("node <> parent").select("node", "parent")
@@ -93,37 +104,56 @@ def _usable() -> Column:
     return F.isnotnull("vec_id") & F.isnotnull("label") & finite & directed
 
 
-def _fit(distinct: DataFrame, settings: EmbeddingSettings) -> Quantiser:
+def _fit(distinct: DataFrame, settings: EmbeddingSettings) -> tuple[Quantiser, Crowds]:
     """Learn a code for the longest vectors; shorter ones are padded with zeros."""
     spaces = distinct.groupBy("space", F.size("embedding").alias("length")).count()
     n_rows, length = spaces.agg(F.max("count"), F.max("length")).first()
     sample = distinct.orderBy("content").limit(settings.fit_rows).select("embedding").toArrow()
     units = _units(sample["embedding"].combine_chunks(), max(length or 0, 2))
-    return Quantiser.fit(units, n_rows or 0, settings.min_cosine, settings.recall, settings.seed)
+    code = Quantiser.fit(units, n_rows or 0, settings.min_cosine, settings.recall, settings.seed)
+    return code, Crowds.fit(units, settings.min_cosine)
 
 
-def _search(distinct: DataFrame, code: Quantiser, settings: EmbeddingSettings) -> DataFrame:
-    """``(node, parent, n_near)`` for each vector and tile in which it has links."""
-    codes = distinct.select("node", "space", "embedding").mapInArrow(partial(_encode, code), _CODES)
+def _search(distinct: DataFrame, settings: EmbeddingSettings) -> DataFrame:
+    """``(node, parent, n_near)`` for each vector and each tile or clique in which it has links."""
+    code, crowds = _fit(distinct, settings)
+    vectors = distinct.select("node", "space", "copies", "embedding")
+    codes = materialize(vectors.mapInArrow(partial(_encode, code, crowds), _CODES), "codes")
     entries = (
         codes.select("*", F.posexplode("substrings").alias("table_no", "substring"))
         .withColumn("bucket", F.xxhash64("space", "table_no", "substring"))
-        .drop("space", "substrings", "substring")
+        .drop("space", "copies", "substrings", "substring")
     )
-    tiled = cut_into_tiles(entries, settings.slice_rows)
+    tiled = cut_around_cliques(entries, settings.slice_rows)
     candidates = compare_in_tiles(tiled, partial(_retrieve, code.radius), _CANDIDATES)
     fetched = join_on(candidates, distinct.select("node", "embedding", "copies"), "node", "inner")
     rerank = partial(_rerank, code, settings.min_cosine)
-    return compare_in_tiles(fetched, rerank, "node long, parent long, n_near long")
+    compared = compare_in_tiles(fetched, rerank, "node long, parent long, n_near long")
+    return compared.unionByName(_within_cliques(codes))
 
 
-def _encode(code: Quantiser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _within_cliques(codes: DataFrame) -> DataFrame:
+    """Each member's link to the first node of its clique, and the number of other rows there."""
+    members = codes.where(F.col("clique") != NO_CLIQUE)
+    totals = members.groupBy("space", "clique").agg(
+        F.min("node").alias("parent"), F.sum("copies").alias("n_rows")
+    )
+    joined = join_on(members, totals, ["space", "clique"], "inner")
+    return joined.selectExpr("node", "parent", "n_rows - copies AS n_near")
+
+
+def _encode(
+    code: Quantiser, crowds: Crowds, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows in batches:
-        substrings, sketch = code.encode(_units(rows["embedding"], len(code.centre)))
+        units = _units(rows["embedding"], len(code.centre))
+        substrings, sketch = code.encode(units)
         offsets = np.arange(len(rows) + 1) * code.n_tables
         codes = {
             "node": rows["node"],
             "space": rows["space"],
+            "copies": rows["copies"],
+            "clique": crowds.cliques(units),
             "substrings": pa.ListArray.from_arrays(offsets, substrings.ravel()),
             "sketch_low": sketch[:, 0],
             "sketch_high": sketch[:, 1],
@@ -132,27 +162,37 @@ def _encode(code: Quantiser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _retrieve(radius: int, rows: pa.RecordBatch) -> pa.RecordBatch:
-    """The entries that have another within the Hamming radius in their tile.
+    """The entries that have one of another clique, or of none, within the radius in their tile.
 
-    A tile that is too full for chance holds near copies, so it is passed on whole.
+    A tile whose every side is too full for chance holds near copies, so it is passed on whole.
     """
-    sizes = np.diff(run_bounds(rows["bucket"].to_numpy(), rows["tile"].to_numpy()))
-    wanted = np.repeat(sizes > _CHANCE_TILE_ROWS, sizes)
+    bucket, tile, side = (rows[name].to_numpy() for name in ("bucket", "tile", "side"))
+    in_tile, in_side = (
+        np.repeat(sizes, sizes)
+        for sizes in map(np.diff, (run_bounds(bucket, tile), run_bounds(bucket, tile, side)))
+    )
+    facing = np.where(side == 0, in_tile, in_tile - in_side)
+    wanted = np.minimum(in_side, facing) > _CHANCE_TILE_ROWS
     sparse, places = rows.filter(~wanted), np.flatnonzero(~wanted)
+    cliques = sparse["clique"].to_numpy()
     sketch = [sparse[half].to_numpy() for half in ("sketch_low", "sketch_high")]
     for left, right in pairs_in(sparse):
         close = _differing_bits(half[left] ^ half[right] for half in sketch) <= radius
+        close &= _share_no_clique(cliques[left], cliques[right])
         wanted[places[left[close]]] = wanted[places[right[close]]] = True
-    return rows.select(["bucket", "tile", "side", "table_no", "node"]).filter(wanted)
+    return rows.select(["bucket", "tile", "side", "table_no", "node", "clique"]).filter(wanted)
 
 
 def _rerank(code: Quantiser, min_cosine: float, rows: pa.RecordBatch) -> pa.RecordBatch:
-    """Link the pairs within the radius that share no earlier table and are truly near."""
-    nodes, copies, tables = (rows[name].to_numpy() for name in ("node", "copies", "table_no"))
+    """Link the pairs within the radius that share no clique or earlier table and are near."""
+    nodes, copies, tables, cliques = (
+        rows[name].to_numpy() for name in ("node", "copies", "table_no", "clique")
+    )
     units = _units(rows["embedding"], len(code.centre))
     substrings, sketch = (np.ascontiguousarray(part.T) for part in code.encode(units))
     parents, n_near = nodes.copy(), np.zeros(len(rows), dtype=np.int64)
     for left, right, linked in blocks_in(rows):
+        linked &= _share_no_clique(cliques[left, None], cliques[right])
         for earlier in substrings[: tables[left.start]]:
             linked &= earlier[left, None] != earlier[right]
         if not linked.any():
@@ -167,6 +207,10 @@ def _rerank(code: Quantiser, min_cosine: float, rows: pa.RecordBatch) -> pa.Reco
     return pa.record_batch({"node": nodes, "parent": parents, "n_near": n_near}).filter(n_near > 0)
 
 
+def _share_no_clique(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left != right) | (left == NO_CLIQUE)
+
+
 def _differing_bits(halves: Iterator[np.ndarray]) -> np.ndarray:
     return sum(np.bitwise_count(half.view(np.uint64)) for half in halves)
 

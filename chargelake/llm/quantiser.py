@@ -6,13 +6,14 @@ from itertools import count
 
 import numpy as np
 
+from chargelake.llm.crowds import first_near
+
 _ROTATION_BITS = 64
 _SKETCH_BITS = 128
 _ITERATIONS = 20
 _LEAST_FIT_ROWS = 2048
 # Each rotation learns from a draw of its own, so that they do not all end up alike.
 _FIT_ROWS_PER_DIMENSION = 32
-_THINNED_AT_ONCE = 128
 _BUCKET_ROWS = 8
 _TABLE_FACTORS = (1, 1.1, 1.25, 1.5, 2, 3, 5, 8)
 _WIDTHS = (8, 28)
@@ -48,7 +49,7 @@ class Quantiser:
         """
         # A child stream is independent of any data that was itself drawn with this seed.
         (random,) = np.random.default_rng(seed).spawn(1)
-        sample = _thinned(sample, min_cosine)
+        sample = sample[first_near(sample, min_cosine) == np.arange(len(sample))]
         filling = random.normal(size=(max(_LEAST_FIT_ROWS - len(sample), 0), sample.shape[1]))
         points = np.vstack((sample, unit_rows(filling)))
         centre = points.mean(axis=0)
@@ -106,16 +107,6 @@ def _nearest_orthogonal(matrix: np.ndarray) -> np.ndarray:
     return left @ right
 
 
-def _thinned(points: np.ndarray, min_cosine: float) -> np.ndarray:
-    """The unit vectors that are no near copy of an earlier one."""
-    first = np.ones(len(points), dtype=bool)
-    for start in range(0, len(points), _THINNED_AT_ONCE):
-        end = start + _THINNED_AT_ONCE
-        near = points[start:end] @ points[:end].T >= min_cosine
-        first[start:end] = ~np.tril(near, start - 1).any(axis=1)
-    return points[first]
-
-
 def _at_cosine(points: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
     """A neighbour of each unit vector in a random direction, at exactly the given cosine."""
     noise = random.normal(size=points.shape)

@@ -5,6 +5,8 @@ import math
 import numpy as np
 import pytest
 
+from chargelake.llm.buckets import NO_CLIQUE
+from chargelake.llm.crowds import Crowds
 from chargelake.llm.embeddings import EmbeddingSettings, embedding_groups
 from chargelake.llm.quantiser import Quantiser, learn_rotation, unit_rows
 from chargelake.llm.reports import embedding_components
@@ -56,6 +58,14 @@ def test_a_crowd_of_near_copies_does_not_multiply_the_tables():
     assert skewed.n_tables == plain.n_tables
 
 
+def test_a_clique_reaches_as_far_as_all_its_members_link():
+    turns = np.linspace(0, 2 * math.pi, 2000, endpoint=False)
+    circle = np.column_stack((np.cos(turns), np.sin(turns)))
+    cliques = Crowds.fit(circle, 0.93).cliques(circle)
+    together = np.equal.outer(cliques, cliques) & (cliques != NO_CLIQUE)
+    assert 0.93 <= (circle @ circle.T)[together].min() < 0.935
+
+
 def test_the_sample_equals_all_cosines(spark, sample):
     rows = sample_rows(sample, "embeddings", "vec_id", "embedding", "label")
     assert_rows(embedding_components(spark, sample), by_all_cosines(rows))
@@ -73,6 +83,16 @@ def test_a_crowd_a_chain_and_copies_equal_all_cosines(spark):
     assert_rows(groups, by_all_cosines(rows))
 
 
+def test_a_crowd_that_fades_out_links_its_core_and_its_fringe_once_each(spark):
+    random = np.random.default_rng(0)
+    points = unit_rows(random.normal(size=(100, 64)))
+    shells = [at_cosine(points[[0] * 200], cosine, random) for cosine in (0.995, 0.975, 0.95)]
+    vectors = np.vstack((*shells, points, shells[0][:20], shells[1][:20]))
+    rows = [(n, vector.tolist(), int(n % 10 == 9)) for n, vector in enumerate(vectors)]
+    groups = embedding_groups(frame(spark, VECTORS, rows), EmbeddingSettings(recall=1 - 1e-9))
+    assert_rows(groups, by_all_cosines(rows))
+
+
 def test_recall_is_high_just_above_the_threshold_and_nothing_links_just_below(spark):
     random = np.random.default_rng(0)
     points = unit_rows(random.normal(size=(2000, 64)))

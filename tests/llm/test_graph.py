@@ -6,8 +6,16 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
-from chargelake.llm.buckets import blocks_in, compare_in_tiles, cut_into_tiles, pairs_in
+from chargelake.llm.buckets import (
+    NO_CLIQUE,
+    blocks_in,
+    compare_in_tiles,
+    cut_around_cliques,
+    cut_into_tiles,
+    pairs_in,
+)
 from chargelake.llm.graph import LINK_SCHEMA, name_components
 from tests.llm.corpus import smallest_reachable
 from tests.support import assert_rows, frame
@@ -33,19 +41,43 @@ def cells_in(batch: pa.RecordBatch):
         yield left.start + rows, right.start + columns
 
 
-@pytest.mark.parametrize("pairs", [pairs_in, cells_in])
-def test_every_pair_of_a_crowded_bucket_meets_exactly_once_in_a_small_tile(spark, configure, pairs):
-    configure(BATCH_ROWS, "7")
-    sizes = {0: 60, 1: 9, 2: 8, 3: 1}
-    rows = [(bucket, node) for bucket, size in sizes.items() for node in range(size)]
-    tiled = cut_into_tiles(frame(spark, "bucket long, node long", rows), slice_rows=8)
-
+def meetings(tiled: DataFrame, pairs) -> DataFrame:
     def listed(batch):
         left, right = map(np.concatenate, zip(*pairs(batch)))
         bucket, node = batch["bucket"].to_numpy(), batch["node"].to_numpy()
         ends = np.sort([node[left], node[right]], axis=0)
         return pa.record_batch({"bucket": bucket[left], "a": ends[0], "b": ends[1]})
 
+    return compare_in_tiles(tiled, listed, "bucket long, a long, b long")
+
+
+@pytest.mark.parametrize("pairs", [pairs_in, cells_in])
+def test_every_pair_of_a_crowded_bucket_meets_exactly_once_in_a_small_tile(spark, configure, pairs):
+    configure(BATCH_ROWS, "7")
+    sizes = {0: 60, 1: 9, 2: 8, 3: 1}
+    rows = [(bucket, node) for bucket, size in sizes.items() for node in range(size)]
+    tiled = cut_into_tiles(frame(spark, "bucket long, node long", rows), slice_rows=8)
     expected = [(b, *pair) for b, size in sizes.items() for pair in combinations(range(size), 2)]
-    assert_rows(compare_in_tiles(tiled, listed, "bucket long, a long, b long"), expected)
+    assert_rows(meetings(tiled, pairs), expected)
     assert max(row["count"] for row in tiled.groupBy("bucket", "tile").count().collect()) < 30
+
+
+@pytest.mark.parametrize("pairs", [pairs_in, cells_in])
+def test_only_the_largest_clique_of_a_crowded_bucket_does_not_meet_itself(spark, pairs):
+    mixed = [7] * 30 + [3] * 10 + [NO_CLIQUE] * 35
+    buckets = {0: mixed, 1: [7] * 40, 2: [NO_CLIQUE] * 20, 3: [3, 3]}
+    rows = [(b, node, clique) for b, held in buckets.items() for node, clique in enumerate(held)]
+    tiled = cut_around_cliques(frame(spark, "bucket long, node long, clique int", rows), 8)
+    expected = [
+        (bucket, a, b)
+        for bucket, cliques in buckets.items()
+        for a, b in combinations(range(len(cliques)), 2)
+        if not cliques[a] == cliques[b] == 7
+    ]
+    assert_rows(meetings(tiled, pairs), expected)
+
+
+def test_the_tiles_of_a_clique_grow_in_proportion_to_it(spark):
+    clique = f"if(id < 5, {NO_CLIQUE}, 0) AS clique"
+    entries = spark.range(100_000).selectExpr("id div 100000 AS bucket", "id AS node", clique)
+    assert cut_around_cliques(entries, slice_rows=100).count() < 110_000
