@@ -32,7 +32,7 @@ NOT_SECRETS = [
 
 def known_spans(text: str | None) -> list[tuple[str, int, int]]:
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, shortest) in enumerate(SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -73,6 +73,15 @@ def test_jumbled_fragments_have_the_spans_that_python_finds(spark):
     assert {span[0] for spans in found.values() for span in spans} >= {"assign", "access", "hex"}
 
 
+def test_an_assignment_spans_name_and_value_and_is_judged_by_its_value(spark):
+    texts = ["😀 Token = 'abcdef'", "password=abcde", f"api_key: {'0' * 24}"]
+    assert spans_by_id(spark, enumerate(texts)) == {
+        0: [("assign", 2, 17)],
+        1: [],
+        2: [("assign", 0, 33), ("hex", 9, 33)],
+    }
+
+
 def test_bare_keys_are_found_and_names_are_not(spark):
     draw = random.Random(0)
     keys = [
