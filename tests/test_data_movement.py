@@ -3,9 +3,15 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from chargelake.entities.ownership import assign_task_owner, reassign_stored
 from chargelake.entities.versions import newest_on_stations
+from chargelake.rules import REPORTING_DATE
+from chargelake.sources.warehouse import Warehouse
 from tests.support import assert_rows, frame
 
+TABLE = "bronze.things"
+INCIDENTS = "case_id string, status string, case_owner string, subject string"
+ORDERS = "id string, parentid string, pse_o_m string"
 VERSIONS = "id string, assetid string, lastmodifieddate string, change_id long, subject string"
 
 
@@ -14,6 +20,12 @@ def nothing_is_small(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def few_buckets(spark, warehouse) -> Warehouse:
+    """A warehouse with fewer buckets than the session has shuffle partitions."""
+    return Warehouse(spark, warehouse.root, n_buckets=3)
+
+
 def steps_with(df: DataFrame, step: str, name: str) -> list[str]:
     """The plans of all steps of a kind, such as ``Sort``, that the named column goes through."""
     nodes = [df._jdf.queryExecution().executedPlan().initialPlan()]
@@ -43,3 +55,13 @@ def test_only_the_rows_on_the_stations_are_shuffled_whole(spark):
     (shuffle,) = steps_with(found, "Exchange", "subject")
     assert "BroadcastHashJoin" in shuffle
     assert_rows(found, newest)
+
+
+def test_stored_incidents_get_new_holders_without_being_shuffled(spark, few_buckets):
+    incidents = frame(spark, INCIDENTS, [(case, None, "desk", "text") for case in "ab"])
+    held = assign_task_owner(incidents, frame(spark, ORDERS, []), REPORTING_DATE)
+    few_buckets.overwrite(TABLE, held, ["case_id"])
+    stored, orders = few_buckets.read(TABLE), frame(spark, ORDERS, [("1", "a", "crew")])
+    outdated = reassign_stored(stored, orders, REPORTING_DATE, few_buckets.buckets_of(TABLE))
+    assert steps_with(outdated, "Exchange", "case_owner") == []
+    assert_rows(outdated.select("case_id", "subject", "task_owner"), [("a", "text", "crew")])
