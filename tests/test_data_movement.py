@@ -1,11 +1,12 @@
 """What the case jobs shuffle, sort and store once their tables are too large to broadcast."""
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from chargelake.entities.ownership import assign_task_owner, reassign_stored
 from chargelake.entities.versions import newest_on_stations
 from chargelake.rules import REPORTING_DATE
+from chargelake.session import overridden
 from chargelake.sources.warehouse import Warehouse
 from tests.support import assert_rows, frame
 
@@ -65,3 +66,27 @@ def test_stored_incidents_get_new_holders_without_being_shuffled(spark, few_buck
     outdated = reassign_stored(stored, orders, REPORTING_DATE, few_buckets.buckets_of(TABLE))
     assert steps_with(outdated, "Exchange", "case_owner") == []
     assert_rows(outdated.select("case_id", "subject", "task_owner"), [("a", "text", "crew")])
+
+
+def test_buckets_are_written_without_a_sort(spark, few_buckets, monkeypatch):
+    plans, save = [], DataFrameWriter.saveAsTable
+
+    def save_and_explain(writer: DataFrameWriter, name: str) -> None:
+        save(writer, name)
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {name} SELECT * FROM range(9)").first().plan)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", save_and_explain)
+    for n_rows in (5, 9):
+        few_buckets.upsert(TABLE, spark.range(n_rows), ["id"])
+    assert ["WriteFiles" in plan and "Sort [" not in plan for plan in plans] == [True, True]
+    assert_rows(few_buckets.read(TABLE), spark.range(9))
+
+
+def test_an_overridden_setting_returns_when_its_last_job_ends(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    first, second = (overridden(spark, name, "7") for _ in range(2))
+    with first:
+        second.__enter__()
+    assert spark.conf.get(name) == "7"
+    second.__exit__(None, None, None)
+    assert spark.conf.get(name, None) is None
