@@ -7,6 +7,7 @@ from chargelake.entities.ownership import assign_task_owner, reassign_stored
 from chargelake.entities.versions import newest_on_stations
 from chargelake.rules import REPORTING_DATE
 from chargelake.session import overridden
+from chargelake.sources.tables import FileTable
 from chargelake.sources.warehouse import Warehouse
 from tests.support import assert_rows, frame
 
@@ -27,6 +28,19 @@ def few_buckets(spark, warehouse) -> Warehouse:
     return Warehouse(spark, warehouse.root, n_buckets=3)
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """The rows of each write to a table during the test."""
+    seen, store = [], FileTable._store
+
+    def note_and_store(table: FileTable, rows: DataFrame, *layout) -> int:
+        seen.append(rows)
+        return store(table, rows, *layout)
+
+    monkeypatch.setattr(FileTable, "_store", note_and_store)
+    return seen
+
+
 def steps_with(df: DataFrame, step: str, name: str) -> list[str]:
     """The plans of all steps of a kind, such as ``Sort``, that the named column goes through."""
     nodes = [df._jdf.queryExecution().executedPlan().initialPlan()]
@@ -90,3 +104,13 @@ def test_an_overridden_setting_returns_when_its_last_job_ends(spark):
     assert spark.conf.get(name) == "7"
     second.__exit__(None, None, None)
     assert spark.conf.get(name, None) is None
+
+
+def test_replacing_rows_shuffles_only_the_batch(spark, few_buckets, written):
+    for n_rows, text in ((3, "old"), (2, "new")):
+        batch = spark.range(n_rows).selectExpr("id", f"'{text}' AS subject")
+        few_buckets.replace(TABLE, batch, ["id"])
+    (shuffle,) = steps_with(written[-1], "Exchange", "subject")
+    assert "sf_things" not in shuffle
+    assert len(few_buckets.read(TABLE).inputFiles()) <= 3
+    assert_rows(few_buckets.read(TABLE), [(0, "new"), (1, "new"), (2, "old")])
