@@ -114,3 +114,16 @@ def test_replacing_rows_shuffles_only_the_batch(spark, few_buckets, written):
     assert "sf_things" not in shuffle
     assert len(few_buckets.read(TABLE).inputFiles()) <= 3
     assert_rows(few_buckets.read(TABLE), [(0, "new"), (1, "new"), (2, "old")])
+
+
+@pytest.mark.parametrize("n_buckets, is_shuffled", [(3, False), (17, True)])
+def test_a_new_table_is_shuffled_only_into_many_buckets(
+    spark, warehouse, written, n_buckets, is_shuffled
+):
+    bucketed = Warehouse(spark, warehouse.root, n_buckets=n_buckets)
+    bucketed.upsert(TABLE, spark.range(100), ["id"])
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert ("Exchange" in plan) == is_shuffled
+    bucketed.upsert(TABLE, spark.range(50, 150), ["id"])
+    assert_rows(bucketed.read(TABLE), spark.range(150))
+    assert len(bucketed.read(TABLE).inputFiles()) == n_buckets
