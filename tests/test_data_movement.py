@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from chargelake.entities.ownership import assign_task_owner, reassign_stored
-from chargelake.entities.versions import newest_on_stations
+from chargelake.entities.versions import current_cases, newest_on_stations
 from chargelake.rules import REPORTING_DATE
 from chargelake.session import overridden
+from chargelake.sources.extracts import Extracts
 from chargelake.sources.tables import FileTable
 from chargelake.sources.warehouse import Warehouse
 from tests.support import assert_rows, frame
@@ -127,3 +128,14 @@ def test_a_new_table_is_shuffled_only_into_many_buckets(
     bucketed.upsert(TABLE, spark.range(50, 150), ["id"])
     assert_rows(bucketed.read(TABLE), spark.range(150))
     assert len(bucketed.read(TABLE).inputFiles()) == n_buckets
+
+
+def test_a_reload_does_not_sort_the_full_extract_before_its_shuffle(spark, tmp_path):
+    extracted = [(case, "a", "2026-02-01", None, "extracted") for case in ("kept", "changed")]
+    newer = [(case, "a", "2026-02-01", 2, "fed") for case in ("changed", "added")]
+    feed = frame(spark, VERSIONS, [("kept", "a", "2026-01-01", 1, "late"), *newer, *newer])
+    extract = frame(spark, VERSIONS, extracted).drop("change_id")
+    extract.write.parquet(str(tmp_path / "service_cases.parquet"))
+    current = current_cases(Extracts(spark, str(tmp_path), {"case_changes": feed}))
+    assert sum("FileScan" in plan for plan in steps_with(current, "Sort", "subject")) == 1
+    assert_rows(current.select(*feed.columns), [extracted[0], *newer])
