@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from chargelake.entities.ownership import assign_task_owner, reassign_stored
 from chargelake.entities.versions import current_cases, newest_on_stations
+from chargelake.plans import reruns
 from chargelake.rules import REPORTING_DATE
 from chargelake.session import overridden
 from chargelake.sources.extracts import Extracts
@@ -139,3 +140,11 @@ def test_a_reload_does_not_sort_the_full_extract_before_its_shuffle(spark, tmp_p
     current = current_cases(Extracts(spark, str(tmp_path), {"case_changes": feed}))
     assert sum("FileScan" in plan for plan in steps_with(current, "Sort", "subject")) == 1
     assert_rows(current.select(*feed.columns), [extracted[0], *newer])
+
+
+def test_missing_cases_are_ranked_only_on_stations_that_entered(
+    spark, rough, warehouse, monkeypatch
+):
+    monkeypatch.setattr(reruns, "load_both_extracts", lambda *_: warehouse)
+    rankings = steps_with(reruns.medallion_scope_change_run(spark, rough), "Window", "change_id")
+    assert rankings and all("BroadcastHashJoin [assetid" in plan for plan in rankings)
