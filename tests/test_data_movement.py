@@ -1,5 +1,6 @@
 """What the case jobs shuffle, sort and store once their tables are too large to broadcast."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -148,3 +149,10 @@ def test_missing_cases_are_ranked_only_on_stations_that_entered(
     monkeypatch.setattr(reruns, "load_both_extracts", lambda *_: warehouse)
     rankings = steps_with(reruns.medallion_scope_change_run(spark, rough), "Window", "change_id")
     assert rankings and all("BroadcastHashJoin [assetid" in plan for plan in rankings)
+
+
+@pytest.mark.parametrize("keys", [[], ["id"]])
+def test_parquet_tables_are_packed_with_zstandard(spark, warehouse, keys):
+    warehouse.overwrite(TABLE, spark.range(100), keys)
+    footers = map(pq.read_metadata, warehouse.read(TABLE).inputFiles())
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
