@@ -156,3 +156,10 @@ def test_parquet_tables_are_packed_with_zstandard(spark, warehouse, keys):
     warehouse.overwrite(TABLE, spark.range(100), keys)
     footers = map(pq.read_metadata, warehouse.read(TABLE).inputFiles())
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_new_incidents_get_their_holders_without_being_sorted(spark):
+    incidents = frame(spark, INCIDENTS, [(case, None, "desk", "text") for case in "ab"])
+    held = assign_task_owner(incidents, frame(spark, ORDERS, [("1", "a", "crew")]), REPORTING_DATE)
+    assert steps_with(held, "Sort", "subject") == []
+    assert_rows(held.select("case_id", "task_owner"), [("a", "crew"), ("b", None)])
