@@ -61,7 +61,8 @@ def keep_cases_current(changes: DataFrame, warehouse: Warehouse) -> DataStreamWr
     """Merge changes into the stored cases; an older version never overwrites a newer one."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        newer = newer_than_stored(batch, warehouse.read(CASES), "id", _case_version())
+        stored, n_buckets = warehouse.read(CASES), warehouse.buckets_of(CASES)
+        newer = newer_than_stored(batch, stored, "id", _case_version(), n_buckets)
         warehouse.replace(CASES, newer, ["id"])
 
     return changes.writeStream.foreachBatch(merge)
@@ -97,8 +98,9 @@ def keep_holders_current(
     """
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        stored = warehouse.read(HOLDER_INPUTS)
-        newer = newer_than_stored(batch.select(*stored.columns), stored, "id", _case_version())
+        stored, n_buckets = warehouse.read(HOLDER_INPUTS), warehouse.buckets_of(HOLDER_INPUTS)
+        inputs = batch.select(*stored.columns)
+        newer = newer_than_stored(inputs, stored, "id", _case_version(), n_buckets)
         newer = materialize(newer, "newer-cases")
         replaced, kept = (
             join_on(stored, newer, "id", how, skewed=False) for how in ("left_semi", "left_anti")
@@ -142,7 +144,9 @@ def keep_plugs_current(responses: DataFrame, warehouse: Warehouse) -> DataStream
         records = materialize(_plug_rows(batch).dropna(subset="id"), "plug-records")
         stored = warehouse.read_or_empty(PLUGS, lambda: records)
         delivered = F.struct("response_id", "record_no")
-        warehouse.replace(PLUGS, newer_than_stored(records, stored, "id", delivered), ["id"])
+        n_buckets = warehouse.buckets_of(PLUGS) if warehouse.exists(PLUGS) else 0
+        newer = newer_than_stored(records, stored, "id", delivered, n_buckets)
+        warehouse.replace(PLUGS, newer, ["id"])
 
     def ingest(batch: DataFrame, _batch_id: int) -> None:
         set_aside = partial(quarantine_unsound, warehouse, batch)

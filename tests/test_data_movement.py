@@ -3,9 +3,11 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from chargelake.entities.ownership import assign_task_owner, reassign_stored
 from chargelake.entities.versions import current_cases, newest_on_stations
+from chargelake.operators.merging import newer_than_stored
 from chargelake.plans import reruns
 from chargelake.rules import REPORTING_DATE
 from chargelake.session import overridden
@@ -163,3 +165,12 @@ def test_new_incidents_get_their_holders_without_being_sorted(spark):
     held = assign_task_owner(incidents, frame(spark, ORDERS, [("1", "a", "crew")]), REPORTING_DATE)
     assert steps_with(held, "Sort", "subject") == []
     assert_rows(held.select("case_id", "task_owner"), [("a", "crew"), ("b", None)])
+
+
+def test_stored_versions_are_compared_where_they_lie(spark, few_buckets):
+    few_buckets.overwrite(TABLE, spark.range(3).selectExpr("id", "5L AS version"), ["id"])
+    batch = frame(spark, "id long, version long", [(0, 4), (1, 6), (1, 7), (2, 5), (3, 1)])
+    stored, n_buckets = few_buckets.read(TABLE), few_buckets.buckets_of(TABLE)
+    newer = newer_than_stored(batch, stored, "id", F.col("version"), n_buckets)
+    assert steps_with(newer, "Exchange", "_stored") == steps_with(newer, "Sort", "_stored") == []
+    assert_rows(newer, [(1, 7), (3, 1)])
