@@ -9,17 +9,20 @@ from chargelake.entities.ownership import assign_task_owner, reassign_stored
 from chargelake.entities.versions import current_cases, newest_on_stations
 from chargelake.operators.merging import newer_than_stored
 from chargelake.plans import reruns
-from chargelake.rules import REPORTING_DATE
+from chargelake.plans.medallion import run_medallion
+from chargelake.plans.symptoms import refresh_parent_symptoms, store_case_links
+from chargelake.rules import ASSET_SCOPE, REPORTING_DATE
 from chargelake.session import overridden
 from chargelake.sources.extracts import Extracts
 from chargelake.sources.tables import FileTable
 from chargelake.sources.warehouse import Warehouse
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, utc
 
 TABLE = "bronze.things"
 INCIDENTS = "case_id string, status string, case_owner string, subject string"
 ORDERS = "id string, parentid string, pse_o_m string"
 VERSIONS = "id string, assetid string, lastmodifieddate string, change_id long, subject string"
+LABELS = "id string, object_name string, name string"
 
 
 @pytest.fixture(autouse=True)
@@ -174,3 +177,79 @@ def test_stored_versions_are_compared_where_they_lie(spark, few_buckets):
     newer = newer_than_stored(batch, stored, "id", F.col("version"), n_buckets)
     assert steps_with(newer, "Exchange", "_stored") == steps_with(newer, "Sort", "_stored") == []
     assert_rows(newer, [(1, 7), (3, 1)])
+
+
+def as_stations(rows: DataFrame) -> DataFrame:
+    """The rows with the values that put an asset in scope."""
+    return rows.withColumns({name: F.lit(accepted[0]) for name, accepted in ASSET_SCOPE.items()})
+
+
+def landed(spark, folder, **extracts: DataFrame) -> Extracts:
+    for name, rows in extracts.items():
+        rows.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return Extracts(spark, str(folder))
+
+
+@pytest.mark.parametrize("in_scope, join_type", [("a", "LeftSemi"), ("abc", "LeftAnti")])
+def test_a_load_keeps_cases_in_scope_without_shuffling_them_by_station(
+    spark, few_buckets, written, tmp_path, in_scope, join_type
+):
+    kinds = {"eventos": ("event", None), "pedidos_operacao": (None, "PEDIDO_OPERACAO")}
+    cases = [(f"{t} {asset}", asset, *kinds[t], "text") for t in kinds for asset in (*"abcd", None)]
+    columns = "id string, assetid string, recordtypeid string, type string, subject string"
+    source = landed(
+        spark,
+        tmp_path,
+        assets=as_stations(frame(spark, "id string", zip([*in_scope, "a", "idle", None]))),
+        service_cases=frame(spark, columns, cases),
+        accounts=frame(spark, "id string, name string", []),
+        crm_labels=frame(spark, LABELS, [("event", "RecordType", "Evento")]),
+    )
+    run_medallion(source, few_buckets, REPORTING_DATE, subjects=["cases"])
+    loads = [rows for rows in written if {"subject", "_source_system"} <= set(rows.columns)]
+    assert len(loads) == len(kinds)
+    for rows in loads:
+        shuffles = steps_with(rows, "Exchange", "subject")
+        assert not any(plan.startswith("Exchange hashpartitioning(asset") for plan in shuffles)
+        (scoping,) = steps_with(rows, "BroadcastHashJoin", "subject")
+        assert join_type in scoping.splitlines()[0]
+    for table in kinds:
+        assert_rows(few_buckets.read(f"gold.{table}").select("asset_id"), zip(in_scope))
+
+
+def test_stations_are_not_shuffled_to_name_a_few_of_many_accounts(
+    spark, warehouse, written, tmp_path, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "50k")
+    roles = "id string, installator_pse__c string, om_pse__c string"
+    source = landed(
+        spark,
+        tmp_path,
+        assets=as_stations(frame(spark, roles, [("a", "1", "2"), ("b", None, "unknown")])),
+        accounts=spark.range(50_000).selectExpr("string(id) AS id", "'firm ' || id AS name"),
+        crm_labels=frame(spark, LABELS, []),
+    )
+    run_medallion(source, warehouse, REPORTING_DATE, subjects=["assets"])
+    assert steps_with(written[0], "Exchange", "productfamily") == []
+    named = warehouse.read("gold.ativos").select("id", "installator_pse_name", "om_pse_name")
+    assert_rows(named, [("a", "firm 1", "firm 2"), ("b", "NA", "NA")])
+
+
+def test_only_the_links_of_parents_are_shuffled_to_their_children(
+    spark, few_buckets, written, tmp_path
+):
+    links = [("child", "parent", None), ("parent", None, "s"), ("stray", "unknown", "s")]
+    source = landed(
+        spark,
+        tmp_path,
+        service_cases=frame(spark, "id string, parentid string, symptom__c string", links),
+        crm_labels=frame(spark, LABELS, [("s", "Symptom_Catalog__c", "Offline")]),
+    )
+    store_case_links(few_buckets, source)
+    ids = source["service_cases"].selectExpr("id AS case_id")
+    refresh_parent_symptoms(few_buckets, source, ids, utc("2026-07-01"))
+    shuffles = steps_with(written[-1], "Exchange", "_symptom")
+    (of_links,) = (plan for plan in shuffles if plan.startswith("Exchange hashpartitioning(_right"))
+    assert "LeftSemi" in of_links and "Bucketed: true" in of_links
+    stored = few_buckets.read("bronze.sintomas_eventos_pai").select("case_id", "symptom_name")
+    assert_rows(stored, [("child", "Offline"), ("parent", ""), ("stray", "")])
